@@ -20,11 +20,17 @@ from .operators.calendar import (DEFAULT_END, DEFAULT_START, build_calendar,
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import null_gate as _null_gate
 from .operators.quality import with_reasons
+from .operators.quality import bag_difference
+from .plans import extract
 from .plans import mart as mart_plan
 from .plans import reports
 from .plans import staging as staging_plan
+from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
 from .session import run_folder
+from .sources import api
+from .sources import files as geo_files
 from .sources.tables import read_table
+from .sources.workbook import read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -132,13 +138,13 @@ def quarantine_bad_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     path = run_folder(spark, "quarantine")
     tagged = with_reasons(inp.staged())
-    bad = F.size("reasons") > 0
-    # One pass over the staged rows feeds both outputs.
-    split = tagged.withColumn("_bad", bad)
-    (split.write.partitionBy("_bad").mode("overwrite")
-     .parquet(f"{path}/split"))
-    written = spark.read.parquet(f"{path}/split")
-    return written.where(F.col("_bad")).drop("_bad")
+    table = F.when(F.size("reasons") > 0, F.lit("quarantined")) \
+        .otherwise(F.lit("clean"))
+    # One pass over the staged rows writes both tables.
+    (tagged.withColumn("table", table).write.partitionBy("table")
+     .mode("overwrite").parquet(path))
+    return spark.read.schema(tagged.schema).parquet(
+        f"{path}/table=quarantined")
 
 
 # ------------------------------------------------------------------- mart
@@ -317,3 +323,211 @@ def geocode_misses(spark, data_dir):
     """Block names the geocoder could not place."""
     inp = Inputs(spark, data_dir)
     return reports.geocode_misses(inp.raw, inp.places)
+
+
+# ------------------------------------------------------ API and workbooks
+
+def _slice_grid(districts: DataFrame, first_year: int, last_year: int,
+                ) -> DataFrame:
+    months = F.explode(F.sequence(F.lit(first_year * 12),
+                                  F.lit(last_year * 12 + 11)))
+    grid = districts.select("DistrictCd", months.alias("_m"))
+    return grid.select("DistrictCd", (F.col("_m") / 12).cast("int")
+                       .alias("year"),
+                       (F.col("_m") % 12 + 1).cast("int").alias("month"))
+
+
+def fetch_audit(spark, data_dir):
+    """Every API request with its outcome, record count and whether it is
+    its slice's good fetch."""
+    audited = api.mark_good(api.audit_fetches(Inputs(spark, data_dir).bodies))
+    return audited.select("fetch_id", "DistrictCd", "Year", "Month", "status",
+                          "response", "outcome", "records", "is_good")
+
+
+def api_records(spark, data_dir):
+    """Every record of every usable API response, numbered from 1."""
+    audited = api.audit_fetches(Inputs(spark, data_dir).bodies)
+    ok = audited.where(F.col("outcome") == "ok")
+    return api.fetch_records(ok, position=True).select(
+        "fetch_id", "record_no", "DistrictCd", "Year", "Month",
+        *TICKET_FIELDS)
+
+
+def extract_month(spark, data_dir, district: str = "0101", year: str = "2024",
+                  month: str = "7"):
+    """Land one month of one district as a workbook; fails naming the slice
+    when it has no good fetch.  Returns the landed rows."""
+    inp = Inputs(spark, data_dir)
+    extract.require_good_fetch(inp.bodies, district, year, month)
+    root = run_folder(spark, "extract-month")
+    slices = extract.month_slice(spark, district, year, month)
+    return extract.land(spark, inp.bodies, slices, f"{root}/workbooks",
+                        f"{root}/reports").rows
+
+
+def _backfill(spark, data_dir, start_month=6, end_month=12, year=2024):
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "backfill")
+    slices = extract.backfill_slices(inp.districts, start_month, end_month,
+                                     year)
+    return extract.land(spark, inp.bodies, slices, f"{root}/workbooks",
+                        f"{root}/reports")
+
+
+def extract_backfill(spark, data_dir, start_month: int = 6,
+                     end_month: int = 12, year: int = 2024):
+    """Land every district's months of a range, one workbook per slice."""
+    return _backfill(spark, data_dir, start_month, end_month, year).rows
+
+
+def workbook_manifest(spark, data_dir):
+    """Workbooks a default backfill writes, with their row counts."""
+    return _backfill(spark, data_dir).manifest
+
+
+def backfill_resume(spark, data_dir, start_month: int = 6,
+                    end_month: int = 12, year: int = 2024,
+                    folder: str | None = None):
+    """Land only requested slices whose workbook is not landed yet (named
+    in the extracts or already present in the landing folder)."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "resume")
+    target = folder or f"{root}/workbooks"
+    slices = extract.backfill_slices(inp.districts, start_month, end_month,
+                                     year)
+    landed = inp.raw.select("workbook").unionByName(
+        extract.landed_in_folder(spark, target))
+    todo = extract.unlanded(slices, landed)
+    staging_dir = f"{root}/new"
+    result = extract.land(spark, inp.bodies, todo, staging_dir,
+                          f"{root}/reports")
+    return result.rows
+
+
+def workbook_roundtrip(spark, data_dir):
+    """Write every extract as a workbook, then read the folder back."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "roundtrip")
+    raw = inp.raw
+    manifest = write_workbooks(raw, f"{root}/workbooks", TICKET_FIELDS)
+    manifest.write.mode("overwrite").parquet(f"{root}/manifest")
+    return read_workbooks(spark, f"{root}/workbooks",
+                          TICKET_FIELDS).select(*RAW_COLUMNS)
+
+
+def slice_coverage(spark, data_dir):
+    """For every district and month 2021-01..2024-12: workbook rows, API
+    records of the good fetch and which sources exist."""
+    inp = Inputs(spark, data_dir)
+    grid = _slice_grid(inp.districts, 2021, 2024)
+    grid = grid.withColumn("_wb", api.workbook_name(
+        F.col("DistrictCd"), F.col("year").cast("string"),
+        F.col("month").cast("string")))
+    wb_counts = (inp.raw.groupBy(F.col("workbook").alias("_name"))
+                 .agg(F.count(F.lit(1)).alias("workbook_rows")))
+    audited = api.audit_fetches(inp.bodies)
+    good = api.good_fetches(audited).select(
+        F.col("DistrictCd").alias("_cd"),
+        F.col("Year").try_cast("int").alias("_y"),
+        F.col("Month").try_cast("int").alias("_mo"),
+        F.col("records").alias("api_records"))
+    joined = (grid.join(wb_counts, grid["_wb"] == wb_counts["_name"], "left")
+              .join(good, (grid["DistrictCd"] == good["_cd"])
+                    & (grid["year"] == good["_y"])
+                    & (grid["month"] == good["_mo"]), "left"))
+    rows = F.coalesce("workbook_rows", F.lit(0)).cast("long")
+    has_wb = rows > 0
+    has_api = F.col("_cd").isNotNull()
+    source = (F.when(has_wb & has_api, F.lit("both"))
+              .when(has_wb, F.lit("workbook"))
+              .when(has_api, F.lit("api")).otherwise(F.lit("missing")))
+    return joined.select("DistrictCd", "year", "month",
+                         rows.alias("workbook_rows"), "api_records",
+                         source.alias("source"))
+
+
+def slice_diff(spark, data_dir):
+    """Landed workbook rows against the API's good fetch of the same slice,
+    compared as bags; only differing tuples are returned."""
+    inp = Inputs(spark, data_dir)
+    audited = api.audit_fetches(inp.bodies)
+    records = api.fetch_records(api.good_fetches(audited))
+    raw = inp.raw
+    api_names = records.select(F.col("workbook").alias("_n")).distinct()
+    wb_names = raw.select(F.col("workbook").alias("_n")).distinct()
+    left = raw.join(api_names, raw["workbook"] == api_names["_n"],
+                    "left_semi")
+    right = records.join(wb_names, records["workbook"] == wb_names["_n"],
+                         "left_semi")
+    return bag_difference(left, right, TICKET_FIELDS, "workbook_only",
+                          "api_only", group=["workbook"])
+
+
+def _new_extracts(inp: Inputs, start_month=6, end_month=12, year=2024):
+    slices = extract.backfill_slices(inp.districts, start_month, end_month,
+                                     year)
+    records, good, _ = extract.slice_extracts(inp.bodies, slices)
+    return records, good.select("workbook")
+
+
+def staging_slice_upsert(spark, data_dir):
+    """Merge re-landed API slices into staging: every staged row of those
+    slices is replaced; other rows stay.  Only the createdMonth partitions
+    holding old or new rows of the affected slices are rewritten."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "upsert")
+    path = f"{root}/staging"
+    staging_plan.write_staging(inp.staged(), path)
+    records, names = _new_extracts(inp)
+    staging_plan.upsert_slices(spark, path, inp.staged(records), names,
+                               f"{root}/work")
+    return staging_plan.read_staging(spark, path)
+
+
+def _refreshed_raw(inp: Inputs) -> DataFrame:
+    records, names = _new_extracts(inp)
+    kept = inp.raw.join(names.withColumnRenamed("workbook", "_wb"),
+                        F.col("workbook") == F.col("_wb"), "left_anti")
+    return kept.unionByName(records.select(*RAW_COLUMNS))
+
+
+def refresh_mart(spark, data_dir):
+    """Land the default backfill, restage all extracts (re-landed slices
+    replace their old workbooks), reuse the archived block file and rebuild
+    the mart.  Returns the mart rows under the gate rule of build_mart."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "refresh")
+    slices = extract.backfill_slices(inp.districts, 6, 12, 2024)
+    landing = extract.land(spark, inp.bodies, slices, f"{root}/workbooks",
+                           f"{root}/reports")
+    names = landing.manifest.select(F.col("workbook").alias("_wb"))
+    kept = inp.raw.join(names, F.col("workbook") == F.col("_wb"), "left_anti")
+    extracts = kept.unionByName(landing.rows)
+    staging_plan.write_staging(inp.staged(extracts), f"{root}/staging")
+    staged = staging_plan.read_staging(spark, f"{root}/staging")
+    rows = inp.mart(staged)
+    if mart_plan.publish_mart(staged, inp.points, rows, f"{root}/mart",
+                              strict=False):
+        return mart_plan.read_mart(spark, f"{root}/mart")
+    return rows
+
+
+def mart_refresh_diff(spark, data_dir):
+    """Rows a refresh adds to or removes from the mart, as bags."""
+    inp = Inputs(spark, data_dir)
+    old = inp.mart()
+    new = inp.mart(inp.staged(_refreshed_raw(inp)))
+    return bag_difference(new, old, MART_COLUMNS, "added", "removed")
+
+
+def build_blocks(spark, data_dir, path: str | None = None):
+    """Distinct block names of the extracts geocoded through the place
+    lookup, written create-only as CSV (N.A for missing coordinates)."""
+    inp = Inputs(spark, data_dir)
+    names = blk.extract_block_names(inp.raw)
+    target = path or f"{run_folder(spark, 'blocks')}/blocks_csv"
+    written = geo_files.write_blocks_csv(blk.geocode_names(names, inp.places),
+                                         target)
+    log.info("block names sent to the geocoder: %d", written)
+    return geo_files.read_blocks_csv(spark, target)

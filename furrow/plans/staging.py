@@ -66,3 +66,45 @@ def replace_slices(old: DataFrame, new: DataFrame,
     names = new_workbooks.select(F.col("workbook").alias("_wb")).distinct()
     kept = old.join(names, old["workbook"] == names["_wb"], "left_anti")
     return kept.unionByName(new.select(*old.columns))
+
+
+def upsert_slices(spark, path: str, new_staged: DataFrame,
+                  new_workbooks: DataFrame, work_path: str) -> None:
+    """Replace, in the staging table at ``path``, every row of the slices
+    named in ``new_workbooks`` by ``new_staged``.
+
+    Only the createdMonth partitions that hold old or new rows of those
+    slices are rewritten (dynamic partition overwrite); the merged rows
+    are first saved under ``work_path`` so the table is never read while
+    it is overwritten.  Re-applying the same slices gives the same table.
+    If a month would lose all its rows, the whole table is rewritten from
+    the saved copy, since a partition cannot be emptied by a dynamic
+    overwrite.
+    """
+    old = read_staging(spark, path)
+    names = new_workbooks.select(F.col("workbook").alias("_wb")).distinct()
+    hit = old.join(names, old["workbook"] == names["_wb"], "left_semi")
+    months = (hit.select("createdMonth")
+              .unionByName(new_staged.select("createdMonth"))
+              .distinct().withColumnRenamed("createdMonth", "_m"))
+    in_months = old.join(months, old["createdMonth"].eqNullSafe(months["_m"]),
+                         "left_semi")
+    kept = in_months.join(names, in_months["workbook"] == names["_wb"],
+                          "left_anti")
+    merged = kept.unionByName(new_staged.select(*STAGED_COLUMNS))
+    merged.write.mode("overwrite").parquet(f"{work_path}/merged")
+    months.write.mode("overwrite").parquet(f"{work_path}/months")
+    saved = spark.read.parquet(f"{work_path}/merged").select(*STAGED_COLUMNS)
+    touched = spark.read.parquet(f"{work_path}/months")
+    emptied = touched.join(saved, touched["_m"].eqNullSafe(
+        saved["createdMonth"]), "left_anti").limit(1).count()
+    if emptied:
+        full = (old.join(touched, old["createdMonth"].eqNullSafe(
+            touched["_m"]), "left_anti").unionByName(saved))
+        full.write.mode("overwrite").parquet(f"{work_path}/full")
+        write_staging(spark.read.parquet(f"{work_path}/full")
+                      .select(*STAGED_COLUMNS), path)
+        return
+    (saved.hint("rebalance", "createdMonth")
+     .write.partitionBy("createdMonth").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
