@@ -20,6 +20,7 @@ from .operators.calendar import (DEFAULT_END, DEFAULT_START, build_calendar,
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import null_gate as _null_gate
 from .operators.quality import with_reasons
+from .operators import similarity, sketches
 from .operators.quality import bag_difference
 from .plans import extract
 from .plans import mart as mart_plan
@@ -531,3 +532,70 @@ def build_blocks(spark, data_dir, path: str | None = None):
                                          target)
     log.info("block names sent to the geocoder: %d", written)
     return geo_files.read_blocks_csv(spark, target)
+
+
+# ------------------------------------------------ clusters and sketches
+
+def block_name_clusters(spark, data_dir):
+    """Groups of staged block names that differ by spelling slips,
+    punctuation or spacing (equal letter forms or one edit apart)."""
+    staged = Inputs(spark, data_dir).staged()
+    counts = (staged.where(F.col("BlockName").isNotNull()
+                           & ~F.col("BlockName").isin("", "0"))
+              .groupBy("BlockName").agg(F.count(F.lit(1)).alias("tickets")))
+    clusters = similarity.name_clusters(
+        counts.select(F.col("BlockName").alias("name")))
+    return (counts.join(clusters, counts["BlockName"] == clusters["name"])
+            .select("BlockName", "cluster_id", "tickets"))
+
+
+def near_duplicate_answers(spark, data_dir, threshold: float = 0.8):
+    """Clusters of answer first-lines whose word sets have Jaccard
+    similarity of at least 0.8 (three words or more)."""
+    staged = Inputs(spark, data_dir).staged()
+    counts = (staged.where(F.col("kcc").isNotNull())
+              .groupBy("kcc").agg(F.count(F.lit(1)).alias("tickets")))
+    clusters = similarity.jaccard_clusters(
+        counts.select(F.col("kcc").alias("text")), threshold)
+    return (counts.join(clusters, counts["kcc"] == clusters["text"])
+            .select("kcc", "cluster_id", "tickets"))
+
+
+def heavy_hitter_answers(spark, data_dir):
+    """Answer first-lines given to at least 0.5% of answered tickets, found
+    in one pass with bounded memory."""
+    staged = Inputs(spark, data_dir).staged()
+    answered = staged.where(F.col("kcc").isNotNull() & (F.col("kcc") != ""))
+    return (sketches.frequent_items(answered, "kcc", 0.005, 0.001)
+            .select(F.col("item").alias("kcc"), "tickets"))
+
+
+def approx_distinct_questions(spark, data_dir):
+    """Estimated distinct cleaned questions per district."""
+    staged = Inputs(spark, data_dir).staged()
+    return (staged.groupBy("DistrictName")
+            .agg(sketches.approx_distinct("QueryText")
+                 .alias("distinct_questions")))
+
+
+def approx_distinct_answers_per_month(spark, data_dir):
+    """Estimated distinct answer first-lines per month."""
+    staged = Inputs(spark, data_dir).staged()
+    d = F.col("convertedDate")
+    kcc = F.when(F.col("kcc") != "", F.col("kcc"))
+    return (staged.groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+            .agg(sketches.approx_distinct(kcc).alias("distinct_answers")))
+
+
+def approx_daily_volume_quantiles(spark, data_dir):
+    """Median and 90th percentile of daily ticket counts per district."""
+    staged = Inputs(spark, data_dir).staged()
+    daily = (staged.where(F.col("convertedDate").isNotNull())
+             .groupBy("DistrictName", "convertedDate")
+             .agg(F.count(F.lit(1)).alias("n")))
+    q = (daily.groupBy("DistrictName")
+         .agg(F.count(F.lit(1)).alias("days"),
+              sketches.approx_quantiles("n", [0.5, 0.9]).alias("_q")))
+    return q.select("DistrictName", "days",
+                    F.col("_q")[0].cast("long").alias("p50"),
+                    F.col("_q")[1].cast("long").alias("p90"))
