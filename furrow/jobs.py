@@ -32,6 +32,8 @@ from .sources import api
 from .sources import files as geo_files
 from .sources.tables import read_table
 from .sources.workbook import read_workbooks, write_workbooks
+from .streaming import landing
+from .functions.text import clean
 
 log = logging.getLogger(__name__)
 
@@ -599,3 +601,50 @@ def approx_daily_volume_quantiles(spark, data_dir):
     return q.select("DistrictName", "days",
                     F.col("_q")[0].cast("long").alias("p50"),
                     F.col("_q")[1].cast("long").alias("p90"))
+
+
+# --------------------------------------------------------------- streams
+
+def _run_streams(spark, data_dir, health: bool = False) -> str:
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "stream")
+    source = landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
+                                       glob="api_bodies.parquet")
+    if health:
+        landing.run_fetch_health(spark, source, root)
+        return root
+    known = inp.raw.select(clean("BlockName").alias("BlockName")).distinct()
+    landing.run_landing(spark, source, root, inp.lookup(), known)
+    return root
+
+
+def stream_land_slices(spark, data_dir):
+    """Land API fetches continuously; each slice holds its latest good
+    fetch's records.  Returns the landed rows once the stream is drained."""
+    return landing.landed_rows(spark, _run_streams(spark, data_dir))
+
+
+def stream_stage_tickets(spark, data_dir):
+    """Staged tickets kept current from the API stream."""
+    return landing.staged_rows(spark, _run_streams(spark, data_dir))
+
+
+def stream_hourly_block_counts(spark, data_dir):
+    """Live tickets per block and creation hour from the API stream."""
+    return landing.current_hourly_counts(spark, _run_streams(spark, data_dir))
+
+
+def stream_daily_query_type_counts(spark, data_dir):
+    """Daily tickets per query type kept current from the API stream."""
+    return landing.current_daily_counts(spark, _run_streams(spark, data_dir))
+
+
+def stream_new_block_alerts(spark, data_dir):
+    """Block names in the API stream never seen in the extracts."""
+    return landing.alerts(spark, _run_streams(spark, data_dir))
+
+
+def stream_fetch_health(spark, data_dir):
+    """Running API request outcomes per district."""
+    return landing.fetch_health(spark, _run_streams(spark, data_dir,
+                                                    health=True))

@@ -11,7 +11,8 @@ from ..operators.lookup import attach_translation
 from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS
 
 
-def clean_tickets(raw: DataFrame) -> DataFrame:
+def clean_tickets(raw: DataFrame, keep: list[str] | None = None,
+                  ) -> DataFrame:
     """Cleaned text columns and date parts of raw extract rows, one output
     row per input row, in a single projection (no Python, no shuffle).
 
@@ -26,7 +27,7 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
     day = parse_day(date_part)
     hour = hour_of(time_part)
     return raw.select(
-        "workbook",
+        "workbook", *(keep or []),
         *[clean(c).alias(c) for c in CLEANED_TEXT_COLUMNS],
         clean(first_line("KccAns")).alias("kcc"),
         clean(before_parenthesis("Crop")).alias("Crops"),
@@ -37,10 +38,14 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
         hour.alias("createdHour"))
 
 
-def stage(raw: DataFrame, lookup: DataFrame) -> DataFrame:
+def stage(raw: DataFrame, lookup: DataFrame, keep: list[str] | None = None,
+          ) -> DataFrame:
     """Staged tickets: cleaned rows plus ``kccEng`` from the translation
-    lookup (see :func:`furrow.operators.lookup.translation_lookup`)."""
-    return attach_translation(clean_tickets(raw), lookup).select(*STAGED_COLUMNS)
+    lookup (see :func:`furrow.operators.lookup.translation_lookup`).
+    ``keep`` names extra input columns carried through unchanged."""
+    cleaned = clean_tickets(raw, keep)
+    return attach_translation(cleaned, lookup).select(*STAGED_COLUMNS,
+                                                      *(keep or []))
 
 
 def write_staging(staged: DataFrame, path: str) -> None:
