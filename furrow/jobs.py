@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import blocks as blk
-from .operators.calendar import (DEFAULT_END, DEFAULT_START, build_calendar,
-                                 days_between)
+from .operators.calendar import (DEFAULT_END, DEFAULT_START, days_between)
+from .operators.calendar import build_calendar as build_calendar_df
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import null_gate as _null_gate
 from .operators.quality import with_reasons
 from .operators import similarity, sketches
 from .operators.quality import bag_difference
-from .plans import extract
+from .plans import extract, geo, models
+from .plans import translate as translation
 from .plans import mart as mart_plan
 from .plans import reports
 from .plans import staging as staging_plan
@@ -83,7 +84,7 @@ class Inputs:
         return blk.block_dimension(self.points)
 
     def calendar(self) -> DataFrame:
-        return build_calendar(self.spark, DEFAULT_START, DEFAULT_END, "D")
+        return build_calendar_df(self.spark, DEFAULT_START, DEFAULT_END, "D")
 
     def mart(self, staged: DataFrame | None = None) -> DataFrame:
         """Mart rows (computed whether or not the gate would pass)."""
@@ -648,3 +649,84 @@ def stream_fetch_health(spark, data_dir):
     """Running API request outcomes per district."""
     return landing.fetch_health(spark, _run_streams(spark, data_dir,
                                                     health=True))
+
+
+# ------------------------------------------------- models and geography
+
+def query_type_fill(spark, data_dir):
+    """Predict the query type of staged tickets that lack one, from the
+    question text and crop; the model and its held-out accuracy are
+    stored with the labels it knows."""
+    staged = Inputs(spark, data_dir).staged()
+    root = run_folder(spark, "query-type-model")
+    model = models.train_query_type(staged, root)
+    return models.fill_query_type(staged, model)
+
+
+def ticket_volume_forecast(spark, data_dir, horizon: int = 3):
+    """Next months' tickets per district from the monthly history."""
+    return models.forecast_volume(Inputs(spark, data_dir).staged(), horizon)
+
+
+def block_geo_outliers(spark, data_dir):
+    """Archived block coordinates far (>100 km) from their district's
+    other blocks: likely wrong geocoder matches."""
+    inp = Inputs(spark, data_dir)
+    return geo.geo_outliers(inp.staged(), inp.blocks())
+
+
+def geocode_candidate_resolution(spark, data_dir):
+    """Per block, the geocoder candidate most consistent with its
+    district's other blocks, iterated until the choices settle."""
+    inp = Inputs(spark, data_dir)
+    return geo.resolve_candidates(inp.staged(), inp.places)
+
+
+def translate_answers_live(spark, data_dir, translator=None):
+    """Send answers without a stored translation to a translator (each
+    distinct text once) and append the results to a copy of the memory.
+    Without a translator, ASCII text maps to itself and the rest is
+    recorded as not translated.  Returns the appended rows."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "translate")
+    memory_path = f"{root}/translation_memory"
+    inp.memory.write.mode("overwrite").parquet(memory_path)
+    misses = reports.translation_misses(inp.raw, inp.lookup())
+    new_rows = translation.call_translator(
+        misses, translator or translation.latin_passthrough)
+    new_rows.write.mode("overwrite").parquet(f"{root}/added")
+    added = spark.read.parquet(f"{root}/added")
+    translation.append_to_memory(added, memory_path)
+    return added
+
+
+def geocode_blocks_live(spark, data_dir, geocoder=None):
+    """Send block names without coordinates to a geocoder and append the
+    returned places to a copy of the place lookup.  Without a geocoder
+    the archived block file serves as the gazetteer.  Returns the
+    appended places."""
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "geocode")
+    places_path = f"{root}/place_lookup"
+    inp.places.write.mode("overwrite").parquet(places_path)
+    names = reports.geocode_misses(inp.raw, inp.places).select("BlockName")
+    if geocoder is None:
+        found = geo.gazetteer_places(
+            names, inp.blocks().select(F.col("blocks").alias("BlockName"),
+                                       "latitude", "longitude"))
+    else:
+        found = geo.call_geocoder(names, geocoder)
+    found.write.mode("overwrite").parquet(f"{root}/added")
+    added = spark.read.parquet(f"{root}/added")
+    added.write.mode("append").parquet(places_path)
+    return added
+
+
+def build_calendar(spark, data_dir, start: str = DEFAULT_START,
+                   end: str = DEFAULT_END, freq: str = "D"):
+    """Build the calendar dimension and store it as Avro; returns the
+    stored rows."""
+    path = f"{run_folder(spark, 'calendar')}/calendar_avro"
+    geo_files.write_calendar_avro(build_calendar_df(spark, start, end, freq),
+                                  path)
+    return geo_files.read_calendar_avro(spark, path)
