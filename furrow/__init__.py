@@ -9,3 +9,12 @@ a file format or an external service needs it.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside Spark tasks (workbook codecs, sketches, service
+# calls) are shipped by value, so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -25,17 +25,18 @@ def _text(df: DataFrame) -> DataFrame:
                                               F.coalesce("Crops", F.lit(""))))
 
 
-def query_type_pipeline(max_iter: int = 100) -> Pipeline:
+def query_type_pipeline(max_iter: int = 30) -> Pipeline:
     """Words and word pairs of question + crop, hashed and IDF-weighted,
-    into a multinomial logistic regression over the query-type labels."""
+    into a multinomial logistic regression over the query-type labels.
+    Training is distributed (one aggregation pass per iteration)."""
     return Pipeline(stages=[
         StringIndexer(inputCol="QueryType", outputCol="_label",
                       handleInvalid="error"),
         RegexTokenizer(inputCol="_text", outputCol="_tok",
                        pattern=r"(?U)\W+", toLowercase=True),
         NGram(n=2, inputCol="_tok", outputCol="_bi"),
-        HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=1 << 16),
-        HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=1 << 16),
+        HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=1 << 14),
+        HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=1 << 14),
         VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
         LogisticRegression(featuresCol="_features", labelCol="_label",
@@ -65,17 +66,17 @@ def training_rows(staged: DataFrame) -> DataFrame:
 
 def train_query_type(staged: DataFrame, model_path: str, seed: int = 42,
                      ) -> QueryTypeModel:
-    """Measure accuracy on a random 20% held out from a model trained on the
-    other 80%, then fit on all training rows and save the model with its
-    labels and the measured accuracy under ``model_path``."""
+    """Fit on a random 80% of the training rows, measure accuracy on the
+    held-out 20%, and save that model with its labels and the measured
+    accuracy under ``model_path``.  The measured model is the one used for
+    predictions, so the reported accuracy is the accuracy of the fills."""
     train = _text(training_rows(staged)).select("_text", "QueryType")
     fit_part, held = train.randomSplit([0.8, 0.2], seed)
-    probe = query_type_pipeline().fit(fit_part)
+    model = query_type_pipeline().fit(fit_part)
     evaluator = MulticlassClassificationEvaluator(
         labelCol="_label", predictionCol="_pred", metricName="accuracy")
-    accuracy = float(evaluator.evaluate(probe.transform(held)))
-    log.info("query type model held-out accuracy: %.4f", accuracy)
-    model = query_type_pipeline().fit(train)
+    accuracy = float(evaluator.evaluate(model.transform(held)))
+    log.warning("query type model held-out accuracy: %.4f", accuracy)
     labels = list(model.stages[0].labels)
     model.write().overwrite().save(f"{model_path}/model")
     spark = staged.sparkSession
