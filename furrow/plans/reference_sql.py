@@ -21,8 +21,6 @@ def _read(name: str) -> str:
 def statement(name: str) -> str:
     """The full statement for ``name``: common CTEs plus its own query."""
     body = _read(name).strip().rstrip(";")
-    if body.lower().startswith("-- standalone"):
-        return body
     common = _read("_common").strip().rstrip(",").rstrip()
     return f"{common}\n{body}"
 
