@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from furrow import jobs
@@ -17,7 +19,24 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, con, reference_sql.statement(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same(df, odd_con, reference_sql.statement(name))
