@@ -31,7 +31,8 @@ from pyspark.sql import types as T
 from ..functions.text import clean
 from ..operators.lookup import broadcast_if_small
 from ..plans.staging import stage
-from ..schemas import RAW_COLUMNS, STAGED_COLUMNS, TICKET_FIELDS
+from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS,
+                       TICKET_FIELDS)
 from ..session import local_path
 from ..sources.api import (SLICE, audit_fetches, fetch_records,
                            good_fetch_ids, workbook_name)
@@ -49,10 +50,19 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+STAGED_SCHEMA = (
+    "workbook string, Sector string, Category string, QueryType string, "
+    "QueryText string, StateName string, DistrictName string, "
+    "BlockName string, kcc string, Crops string, createdTime string, "
+    "convertedDate date, createdMonth int, createdDay int, createdHour int, "
+    "kccEng string")
+
+
 def read_fetch_stream(spark: SparkSession, folder: str, schema: T.StructType,
                       glob: str = "*.parquet", files_per_trigger: int = 64,
                       ) -> DataFrame:
-    """api_bodies rows from Parquet files arriving in ``folder``."""
+    """api_bodies rows from Parquet files arriving in ``folder`` (a folder
+    or a glob such as ``landing/*``); ``glob`` filters file names."""
     return (spark.readStream.schema(schema)
             .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_trigger)
@@ -236,14 +246,23 @@ def run_fetch_health(spark: SparkSession, source: DataFrame, root: str,
 
 # ------------------------------------------------------------ current views
 
+ALERT_SCHEMA = ("BlockName string, first_fetch_id bigint, first_seen timestamp, "
+                "DistrictCd string")
+
+
 def current_state(spark: SparkSession, root: str) -> DataFrame:
+    if not _exists(f"{root}/state"):
+        return spark.createDataFrame([], STATE_SCHEMA)
     versions = spark.read.parquet(f"{root}/state")
     latest = versions.agg(F.max("batch").alias("_v"))
     return (versions.join(latest, versions["batch"] == latest["_v"])
             .select(*STATE_SCHEMA.fieldNames()))
 
 
-def _current(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _current(spark: SparkSession, root: str, table: str,
+             schema: str) -> DataFrame:
+    if not _exists(f"{root}/{table}"):
+        return spark.createDataFrame([], schema)
     ids = broadcast_if_small(current_state(spark, root)
                              .select(F.col("fetch_id").alias("_cid")))
     rows = spark.read.parquet(f"{root}/{table}")
@@ -252,19 +271,28 @@ def _current(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def landed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Records of every slice's latest good fetch (from the workbooks)."""
+    if not _exists(f"{root}/workbooks"):
+        return spark.createDataFrame([], RAW_SCHEMA)
     return read_workbooks(spark, f"{root}/workbooks").select(*RAW_COLUMNS)
 
 
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _current(spark, root, "staged").select(*STAGED_COLUMNS)
+    return _current(spark, root, "staged",
+                    STAGED_SCHEMA + ", fetch_id bigint").select(*STAGED_COLUMNS)
 
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
+    if not _exists(f"{root}/alerts"):
+        return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.parquet(f"{root}/alerts").select(
         "BlockName", "first_fetch_id", "first_seen", "DistrictCd")
 
 
 def fetch_health(spark: SparkSession, root: str) -> DataFrame:
+    if not _exists(f"{root}/health"):
+        return spark.createDataFrame(
+            [], "DistrictCd string, outcome string, fetches bigint, "
+                "last_at timestamp")
     return spark.read.parquet(f"{root}/health")
 
 
@@ -289,12 +317,16 @@ def daily_query_type_counts(staged: DataFrame, by: list[str] | None = None,
 def current_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard view: per-fetch partial counts of the landed fetches,
     summed; a replaced slice contributes only its latest fetch."""
-    parts = _current(spark, root, "hourly")
+    parts = _current(spark, root, "hourly",
+                     "fetch_id bigint, BlockName string, "
+                     "window_start timestamp_ntz, tickets bigint")
     return (parts.groupBy("BlockName", "window_start")
             .agg(F.sum("tickets").cast("long").alias("tickets")))
 
 
 def current_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    parts = _current(spark, root, "daily")
+    parts = _current(spark, root, "daily",
+                     "fetch_id bigint, convertedDate date, QueryType string, "
+                     "tickets bigint")
     return (parts.groupBy("convertedDate", "QueryType")
             .agg(F.sum("tickets").cast("long").alias("tickets")))
