@@ -455,10 +455,12 @@ def slice_diff(spark, data_dir):
     """Landed workbook rows against the API's good fetch of the same slice,
     compared as bags; only differing tuples are returned."""
     inp = Inputs(spark, data_dir)
-    audited = api.audit_fetches(inp.bodies)
-    records = api.fetch_records(api.good_fetches(audited))
+    good = api.good_fetches(api.audit_fetches(inp.bodies))
+    records = api.fetch_records(good)
     raw = inp.raw
-    api_names = records.select(F.col("workbook").alias("_n")).distinct()
+    # Slices with a good fetch, including fetches without records.
+    api_names = good.select(api.workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("_n"))
     wb_names = raw.select(F.col("workbook").alias("_n")).distinct()
     left = raw.join(api_names, raw["workbook"] == api_names["_n"],
                     "left_semi")

@@ -1,3 +1,3 @@
 SELECT kcc, count(*) AS tickets FROM cleaned
-WHERE kcc IS NOT NULL AND kcc <> '' AND kcc NOT IN (SELECT source_key FROM lookup)
+WHERE src = 'wb' AND kcc IS NOT NULL AND kcc <> '' AND kcc NOT IN (SELECT source_key FROM lookup)
 GROUP BY kcc
