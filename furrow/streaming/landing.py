@@ -74,6 +74,22 @@ def _exists(path: str) -> bool:
     return os.path.isdir(p) if "://" not in p else True
 
 
+def _latest_version(path: str, before: int | None = None) -> int | None:
+    """Largest ``batch=N`` folder below ``path`` (with N < before), found by
+    listing the folder; versions are only ever added."""
+    p = local_path(path)
+    if not os.path.isdir(p):
+        return None
+    found = []
+    for entry in os.listdir(p):
+        if entry.startswith("batch=") and os.path.exists(
+                os.path.join(p, entry, "_SUCCESS")):
+            n = int(entry.split("=", 1)[1])
+            if before is None or n < before:
+                found.append(n)
+    return max(found) if found else None
+
+
 def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     if not _exists(path):
         return None
@@ -96,12 +112,13 @@ class SliceLander:
 
     # -- state -------------------------------------------------------
     def state(self, spark: SparkSession, before: int) -> DataFrame:
-        versions = _versions(spark, f"{self.root}/state", before)
-        if versions is None:
+        """The slice state written by the latest batch before ``before``;
+        only that one small version is read."""
+        version = _latest_version(f"{self.root}/state", before)
+        if version is None:
             return spark.createDataFrame([], STATE_SCHEMA)
-        latest = versions.agg(F.max("batch").alias("_v"))
-        return (versions.join(latest, versions["batch"] == latest["_v"])
-                .select(*STATE_SCHEMA.fieldNames()))
+        return (spark.read.schema(STATE_SCHEMA)
+                .parquet(f"{self.root}/state/batch={version}"))
 
     # -- batch -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -251,12 +268,11 @@ ALERT_SCHEMA = ("BlockName string, first_fetch_id bigint, first_seen timestamp,
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    if not _exists(f"{root}/state"):
+    version = _latest_version(f"{root}/state")
+    if version is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    versions = spark.read.parquet(f"{root}/state")
-    latest = versions.agg(F.max("batch").alias("_v"))
-    return (versions.join(latest, versions["batch"] == latest["_v"])
-            .select(*STATE_SCHEMA.fieldNames()))
+    return spark.read.schema(STATE_SCHEMA).parquet(
+        f"{root}/state/batch={version}")
 
 
 def _current(spark: SparkSession, root: str, table: str,
