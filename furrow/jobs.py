@@ -403,9 +403,7 @@ def backfill_resume(spark, data_dir, start_month: int = 6,
     landed = inp.raw.select("workbook").unionByName(
         extract.landed_in_folder(spark, target))
     todo = extract.unlanded(slices, landed)
-    staging_dir = f"{root}/new"
-    result = extract.land(spark, inp.bodies, todo, staging_dir,
-                          f"{root}/reports")
+    result = extract.land(spark, inp.bodies, todo, target, f"{root}/reports")
     return result.rows
 
 
@@ -498,18 +496,29 @@ def _refreshed_raw(inp: Inputs) -> DataFrame:
     return kept.unionByName(records.select(*RAW_COLUMNS))
 
 
-def refresh_mart(spark, data_dir):
+def refresh_mart(spark, data_dir, folder: str | None = None):
     """Land the default backfill, restage all extracts (re-landed slices
     replace their old workbooks), reuse the archived block file and rebuild
-    the mart.  Returns the mart rows under the gate rule of build_mart."""
+    the mart.  Returns the mart rows under the gate rule of build_mart.
+
+    With ``folder`` (a landing folder kept between runs) a rerun after a
+    stop lands only the requested slices not yet in the folder and reuses
+    the workbooks already there."""
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "refresh")
+    target = folder or f"{root}/workbooks"
     slices = extract.backfill_slices(inp.districts, 6, 12, 2024)
-    landing = extract.land(spark, inp.bodies, slices, f"{root}/workbooks",
-                           f"{root}/reports")
-    names = landing.manifest.select(F.col("workbook").alias("_wb"))
+    present = extract.landed_in_folder(spark, target)
+    todo = extract.unlanded(slices, present)
+    landing = extract.land(spark, inp.bodies, todo, target, f"{root}/reports")
+    requested = slices.select(api.workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("workbook"))
+    landed_names = (present.join(requested, "workbook", "left_semi")
+                    .unionByName(landing.manifest.select("workbook")))
+    rows = extract.landed_rows(spark, target, landed_names)
+    names = landed_names.select(F.col("workbook").alias("_wb"))
     kept = inp.raw.join(names, F.col("workbook") == F.col("_wb"), "left_anti")
-    extracts = kept.unionByName(landing.rows)
+    extracts = kept.unionByName(rows)
     staging_plan.write_staging(inp.staged(extracts), f"{root}/staging")
     staged = staging_plan.read_staging(spark, f"{root}/staging")
     rows = inp.mart(staged)

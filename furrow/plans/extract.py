@@ -76,10 +76,19 @@ def land(spark: SparkSession, bodies: DataFrame, slices: DataFrame,
     n_missing = missed.count()
     if n_missing:
         log.warning("%d requested slices have no good fetch", n_missing)
-    rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
+    rows = landed_rows(spark, folder, written)
     return Landing(rows, written, missed)
 
 
+def landed_rows(spark: SparkSession, folder: str,
+                workbooks: DataFrame) -> DataFrame:
+    """Rows of the named workbooks of a landing folder (other workbooks
+    already in the folder are left out)."""
+    names = workbooks.select(F.col("workbook").alias("_wb")).distinct()
+    rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
+    return rows.join(names, rows["workbook"] == names["_wb"], "left_semi")
+
+
 def month_slice(spark: SparkSession, district: str, year: str, month: str,
                 ) -> DataFrame:
     return spark.createDataFrame([(district, year, month)],

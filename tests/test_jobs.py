@@ -99,3 +99,31 @@ def test_geo_outliers_far_block(spark):
         "block_key string, blocks string, latitude double, longitude double")
     out = [r.blocks for r in geo_outliers(staged, blocks).collect()]
     assert out == ["FAR"]
+
+
+def test_heavy_hitters_on_staged_answers(spark, sf001):
+    staged = jobs.Inputs(spark, sf001).staged()
+    answered = staged.where(F.col("kcc").isNotNull() & (F.col("kcc") != ""))
+    n = answered.count()
+    exact = {r.kcc: r["count"] for r in answered.groupBy("kcc").count()
+             .collect()}
+    got = {r.kcc: r.tickets for r in
+           jobs.heavy_hitter_answers(spark, sf001).collect()}
+    assert {k for k, c in exact.items() if c >= 0.005 * n} <= set(got)
+    for k, est in got.items():
+        assert exact[k] >= 0.004 * n
+        assert exact[k] - 0.001 * n <= est <= exact[k]
+
+
+def test_backfill_resume_twice_lands_nothing(spark, sf001, tmp_path):
+    folder = str(tmp_path / "landing")
+    first = jobs.backfill_resume(spark, sf001, folder=folder).count()
+    assert first > 0
+    assert jobs.backfill_resume(spark, sf001, folder=folder).count() == 0
+
+
+def test_refresh_resumes_from_landing_folder(spark, sf001, tmp_path):
+    folder = str(tmp_path / "landing")
+    once = jobs.refresh_mart(spark, sf001, folder=folder)
+    again = jobs.refresh_mart(spark, sf001, folder=folder)
+    assert bag(map(tuple, once.collect())) == bag(map(tuple, again.collect()))
