@@ -1,0 +1,59 @@
+"""Column-level table operations used by the pipelines."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.text import clean
+
+
+class MissingColumns(ValueError):
+    """A table lacks columns a step requires."""
+
+
+def select_required(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep ``names`` in that order; fail naming every missing column."""
+    missing = [n for n in names if n not in df.columns]
+    if missing:
+        raise MissingColumns(f"missing required columns: {missing}")
+    return df.select(*names)
+
+
+def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    return df.drop(*names)
+
+
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    return df.withColumnsRenamed(dict(mapping))
+
+
+def clean_columns(df: DataFrame, names: Iterable[str] | None = None,
+                  ) -> DataFrame:
+    """Lower-case and space-trim the named (default: all string) columns in
+    one projection."""
+    if names is None:
+        names = [f.name for f in df.schema.fields
+                 if f.dataType.typeName() == "string"]
+    return df.withColumns({n: clean(n) for n in names})
+
+
+def union_extracts(tables: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate extract tables by column name, keeping duplicates; a
+    column missing from some tables is NULL there."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  tables)
+
+
+def any_null(names: Sequence[str]) -> Column:
+    """True where any of the named columns is NULL."""
+    return reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
+
+
+def preview_rows(df: DataFrame, n: int = 5,
+                 order: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows, repeatable when ``order`` is given."""
+    return (df.orderBy(*order) if order else df).limit(n)

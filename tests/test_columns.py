@@ -1,0 +1,30 @@
+"""Column operations."""
+
+from __future__ import annotations
+
+import pytest
+
+from furrow.operators.columns import (MissingColumns, any_null, clean_columns,
+                                      preview_rows, select_required,
+                                      union_extracts)
+
+
+def test_select_required_names_missing(spark):
+    df = spark.createDataFrame([("a", "b")], "x string, y string")
+    assert select_required(df, ["y", "x"]).columns == ["y", "x"]
+    with pytest.raises(MissingColumns, match="z"):
+        select_required(df, ["x", "z"])
+
+
+def test_clean_columns_and_union(spark):
+    a = spark.createDataFrame([(" AB ", 1)], "s string, n int")
+    b = spark.createDataFrame([("\tCd",)], "s string")
+    u = clean_columns(union_extracts([a, b]))
+    assert sorted(map(tuple, u.collect()), key=repr) == [("\tcd", None),
+                                                        ("ab", 1)]
+    assert u.where(any_null(["n"])).count() == 1
+
+
+def test_preview_is_repeatable(spark):
+    df = spark.range(100).repartition(7)
+    assert [r.id for r in preview_rows(df, 3, ["id"]).collect()] == [0, 1, 2]
