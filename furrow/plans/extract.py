@@ -142,3 +142,19 @@ def landed_in_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _regex_quote(text: str) -> str:
     import re
     return re.escape(text)
+
+
+def land_from_api(spark: SparkSession, slices: list[tuple], url_template: str,
+                  fetch_path: str, folder: str, report_path: str,
+                  timeout: float = 30, retries: int = 2) -> Landing:
+    """Fetch slices from the API on the executors, store every attempt in
+    the fetch table at ``fetch_path``, then land the good fetches as
+    workbooks in ``folder``.  ``slices`` are (StateCD, DistrictCd, Year,
+    Month) tuples of text."""
+    from ..sources.api_source import fetch_to_table
+    fetched = fetch_to_table(spark, slices, url_template, fetch_path, timeout,
+                             retries)
+    wanted = spark.createDataFrame(
+        [(d, y, m) for _, d, y, m in slices],
+        "DistrictCd string, Year string, Month string")
+    return land(spark, fetched, wanted, folder, report_path)
