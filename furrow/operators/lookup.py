@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ..functions.text import space_trim
 from .dedupe import desc_time, pick_first
 
-# Largest dimension, in rows, that is ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is ever broadcast to every executor
+# (block and calendar rows are well under 100 bytes each).
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,

@@ -170,21 +170,22 @@ class SliceLander:
             (records.write.partitionBy("fetch_id").mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .parquet(f"{self.root}/records"))
-            staged_rows = spark.read.parquet(f"{self.root}/records").join(
-                ids, F.col("fetch_id") == F.col("_wid"), "left_semi")
-            staged = stage(staged_rows, self.lookup, keep=["fetch_id"])
-            (staged.write.partitionBy("fetch_id").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .parquet(f"{self.root}/staged"))
-            current = spark.read.parquet(f"{self.root}/staged").join(
-                ids, F.col("fetch_id") == F.col("_wid"), "left_semi")
-            for name, counts in (
-                    ("hourly", hourly_block_counts(current, ["fetch_id"])),
-                    ("daily", daily_query_type_counts(current,
-                                                      ["fetch_id"]))):
-                (counts.write.partitionBy("fetch_id").mode("overwrite")
+            # Stage the winners from this batch (already in memory) rather
+            # than re-reading the growing records table.
+            staged = stage(records, self.lookup, keep=["fetch_id"]).persist()
+            try:
+                (staged.write.partitionBy("fetch_id").mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
-                 .parquet(f"{self.root}/{name}"))
+                 .parquet(f"{self.root}/staged"))
+                for name, counts in (
+                        ("hourly", hourly_block_counts(staged, ["fetch_id"])),
+                        ("daily", daily_query_type_counts(staged,
+                                                          ["fetch_id"]))):
+                    (counts.write.partitionBy("fetch_id").mode("overwrite")
+                     .option("partitionOverwriteMode", "dynamic")
+                     .parquet(f"{self.root}/{name}"))
+            finally:
+                staged.unpersist()
             new_state = (old.join(winners.select(*SLICE), SLICE, "left_anti")
                          .unionByName(winners.select(
                              *STATE_SCHEMA.fieldNames())))
