@@ -25,7 +25,7 @@ def _text(df: DataFrame) -> DataFrame:
                                               F.coalesce("Crops", F.lit(""))))
 
 
-def query_type_pipeline(max_iter: int = 30) -> Pipeline:
+def query_type_pipeline(max_iter: int = 10) -> Pipeline:
     """Words and word pairs of question + crop, hashed and IDF-weighted,
     into a multinomial logistic regression over the query-type labels.
     Training is distributed (one aggregation pass per iteration)."""
