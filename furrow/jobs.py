@@ -14,27 +14,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.text import clean
 from .operators import blocks as blk
-from .operators.calendar import (DEFAULT_END, DEFAULT_START, days_between)
+from .operators import similarity, sketches
+from .operators.calendar import DEFAULT_END, DEFAULT_START, days_between
 from .operators.calendar import build_calendar as build_calendar_df
 from .operators.lookup import translation_lookup as _translation_lookup
+from .operators.quality import bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
-from .operators.quality import with_reasons
-from .operators import similarity, sketches
-from .operators.quality import bag_difference
-from .plans import extract, geo, models
-from .plans import translate as translation
+from .plans import extract, geo, models, reports
 from .plans import mart as mart_plan
-from .plans import reports
 from .plans import staging as staging_plan
+from .plans import translate as translation
 from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
 from .session import run_folder
 from .sources import api
-from .sources import files as geo_files
+from .sources import files
 from .sources.tables import read_table
 from .sources.workbook import read_workbooks, write_workbooks
 from .streaming import landing
-from .functions.text import clean
 
 log = logging.getLogger(__name__)
 
@@ -541,11 +539,14 @@ def build_blocks(spark, data_dir, path: str | None = None):
     lookup, written create-only as CSV (N.A for missing coordinates)."""
     inp = Inputs(spark, data_dir)
     names = blk.extract_block_names(inp.raw)
-    target = path or f"{run_folder(spark, 'blocks')}/blocks_csv"
-    written = geo_files.write_blocks_csv(blk.geocode_names(names, inp.places),
-                                         target)
-    log.info("block names sent to the geocoder: %d", written)
-    return geo_files.read_blocks_csv(spark, target)
+    root = run_folder(spark, "blocks")
+    target = path or f"{root}/blocks_csv"
+    sent = files.write_blocks_csv(blk.geocode_names(names, inp.places),
+                                  target)
+    log.info("block names sent to the geocoder: %d", sent)
+    spark.createDataFrame([(target, sent)], "csv string, names_sent long") \
+        .write.mode("overwrite").parquet(f"{root}/report")
+    return files.read_blocks_csv(spark, target)
 
 
 # ------------------------------------------------ clusters and sketches
@@ -738,6 +739,6 @@ def build_calendar(spark, data_dir, start: str = DEFAULT_START,
     """Build the calendar dimension and store it as Avro; returns the
     stored rows."""
     path = f"{run_folder(spark, 'calendar')}/calendar_avro"
-    geo_files.write_calendar_avro(build_calendar_df(spark, start, end, freq),
+    files.write_calendar_avro(build_calendar_df(spark, start, end, freq),
                                   path)
-    return geo_files.read_calendar_avro(spark, path)
+    return files.read_calendar_avro(spark, path)

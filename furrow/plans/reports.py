@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import hour_of, month_index, parse_day, split_created
-from ..functions.text import (before_parenthesis, clean, first_line,
-                              script_class, strip_whitespace)
+from ..functions.text import clean, first_line, script_class, strip_whitespace
 from ..operators.blocks import best_places
 from ..operators.calendar import calendar_days
 from ..operators.dedupe import desc_long, pick_first

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import CALENDAR_AVRO_SCHEMA
 
@@ -45,8 +44,3 @@ def write_calendar_avro(calendar: DataFrame, path: str) -> None:
 
 def read_calendar_avro(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(path)
-
-
-def staging_months(staged: DataFrame) -> DataFrame:
-    return staged.select("createdMonth").distinct().where(
-        F.col("createdMonth").isNotNull())
