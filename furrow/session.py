@@ -73,3 +73,40 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def scale_conf(input_bytes: int, executor_cores: int = 8,
+               executors: int = 1, target_partition_mb: int = 256) -> dict:
+    """Settings sized to the input volume.
+
+    Shuffle partitions start at about one per ``target_partition_mb`` of
+    input (at least two waves of the cluster's cores) and AQE coalesces
+    them to the advisory size at run time; scan splits use the same size,
+    and skewed partitions over five times the median (and over the
+    advisory size) are split.  For 100 TB on 1000 eight-core executors this
+    gives about 400k initial shuffle partitions, coalesced by AQE.
+    """
+    target = target_partition_mb * 1024 * 1024
+    cores = max(executor_cores * executors, 1)
+    partitions = max(-(-int(input_bytes) // target), 2 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(target),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
+def apply_scale_conf(spark: SparkSession, input_bytes: int,
+                     executor_cores: int = 8, executors: int = 1) -> dict:
+    """Set :func:`scale_conf` on a running session (SQL settings only)."""
+    conf = scale_conf(input_bytes, executor_cores, executors)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf

@@ -28,3 +28,11 @@ def test_clean_columns_and_union(spark):
 def test_preview_is_repeatable(spark):
     df = spark.range(100).repartition(7)
     assert [r.id for r in preview_rows(df, 3, ["id"]).collect()] == [0, 1, 2]
+
+
+def test_scale_conf_sizes_partitions():
+    from furrow.session import scale_conf
+    big = scale_conf(100 * 1024 ** 4, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_conf(10 * 1024 ** 2, executor_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
