@@ -40,14 +40,18 @@ def build_session(master: str | None = None, app_name: str = "furrow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor sees.  Only when the
-    session names none (a local test) is a fresh local folder chosen.
+    On a cluster this must be storage every executor sees, and a session
+    without it is an error.  Only a local session without one gets a fresh
+    local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage shared by "
+                             "all executors")
         root = tempfile.mkdtemp(prefix="furrow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
