@@ -124,11 +124,10 @@ def unlanded(slices: DataFrame, landed_workbooks: DataFrame) -> DataFrame:
 def landed_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook names already present in a landing folder (file listing
     only; contents are not read)."""
-    import os
-
     from ..session import local_path
+    from ..sources import storage
     root = local_path(folder).rstrip("/")
-    if not os.path.isdir(root):
+    if not storage.exists(folder):
         return spark.createDataFrame([], "workbook string")
     listing = (spark.read.format("binaryFile")
                .option("pathGlobFilter", "*.xlsx")

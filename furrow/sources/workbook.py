@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from ..schemas import TICKET_FIELDS
 from ..session import local_path
+from . import storage
 
 # Rows a worksheet can hold, header included.
 MAX_SHEET_ROWS = 1_048_576
@@ -124,9 +125,9 @@ class _SheetWriter:
 
     def __init__(self, path: str, header: Sequence[str]):
         self.path = path
-        os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
         self.tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        self.zip = zipfile.ZipFile(self.tmp, "w", zipfile.ZIP_DEFLATED)
+        self.out = storage.open_output(self.tmp)
+        self.zip = zipfile.ZipFile(self.out, "w", zipfile.ZIP_DEFLATED)
         self.zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
         self.zip.writestr("_rels/.rels", _ROOT_RELS)
         self.zip.writestr("xl/workbook.xml", _WORKBOOK)
@@ -157,7 +158,8 @@ class _SheetWriter:
         self.sheet.write(b"</sheetData></worksheet>")
         self.sheet.close()
         self.zip.close()
-        os.replace(self.tmp, self.path)
+        self.out.close()
+        storage.move(self.tmp, self.path)
         return self.rows - 1
 
 
@@ -166,7 +168,7 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("workbook", T.StringType()),
 
 
 def _writer_task(folder: str, columns: Sequence[str]):
-    root = local_path(folder)
+    root = folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, sheet, done = None, None, []
@@ -179,7 +181,7 @@ def _writer_task(folder: str, columns: Sequence[str]):
                     if sheet is not None:
                         done.append((current, sheet.close()))
                     current = name
-                    sheet = _SheetWriter(os.path.join(root, name), columns)
+                    sheet = _SheetWriter(storage.join(root, name), columns)
                 if has[i]:
                     sheet.add([v[i] for v in values])
         if sheet is not None:
@@ -312,6 +314,14 @@ def iter_sheet_rows(data: bytes) -> Iterator[dict[int, str | None]]:
             yield row
 
 
+def _relative(path: str, root: str) -> str:
+    """``path`` relative to the folder ``root`` (both paths or URIs)."""
+    p = local_path(path)
+    if p.startswith(root + "/"):
+        return p[len(root) + 1:]
+    return os.path.relpath(p, root)
+
+
 def _reader_task(root: str, columns: Sequence[str]):
     out_schema = pa.schema([("workbook", pa.string())]
                            + [(c, pa.string()) for c in columns])
@@ -323,7 +333,7 @@ def _reader_task(root: str, columns: Sequence[str]):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
-                rel = os.path.relpath(local_path(path), root)
+                rel = _relative(path, root)
                 rows = iter_sheet_rows(content)
                 header = next(rows, None)
                 if header is None:
@@ -364,6 +374,6 @@ def read_workbooks(spark: SparkSession, folder: str,
     schema = T.StructType([T.StructField("workbook", T.StringType())]
                           + [T.StructField(c, T.StringType()) for c in columns])
     root = local_path(folder).rstrip("/")
-    if root.startswith("/") is False and "://" not in root:
+    if "://" not in root:
         root = os.path.abspath(root)
     return files.mapInArrow(_reader_task(root, list(columns)), schema)

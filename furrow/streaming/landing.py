@@ -22,7 +22,6 @@ together with the stream checkpoint this makes landing exactly-once.
 from __future__ import annotations
 
 import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +32,9 @@ from ..operators.lookup import broadcast_if_small
 from ..plans.staging import stage
 from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS,
                        TICKET_FIELDS)
-from ..session import local_path
 from ..sources.api import (SLICE, audit_fetches, fetch_records,
                            good_fetch_ids, workbook_name)
+from ..sources import storage
 from ..sources.workbook import read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
@@ -70,20 +69,16 @@ def read_fetch_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def _exists(path: str) -> bool:
-    p = local_path(path)
-    return os.path.isdir(p) if "://" not in p else True
+    return storage.exists(path)
 
 
 def _latest_version(path: str, before: int | None = None) -> int | None:
-    """Largest ``batch=N`` folder below ``path`` (with N < before), found by
-    listing the folder; versions are only ever added."""
-    p = local_path(path)
-    if not os.path.isdir(p):
-        return None
+    """Largest committed ``batch=N`` folder below ``path`` (with N <
+    before), found by listing the folder; versions are only ever added."""
     found = []
-    for entry in os.listdir(p):
-        if entry.startswith("batch=") and os.path.exists(
-                os.path.join(p, entry, "_SUCCESS")):
+    for entry in storage.list_names(path):
+        if entry.startswith("batch=") and storage.exists(
+                storage.join(path, entry, "_SUCCESS")):
             n = int(entry.split("=", 1)[1])
             if before is None or n < before:
                 found.append(n)
