@@ -102,8 +102,14 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
+# Anything that needs escaping; most cells contain none of it.
+_SPECIAL = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_x")
+
+
 def encode_text(value: str) -> str:
     """Cell text as XML content, with the ``_xHHHH_`` escapes applied."""
+    if not _SPECIAL.search(value):
+        return value
     value = _ESCAPED.sub(lambda m: "_x005F" + m.group(0), value)
     value = _UNSAFE.sub(lambda m: f"_x{ord(m.group(0)):04X}_", value)
     return escape(value)
@@ -111,6 +117,8 @@ def encode_text(value: str) -> str:
 
 def decode_text(value: str) -> str:
     """Undo ``_xHHHH_`` escapes in cell text."""
+    if "_x" not in value:
+        return value
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), value)
 
 
@@ -274,44 +282,66 @@ def _first_sheet(zf: zipfile.ZipFile) -> str:
     return "xl/worksheets/sheet1.xml"
 
 
-def _cell_value(c, shared: list[str]) -> str | None:
-    kind = c.get("t", "n")
-    if kind == "inlineStr":
-        for child in c:
-            if _local(child.tag) == "is":
-                return decode_text(_item_text(child))
-        return None
-    v = None
-    for child in c:
-        if _local(child.tag) == "v":
-            v = child.text
-    if v is None:
-        return None
-    if kind == "s":
-        return decode_text(shared[int(v)])
-    if kind == "str":
-        return decode_text(v)
-    return v
+_STRICT_NS = "http://purl.oclc.org/ooxml/spreadsheetml/main"
+
+
+def _tags(name: str) -> frozenset:
+    return frozenset({name, f"{{{_MAIN_NS}}}{name}", f"{{{_STRICT_NS}}}{name}"})
+
+
+_ROW, _C, _V, _IS, _T, _R = (_tags(n) for n in ("row", "c", "v", "is", "t", "r"))
+
+
+def _inline_text(is_el) -> str:
+    parts = []
+    for child in is_el:
+        tag = child.tag
+        if tag in _T:
+            parts.append(child.text or "")
+        elif tag in _R:
+            for sub in child:
+                if sub.tag in _T:
+                    parts.append(sub.text or "")
+    return "".join(parts)
+
+
+def _row_values(el, shared: list[str]) -> dict[int, str | None]:
+    row, nxt = {}, 0
+    for c in el:
+        if c.tag not in _C:
+            continue
+        ref = c.get("r")
+        idx = column_index(ref) if ref else nxt
+        kind = c.get("t")
+        value = None
+        if kind == "inlineStr":
+            for child in c:
+                if child.tag in _IS:
+                    value = _inline_text(child)
+        else:
+            for child in c:
+                if child.tag in _V:
+                    value = child.text
+            if value is not None and kind == "s":
+                value = shared[int(value)]
+        if value is not None and kind in ("inlineStr", "s", "str") \
+                and "_x" in value:
+            value = decode_text(value)
+        row[idx] = value
+        nxt = idx + 1
+    return row
 
 
 def iter_sheet_rows(data: bytes) -> Iterator[dict[int, str | None]]:
-    """Rows of the first sheet as {column index: text}, in order."""
+    """Rows of the first sheet as {column index: text}, in order; the sheet
+    XML is streamed, so memory stays flat however long the sheet is."""
     zf = zipfile.ZipFile(io.BytesIO(data))
     shared = _shared_strings(zf)
     with zf.open(_first_sheet(zf)) as stream:
         for _, el in ET.iterparse(stream, events=("end",)):
-            if _local(el.tag) != "row":
-                continue
-            row, nxt = {}, 0
-            for c in el:
-                if _local(c.tag) != "c":
-                    continue
-                ref = c.get("r")
-                idx = column_index(ref) if ref else nxt
-                row[idx] = _cell_value(c, shared)
-                nxt = idx + 1
-            el.clear()
-            yield row
+            if el.tag in _ROW:
+                yield _row_values(el, shared)
+                el.clear()
 
 
 def _relative(path: str, root: str) -> str:
