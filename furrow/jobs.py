@@ -742,3 +742,24 @@ def build_calendar(spark, data_dir, start: str = DEFAULT_START,
     files.write_calendar_avro(build_calendar_df(spark, start, end, freq),
                                   path)
     return files.read_calendar_avro(spark, path)
+
+
+# ------------------------------------------------------- further reports
+
+def season_crop_profile(spark, data_dir):
+    """Tickets per season, crop and year."""
+    inp = Inputs(spark, data_dir)
+    return reports.season_crop_profile(inp.raw, inp.staged())
+
+
+def district_block_coverage(spark, data_dir):
+    """Per district: named blocks, blocks with coordinates and the share of
+    tickets that can be placed on the map."""
+    inp = Inputs(spark, data_dir)
+    return reports.district_block_coverage(inp.staged(), inp.blocks())
+
+
+def translation_memory_conflicts(spark, data_dir):
+    """Answer keys whose stored translations disagree over time."""
+    inp = Inputs(spark, data_dir)
+    return reports.translation_memory_conflicts(inp.memory, inp.lookup())

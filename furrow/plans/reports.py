@@ -394,3 +394,60 @@ def geocode_misses(raw: DataFrame, places: DataFrame) -> DataFrame:
     return (joined.where(F.col("latitude").isNull()
                          | F.col("longitude").isNull())
             .select("BlockName", "tickets"))
+
+
+# ------------------------------------------------------- further reports
+
+def season_crop_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
+    """Tickets per cleaned season, crop and ticket year (NULLs grouped).
+
+    Season is not kept in staging, so it is cleaned here from the raw rows
+    with the staging rules; the year comes from the same rows' parsed
+    creation date.
+    """
+    from ..plans.staging import clean_tickets
+    cleaned = clean_tickets(raw, keep=["Season"]).select(
+        clean("Season").alias("Season"), "Crops",
+        F.year("convertedDate").alias("year"))
+    return (cleaned.groupBy("Season", "Crops", "year")
+            .agg(F.count(F.lit(1)).alias("tickets")))
+
+
+def district_block_coverage(staged: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per district: tickets, distinct named blocks (not NULL, empty or
+    '0'), how many of those have coordinates, and the share of tickets that
+    can be placed on the map."""
+    dim = broadcast_if_small(blocks.select(
+        "block_key", (F.col("latitude").isNotNull()
+                      & F.col("longitude").isNotNull()).alias("_has")))
+    named = F.col("BlockName").isNotNull() & ~F.col("BlockName").isin("", "0")
+    joined = staged.join(dim, staged["BlockName"] == dim["block_key"], "left")
+    placed = F.coalesce(F.col("_has"), F.lit(False))
+    out = (joined.groupBy("DistrictName")
+           .agg(F.count(F.lit(1)).alias("tickets"),
+                F.count_distinct(F.when(named, F.col("BlockName")))
+                .alias("blocks"),
+                F.count_distinct(F.when(named & placed, F.col("BlockName")))
+                .alias("placed_blocks"),
+                F.count_if(placed).alias("placed_tickets")))
+    return out.withColumn("placed_share", _ratio(F.col("placed_tickets"),
+                                                 F.col("tickets")))
+
+
+def translation_memory_conflicts(memory: DataFrame, lookup: DataFrame,
+                                 ) -> DataFrame:
+    """Answer keys whose stored translations disagree: distinct non-NULL
+    targets, first and last storage time and the translation in use."""
+    keyed = (memory.where(F.col("target_text").isNotNull())
+             .select(F.trim("source_text").alias("source_key"),
+                     "target_text", "stored_at"))
+    stats = (keyed.groupBy("source_key")
+             .agg(F.count_distinct("target_text").alias("versions"),
+                  F.min("stored_at").alias("first_stored"),
+                  F.max("stored_at").alias("last_stored"))
+             .where(F.col("versions") > 1))
+    current = lookup.select(F.col("source_key").alias("_k"),
+                            F.col("target_text").alias("current_target"))
+    return (stats.join(current, stats["source_key"] == current["_k"], "left")
+            .select("source_key", "versions", "first_stored", "last_stored",
+                    "current_target"))

@@ -76,7 +76,8 @@ cleaned0 AS (
          trim(lower(split_part(KccAns, chr(10), 1)), ' ') AS kcc,
          trim(lower(split_part(Crop, '(', 1)), ' ') AS Crops,
          string_split(trim(lower(CreatedOn), ' '), 't') AS _parts,
-         CreatedOn AS _raw_created
+         CreatedOn AS _raw_created,
+         trim(lower(Season), ' ') AS _season
   FROM raw_all
 ),
 cleaned AS (
