@@ -82,3 +82,44 @@ def test_geocoder_callable_runs_on_executors(spark):
                 for n in batch]
     rows = geo.call_geocoder(names, fake).collect()
     assert [(r.query_name, r.candidate_rank) for r in rows] == [("A", 1)]
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    h = (math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2)
+         * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * 6371.0 * math.asin(min(math.sqrt(h), 1.0))
+
+
+def test_candidate_resolution_matches_python_iteration(spark, data_root):
+    import os
+    import statistics
+    d = os.path.join(data_root, "sf0.1")
+    inp = jobs.Inputs(spark, d)
+    home = {r.BlockName: r.DistrictName
+            for r in geo.block_districts(inp.staged()).collect()}
+    cands = {}
+    for r in geo.candidate_places(inp.places).collect():
+        if r.name_key in home:
+            cands.setdefault(r.name_key, []).append(
+                (r.candidate_rank, r.latitude, r.longitude))
+    choice = {b: min(c)[0] for b, c in cands.items()}
+    for _ in range(10):
+        by_rank = {b: {c[0]: c for c in cs} for b, cs in cands.items()}
+        centre = {}
+        for dist in set(home[b] for b in cands):
+            pts = [by_rank[b][choice[b]] for b in cands if home[b] == dist]
+            centre[dist] = (statistics.median(p[1] for p in pts),
+                            statistics.median(p[2] for p in pts))
+        new = {}
+        for b, cs in cands.items():
+            clat, clon = centre[home[b]]
+            new[b] = min(cs, key=lambda c: (_haversine(c[1], c[2], clat, clon),
+                                            c[0]))[0]
+        if new == choice:
+            break
+        choice = new
+    got = {r.BlockName: r.candidate_rank
+           for r in geo.resolve_candidates(inp.staged(), inp.places).collect()}
+    assert got == choice
