@@ -74,7 +74,8 @@ def date_series(spark: SparkSession, start: str, end: str, freq: str = "D",
         raise ValueError(f"frequency multiple must be positive: {freq!r}")
     first, last = parse_day_text(start), parse_day_text(end)
     span = int((last - first).total_seconds())
-    origin = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
+    # A text literal cast to timestamp_ntz does not depend on time zones.
+    origin = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp_ntz")
     if unit in _STEP_SECONDS:
         step = _STEP_SECONDS[unit] * mult
         count = span // step + 1 if span >= 0 else 0

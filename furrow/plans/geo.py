@@ -3,7 +3,6 @@ to an external geocoder."""
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Callable, Iterator
 
@@ -148,7 +147,7 @@ def call_geocoder(names: DataFrame, geocoder: Geocoder,
             for start in range(0, len(batch), batch_size):
                 chunk = batch[start:start + batch_size]
                 answers = geocoder(chunk)
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                now = pd.Timestamp.now(tz="UTC")
                 rows = []
                 for name, cands in zip(chunk, answers):
                     for rank, (disp, lat, lon, cls) in enumerate(cands, 1):

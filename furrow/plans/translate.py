@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -33,7 +32,7 @@ def call_translator(texts: DataFrame, translator: Translator,
             for start in range(0, len(batch), batch_size):
                 chunk = batch[start:start + batch_size]
                 out = translator(chunk)
-                now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                now = pd.Timestamp.now(tz="UTC")
                 yield pd.DataFrame({
                     "source_text": chunk, "target_text": out,
                     "source_lang": source_lang, "target_lang": target_lang,

@@ -56,3 +56,14 @@ def test_hourly_calendar_does_not_multiply_mart(spark):
     assert days.count() == 3
     assert {r.day_date for r in days.collect()} == {
         dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)}
+
+
+def test_series_ignores_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        first = date_series(spark, "2024/03/01", "2024/03/02", "D") \
+            .orderBy("ts").collect()[0].ts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert first == dt.datetime(2024, 3, 1)
