@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import desc_long, desc_time, pick_first
@@ -68,18 +68,59 @@ def candidate_places(places: DataFrame) -> DataFrame:
                       [desc_time("looked_up_at"), F.col("display_name")])
 
 
+def leave_one_out_median(df: DataFrame, group: str, key: str, value: str,
+                         ) -> DataFrame:
+    """(key, median of ``value`` over the other rows of the same group).
+
+    With the group's values sorted, x[0..n-1], removing the row at rank r
+    leaves a list whose median needs only x at ranks q, q+1 and q+2 with
+    q = floor((n-2)/2); those three order statistics are gathered per
+    group by one aggregation, so no pairs are formed and no group's values
+    are collected.  NULL when the group has a single row.
+    """
+    w = Window.partitionBy(group).orderBy(value, key)
+    ranked = (df.select(group, key, value)
+              .withColumn("_r", F.row_number().over(w) - 1)
+              .withColumn("_n", F.count(F.lit(1)).over(
+                  Window.partitionBy(group))))
+    q = F.floor((F.col("_n") - 2) / 2)
+    stats = (ranked.groupBy(group)
+             .agg(F.first("_n").alias("_gn"),
+                  *[F.max(F.when(F.col("_r") == q + i, F.col(value)))
+                    .alias(f"_x{i}") for i in range(3)]))
+    joined = ranked.join(stats, group)
+    m = F.col("_n") - 1
+    base = F.floor((m - 1) / 2)
+
+    def at(k):
+        """Remaining list's element k: x[k] below the removed rank, else
+        x[k+1]; k is q, q+1 or q+2 relative to the gathered ranks."""
+        pos = F.when(k < F.col("_r"), k).otherwise(k + 1)
+        off = pos - F.floor((F.col("_n") - 2) / 2)
+        return (F.when(off == 0, F.col("_x0")).when(off == 1, F.col("_x1"))
+                .when(off == 2, F.col("_x2")))
+
+    odd = at(base)
+    even = (at(m / 2 - 1) + at(m / 2)) / 2
+    med = F.when(m == 0, F.lit(None).cast("double")) \
+        .when(m % 2 == 1, odd).otherwise(even)
+    return joined.select(key, med.alias(f"{value}_centre"))
+
+
 def resolve_candidates(staged: DataFrame, places: DataFrame,
                        max_rounds: int = 10) -> DataFrame:
     """For every block with candidates, the candidate nearest the median
-    point of its district's chosen places, repeated until no choice
-    changes.
-
-    Round 0 takes each block's best-ranked candidate.  Each round
-    recomputes the district centres from the current choices and lets every
-    block pick its nearest candidate (ties to the better rank).  A wrong
-    namesake far from the district is thus replaced by the candidate that
-    agrees with the other blocks.  Every round is a join and two grouped
-    aggregations, checkpointed to cut lineage.
+    point of the other blocks' chosen places in its district, repeated until
+    no choice changes.
+
+    Round 0 takes each block's best-ranked candidate.  Each round computes,
+    for every block, the leave-one-out median of its district's current
+    choices and lets the block pick its nearest candidate (ties to the
+    better rank); a block alone in its district keeps its best rank.  A
+    wrong namesake far from the district is thus replaced by the candidate
+    that agrees with the other blocks.  Rounds are joins, windows over a
+    district's blocks and grouped aggregations, checkpointed to cut
+    lineage.
     """
     checkpoint_root(staged.sparkSession)
     home = block_districts(staged)
@@ -90,16 +131,30 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
     choice = pick_first(blocks.select("BlockName", "candidate_rank"),
                         ["BlockName"], [F.col("candidate_rank")])
     choice = choice.checkpoint()
+
+    def centres(current: DataFrame) -> DataFrame:
+        chosen = blocks.join(current, ["BlockName", "candidate_rank"])
+        lat = leave_one_out_median(chosen, "DistrictName", "BlockName",
+                                   "latitude")
+        lon = leave_one_out_median(chosen, "DistrictName", "BlockName",
+                                   "longitude")
+        return lat.join(lon, "BlockName").select(
+            "BlockName", F.col("latitude_centre").alias("_clat"),
+            F.col("longitude_centre").alias("_clon"))
+
+    def scored(current: DataFrame) -> DataFrame:
+        c = centres(current)
+        out = blocks.join(c, "BlockName")
+        return out.withColumn("_km", great_circle_km(
+            F.col("latitude"), F.col("longitude"), F.col("_clat"),
+            F.col("_clon")))
+
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        chosen = blocks.join(choice, ["BlockName", "candidate_rank"])
-        centres = (chosen.groupBy("DistrictName")
-                   .agg(F.median("latitude").alias("_clat"),
-                        F.median("longitude").alias("_clon")))
-        scored = blocks.join(centres, "DistrictName").withColumn(
-            "_km", great_circle_km(F.col("latitude"), F.col("longitude"),
-                                   F.col("_clat"), F.col("_clon")))
-        nxt = pick_first(scored.select("BlockName", "candidate_rank", "_km"),
+        s = scored(choice)
+        # A block without other blocks has no centre: keep the best rank.
+        nxt = pick_first(s.select("BlockName", "candidate_rank",
+                                  F.coalesce("_km", F.lit(0.0)).alias("_km")),
                          ["BlockName"], [F.col("_km"),
                                          F.col("candidate_rank")])
         nxt = nxt.select("BlockName", "candidate_rank").checkpoint()
@@ -110,16 +165,10 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
         choice = nxt
         if not changed:
             break
-    chosen = blocks.join(choice, ["BlockName", "candidate_rank"])
-    centres = (chosen.groupBy("DistrictName")
-               .agg(F.median("latitude").alias("_clat"),
-                    F.median("longitude").alias("_clon")))
-    out = chosen.join(centres, "DistrictName")
-    return out.select(
+    final = scored(choice).join(choice, ["BlockName", "candidate_rank"])
+    return final.select(
         "BlockName", "DistrictName", "candidate_rank", "display_name",
-        "latitude", "longitude",
-        great_circle_km(F.col("latitude"), F.col("longitude"),
-                        F.col("_clat"), F.col("_clon")).alias("km_to_centre"),
+        "latitude", "longitude", F.col("_km").alias("km_to_centre"),
         F.lit(rounds).alias("rounds"))
 
 

@@ -107,14 +107,15 @@ def test_candidate_resolution_matches_python_iteration(spark, data_root):
     choice = {b: min(c)[0] for b, c in cands.items()}
     for _ in range(10):
         by_rank = {b: {c[0]: c for c in cs} for b, cs in cands.items()}
-        centre = {}
-        for dist in set(home[b] for b in cands):
-            pts = [by_rank[b][choice[b]] for b in cands if home[b] == dist]
-            centre[dist] = (statistics.median(p[1] for p in pts),
-                            statistics.median(p[2] for p in pts))
         new = {}
         for b, cs in cands.items():
-            clat, clon = centre[home[b]]
+            others = [by_rank[o][choice[o]] for o in cands
+                      if o != b and home[o] == home[b]]
+            if not others:
+                new[b] = min(c[0] for c in cs)
+                continue
+            clat = statistics.median(p[1] for p in others)
+            clon = statistics.median(p[2] for p in others)
             new[b] = min(cs, key=lambda c: (_haversine(c[1], c[2], clat, clon),
                                             c[0]))[0]
         if new == choice:
@@ -123,3 +124,19 @@ def test_candidate_resolution_matches_python_iteration(spark, data_root):
     got = {r.BlockName: r.candidate_rank
            for r in geo.resolve_candidates(inp.staged(), inp.places).collect()}
     assert got == choice
+
+
+def test_leave_one_out_median(spark):
+    import random
+    import statistics
+    rng = random.Random(5)
+    rows = []
+    for g in range(6):
+        for i in range(rng.randint(1, 9)):
+            rows.append((f"g{g}", f"k{g}_{i}", float(rng.randint(0, 20))))
+    df = spark.createDataFrame(rows, "g string, k string, v double")
+    got = {r.k: r.v_centre for r in
+           geo.leave_one_out_median(df, "g", "k", "v").collect()}
+    for g, k, _ in rows:
+        rest = [v for gg, kk, v in rows if gg == g and kk != k]
+        assert got[k] == (statistics.median(rest) if rest else None), k
