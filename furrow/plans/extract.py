@@ -84,6 +84,10 @@ def landed_rows(spark: SparkSession, folder: str,
                 workbooks: DataFrame) -> DataFrame:
     """Rows of the named workbooks of a landing folder (other workbooks
     already in the folder are left out)."""
+    from ..schemas import RAW_SCHEMA
+    from ..sources import storage
+    if not storage.exists(folder):
+        return spark.createDataFrame([], RAW_SCHEMA)
     names = workbooks.select(F.col("workbook").alias("_wb")).distinct()
     rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
     return rows.join(names, rows["workbook"] == names["_wb"], "left_semi")

@@ -127,3 +127,14 @@ def test_refresh_resumes_from_landing_folder(spark, sf001, tmp_path):
     once = jobs.refresh_mart(spark, sf001, folder=folder)
     again = jobs.refresh_mart(spark, sf001, folder=folder)
     assert bag(map(tuple, once.collect())) == bag(map(tuple, again.collect()))
+
+
+def test_reversed_backfill_lands_nothing(spark, sf001):
+    assert jobs.extract_backfill(spark, sf001, 9, 6, 2024).count() == 0
+
+
+def test_extract_month_without_good_fetch_fails(spark, sf001):
+    import pytest
+    from furrow.plans.extract import NoGoodFetch
+    with pytest.raises(NoGoodFetch, match="DistrictCd=0399"):
+        jobs.extract_month(spark, sf001, "0399", "2024", "7")
