@@ -763,3 +763,50 @@ def translation_memory_conflicts(spark, data_dir):
     """Answer keys whose stored translations disagree over time."""
     inp = Inputs(spark, data_dir)
     return reports.translation_memory_conflicts(inp.memory, inp.lookup())
+
+
+# ----------------------------------------------- single-operation jobs
+
+def api_month_scan(spark, data_dir, district: str = "0101",
+                   year: str = "2024", month: str = "6"):
+    """Records of one slice's good fetch, as rows (no workbook written)."""
+    bodies = Inputs(spark, data_dir).bodies.where(
+        (F.col("DistrictCd") == district) & (F.col("Year") == year)
+        & (F.col("Month") == month))
+    good = api.good_fetches(api.audit_fetches(bodies))
+    return api.fetch_records(good).select(*RAW_COLUMNS)
+
+
+def api_range_scan(spark, data_dir, district: str = "0101",
+                   start_month: int = 6, end_month: int = 12,
+                   year: int = 2024):
+    """Good-fetch records of one district for a range of months of a year;
+    rows carry their request year and month.  A start after the end scans
+    nothing."""
+    months = [str(m) for m in range(int(start_month), int(end_month) + 1)]
+    bodies = Inputs(spark, data_dir).bodies.where(
+        (F.col("DistrictCd") == district) & (F.col("Year") == str(year))
+        & F.col("Month").isin(months))
+    good = api.good_fetches(api.audit_fetches(bodies))
+    return api.fetch_records(good).select("Year", "Month", *RAW_COLUMNS)
+
+
+def api_availability(spark, data_dir):
+    """Per request: URL, HTTP status and the envelope's Response text."""
+    audited = api.audit_fetches(Inputs(spark, data_dir).bodies)
+    return audited.select("fetch_id", "url", "status", "response")
+
+
+def filter_any_null(spark, data_dir):
+    """Staged tickets that lack a time, block or crop (the rows the null
+    gate counts)."""
+    from .operators.columns import any_null
+    from .operators.quality import GATE_COLUMNS
+    staged = Inputs(spark, data_dir).staged()
+    return staged.where(any_null(list(GATE_COLUMNS)))
+
+
+def distinct_blocks(spark, data_dir):
+    """Distinct block names of all extracts, white space stripped, without
+    NULL, empty and placeholder names (case kept)."""
+    return blk.extract_block_names(Inputs(spark, data_dir).raw)
