@@ -138,3 +138,25 @@ def test_extract_month_without_good_fetch_fails(spark, sf001):
     from furrow.plans.extract import NoGoodFetch
     with pytest.raises(NoGoodFetch, match="DistrictCd=0399"):
         jobs.extract_month(spark, sf001, "0399", "2024", "7")
+
+
+def test_mart_publish_round_trip_and_gate(spark, sf001, tmp_path):
+    import pytest
+    from furrow.operators.quality import GateFailed
+    from furrow.plans import mart as mart_plan
+    inp = jobs.Inputs(spark, sf001)
+    staged = inp.staged()
+    clean_rows = staged.where(F.col("createdTime").isNotNull()
+                              & F.col("BlockName").isNotNull()
+                              & F.col("Crops").isNotNull())
+    rows = inp.mart(clean_rows)
+    path = str(tmp_path / "mart")
+    assert mart_plan.publish_mart(clean_rows, inp.points, rows, path)
+    back = mart_plan.read_mart(spark, path)
+    assert bag(map(tuple, back.collect())) == bag(map(tuple, rows.collect()))
+    assert back.where(F.col("year").isNull()).count() == \
+        rows.where(F.col("year").isNull()).count() > 0
+    before = back.count()
+    with pytest.raises(GateFailed):
+        mart_plan.publish_mart(staged, inp.points, inp.mart(staged), path)
+    assert mart_plan.read_mart(spark, path).count() == before
