@@ -75,8 +75,15 @@ _WORKBOOK_RELS = (
 
 # Characters XML 1.0 cannot carry in text (tab and line feed can), plus CR,
 # which XML parsers would turn into a line feed.
-_UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+_UNSAFE_CHARS = "\x00-\x08\x0b-\x1f\ufffe\uffff"
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# One pass over the text: an unsafe character, or an underscore that would
+# start an ``_xHHHH_`` sequence in the written text (the character after the
+# four digits is an underscore or an unsafe character, whose escape starts
+# with one), so that reading never mistakes plain text for an escape.
+_TOKEN = re.compile(f"[{_UNSAFE_CHARS}]|_(?=x[0-9A-Fa-f]{{4}}(?:_|[{_UNSAFE_CHARS}]))")
+# Anything that needs escaping; most cells contain none of it.
+_SPECIAL = re.compile(f"[&<>{_UNSAFE_CHARS}]|_x")
 
 
 def column_letter(index: int) -> str:
@@ -102,16 +109,14 @@ def column_index(ref: str) -> int:
     return n - 1
 
 
-# Anything that needs escaping; most cells contain none of it.
-_SPECIAL = re.compile("[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_x")
 
 
 def encode_text(value: str) -> str:
     """Cell text as XML content, with the ``_xHHHH_`` escapes applied."""
     if not _SPECIAL.search(value):
         return value
-    value = _ESCAPED.sub(lambda m: "_x005F" + m.group(0), value)
-    value = _UNSAFE.sub(lambda m: f"_x{ord(m.group(0)):04X}_", value)
+    value = _TOKEN.sub(lambda m: "_x005F_" if m.group(0) == "_"
+                       else f"_x{ord(m.group(0)):04X}_", value)
     return escape(value)
 
 

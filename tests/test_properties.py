@@ -17,7 +17,7 @@ from furrow.schemas import RAW_SCHEMA, TICKET_FIELDS
 
 from .compare import bag
 
-SETTINGS = settings(max_examples=15, deadline=None,
+SETTINGS = settings(max_examples=25, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 TEXT = st.text(alphabet=st.sampled_from(list("aBcT t\t\r\n(-:0123456789Zz+.")
@@ -107,3 +107,25 @@ def test_staging_does_not_depend_on_partitioning(spark, sf001):
     many = inp.staged(inp.raw.repartition(13))
     assert bag(map(tuple, one.collect())) == bag(map(tuple, many.collect()))
     assert many.count() == inp.raw.count()
+
+
+# Arbitrary text, including control characters, CR/LF, XML specials,
+# surrogate-free astral characters and literal escape-like sequences.
+CELL = st.one_of(
+    st.none(),
+    st.text(st.characters(exclude_categories=("Cs",)), max_size=40),
+    st.sampled_from(["_x000D_", "_x005F_x0041_", "a_xZZZZ_b", "\r", "\r\n",
+                     " ", "", "&amp;", "<row>", "</row>"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(CELL, CELL), min_size=1, max_size=25))
+def test_workbook_round_trip_any_text(spark, cells):
+    from furrow.session import run_folder
+    from furrow.sources.workbook import read_workbooks, write_workbooks
+    rows = [(f"d/{i % 3}.xlsx", a, b) for i, (a, b) in enumerate(cells)]
+    df = spark.createDataFrame(rows, "workbook string, A string, B string")
+    folder = run_folder(spark, "wb-prop")
+    write_workbooks(df, folder, ["A", "B"]).collect()
+    back = read_workbooks(spark, folder, ["A", "B"]).collect()
+    assert bag(map(tuple, back)) == bag(rows)

@@ -13,7 +13,8 @@ from furrow.sources.workbook import (column_index, column_letter,
 ODD_TEXTS = [
     "వేప నూనె\nరెండో వాక్యం", "a < b & c > d", "  padded  ", "\ttab\t",
     "cr\r\nlf", "lone\rcr", "", "_x000D_ literal", "quote \" and '",
-    "ctrl\x01char", "😀 emoji",
+    "ctrl\x01char", "😀 emoji", "_x0000_x0000_", "_xABCD\x01",
+    "_x005F_",
 ]
 
 
