@@ -34,9 +34,9 @@ def test_round_trip_exact(spark):
         rows, "workbook string, Season string, KccAns string, BlockName string")
     folder = run_folder(spark, "wb-test")
     manifest = write_workbooks(df, f"{folder}/out", cols).collect()
-    assert sorted((m.workbook, m.rows) for m in manifest) == [
-        ("0101/2024_1extracts.xlsx", 4), ("0101/2024_2extracts.xlsx", 4),
-        ("0101/2024_3extracts.xlsx", 3)]
+    from collections import Counter
+    assert sorted((m.workbook, m.rows) for m in manifest) == \
+        sorted(Counter(r[0] for r in rows).items())
     back = read_workbooks(spark, f"{folder}/out", cols)
     assert sorted(map(tuple, back.collect()), key=repr) == \
         sorted(rows, key=repr)
