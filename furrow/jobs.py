@@ -9,6 +9,7 @@ the lower-level functions in :mod:`furrow.plans` take explicit paths.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -618,9 +619,21 @@ def approx_daily_volume_quantiles(spark, data_dir):
 
 # --------------------------------------------------------------- streams
 
+def _stream_root(spark, data_dir: str) -> str:
+    """The landing area of one data folder for this Spark application.
+
+    The stream jobs share it: each call resumes the checkpointed stream,
+    which lands only fetches not seen before, and then reads its view.
+    """
+    from .session import checkpoint_root
+    app = spark.sparkContext.applicationId
+    key = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/furrow-streams/{key}"
+
+
 def _run_streams(spark, data_dir, health: bool = False) -> str:
     inp = Inputs(spark, data_dir)
-    root = run_folder(spark, "stream")
+    root = _stream_root(spark, data_dir)
     source = landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
                                        glob="api_bodies.parquet")
     if health:
