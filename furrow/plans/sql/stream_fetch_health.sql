@@ -1,2 +1,2 @@
-SELECT DistrictCd, outcome, count(*) AS fetches, max(fetched_at) AS last_at
+SELECT DistrictCd, outcome, count(*) AS fetches, CAST(max(fetched_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_at
 FROM audited GROUP BY DistrictCd, outcome

@@ -6,6 +6,6 @@ fresh AS (
   WHERE BlockName IS NOT NULL AND BlockName NOT IN ('', '0')
     AND BlockName NOT IN (SELECT trim(lower(BlockName), ' ') FROM ticket_rows
                           WHERE BlockName IS NOT NULL))
-SELECT BlockName, fetch_id AS first_fetch_id, fetched_at AS first_seen, DistrictCd FROM (
+SELECT BlockName, fetch_id AS first_fetch_id, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_seen, DistrictCd FROM (
   SELECT *, row_number() OVER (PARTITION BY BlockName ORDER BY fetched_at, fetch_id) AS r
   FROM fresh) WHERE r = 1

@@ -1 +1,2 @@
-SELECT source_key, target_text, stored_at FROM lookup
+SELECT source_key, target_text, CAST(stored_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS stored_at
+FROM lookup
