@@ -488,13 +488,6 @@ def staging_slice_upsert(spark, data_dir):
     return staging_plan.read_staging(spark, path)
 
 
-def _refreshed_raw(inp: Inputs) -> DataFrame:
-    records, names = _new_extracts(inp)
-    kept = inp.raw.join(names.withColumnRenamed("workbook", "_wb"),
-                        F.col("workbook") == F.col("_wb"), "left_anti")
-    return kept.unionByName(records.select(*RAW_COLUMNS))
-
-
 def refresh_mart(spark, data_dir, folder: str | None = None):
     """Land the default backfill, restage all extracts (re-landed slices
     replace their old workbooks), reuse the archived block file and rebuild
@@ -528,10 +521,21 @@ def refresh_mart(spark, data_dir, folder: str | None = None):
 
 
 def mart_refresh_diff(spark, data_dir):
-    """Rows a refresh adds to or removes from the mart, as bags."""
+    """Rows a refresh adds to or removes from the mart, as bags.
+
+    Rows of slices the refresh does not touch are identical in the old and
+    the new mart and cancel out, so only the old rows of re-landed slices
+    and the new rows are compared: the shuffle grows with the refreshed
+    slices, not with the whole mart.
+    """
     inp = Inputs(spark, data_dir)
-    old = inp.mart()
-    new = inp.mart(inp.staged(_refreshed_raw(inp)))
+    records, names = _new_extracts(inp)
+    replaced = names.select(F.col("workbook").alias("_wb"))
+    raw = inp.raw
+    old_rows = raw.join(replaced, raw["workbook"] == replaced["_wb"],
+                        "left_semi")
+    old = inp.mart(inp.staged(old_rows))
+    new = inp.mart(inp.staged(records.select(*RAW_COLUMNS)))
     return bag_difference(new, old, MART_COLUMNS, "added", "removed")
 
 
