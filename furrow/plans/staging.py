@@ -113,3 +113,12 @@ def upsert_slices(spark, path: str, new_staged: DataFrame,
     (saved.hint("rebalance", "createdMonth")
      .write.partitionBy("createdMonth").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def stage_folder(spark, workbook_folder: str, lookup: DataFrame,
+                 path: str) -> DataFrame:
+    """Read every workbook below ``workbook_folder`` as one table, stage it
+    and replace the staging table at ``path``; returns the written table."""
+    from ..sources.workbook import read_workbooks
+    write_staging(stage(read_workbooks(spark, workbook_folder), lookup), path)
+    return read_staging(spark, path)

@@ -160,3 +160,15 @@ def test_mart_publish_round_trip_and_gate(spark, sf001, tmp_path):
     with pytest.raises(GateFailed):
         mart_plan.publish_mart(staged, inp.points, inp.mart(staged), path)
     assert mart_plan.read_mart(spark, path).count() == before
+
+
+def test_stage_from_workbook_folder(spark, sf001, tmp_path):
+    from furrow.plans.staging import stage_folder
+    from furrow.schemas import TICKET_FIELDS
+    from furrow.sources.workbook import write_workbooks
+    inp = jobs.Inputs(spark, sf001)
+    folder = str(tmp_path / "extracts")
+    write_workbooks(inp.raw, folder, TICKET_FIELDS).collect()
+    staged = stage_folder(spark, folder, inp.lookup(), str(tmp_path / "st"))
+    assert bag(map(tuple, staged.collect())) == bag(map(tuple,
+                                                        inp.staged().collect()))
