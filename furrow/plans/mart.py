@@ -80,3 +80,24 @@ def publish_mart(staged: DataFrame, points: DataFrame, mart: DataFrame,
     warn_on_audit(dimension_audit(points))
     write_mart(mart, path)
     return True
+
+
+def build_mart_from_files(spark, staging_path: str, blocks_csv_path: str,
+                          calendar_path: str, mart_path: str,
+                          strict: bool = True) -> DataFrame:
+    """The mart from stored inputs: the staging Parquet table, the block
+    coordinate CSV (read as text, so repeated header lines and ``N.A`` are
+    cleaned by the block dimension) and the calendar Avro file.  Gated and
+    written as :func:`publish_mart`; returns the mart rows."""
+    from ..operators.blocks import block_dimension
+    from ..sources.files import read_blocks_csv, read_calendar_avro
+    from .staging import read_staging
+    staged = read_staging(spark, staging_path)
+    points = read_blocks_csv(
+        spark, blocks_csv_path,
+        schema="BlockName string, latitude string, longitude string")
+    calendar = read_calendar_avro(spark, calendar_path)
+    rows = join_dimensions(staged, block_dimension(points), calendar)
+    if publish_mart(staged, points, rows, mart_path, strict=strict):
+        return read_mart(spark, mart_path)
+    return rows

@@ -172,3 +172,27 @@ def test_stage_from_workbook_folder(spark, sf001, tmp_path):
     staged = stage_folder(spark, folder, inp.lookup(), str(tmp_path / "st"))
     assert bag(map(tuple, staged.collect())) == bag(map(tuple,
                                                         inp.staged().collect()))
+
+
+def test_mart_from_stored_files(spark, sf001, tmp_path):
+    from furrow.operators.calendar import build_calendar
+    from furrow.plans import mart as mart_plan
+    from furrow.plans import staging
+    from furrow.sources import files
+    inp = jobs.Inputs(spark, sf001)
+    st = str(tmp_path / "staging")
+    staging.write_staging(inp.staged(), st)
+    csv = str(tmp_path / "blocks")
+    # The block file as the archived CSV would hold it: text lines,
+    # including a repeated header and N.A coordinates.
+    points = inp.points.select("BlockName", "latitude", "longitude")
+    (points.write.option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(csv))
+    cal = str(tmp_path / "calendar")
+    files.write_calendar_avro(build_calendar(spark), cal)
+    rows = mart_plan.build_mart_from_files(spark, st, csv, cal,
+                                           str(tmp_path / "mart"),
+                                           strict=False)
+    assert bag(map(tuple, rows.collect())) == bag(map(tuple,
+                                                      inp.mart().collect()))
