@@ -9,9 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram,
-                                RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +19,35 @@ log = logging.getLogger(__name__)
 
 
 def _text(df: DataFrame) -> DataFrame:
-    return df.withColumn("_text", F.concat_ws(" ", F.col("QueryText"),
-                                              F.coalesce("Crops", F.lit(""))))
+    """Adds ``_terms``: the words of question + crop (lower case, split at
+    non-word characters) and each pair of neighbouring words, computed with
+    built-in expressions.  The word array is its own column first, so the
+    pair lambda reads it instead of splitting the text again per pair."""
+    text = F.lower(F.concat_ws(" ", F.col("QueryText"),
+                               F.coalesce("Crops", F.lit(""))))
+    with_words = df.withColumn(
+        "_words", F.filter(F.split(text, r"(?U)\W+"),
+                           lambda w: w != F.lit("")))
+    words = F.col("_words")
+    pairs = F.transform(
+        F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1,
+                                                  F.lit(1))),
+                     F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))),
+        lambda z: F.concat(z["0"], F.lit(" "), z["1"]))
+    pairs = F.when(F.size(words) > 1, pairs).otherwise(
+        F.array().cast("array<string>"))
+    return with_words.withColumn("_terms", F.concat(words, pairs)) \
+        .drop("_words")
 
 
 def query_type_pipeline(max_iter: int = 10) -> Pipeline:
-    """Words and word pairs of question + crop, hashed and IDF-weighted,
-    into a multinomial logistic regression over the query-type labels.
-    Training is distributed (one aggregation pass per iteration)."""
+    """Hashed, IDF-weighted words and word pairs into a multinomial
+    logistic regression over the query-type labels.  Training is
+    distributed (one aggregation pass per iteration)."""
     return Pipeline(stages=[
         StringIndexer(inputCol="QueryType", outputCol="_label",
                       handleInvalid="error"),
-        RegexTokenizer(inputCol="_text", outputCol="_tok",
-                       pattern=r"(?U)\W+", toLowercase=True),
-        NGram(n=2, inputCol="_tok", outputCol="_bi"),
-        HashingTF(inputCol="_tok", outputCol="_tf1", numFeatures=1 << 14),
-        HashingTF(inputCol="_bi", outputCol="_tf2", numFeatures=1 << 14),
-        VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
+        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 15),
         IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
         LogisticRegression(featuresCol="_features", labelCol="_label",
                            predictionCol="_pred", family="multinomial",
@@ -70,7 +80,7 @@ def train_query_type(staged: DataFrame, model_path: str, seed: int = 42,
     held-out 20%, and save that model with its labels and the measured
     accuracy under ``model_path``.  The measured model is the one used for
     predictions, so the reported accuracy is the accuracy of the fills."""
-    train = _text(training_rows(staged)).select("_text", "QueryType")
+    train = _text(training_rows(staged)).select("_terms", "QueryType")
     fit_part, held = train.randomSplit([0.8, 0.2], seed)
     model = query_type_pipeline().fit(fit_part)
     evaluator = MulticlassClassificationEvaluator(
