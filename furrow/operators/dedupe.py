@@ -1,9 +1,9 @@
 """Deterministic one-row-per-key selection.
 
-``groupBy(key).agg(min_by(row, order))`` is a hash aggregate with map-side
-partial aggregation, so a hot key is reduced inside each task before the
-shuffle; a window with ``row_number`` would instead sort and ship every row
-of the key to one task.
+``groupBy(key).agg(min_by(row, order))`` is an aggregate with map-side
+partial aggregation (sort-based, since its buffer is a struct), so a hot key
+is reduced inside each task before the shuffle; a window with
+``row_number`` would instead ship every row of the key to one task.
 """
 
 from __future__ import annotations
