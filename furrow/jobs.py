@@ -20,6 +20,7 @@ from .operators import blocks as blk
 from .operators import similarity, sketches
 from .operators.calendar import DEFAULT_END, DEFAULT_START, days_between
 from .operators.calendar import build_calendar as build_calendar_df
+from .operators.lookup import broadcast_if_small
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
@@ -456,9 +457,10 @@ def slice_diff(spark, data_dir):
     records = api.fetch_records(good)
     raw = inp.raw
     # Slices with a good fetch, including fetches without records.
-    api_names = good.select(api.workbook_name(
-        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("_n"))
-    wb_names = raw.select(F.col("workbook").alias("_n")).distinct()
+    api_names = broadcast_if_small(good.select(api.workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("_n")))
+    wb_names = broadcast_if_small(
+        raw.select(F.col("workbook").alias("_n")).distinct())
     left = raw.join(api_names, raw["workbook"] == api_names["_n"],
                     "left_semi")
     right = records.join(wb_names, records["workbook"] == wb_names["_n"],
@@ -508,7 +510,8 @@ def refresh_mart(spark, data_dir, folder: str | None = None):
     landed_names = (present.join(requested, "workbook", "left_semi")
                     .unionByName(landing.manifest.select("workbook")))
     rows = extract.landed_rows(spark, target, landed_names)
-    names = landed_names.select(F.col("workbook").alias("_wb"))
+    names = broadcast_if_small(
+        landed_names.select(F.col("workbook").alias("_wb")))
     kept = inp.raw.join(names, F.col("workbook") == F.col("_wb"), "left_anti")
     extracts = kept.unionByName(rows)
     staging_plan.write_staging(inp.staged(extracts), f"{root}/staging")
@@ -530,7 +533,7 @@ def mart_refresh_diff(spark, data_dir):
     """
     inp = Inputs(spark, data_dir)
     records, names = _new_extracts(inp)
-    replaced = names.select(F.col("workbook").alias("_wb"))
+    replaced = broadcast_if_small(names.select(F.col("workbook").alias("_wb")))
     raw = inp.raw
     old_rows = raw.join(replaced, raw["workbook"] == replaced["_wb"],
                         "left_semi")

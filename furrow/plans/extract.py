@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.lookup import broadcast_if_small
 from ..schemas import RAW_COLUMNS, TICKET_FIELDS
 from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetches,
                            requested_slices, workbook_name)
@@ -46,7 +47,7 @@ def slice_extracts(bodies: DataFrame, slices: DataFrame,
     requested slices without one.
     """
     req = slices.select(*SLICE).distinct()
-    wanted = bodies.join(req, SLICE, "left_semi")
+    wanted = bodies.join(broadcast_if_small(req), SLICE, "left_semi")
     good = good_fetches(audit_fetches(wanted))
     records = fetch_records(good).select(*RAW_COLUMNS)
     good_slices = good.select(
@@ -88,7 +89,8 @@ def landed_rows(spark: SparkSession, folder: str,
     from ..sources import storage
     if not storage.exists(folder):
         return spark.createDataFrame([], RAW_SCHEMA)
-    names = workbooks.select(F.col("workbook").alias("_wb")).distinct()
+    names = broadcast_if_small(
+        workbooks.select(F.col("workbook").alias("_wb")).distinct())
     rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
     return rows.join(names, rows["workbook"] == names["_wb"], "left_semi")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import hour_of, parse_day, split_created
 from ..functions.text import before_parenthesis, clean, first_line
-from ..operators.lookup import attach_translation
+from ..operators.lookup import attach_translation, broadcast_if_small
 from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS
 
 
@@ -68,7 +68,8 @@ def replace_slices(old: DataFrame, new: DataFrame,
     """Old staged rows of workbooks not in ``new_workbooks`` plus the new
     rows: each re-landed slice is replaced as a whole (even by fewer rows
     or none), every other slice is kept unchanged."""
-    names = new_workbooks.select(F.col("workbook").alias("_wb")).distinct()
+    names = broadcast_if_small(
+        new_workbooks.select(F.col("workbook").alias("_wb")).distinct())
     kept = old.join(names, old["workbook"] == names["_wb"], "left_anti")
     return kept.unionByName(new.select(*old.columns))
 
@@ -87,12 +88,14 @@ def upsert_slices(spark, path: str, new_staged: DataFrame,
     overwrite.
     """
     old = read_staging(spark, path)
-    names = new_workbooks.select(F.col("workbook").alias("_wb")).distinct()
+    names = broadcast_if_small(
+        new_workbooks.select(F.col("workbook").alias("_wb")).distinct())
     hit = old.join(names, old["workbook"] == names["_wb"], "left_semi")
     months = (hit.select("createdMonth")
               .unionByName(new_staged.select("createdMonth"))
               .distinct().withColumnRenamed("createdMonth", "_m"))
-    in_months = old.join(months, old["createdMonth"].eqNullSafe(months["_m"]),
+    in_months = old.join(F.broadcast(months),
+                         old["createdMonth"].eqNullSafe(months["_m"]),
                          "left_semi")
     kept = in_months.join(names, in_months["workbook"] == names["_wb"],
                           "left_anti")

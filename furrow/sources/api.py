@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import desc_long, desc_time, pick_first
+from ..operators.lookup import broadcast_if_small
 from ..schemas import ENVELOPE_SCHEMA, TICKET_FIELDS
 
 SLICE = ["DistrictCd", "Year", "Month"]
@@ -66,8 +67,10 @@ def good_fetch_ids(audited: DataFrame) -> DataFrame:
 
 def mark_good(audited: DataFrame) -> DataFrame:
     """Add ``is_good``: whether a row is its slice's good fetch."""
-    good = good_fetch_ids(audited).select(
-        F.col("fetch_id").alias("_good_id"), F.lit(True).alias("_is_good"))
+    # One id per slice: bounded by the number of slices, so broadcast
+    # after a size check rather than shuffling the fetches.
+    good = broadcast_if_small(good_fetch_ids(audited).select(
+        F.col("fetch_id").alias("_good_id"), F.lit(True).alias("_is_good")))
     return (audited.join(good, audited["fetch_id"] == good["_good_id"], "left")
             .withColumn("is_good", F.coalesce("_is_good", F.lit(False)))
             .drop("_good_id", "_is_good"))
@@ -75,7 +78,8 @@ def mark_good(audited: DataFrame) -> DataFrame:
 
 def good_fetches(audited: DataFrame) -> DataFrame:
     """The good fetch rows themselves (with their parsed envelope)."""
-    ids = good_fetch_ids(audited).select(F.col("fetch_id").alias("_gid"))
+    ids = broadcast_if_small(
+        good_fetch_ids(audited).select(F.col("fetch_id").alias("_gid")))
     return (audited.join(ids, audited["fetch_id"] == ids["_gid"], "left_semi"))
 
 
