@@ -136,8 +136,10 @@ class _SheetWriter:
     """Writes one workbook to a temporary file, then renames it in place,
     so a retried or speculative task never leaves a partial workbook."""
 
-    def __init__(self, path: str, header: Sequence[str]):
+    def __init__(self, path: str, header: Sequence[str],
+                 max_rows: int = MAX_SHEET_ROWS):
         self.path = path
+        self.max_rows = max_rows
         self.tmp = f"{path}.{uuid.uuid4().hex}.tmp"
         self.out = storage.open_output(self.tmp)
         self.zip = zipfile.ZipFile(self.out, "w", zipfile.ZIP_DEFLATED)
@@ -156,9 +158,9 @@ class _SheetWriter:
 
     def _row(self, values: Sequence[str | None]) -> None:
         r = self.rows + 1
-        if r > MAX_SHEET_ROWS:
+        if r > self.max_rows:
             raise ValueError(f"{self.path}: more rows than a sheet holds "
-                             f"({MAX_SHEET_ROWS})")
+                             f"({self.max_rows})")
         cells = "".join(_cell(f"{self.letters[i]}{r}", v)
                         for i, v in enumerate(values) if v is not None)
         self.sheet.write(f'<row r="{r}">{cells}</row>'.encode())
@@ -167,6 +169,10 @@ class _SheetWriter:
     def add(self, values: Sequence[str | None]) -> None:
         self._row(values)
 
+    @property
+    def full(self) -> bool:
+        return self.rows >= self.max_rows
+
     def close(self) -> int:
         self.sheet.write(b"</sheetData></worksheet>")
         self.sheet.close()
@@ -180,11 +186,25 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("workbook", T.StringType()),
                                 T.StructField("rows", T.LongType())])
 
 
-def _writer_task(folder: str, columns: Sequence[str]):
+def rollover_name(name: str, part: int) -> str:
+    """``a/b.xlsx`` for part 1, ``a/b_2.xlsx`` for part 2, and so on."""
+    if part == 1:
+        return name
+    stem, dot, ext = name.rpartition(".")
+    return f"{stem}_{part}.{ext}" if dot else f"{name}_{part}"
+
+
+def _writer_task(folder: str, columns: Sequence[str], rollover: bool,
+                 max_rows: int):
     root = folder
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, sheet, done = None, None, []
+        current, sheet, part, done = None, None, 1, []
+
+        def open_sheet(name, n):
+            return _SheetWriter(storage.join(root, rollover_name(name, n)),
+                                columns, max_rows)
+
         for batch in batches:
             data = batch.to_pydict()
             names, has = data["workbook"], data["_has_row"]
@@ -192,13 +212,19 @@ def _writer_task(folder: str, columns: Sequence[str]):
             for i, name in enumerate(names):
                 if name != current:
                     if sheet is not None:
-                        done.append((current, sheet.close()))
-                    current = name
-                    sheet = _SheetWriter(storage.join(root, name), columns)
+                        done.append((rollover_name(current, part),
+                                     sheet.close()))
+                    current, part = name, 1
+                    sheet = open_sheet(name, part)
                 if has[i]:
+                    if rollover and sheet.full:
+                        done.append((rollover_name(current, part),
+                                     sheet.close()))
+                        part += 1
+                        sheet = open_sheet(current, part)
                     sheet.add([v[i] for v in values])
         if sheet is not None:
-            done.append((current, sheet.close()))
+            done.append((rollover_name(current, part), sheet.close()))
         if done:
             yield pa.RecordBatch.from_pydict(
                 {"workbook": [d[0] for d in done],
@@ -210,14 +236,17 @@ def _writer_task(folder: str, columns: Sequence[str]):
 
 def write_workbooks(rows: DataFrame, folder: str,
                     columns: Sequence[str] = TICKET_FIELDS,
-                    names: DataFrame | None = None) -> DataFrame:
+                    names: DataFrame | None = None, rollover: bool = False,
+                    max_rows: int = MAX_SHEET_ROWS) -> DataFrame:
     """Lazy plan that writes one workbook per distinct ``workbook`` value.
 
     ``rows`` holds ``workbook`` (a path relative to ``folder``) and
     ``columns``.  ``names`` may list workbooks to write even without rows
-    (header only).  Existing workbooks of the same name are replaced.  The
-    returned manifest (workbook, rows) performs the writes when computed,
-    so compute it once (for example by saving it).
+    (header only).  Existing workbooks of the same name are replaced.  A
+    sheet holds ``max_rows`` rows including its header; a longer workbook
+    fails, or with ``rollover`` continues in ``name_2.xlsx``, ``name_3.xlsx``
+    and so on.  The returned manifest (workbook, rows) performs the writes
+    when computed, so compute it once (for example by saving it).
     """
     data = rows.select("workbook", *[F.col(c).cast("string") for c in columns],
                        F.lit(True).alias("_has_row"))
@@ -228,8 +257,9 @@ def write_workbooks(rows: DataFrame, folder: str,
         data = data.unionByName(empty)
     grouped = (data.repartition("workbook")
                .sortWithinPartitions("workbook", F.col("_has_row")))
-    return grouped.mapInArrow(_writer_task(folder, list(columns)),
-                              MANIFEST_SCHEMA)
+    return grouped.mapInArrow(
+        _writer_task(folder, list(columns), rollover, max_rows),
+        MANIFEST_SCHEMA)
 
 
 # ------------------------------------------------------------------ reading

@@ -86,3 +86,20 @@ def test_reads_hand_made_workbook(spark):
         ("0101/2023_5extracts.xlsx", "x & y", None)]
     by_letter = read_workbooks(spark, f"{folder}/in", ["J"]).collect()
     assert [r.J for r in by_letter] == [" YADU ", "0", None]
+
+
+def test_rollover_and_limit(spark):
+    import pytest
+    rows = [("0101/2024_8extracts.xlsx", str(i)) for i in range(7)]
+    df = spark.createDataFrame(rows, "workbook string, Season string")
+    folder = run_folder(spark, "wb-roll")
+    manifest = write_workbooks(df, f"{folder}/out", ["Season"],
+                               rollover=True, max_rows=4).collect()
+    assert sorted((m.workbook, m.rows) for m in manifest) == [
+        ("0101/2024_8extracts.xlsx", 3), ("0101/2024_8extracts_2.xlsx", 3),
+        ("0101/2024_8extracts_3.xlsx", 1)]
+    back = read_workbooks(spark, f"{folder}/out", ["Season"]).collect()
+    assert sorted(int(r.Season) for r in back) == list(range(7))
+    with pytest.raises(Exception, match="more rows than a sheet holds"):
+        write_workbooks(df, f"{folder}/strict", ["Season"],
+                        max_rows=4).collect()
