@@ -109,3 +109,16 @@ def test_frequent_items_guarantees(spark):
     for item, est in got.items():
         assert true[item] >= 0.004 * n
         assert true[item] - 0.001 * n <= est <= true[item]
+
+
+def test_frequent_items_do_not_depend_on_partitioning(spark):
+    rng = random.Random(11)
+    values = [f"v{min(int(rng.expovariate(0.05)), 400)}" for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in values], "kcc string")
+    true = Counter(values)
+    n = len(values)
+    for parts in (1, 5, 23):
+        got = {r.item for r in
+               frequent_items(df.repartition(parts), "kcc").collect()}
+        assert {k for k, c in true.items() if c >= 0.005 * n} <= got
+        assert all(true[k] >= 0.004 * n for k in got)

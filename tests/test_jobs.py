@@ -196,3 +196,26 @@ def test_mart_from_stored_files(spark, sf001, tmp_path):
                                            strict=False)
     assert bag(map(tuple, rows.collect())) == bag(map(tuple,
                                                       inp.mart().collect()))
+
+
+def test_approximate_distinct_answers_within_five_percent(spark, sf001):
+    staged = jobs.Inputs(spark, sf001).staged()
+    d = F.col("convertedDate")
+    exact = {(r.y, r.m): r.n for r in staged.where(F.col("kcc") != "")
+             .groupBy(F.year(d).alias("y"), F.month(d).alias("m"))
+             .agg(F.count_distinct("kcc").alias("n")).collect()}
+    for r in jobs.approx_distinct_answers_per_month(spark, sf001).collect():
+        want = exact.get((r.year, r.month), 0)
+        assert abs(r.distinct_answers - want) <= 0.05 * want
+
+
+def test_calendar_avro_keeps_logical_type(spark, sf001):
+    import glob
+    from furrow.session import local_path
+    df = jobs.build_calendar(spark, sf001)
+    assert df.count() == 1461
+    path = df.inputFiles()[0]
+    folder = local_path(path).rsplit("/", 1)[0]
+    data = open(glob.glob(f"{folder}/*.avro")[0], "rb").read(4096)
+    assert b'"logicalType":"datetime2"' in data
+    assert b'"name":"calender"' in data
