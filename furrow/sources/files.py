@@ -16,13 +16,24 @@ _CSV_OPTIONS = {"header": "true", "nullValue": MISSING_TEXT,
                 "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_blocks_csv(blocks: DataFrame, path: str) -> int:
+def write_blocks_csv(blocks: DataFrame, path: str,
+                     if_exists: str = "skip") -> int:
     """Write the block dimension as CSV with a header, missing coordinates
-    as ``N.A``.  Create-only: if ``path`` exists nothing is written.
+    as ``N.A``.  Create-only: when ``path`` exists nothing is written (and
+    nothing is geocoded) and the job is skipped, or with
+    ``if_exists="error"`` it fails.
 
-    Returns the number of names in the written file (0 when skipped).
+    Returns the number of names written (0 when skipped).
     """
-    (blocks.select("BlockName", "latitude", "longitude").write.mode("ignore").options(**_CSV_OPTIONS).csv(path))
+    from . import storage
+    if if_exists not in ("skip", "error"):
+        raise ValueError("if_exists must be 'skip' or 'error'")
+    if storage.exists(path):
+        if if_exists == "error":
+            raise FileExistsError(f"block file already exists: {path}")
+        return 0
+    (blocks.select("BlockName", "latitude", "longitude").write
+     .mode("errorifexists").options(**_CSV_OPTIONS).csv(path))
     return read_blocks_csv(blocks.sparkSession, path).count()
 
 

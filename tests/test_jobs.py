@@ -86,6 +86,12 @@ def test_build_blocks_is_create_only(spark, sf001, tmp_path):
     assert first > 0
     again = jobs.build_blocks(spark, sf001, path=path).count()
     assert again == first
+    import pytest
+    from furrow.sources import files
+    with pytest.raises(FileExistsError):
+        files.write_blocks_csv(spark.createDataFrame(
+            [], "BlockName string, latitude double, longitude double"),
+            path, if_exists="error")
 
 
 def test_geo_outliers_far_block(spark):
