@@ -36,3 +36,11 @@ def test_scale_conf_sizes_partitions():
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     small = scale_conf(10 * 1024 ** 2, executor_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
+
+
+def test_command_line_lists_and_runs(spark, sf0001, capsys):
+    from furrow.__main__ import job_names, main
+    names = job_names()
+    assert {"build_mart", "stage_tickets", "stream_land_slices"} <= set(names)
+    assert main(["null_gate", sf0001, "--rows", "4"]) == 0
+    assert "createdTime" in capsys.readouterr().out
