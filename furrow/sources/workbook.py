@@ -17,6 +17,7 @@ empty inline strings.
 
 from __future__ import annotations
 
+import codecs
 import io
 import os
 import re
@@ -24,7 +25,7 @@ import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
-from xml.sax.saxutils import escape
+from xml.sax.saxutils import escape, unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ from . import storage
 
 # Rows a worksheet can hold, header included.
 MAX_SHEET_ROWS = 1_048_576
+# Zip comment of workbooks written here: their sheet has one known layout
+# (inline-string cells only), which the reader decodes on a fast path.
+OWN_LAYOUT_MARK = b"furrow inline-string sheet 1"
 BATCH_ROWS = 4096
 
 _MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -176,6 +180,7 @@ class _SheetWriter:
     def close(self) -> int:
         self.sheet.write(b"</sheetData></worksheet>")
         self.sheet.close()
+        self.zip.comment = OWN_LAYOUT_MARK
         self.zip.close()
         self.out.close()
         storage.move(self.tmp, self.path)
@@ -367,10 +372,46 @@ def _row_values(el, shared: list[str]) -> dict[int, str | None]:
     return row
 
 
+_OWN_ROW = re.compile(r'<row r="\d+">(.*?)</row>', re.S)
+_OWN_CELL = re.compile(r'<c r="([A-Z]+)\d+" t="inlineStr"><is>'
+                       r'<t xml:space="preserve">(.*?)</t></is></c>', re.S)
+CHUNK_BYTES = 1 << 22
+
+
+def _own_rows(stream) -> Iterator[dict[int, str | None]]:
+    """Rows of a sheet written by :func:`write_workbooks`, read a few MB at
+    a time and cut at row ends (cell text never holds a raw ``<``)."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    buf = ""
+    while True:
+        block = stream.read(CHUNK_BYTES)
+        buf += decoder.decode(block, final=not block)
+        cut = buf.rfind("</row>")
+        if cut >= 0:
+            part, buf = buf[:cut + 6], buf[cut + 6:]
+            for row in _OWN_ROW.finditer(part):
+                values = {}
+                for cell in _OWN_CELL.finditer(row.group(1)):
+                    text = cell.group(2)
+                    if "&" in text:
+                        text = unescape(text)
+                    if "_x" in text:
+                        text = decode_text(text)
+                    values[column_index(cell.group(1))] = text
+                yield values
+        if not block:
+            return
+
+
 def iter_sheet_rows(data: bytes) -> Iterator[dict[int, str | None]]:
     """Rows of the first sheet as {column index: text}, in order; the sheet
-    XML is streamed, so memory stays flat however long the sheet is."""
+    is streamed, so memory stays flat however long it is.  Workbooks
+    written here take a fast path; any other workbook is parsed as XML."""
     zf = zipfile.ZipFile(io.BytesIO(data))
+    if zf.comment == OWN_LAYOUT_MARK:
+        with zf.open("xl/worksheets/sheet1.xml") as stream:
+            yield from _own_rows(stream)
+        return
     shared = _shared_strings(zf)
     with zf.open(_first_sheet(zf)) as stream:
         for _, el in ET.iterparse(stream, events=("end",)):
