@@ -44,9 +44,10 @@ def hour_of(time_part: ColumnLike) -> Column:
     return F.when(hour_text != F.lit(""), hour_text.cast("int"))
 
 
-def month_name(month: ColumnLike) -> Column:
-    """Full English month name of a month number 1..12."""
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
+def month_name(month: ColumnLike, names_list=None) -> Column:
+    """Month name of a month number 1..12 (full English names unless other
+    names, January first, are given)."""
+    names = F.array(*[F.lit(n) for n in (names_list or MONTH_NAMES)])
     return F.try_element_at(names, _col(month))
 
 

@@ -91,8 +91,9 @@ def date_series(spark: SparkSession, start: str, end: str, freq: str = "D",
     return series if cond is None else series.where(cond)
 
 
-def calendar_attributes(ticks: DataFrame) -> DataFrame:
-    """The eight calendar columns from a ``ts`` column."""
+def calendar_attributes(ticks: DataFrame, month_names=None) -> DataFrame:
+    """The eight calendar columns from a ``ts`` column; ``month_names``
+    (twelve names, January first) replaces the English month names."""
     ts = F.col("ts")
     return ticks.select(
         iso_timestamp(ts).alias("date"),
@@ -102,13 +103,17 @@ def calendar_attributes(ticks: DataFrame) -> DataFrame:
         F.year(ts).alias("year"),
         F.quarter(ts).alias("quarter"),
         weekday_name(ts).alias("weekName"),
-        month_name(F.month(ts)).alias("MonthName"))
+        month_name(F.month(ts), month_names).alias("MonthName"))
 
 
 def build_calendar(spark: SparkSession, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, freq: str = "D") -> DataFrame:
+                   end: str = DEFAULT_END, freq: str = "D",
+                   month_names=None) -> DataFrame:
     """The calendar dimension between two dates at a frequency."""
-    return calendar_attributes(date_series(spark, start, end, freq))
+    if month_names is not None and len(month_names) != 12:
+        raise ValueError("month_names needs twelve names")
+    return calendar_attributes(date_series(spark, start, end, freq),
+                               month_names)
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:

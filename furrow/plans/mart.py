@@ -21,12 +21,15 @@ CALENDAR_BROADCAST_DAYS = 100_000
 
 
 def join_dimensions(staged: DataFrame, blocks: DataFrame, calendar: DataFrame,
-                    calendar_rows: int | None = None) -> DataFrame:
+                    calendar_rows: int | None = None,
+                    extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Mart rows: one per staged ticket, repeats kept.
 
     Block attributes come from the dimension row whose ``block_key`` equals
     the staged BlockName; calendar attributes from the calendar day equal
-    to ``convertedDate``.  Misses give NULLs.  Both dimensions are small and
+    to ``convertedDate``.  Misses give NULLs.  ``extra_columns`` names
+    staged columns to carry after the mart columns (for example the
+    ticket's own BlockName or createdTime).  Both dimensions are small and
     bounded (blocks by the number of districts, the calendar by its date
     range), so both are broadcast after a size check and the fact table is
     never shuffled.
@@ -43,7 +46,9 @@ def join_dimensions(staged: DataFrame, blocks: DataFrame, calendar: DataFrame,
     joined = (staged
               .join(dim, staged["BlockName"] == dim["block_key"], "left")
               .join(days, staged["convertedDate"] == days["day_date"], "left"))
-    return joined.select(*MART_COLUMNS)
+    extras = [staged[c].alias(f"ticket_{c}") if c in MART_COLUMNS
+              else staged[c] for c in extra_columns]
+    return joined.select(*MART_COLUMNS, *extras)
 
 
 def write_mart(mart: DataFrame, path: str) -> None:

@@ -67,3 +67,13 @@ def test_series_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert first == dt.datetime(2024, 3, 1)
+
+
+def test_month_names_parameter(spark):
+    names = ["January", "Febuary"] + [f"M{i}" for i in range(3, 13)]
+    cal = build_calendar(spark, "2024/02/01", "2024/02/01", "D",
+                         month_names=names).collect()
+    assert cal[0].MonthName == "Febuary"
+    with pytest.raises(ValueError):
+        build_calendar(spark, "2024/02/01", "2024/02/01", "D",
+                       month_names=["x"])

@@ -225,3 +225,14 @@ def test_calendar_avro_keeps_logical_type(spark, sf001):
     data = open(glob.glob(f"{folder}/*.avro")[0], "rb").read(4096)
     assert b'"logicalType":"datetime2"' in data
     assert b'"name":"calender"' in data
+
+
+def test_mart_extra_columns(spark, sf001):
+    from furrow.plans import mart as mart_plan
+    inp = jobs.Inputs(spark, sf001)
+    staged = inp.staged()
+    rows = mart_plan.join_dimensions(staged, inp.blocks(), inp.calendar(),
+                                     extra_columns=("BlockName",
+                                                    "createdHour"))
+    assert rows.columns[-2:] == ["BlockName", "createdHour"]
+    assert rows.count() == staged.count()
