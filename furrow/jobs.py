@@ -414,8 +414,8 @@ def workbook_roundtrip(spark, data_dir):
     raw = inp.raw
     manifest = write_workbooks(raw, f"{root}/workbooks", TICKET_FIELDS)
     manifest.write.mode("overwrite").parquet(f"{root}/manifest")
-    return read_workbooks(spark, f"{root}/workbooks",
-                          TICKET_FIELDS).select(*RAW_COLUMNS)
+    return extract.landed_rows(spark, f"{root}/workbooks",
+                               spark.read.parquet(f"{root}/manifest"))
 
 
 def slice_coverage(spark, data_dir):
