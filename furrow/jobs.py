@@ -690,9 +690,15 @@ def query_type_fill(spark, data_dir):
     question text and crop; the model and its held-out accuracy are
     stored with the labels it knows."""
     staged = Inputs(spark, data_dir).staged()
+    # Training reads the rows several times (label index, IDF, iterations,
+    # evaluation); keep the three columns it needs instead of restaging.
+    base = staged.select("QueryType", "QueryText", "Crops").persist()
     root = run_folder(spark, "query-type-model")
-    model = models.train_query_type(staged, root)
-    return models.fill_query_type(staged, model)
+    model = models.train_query_type(base, root)
+    filled = models.fill_query_type(base, model)
+    filled.write.mode("overwrite").parquet(f"{root}/filled")
+    base.unpersist()
+    return spark.read.parquet(f"{root}/filled")
 
 
 def ticket_volume_forecast(spark, data_dir, horizon: int = 3):

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +82,11 @@ def train_query_type(staged: DataFrame, model_path: str, seed: int = 42,
     train = _text(training_rows(staged)).select("_terms", "QueryType")
     fit_part, held = train.randomSplit([0.8, 0.2], seed)
     model = query_type_pipeline().fit(fit_part)
-    evaluator = MulticlassClassificationEvaluator(
-        labelCol="_label", predictionCol="_pred", metricName="accuracy")
-    accuracy = float(evaluator.evaluate(model.transform(held)))
+    # Accuracy in one aggregation (the multiclass evaluator would build a
+    # full confusion matrix through several jobs).
+    hit = (F.col("_pred") == F.col("_label")).cast("double")
+    accuracy = float(model.transform(held).agg(F.avg(hit)).collect()[0][0]
+                     or 0.0)
     log.warning("query type model held-out accuracy: %.4f", accuracy)
     labels = list(model.stages[0].labels)
     model.write().overwrite().save(f"{model_path}/model")
