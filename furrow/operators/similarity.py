@@ -6,9 +6,10 @@ that are exact by construction: names point at their form; a form points
 at each (position, form without that position) key, which only
 same-length forms that differ at most at that position share (a replace);
 a form links to an existing form equal to it minus one character (an
-insert or delete).  Connected components over this graph are exactly the
-components of the link relation, and every step is a join or projection
-that grows linearly with the number of names.
+insert or delete).  Names with equal forms share the form, so components
+are computed over forms; they are exactly the components of the link
+relation, and every step is a join or projection that grows linearly with
+the number of names.
 
 Answer texts: two texts are linked when the Jaccard similarity of their
 word sets is at least a threshold.  Identical word sets share a set node;
@@ -28,13 +29,15 @@ from ..functions.text import letters_only, words
 from .components import connected_components
 
 
-def edit_link_graph(names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, edges) linking names whose letter forms are equal or one
-    edit apart.  ``names`` has one string column ``name``."""
+def edit_link_graph(names: DataFrame) -> tuple[DataFrame, DataFrame,
+                                                  DataFrame]:
+    """(name -> form node, form nodes, edges) linking letter forms that are
+    one edit apart.  Names with equal forms share the form node, so the
+    components are computed over forms only.  ``names`` has one string
+    column ``name``."""
     named = names.select("name", letters_only("name").alias("_f"))
     forms = named.select("_f").distinct()
-    name_edges = named.select(F.concat(F.lit("a:"), "name").alias("u"),
-                              F.concat(F.lit("b:"), "_f").alias("v"))
+    name_form = named.select("name", F.concat(F.lit("b:"), "_f").alias("node"))
     positions = forms.where(F.length("_f") > 0).select(
         "_f", F.explode(F.sequence(F.lit(0), F.length("_f") - 1)).alias("_p"))
     dropped = positions.select(
@@ -50,18 +53,16 @@ def edit_link_graph(names: DataFrame) -> tuple[DataFrame, DataFrame]:
                     .join(targets, F.col("_d") == F.col("_g"))
                     .select(F.concat(F.lit("b:"), "_f").alias("u"),
                             F.concat(F.lit("b:"), "_g").alias("v")))
-    edges = name_edges.unionByName(replace_edges).unionByName(delete_edges)
-    nodes = named.select(F.concat(F.lit("a:"), "name").alias("node"))
-    return nodes, edges
+    form_nodes = forms.select(F.concat(F.lit("b:"), "_f").alias("node"))
+    return name_form, form_nodes, replace_edges.unionByName(delete_edges)
 
 
 def name_clusters(names: DataFrame) -> DataFrame:
     """(name, cluster_id): cluster_id is the smallest name (binary order)
     of the name's component."""
-    nodes, edges = edit_link_graph(names)
-    comp = connected_components(nodes, edges)
-    named = comp.select(F.expr("substring(node, 3)").alias("name"),
-                        "component")
+    name_form, form_nodes, edges = edit_link_graph(names)
+    comp = connected_components(form_nodes, edges)
+    named = name_form.join(comp, "node").select("name", "component")
     first = named.groupBy("component").agg(F.min("name").alias("cluster_id"))
     return named.join(first, "component").select("name", "cluster_id")
 
@@ -106,12 +107,12 @@ def jaccard_clusters(texts: DataFrame, threshold: float = 0.8,
                 .where(den * inter >= num * union)
                 .select(F.concat(F.lit("s:"), "_a").alias("u"),
                         F.concat(F.lit("s:"), "_b").alias("v")))
-    text_edges = tok.select(F.concat(F.lit("a:"), "text").alias("u"),
-                            F.concat(F.lit("s:"), "_sid").alias("v"))
-    nodes = tok.select(F.concat(F.lit("a:"), "text").alias("node"))
-    comp = connected_components(nodes, text_edges.unionByName(verified))
-    named = comp.select(F.expr("substring(node, 3)").alias("text"),
-                        "component")
+    # Texts with the same word set share its node; components are computed
+    # over word sets only.
+    set_nodes = sets.select(F.concat(F.lit("s:"), "_sid").alias("node"))
+    comp = connected_components(set_nodes, verified)
+    text_node = tok.select("text", F.concat(F.lit("s:"), "_sid").alias("node"))
+    named = text_node.join(comp, "node").select("text", "component")
     stats = (named.groupBy("component")
              .agg(F.min("text").alias("cluster_id"),
                   F.count(F.lit(1)).alias("size")))
