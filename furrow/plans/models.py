@@ -155,3 +155,31 @@ def forecast_volume(staged: DataFrame, horizon: int = 3) -> DataFrame:
         (F.col("t") % 12 + 1).cast("int").alias("month"),
         F.greatest(value, F.lit(0.0)).alias("forecast_tickets"),
         F.col("n").alias("history_months"))
+
+
+def backtest_volume(staged: DataFrame, horizon: int = 3) -> DataFrame:
+    """Held-out check of :func:`forecast_volume`: per district, fit on all
+    months but the last ``horizon`` and compare the forecast for those
+    months with their actual counts (0 for months without tickets).
+    Returns DistrictName, months, mae (mean absolute error) and the mean
+    actual count, so the error can be read relative to volume."""
+    d = F.col("convertedDate")
+    dated = staged.where(d.isNotNull()).withColumn(
+        "_t", month_index(F.year(d), F.month(d)))
+    last = dated.groupBy("DistrictName").agg(F.max("_t").alias("_last"))
+    keyed = dated.join(last, "DistrictName", "left")
+    history = keyed.where(F.col("_t") <= F.col("_last") - horizon)
+    forecast = forecast_volume(history.drop("_t", "_last"), horizon).select(
+        "DistrictName", (F.col("year") * 12 + F.col("month") - 1).alias("_t"),
+        "forecast_tickets")
+    actual = (keyed.where(F.col("_t") > F.col("_last") - horizon)
+              .groupBy("DistrictName", "_t")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    both = forecast.join(actual, ["DistrictName", "_t"], "left").withColumn(
+        "_n", F.coalesce("_n", F.lit(0)))
+    return (both.groupBy("DistrictName")
+            .agg(F.count(F.lit(1)).alias("months"),
+                 F.avg(F.abs(F.col("forecast_tickets") - F.col("_n")))
+                 .alias("mae"),
+                 F.avg("_n").alias("mean_actual")))
+

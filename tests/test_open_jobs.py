@@ -140,3 +140,14 @@ def test_leave_one_out_median(spark):
     for g, k, _ in rows:
         rest = [v for gg, kk, v in rows if gg == g and kk != k]
         assert got[k] == (statistics.median(rest) if rest else None), k
+
+
+def test_forecast_backtest(spark, sf001):
+    staged = jobs.Inputs(spark, sf001).staged()
+    rows = models.backtest_volume(staged, 3).collect()
+    assert rows
+    for r in rows:
+        assert r.months == 3
+        assert r.mae >= 0 and r.mean_actual >= 0
+    big = max(rows, key=lambda r: r.mean_actual)
+    assert big.mae < big.mean_actual
