@@ -172,158 +172,159 @@ def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def block_month_counts(spark, data_dir):
+def block_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per block per month with the block's coordinates."""
     return reports.block_month_counts(Inputs(spark, data_dir).mart())
 
 
-def district_month_counts(spark, data_dir):
+def district_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per state, district and month; how many were placed."""
     return reports.district_month_counts(Inputs(spark, data_dir).mart())
 
 
-def state_year_summary(spark, data_dir):
+def state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly tickets, districts, blocks and crops per state."""
     return reports.state_year_summary(Inputs(spark, data_dir).mart())
 
 
-def query_type_share(spark, data_dir):
+def query_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each query type within each district."""
     return reports.query_type_share(Inputs(spark, data_dir).mart())
 
 
-def top_crops_per_district(spark, data_dir):
+def top_crops_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most asked-about crops per district."""
     return reports.top_crops_per_district(Inputs(spark, data_dir).mart())
 
 
-def monthly_growth(spark, data_dir):
+def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-over-month change in tickets per district."""
     return reports.monthly_growth(Inputs(spark, data_dir).mart())
 
 
-def crop_year_over_year(spark, data_dir):
+def crop_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per crop and month against the same month a year earlier."""
     return reports.crop_year_over_year(Inputs(spark, data_dir).mart())
 
 
-def quarterly_sector_rollup(spark, data_dir):
+def quarterly_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket totals by year, quarter and sector with subtotals."""
     return reports.quarterly_sector_rollup(Inputs(spark, data_dir).mart())
 
 
-def sector_querytype_cube(spark, data_dir):
+def sector_querytype_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket counts for sector x query type with marginal totals."""
     return reports.sector_querytype_cube(Inputs(spark, data_dir).mart())
 
 
-def block_month_matrix(spark, data_dir, year: int = 2023):
+def block_month_matrix(spark: SparkSession, data_dir: str,
+                       year: int = 2023) -> DataFrame:
     """Block-by-month ticket matrix for one year."""
     return reports.block_month_matrix(Inputs(spark, data_dir).mart(), year)
 
 
-def block_top_crop_map(spark, data_dir):
+def block_top_crop_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed blocks with ticket totals and their top crop."""
     return reports.block_top_crop_map(Inputs(spark, data_dir).mart())
 
 
-def mart_partition_counts(spark, data_dir):
+def mart_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (year, MonthName) partition of the mart."""
     return reports.mart_partition_counts(Inputs(spark, data_dir).mart())
 
 
-def daily_volume(spark, data_dir):
+def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets on every calendar day, zero days included."""
     inp = Inputs(spark, data_dir)
     return reports.daily_volume(inp.mart(), inp.calendar())
 
 
-def weekday_hour_profile(spark, data_dir):
+def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets by weekday and hour of day."""
     return reports.weekday_hour_profile(Inputs(spark, data_dir).staged())
 
 
-def unmatched_blocks_report(spark, data_dir):
+def unmatched_blocks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged block names without coordinates, with the reason."""
     inp = Inputs(spark, data_dir)
     return reports.unmatched_blocks_report(inp.staged(), inp.blocks())
 
 
-def translation_coverage(spark, data_dir):
+def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: tickets, answered and translated."""
     return reports.translation_coverage(Inputs(spark, data_dir).staged())
 
 
-def top_answers_per_crop(spark, data_dir):
+def top_answers_per_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent answers per crop, with translations."""
     inp = Inputs(spark, data_dir)
     return reports.top_answers_per_crop(inp.staged(), inp.lookup())
 
 
-def top_questions_per_type(spark, data_dir):
+def top_questions_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent questions per query type."""
     return reports.top_questions_per_type(Inputs(spark, data_dir).staged())
 
 
-def calendar_gap_check(spark, data_dir):
+def calendar_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket dates the calendar does not cover."""
     inp = Inputs(spark, data_dir)
     return reports.calendar_gap_check(inp.staged(), inp.calendar())
 
 
-def answer_script_mix(spark, data_dir):
+def answer_script_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer first-lines per month by script."""
     return reports.answer_script_mix(Inputs(spark, data_dir).staged())
 
 
-def placeholder_block_share(spark, data_dir):
+def placeholder_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets with placeholder or missing block per district and month."""
     return reports.placeholder_block_share(Inputs(spark, data_dir).staged())
 
 
-def late_tickets(spark, data_dir):
+def late_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook, tickets dated outside the workbook's month."""
     return reports.late_tickets(Inputs(spark, data_dir).staged())
 
 
-def busiest_day_per_month(spark, data_dir):
+def busiest_day_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest day(s) of each month."""
     return reports.busiest_day_per_month(Inputs(spark, data_dir).staged())
 
 
-def rolling_7day_volume(spark, data_dir):
+def rolling_7day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: daily tickets and the trailing seven-day total."""
     return reports.rolling_7day_volume(Inputs(spark, data_dir).staged())
 
 
-def block_activity(spark, data_dir):
+def block_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """First/last date, tickets and active months per block name."""
     return reports.block_activity(Inputs(spark, data_dir).staged())
 
 
-def duplicate_tickets(spark, data_dir):
+def duplicate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows entered more than once."""
     return reports.duplicate_tickets(Inputs(spark, data_dir).raw)
 
 
-def timestamp_quality(spark, data_dir):
+def timestamp_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation texts classified by what they yield."""
     return reports.timestamp_quality(Inputs(spark, data_dir).raw)
 
 
-def district_name_check(spark, data_dir):
+def district_name_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket names that differ from the district master."""
     inp = Inputs(spark, data_dir)
     return reports.district_name_check(inp.raw, inp.districts)
 
 
-def translation_misses(spark, data_dir):
+def translation_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned answers without a translation."""
     inp = Inputs(spark, data_dir)
     return reports.translation_misses(inp.raw, inp.lookup())
 
 
-def geocode_misses(spark, data_dir):
+def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block names the geocoder could not place."""
     inp = Inputs(spark, data_dir)
     return reports.geocode_misses(inp.raw, inp.places)
@@ -331,8 +332,8 @@ def geocode_misses(spark, data_dir):
 
 # ------------------------------------------------------ API and workbooks
 
-def _slice_grid(districts: DataFrame, first_year: int, last_year: int,
-                ) -> DataFrame:
+def _slice_grid(districts: DataFrame, first_year: int,
+                last_year: int) -> DataFrame:
     months = F.explode(F.sequence(F.lit(first_year * 12),
                                   F.lit(last_year * 12 + 11)))
     grid = districts.select("DistrictCd", months.alias("_m"))
@@ -341,7 +342,7 @@ def _slice_grid(districts: DataFrame, first_year: int, last_year: int,
                        (F.col("_m") % 12 + 1).cast("int").alias("month"))
 
 
-def fetch_audit(spark, data_dir):
+def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every API request with its outcome, record count and whether it is
     its slice's good fetch."""
     audited = api.mark_good(api.audit_fetches(Inputs(spark, data_dir).bodies))
@@ -349,7 +350,7 @@ def fetch_audit(spark, data_dir):
                           "response", "outcome", "records", "is_good")
 
 
-def api_records(spark, data_dir):
+def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every usable API response, numbered from 1."""
     audited = api.audit_fetches(Inputs(spark, data_dir).bodies)
     ok = audited.where(F.col("outcome") == "ok")
@@ -358,8 +359,8 @@ def api_records(spark, data_dir):
         *TICKET_FIELDS)
 
 
-def extract_month(spark, data_dir, district: str = "0101", year: str = "2024",
-                  month: str = "7"):
+def extract_month(spark: SparkSession, data_dir: str, district: str = "0101",
+                  year: str = "2024", month: str = "7") -> DataFrame:
     """Land one month of one district as a workbook; fails naming the slice
     when it has no good fetch.  Returns the landed rows."""
     inp = Inputs(spark, data_dir)
@@ -370,7 +371,8 @@ def extract_month(spark, data_dir, district: str = "0101", year: str = "2024",
                         f"{root}/reports").rows
 
 
-def _backfill(spark, data_dir, start_month=6, end_month=12, year=2024):
+def _backfill(spark: SparkSession, data_dir: str, start_month=6, end_month=12,
+              year=2024):
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "backfill")
     slices = extract.backfill_slices(inp.districts, start_month, end_month,
@@ -379,20 +381,20 @@ def _backfill(spark, data_dir, start_month=6, end_month=12, year=2024):
                         f"{root}/reports")
 
 
-def extract_backfill(spark, data_dir, start_month: int = 6,
-                     end_month: int = 12, year: int = 2024):
+def extract_backfill(spark: SparkSession, data_dir: str, start_month: int = 6,
+                     end_month: int = 12, year: int = 2024) -> DataFrame:
     """Land every district's months of a range, one workbook per slice."""
     return _backfill(spark, data_dir, start_month, end_month, year).rows
 
 
-def workbook_manifest(spark, data_dir):
+def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks a default backfill writes, with their row counts."""
     return _backfill(spark, data_dir).manifest
 
 
-def backfill_resume(spark, data_dir, start_month: int = 6,
+def backfill_resume(spark: SparkSession, data_dir: str, start_month: int = 6,
                     end_month: int = 12, year: int = 2024,
-                    folder: str | None = None):
+                    folder: str | None = None) -> DataFrame:
     """Land only requested slices whose workbook is not landed yet (named
     in the extracts or already present in the landing folder)."""
     inp = Inputs(spark, data_dir)
@@ -407,7 +409,7 @@ def backfill_resume(spark, data_dir, start_month: int = 6,
     return result.rows
 
 
-def workbook_roundtrip(spark, data_dir):
+def workbook_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every extract as a workbook, then read the folder back."""
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "roundtrip")
@@ -418,7 +420,7 @@ def workbook_roundtrip(spark, data_dir):
                                spark.read.parquet(f"{root}/manifest"))
 
 
-def slice_coverage(spark, data_dir):
+def slice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every district and month 2021-01..2024-12: workbook rows, API
     records of the good fetch and which sources exist."""
     inp = Inputs(spark, data_dir)
@@ -449,7 +451,7 @@ def slice_coverage(spark, data_dir):
                          source.alias("source"))
 
 
-def slice_diff(spark, data_dir):
+def slice_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed workbook rows against the API's good fetch of the same slice,
     compared as bags; only differing tuples are returned."""
     inp = Inputs(spark, data_dir)
@@ -476,7 +478,7 @@ def _new_extracts(inp: Inputs, start_month=6, end_month=12, year=2024):
     return records, good.select("workbook")
 
 
-def staging_slice_upsert(spark, data_dir):
+def staging_slice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-landed API slices into staging: every staged row of those
     slices is replaced; other rows stay.  Only the createdMonth partitions
     holding old or new rows of the affected slices are rewritten."""
@@ -490,7 +492,8 @@ def staging_slice_upsert(spark, data_dir):
     return staging_plan.read_staging(spark, path)
 
 
-def refresh_mart(spark, data_dir, folder: str | None = None):
+def refresh_mart(spark: SparkSession, data_dir: str,
+                 folder: str | None = None) -> DataFrame:
     """Land the default backfill, restage all extracts (re-landed slices
     replace their old workbooks), reuse the archived block file and rebuild
     the mart.  Returns the mart rows under the gate rule of build_mart.
@@ -523,7 +526,7 @@ def refresh_mart(spark, data_dir, folder: str | None = None):
     return rows
 
 
-def mart_refresh_diff(spark, data_dir):
+def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows a refresh adds to or removes from the mart, as bags.
 
     Rows of slices the refresh does not touch are identical in the old and
@@ -542,7 +545,8 @@ def mart_refresh_diff(spark, data_dir):
     return bag_difference(new, old, MART_COLUMNS, "added", "removed")
 
 
-def build_blocks(spark, data_dir, path: str | None = None):
+def build_blocks(spark: SparkSession, data_dir: str,
+                 path: str | None = None) -> DataFrame:
     """Distinct block names of the extracts geocoded through the place
     lookup, written create-only as CSV (N.A for missing coordinates)."""
     inp = Inputs(spark, data_dir)
@@ -559,7 +563,7 @@ def build_blocks(spark, data_dir, path: str | None = None):
 
 # ------------------------------------------------ clusters and sketches
 
-def block_name_clusters(spark, data_dir):
+def block_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of staged block names that differ by spelling slips,
     punctuation or spacing (equal letter forms or one edit apart)."""
     staged = Inputs(spark, data_dir).staged()
@@ -572,7 +576,8 @@ def block_name_clusters(spark, data_dir):
             .select("BlockName", "cluster_id", "tickets"))
 
 
-def near_duplicate_answers(spark, data_dir, threshold: float = 0.8):
+def near_duplicate_answers(spark: SparkSession, data_dir: str,
+                           threshold: float = 0.8) -> DataFrame:
     """Clusters of answer first-lines whose word sets have Jaccard
     similarity of at least 0.8 (three words or more)."""
     staged = Inputs(spark, data_dir).staged()
@@ -584,7 +589,7 @@ def near_duplicate_answers(spark, data_dir, threshold: float = 0.8):
             .select("kcc", "cluster_id", "tickets"))
 
 
-def heavy_hitter_answers(spark, data_dir):
+def heavy_hitter_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer first-lines given to at least 0.5% of answered tickets, found
     in one pass with bounded memory."""
     staged = Inputs(spark, data_dir).staged()
@@ -593,7 +598,7 @@ def heavy_hitter_answers(spark, data_dir):
             .select(F.col("item").alias("kcc"), "tickets"))
 
 
-def approx_distinct_questions(spark, data_dir):
+def approx_distinct_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cleaned questions per district."""
     staged = Inputs(spark, data_dir).staged()
     return (staged.groupBy("DistrictName")
@@ -601,7 +606,8 @@ def approx_distinct_questions(spark, data_dir):
                  .alias("distinct_questions")))
 
 
-def approx_distinct_answers_per_month(spark, data_dir):
+def approx_distinct_answers_per_month(spark: SparkSession,
+                                      data_dir: str) -> DataFrame:
     """Estimated distinct answer first-lines per month."""
     staged = Inputs(spark, data_dir).staged()
     d = F.col("convertedDate")
@@ -610,7 +616,8 @@ def approx_distinct_answers_per_month(spark, data_dir):
             .agg(sketches.approx_distinct(kcc).alias("distinct_answers")))
 
 
-def approx_daily_volume_quantiles(spark, data_dir):
+def approx_daily_volume_quantiles(spark: SparkSession,
+                                  data_dir: str) -> DataFrame:
     """Median and 90th percentile of daily ticket counts per district."""
     staged = Inputs(spark, data_dir).staged()
     daily = (staged.where(F.col("convertedDate").isNotNull())
@@ -638,7 +645,8 @@ def _stream_root(spark, data_dir: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/furrow-streams/{key}"
 
 
-def _run_streams(spark, data_dir, health: bool = False) -> str:
+def _run_streams(spark: SparkSession, data_dir: str,
+                 health: bool = False) -> str:
     inp = Inputs(spark, data_dir)
     root = _stream_root(spark, data_dir)
     source = landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
@@ -651,33 +659,35 @@ def _run_streams(spark, data_dir, health: bool = False) -> str:
     return root
 
 
-def stream_land_slices(spark, data_dir):
+def stream_land_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land API fetches continuously; each slice holds its latest good
     fetch's records.  Returns the landed rows once the stream is drained."""
     return landing.landed_rows(spark, _run_streams(spark, data_dir))
 
 
-def stream_stage_tickets(spark, data_dir):
+def stream_stage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged tickets kept current from the API stream."""
     return landing.staged_rows(spark, _run_streams(spark, data_dir))
 
 
-def stream_hourly_block_counts(spark, data_dir):
+def stream_hourly_block_counts(spark: SparkSession,
+                               data_dir: str) -> DataFrame:
     """Live tickets per block and creation hour from the API stream."""
     return landing.current_hourly_counts(spark, _run_streams(spark, data_dir))
 
 
-def stream_daily_query_type_counts(spark, data_dir):
+def stream_daily_query_type_counts(spark: SparkSession,
+                                   data_dir: str) -> DataFrame:
     """Daily tickets per query type kept current from the API stream."""
     return landing.current_daily_counts(spark, _run_streams(spark, data_dir))
 
 
-def stream_new_block_alerts(spark, data_dir):
+def stream_new_block_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block names in the API stream never seen in the extracts."""
     return landing.alerts(spark, _run_streams(spark, data_dir))
 
 
-def stream_fetch_health(spark, data_dir):
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running API request outcomes per district."""
     return landing.fetch_health(spark, _run_streams(spark, data_dir,
                                                     health=True))
@@ -685,7 +695,7 @@ def stream_fetch_health(spark, data_dir):
 
 # ------------------------------------------------- models and geography
 
-def query_type_fill(spark, data_dir):
+def query_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the query type of staged tickets that lack one, from the
     question text and crop; the model and its held-out accuracy are
     stored with the labels it knows."""
@@ -701,26 +711,29 @@ def query_type_fill(spark, data_dir):
     return spark.read.parquet(f"{root}/filled")
 
 
-def ticket_volume_forecast(spark, data_dir, horizon: int = 3):
+def ticket_volume_forecast(spark: SparkSession, data_dir: str,
+                           horizon: int = 3) -> DataFrame:
     """Next months' tickets per district from the monthly history."""
     return models.forecast_volume(Inputs(spark, data_dir).staged(), horizon)
 
 
-def block_geo_outliers(spark, data_dir):
+def block_geo_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived block coordinates far (>100 km) from their district's
     other blocks: likely wrong geocoder matches."""
     inp = Inputs(spark, data_dir)
     return geo.geo_outliers(inp.staged(), inp.blocks())
 
 
-def geocode_candidate_resolution(spark, data_dir):
+def geocode_candidate_resolution(spark: SparkSession,
+                                 data_dir: str) -> DataFrame:
     """Per block, the geocoder candidate most consistent with its
     district's other blocks, iterated until the choices settle."""
     inp = Inputs(spark, data_dir)
     return geo.resolve_candidates(inp.staged(), inp.places)
 
 
-def translate_answers_live(spark, data_dir, translator=None):
+def translate_answers_live(spark: SparkSession, data_dir: str,
+                           translator=None) -> DataFrame:
     """Send answers without a stored translation to a translator (each
     distinct text once) and append the results to a copy of the memory.
     Without a translator, ASCII text maps to itself and the rest is
@@ -738,7 +751,8 @@ def translate_answers_live(spark, data_dir, translator=None):
     return added
 
 
-def geocode_blocks_live(spark, data_dir, geocoder=None):
+def geocode_blocks_live(spark: SparkSession, data_dir: str,
+                        geocoder=None) -> DataFrame:
     """Send block names without coordinates to a geocoder and append the
     returned places to a copy of the place lookup.  Without a geocoder
     the archived block file serves as the gazetteer.  Returns the
@@ -760,8 +774,9 @@ def geocode_blocks_live(spark, data_dir, geocoder=None):
     return added
 
 
-def build_calendar(spark, data_dir, start: str = DEFAULT_START,
-                   end: str = DEFAULT_END, freq: str = "D"):
+def build_calendar(spark: SparkSession, data_dir: str,
+                   start: str = DEFAULT_START, end: str = DEFAULT_END,
+                   freq: str = "D") -> DataFrame:
     """Build the calendar dimension and store it as Avro; returns the
     stored rows."""
     path = f"{run_folder(spark, 'calendar')}/calendar_avro"
@@ -772,20 +787,21 @@ def build_calendar(spark, data_dir, start: str = DEFAULT_START,
 
 # ------------------------------------------------------- further reports
 
-def season_crop_profile(spark, data_dir):
+def season_crop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per season, crop and year."""
     inp = Inputs(spark, data_dir)
     return reports.season_crop_profile(inp.raw, inp.staged())
 
 
-def district_block_coverage(spark, data_dir):
+def district_block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district: named blocks, blocks with coordinates and the share of
     tickets that can be placed on the map."""
     inp = Inputs(spark, data_dir)
     return reports.district_block_coverage(inp.staged(), inp.blocks())
 
 
-def translation_memory_conflicts(spark, data_dir):
+def translation_memory_conflicts(spark: SparkSession,
+                                 data_dir: str) -> DataFrame:
     """Answer keys whose stored translations disagree over time."""
     inp = Inputs(spark, data_dir)
     return reports.translation_memory_conflicts(inp.memory, inp.lookup())
@@ -793,8 +809,8 @@ def translation_memory_conflicts(spark, data_dir):
 
 # ----------------------------------------------- single-operation jobs
 
-def api_month_scan(spark, data_dir, district: str = "0101",
-                   year: str = "2024", month: str = "6"):
+def api_month_scan(spark: SparkSession, data_dir: str, district: str = "0101",
+                   year: str = "2024", month: str = "6") -> DataFrame:
     """Records of one slice's good fetch, as rows (no workbook written)."""
     bodies = Inputs(spark, data_dir).bodies.where(
         (F.col("DistrictCd") == district) & (F.col("Year") == year)
@@ -803,9 +819,9 @@ def api_month_scan(spark, data_dir, district: str = "0101",
     return api.fetch_records(good).select(*RAW_COLUMNS)
 
 
-def api_range_scan(spark, data_dir, district: str = "0101",
+def api_range_scan(spark: SparkSession, data_dir: str, district: str = "0101",
                    start_month: int = 6, end_month: int = 12,
-                   year: int = 2024):
+                   year: int = 2024) -> DataFrame:
     """Good-fetch records of one district for a range of months of a year;
     rows carry their request year and month.  A start after the end scans
     nothing."""
@@ -817,13 +833,13 @@ def api_range_scan(spark, data_dir, district: str = "0101",
     return api.fetch_records(good).select("Year", "Month", *RAW_COLUMNS)
 
 
-def api_availability(spark, data_dir):
+def api_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: URL, HTTP status and the envelope's Response text."""
     audited = api.audit_fetches(Inputs(spark, data_dir).bodies)
     return audited.select("fetch_id", "url", "status", "response")
 
 
-def filter_any_null(spark, data_dir):
+def filter_any_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged tickets that lack a time, block or crop (the rows the null
     gate counts)."""
     from .operators.columns import any_null
@@ -832,7 +848,7 @@ def filter_any_null(spark, data_dir):
     return staged.where(any_null(list(GATE_COLUMNS)))
 
 
-def distinct_blocks(spark, data_dir):
+def distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct block names of all extracts, white space stripped, without
     NULL, empty and placeholder names (case kept)."""
     return blk.extract_block_names(Inputs(spark, data_dir).raw)
