@@ -54,3 +54,49 @@ def test_stream_views_match_batch_rules(spark, sf001):
     assert bag(map(tuple, hourly.collect())) == bag(map(tuple, want.collect()))
     daily = jobs.stream_daily_query_type_counts(spark, sf001)
     assert daily.agg(F.sum("tickets")).collect()[0][0] == staged.count()
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+def test_restart_after_crash_is_exactly_once(spark, sf001):
+    from furrow.streaming.landing import SliceLander
+
+    inp = jobs.Inputs(spark, sf001)
+    bodies = inp.bodies
+    root = run_folder(spark, "stream-crash")
+    src = f"{root}/incoming"
+    bodies.write.parquet(f"{src}/part1")
+    known = inp.raw.select(F.lower(F.trim("BlockName")).alias("BlockName"))
+    out = f"{root}/out"
+
+    class CrashAfterWrites(SliceLander):
+        """Writes everything for the batch, then fails before the stream
+        records the batch as done (a lost driver or executor)."""
+
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            raise _Crash("lost after writing")
+
+    stream = landing.read_fetch_stream(spark, f"{src}/*", bodies.schema)
+    query = (stream.writeStream
+             .foreachBatch(CrashAfterWrites(out, inp.lookup(), known))
+             .option("checkpointLocation", f"{out}/_checkpoints/landing")
+             .trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    assert "lost after writing" in str(query.exception())
+    # Restart on the same checkpoint with the normal handler.
+    stream = landing.read_fetch_stream(spark, f"{src}/*", bodies.schema)
+    landing.run_landing(spark, stream, out, inp.lookup(), known)
+    batch = jobs.extract_backfill(spark, sf001, 1, 12, 2024)
+    assert bag(map(tuple, landing.landed_rows(spark, out).collect())) == \
+        bag(map(tuple, batch.collect()))
+    staged = landing.staged_rows(spark, out)
+    assert staged.count() == batch.count()
+    names = [r.BlockName for r in landing.alerts(spark, out).collect()]
+    assert len(names) == len(set(names))
