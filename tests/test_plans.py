@@ -31,3 +31,15 @@ def test_month_filter_reaches_scan(spark, sf001):
                       & (F.col("Month") == "7")).select("fetch_id")
     plan = _plan(df)
     assert "PushedFilters" in plan and "EqualTo(DistrictCd,0101)" in plan
+
+
+def test_staging_never_shuffles_tickets(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(jobs.Inputs(spark, sf001).staged())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The only exchanges build the (broadcast) translation lookup.
+    assert plan.count("BroadcastHashJoin") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "source_text" in plan.split("Exchange hashpartitioning")[1]
