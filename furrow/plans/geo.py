@@ -166,9 +166,13 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
         if not changed:
             break
     final = scored(choice).join(choice, ["BlockName", "candidate_rank"])
+    # The place's own district, the second part of "Name, District, State".
+    place_district = F.lower(F.trim(F.get(F.split("display_name", ","), 1)))
     return final.select(
         "BlockName", "DistrictName", "candidate_rank", "display_name",
         "latitude", "longitude", F.col("_km").alias("km_to_centre"),
+        F.coalesce(place_district == F.lower("DistrictName"), F.lit(False))
+        .alias("district_match"),
         F.lit(rounds).alias("rounds"))
 
 
