@@ -40,3 +40,15 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     """The small tables with NULLs, repeated rows and repeated keys."""
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same(df, odd_con, reference_sql.statement(name))
+
+
+@pytest.fixture(scope="module")
+def small_con(sf0001):
+    return duck(sf0001)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql_on_smallest_tables(spark, sf0001,
+                                                       small_con, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    assert_same(df, small_con, reference_sql.statement(name))
