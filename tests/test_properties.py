@@ -129,3 +129,27 @@ def test_workbook_round_trip_any_text(spark, cells):
     write_workbooks(df, folder, ["A", "B"]).collect()
     back = read_workbooks(spark, folder, ["A", "B"]).collect()
     assert bag(map(tuple, back)) == bag(rows)
+
+
+COORD = st.text(alphabet=st.sampled_from(list("0123456789.+-eE NA,")),
+                max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(COORD, st.sampled_from(
+    ["17.5", " 17.5 ", "N.A", "1e3", ".5", "5.", "+81", "1,5", "17.5.1"])),
+    min_size=1, max_size=30))
+def test_coordinate_parsing(spark, values):
+    from furrow.operators.blocks import parse_coordinate
+
+    def rule(text):
+        if re.fullmatch(r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*", text,
+                        flags=re.A):
+            return float(text.strip())
+        return None
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)],
+                               "i int, v string")
+    got = {r.i: r.c for r in df.select(
+        "i", parse_coordinate("v").alias("c")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == rule(v), v
