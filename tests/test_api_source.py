@@ -41,3 +41,28 @@ def test_fetch_slices_from_files(spark, sf001):
     assert records.exceptAll(original).count() == 0
     assert original.exceptAll(records).count() == 0
     assert fetched.where(F.col("fetch_id").isNull()).count() == 0
+
+
+def test_land_from_api_end_to_end(spark, sf001):
+    from furrow.plans.extract import land_from_api
+    inp = jobs.Inputs(spark, sf001)
+    good = api.good_fetches(api.audit_fetches(inp.bodies)).select(
+        "StateCD", "DistrictCd", "Year", "Month", "body").collect()
+    root = run_folder(spark, "api-land")
+    folder = os.path.join(root.replace("file:", ""), "envelopes")
+    os.makedirs(folder)
+    for r in good:
+        with open(os.path.join(folder, f"{r.DistrictCd}_{r.Year}_{r.Month}.json"),
+                  "w", encoding="utf-8") as fh:
+            fh.write(r.body)
+    slices = [(r.StateCD, r.DistrictCd, r.Year, r.Month) for r in good]
+    template = "file://" + folder + "/{DistrictCd}_{Year}_{Month}.json"
+    landing = land_from_api(spark, slices, template, f"{root}/fetches",
+                            f"{root}/workbooks", f"{root}/reports",
+                            retries=0)
+    want = api.fetch_records(api.good_fetches(
+        api.audit_fetches(inp.bodies))).select(*landing.rows.columns)
+    assert landing.rows.exceptAll(want).count() == 0
+    assert want.exceptAll(landing.rows).count() == 0
+    assert landing.manifest.count() == len(good)
+    assert landing.missing.count() == 0
