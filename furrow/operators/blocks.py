@@ -105,10 +105,38 @@ def best_places(places: DataFrame) -> DataFrame:
                        F.col("longitude")]).drop("looked_up_at")
 
 
-def geocode_names(names: DataFrame, places: DataFrame) -> DataFrame:
+def geocode_names(names: DataFrame, places: DataFrame,
+                  district_col: str | None = None) -> DataFrame:
     """Coordinates for each name from the place lookup, matched ignoring
-    case; names without an answer keep NULL coordinates."""
-    best = best_places(places)
-    return (names.join(best, F.lower(names["BlockName"]) == best["name_key"],
-                       "left")
-            .select("BlockName", "latitude", "longitude"))
+    case; names without an answer keep NULL coordinates.
+
+    With ``district_col`` (a column of ``names``) the answer is chosen among
+    all candidates: one whose place lies in that district (the second part
+    of "Name, District, State", ignoring case) wins, then the better rank,
+    the latest lookup and the smaller coordinates.  Without it the best
+    ranked answer is taken.
+    """
+    if district_col is None:
+        best = best_places(places)
+        return (names.join(best,
+                           F.lower(names["BlockName"]) == best["name_key"],
+                           "left")
+                .select("BlockName", "latitude", "longitude"))
+    cands = places.select(
+        F.lower("query_name").alias("name_key"), "candidate_rank",
+        F.lower(F.trim(F.get(F.split("display_name", ","), 1)))
+        .alias("_place_district"), "latitude", "longitude", "looked_up_at")
+    keyed = names.select("BlockName", F.col(district_col).alias("_district"))
+    joined = keyed.join(cands, F.lower(keyed["BlockName"]) == cands["name_key"],
+                        "left")
+    other = ~F.coalesce(F.col("_place_district") == F.lower("_district"),
+                        F.lit(False))
+    chosen = pick_first(
+        joined.select("BlockName", "_district", other.alias("_other"),
+                      "candidate_rank", "looked_up_at", "latitude",
+                      "longitude"),
+        ["BlockName", "_district"],
+        [F.col("_other"), F.col("candidate_rank"), desc_time("looked_up_at"),
+         F.col("latitude"), F.col("longitude")])
+    return chosen.select("BlockName", F.col("_district").alias(district_col),
+                         "latitude", "longitude")

@@ -120,3 +120,26 @@ def test_null_gate_and_reasons(spark):
     reasons = [r.reasons for r in with_reasons(df).collect()]
     assert reasons == [["null_time", "bad_date", "placeholder_block"],
                        ["null_block", "null_crop"], []]
+
+
+def test_geocode_prefers_same_district(spark):
+    from furrow.operators.blocks import geocode_names
+    t = dt.datetime(2024, 1, 1)
+    # Made-up geocoder answers: the best rank is a namesake elsewhere.
+    places = spark.createDataFrame([
+        ("ALPHA", 1, "Alpha, Faraway, State", 12.0, 77.0, "village", t),
+        ("ALPHA", 2, "Alpha, Home, State", 17.0, 81.0, "village", t),
+        ("BETA", 1, "Beta, Other, State", 16.0, 80.0, "village", t)],
+        "query_name string, candidate_rank int, display_name string, "
+        "latitude double, longitude double, place_class string, "
+        "looked_up_at timestamp")
+    names = spark.createDataFrame([("Alpha", "home"), ("Beta", "home"),
+                                   ("Gamma", "home")],
+                                  "BlockName string, district string")
+    got = {r.BlockName: (r.latitude, r.longitude) for r in
+           geocode_names(names, places, district_col="district").collect()}
+    assert got == {"Alpha": (17.0, 81.0), "Beta": (16.0, 80.0),
+                   "Gamma": (None, None)}
+    plain = {r.BlockName: r.latitude for r in
+             geocode_names(names.select("BlockName"), places).collect()}
+    assert plain["Alpha"] == 12.0
