@@ -10,6 +10,7 @@ from ..sources.tables import read_table
 from .common import fold
 from .decontaminate import find_contamination
 from .language_id import fit_languages, identify_languages
+from .ngram_join import find_near_duplicates
 from .personal_data import find_personal_data
 from .quality_rules import apply_quality_rules
 from .source_mixing import mix_sources
@@ -60,3 +61,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents sampled to even out sources, languages and topics."""
     return mix_sources(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return find_near_duplicates(
+        read_table(spark, data_dir, "documents")).drop("text_key")
