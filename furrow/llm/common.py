@@ -32,13 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def likely_in(df: DataFrame, keys: DataFrame, key: str,
-              bits: int = 1 << 24) -> DataFrame:
-    """Drop rows of ``df`` whose ``key`` surely isn't in ``keys``.
+def mark_likely(df: DataFrame, keys: DataFrame, key: str, name: str,
+                bits: int = 1 << 24) -> DataFrame:
+    """Add the boolean ``name``: false if a row's ``key`` surely isn't in
+    ``keys``.
 
     The keys are marked in a bitmap of at most ``bits`` bits (2 MB), which is
-    small enough to broadcast whatever the size of ``keys``.  Rows of other
-    keys may pass, so a join still has to follow; it then moves far fewer
+    small enough to broadcast whatever the size of ``keys``.  Some other keys
+    are marked too, so a join still has to follow; it then moves far fewer
     texts.
     """
     def place(frame: DataFrame) -> Column:
@@ -47,13 +48,19 @@ def likely_in(df: DataFrame, keys: DataFrame, key: str,
             .groupBy((F.col("_at") / _BITS_PER_MAP).cast("long").alias("_map"))
             .agg(F.bitmap_construct_agg(F.col("_at") % _BITS_PER_MAP)
                  .alias("_bits")))
-    at = place(df)
-    byte = F.substring(F.col("_bits"), 0, 0)
-    marked = df.withColumn("_at", at).withColumn(
-        "_map_no", (F.col("_at") / _BITS_PER_MAP).cast("long"))
-    joined = marked.join(F.broadcast(maps), F.col("_map_no") == F.col("_map"))
+    marked = df.withColumn("_at", place(df)).withColumn(
+        "_own", (F.col("_at") / _BITS_PER_MAP).cast("long"))
     byte = F.conv(F.hex(F.expr(
         f"substring(_bits, cast((_at % {_BITS_PER_MAP}) div 8 as int) + 1, 1)"
     )), 16, 10).cast("int")
-    bit = F.expr("cast(_at % 8 as int)")
-    return joined.where(F.getbit(byte, bit) == 1).select(*df.columns)
+    hit = F.getbit(byte, F.expr("cast(_at % 8 as int)")) == 1
+    return marked.join(F.broadcast(maps), F.col("_own") == F.col("_map"),
+                       "left").select(
+        *df.columns, F.coalesce(hit, F.lit(False)).alias(name))
+
+
+def likely_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Drop rows of ``df`` whose ``key`` surely isn't in ``keys``; see
+    :func:`mark_likely`."""
+    return mark_likely(df, keys, key, "_likely").where("_likely") \
+        .drop("_likely")

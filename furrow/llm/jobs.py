@@ -13,6 +13,7 @@ from .language_id import fit_languages, identify_languages
 from .ngram_join import find_near_duplicates
 from .personal_data import find_personal_data
 from .quality_rules import apply_quality_rules
+from .repeated_passages import remove_repeated_passages
 from .source_mixing import mix_sources
 from .toxicity import fit_toxicity, score_toxicity
 
@@ -67,3 +68,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return find_near_duplicates(
         read_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without repeated 400-byte strings."""
+    left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")

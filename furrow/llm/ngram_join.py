@@ -12,8 +12,6 @@ links lead to.  Pairs are never written out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -57,30 +55,24 @@ def min_hashes(runs: np.ndarray, count: int) -> np.ndarray:
 
 def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """``text_key``, the key of the n-gram set and its band hashes."""
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            raw, out = encoded(part["text"].tolist()), []
-            for lo, hi in pieces(raw):
-                batch = Words(raw[lo:hi], lower=True)
-                for i in range(hi - lo):
-                    runs = np.unique(shingles(batch.of(i), SHINGLE))
-                    low = min_hashes(runs, bands * rows).astype(np.uint64)
-                    band = np.zeros(bands, np.uint64)
-                    for r in range(rows):
-                        band = mix(band + low[r::rows])
-                    whole = f"{int(runs.sum()):016x}" \
-                            f"{int(mix(runs).sum()):016x}"
-                    out.append((whole if runs.size else None, runs.size,
-                                band.view(np.int64) if runs.size else []))
-            result = pd.DataFrame(out, columns=["node", "n", "bands"])
-            result.insert(0, "text_key", part["text_key"].to_numpy())
-            result.insert(0, "doc_id", part["doc_id"].to_numpy())
-            yield result
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    @F.pandas_udf("node string, n long, bands array<long>")
+    def sketch(texts: pd.Series) -> pd.DataFrame:
+        raw, out = encoded(texts.tolist()), []
+        for lo, hi in pieces(raw):
+            batch = Words(raw[lo:hi], lower=True)
+            for i in range(hi - lo):
+                runs = np.unique(shingles(batch.of(i), SHINGLE))
+                low = min_hashes(runs, bands * rows).astype(np.uint64)
+                band = np.zeros(bands, np.uint64)
+                for r in range(rows):
+                    band = mix(band + low[r::rows])
+                whole = f"{int(runs.sum()):016x}{int(mix(runs).sum()):016x}"
+                out.append((whole if runs.size else None, runs.size,
+                            band.view(np.int64) if runs.size else []))
+        return pd.DataFrame(out, columns=["node", "n", "bands"])
     return docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
-                       "text").mapInPandas(
-        run, f"doc_id {kind}, text_key string, node string, n long, "
-        "bands array<long>")
+                       sketch("text").alias("s")).select(
+        "doc_id", "text_key", "s.node", "s.n", "s.bands")
 
 
 def _overlaps(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:

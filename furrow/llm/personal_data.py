@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -276,23 +275,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     weights = train_spans()
 
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            rows = []
-            for text in part["text"]:
-                base, spans = all_spans(text or "", weights)
-                kinds = [k for k, _, _ in base]
-                rows.append((*(kinds.count(k) for k in range(len(KINDS))),
-                             hashlib.sha256(written(base).encode())
-                             .hexdigest(), written(spans)))
-            out = pd.DataFrame(rows, columns=[
-                *(f"n_{k}" for k in KINDS), "base_sha256", "spans"])
-            out.insert(0, "doc_id", part["doc_id"].to_numpy())
-            yield out
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, " + ", ".join(f"n_{k} long" for k in KINDS)
-        + ", base_sha256 string, spans string")
+    names = [*(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
+
+    @F.pandas_udf(", ".join(f"n_{k} long" for k in KINDS)
+                  + ", base_sha256 string, spans string")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            base, spans = all_spans(text or "", weights)
+            kinds = [k for k, _, _ in base]
+            rows.append((*(kinds.count(k) for k in range(len(KINDS))),
+                         hashlib.sha256(written(base).encode()).hexdigest(),
+                         written(spans)))
+        return pd.DataFrame(rows, columns=names)
+    return docs.select("doc_id", find("text").alias("found")).select(
+        "doc_id", *(f"found.{n}" for n in names))
 
 
 def mask_personal_data(text: Column) -> Column:

@@ -8,8 +8,6 @@ a host with few documents isn't condemned by chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -64,15 +62,10 @@ def _counts(texts: pd.Series) -> pd.DataFrame:
 
 def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """``doc_id, host`` and the counts that the rules need, per document."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in batches:
-            yield pd.concat([part[["doc_id", "host"]].reset_index(drop=True),
-                             _counts(part["text"])], axis=1)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    count = F.pandas_udf(_counts, ", ".join(f"{c} long" for c in _COUNTS))
     return docs.select("doc_id", F.col(host).cast("string").alias("host"),
-                       "text").mapInPandas(
-        run, f"doc_id {kind}, host string, "
-        + ", ".join(f"{c} long" for c in _COUNTS))
+                       count("text").alias("counts")).select(
+        "doc_id", "host", *(f"counts.{c}" for c in _COUNTS))
 
 
 def fit_beta_prior(mean: float, variance: float, noise: float) \
