@@ -10,6 +10,7 @@ from ..sources.tables import read_table
 from .common import fold
 from .decontaminate import find_contamination
 from .language_id import fit_languages, identify_languages
+from .language_model import score_documents
 from .ngram_join import find_near_duplicates
 from .personal_data import find_personal_data
 from .quality_rules import apply_quality_rules
@@ -66,11 +67,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
-    return find_near_duplicates(
-        read_table(spark, data_dir, "documents")).drop("text_key")
+    return find_near_duplicates(read_table(spark, data_dir, "documents")) \
+        .drop("class_key", "text_key")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without repeated 400-byte strings."""
     left = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     return left.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out."""
+    part = fold(F.col("doc_id"))
+    return score_documents(
+        read_table(spark, data_dir, "documents"), part != 1, part == 2) \
+        .withColumn("held_out", part == 1)

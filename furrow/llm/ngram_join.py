@@ -143,7 +143,9 @@ def _compare_blocks(threshold: float):
 
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8,
                          recall: float = 0.999) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, class_id, n_links, text_key``.
+    """One row per row of ``docs``: ``doc_id, class_id, n_links``, and
+    ``class_key`` and ``text_key``, which tell classes and texts apart even if
+    doc_ids repeat (``class_key`` is null for texts without words).
 
     Documents are linked if the Jaccard similarity of their sets of five-word
     runs is at least ``threshold``; a class is a connected group of links, and
@@ -208,4 +210,4 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8,
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce(F.col("copies") - 1, F.lit(0))
          + F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
-        "text_key")
+        F.col("component").alias("class_key"), "text_key")
