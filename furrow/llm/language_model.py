@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from .bytehash import Words, encoded, mix, pieces
 from .common import stored
 
-_BLOCK_BYTES = 24 << 20
-_RANGE_BYTES = 24 << 20   # text per range of fingerprints
+_BLOCK_BYTES = 12 << 20
+_RANGE_BYTES = 16 << 20   # text per range of fingerprints
 _END = np.uint64(0x1F83D9ABFB41BD6B)
 _PAIR = np.uint64(0x9FB21C651E98DF25)
 _STEPS = 4                # probabilities are binned to 2**(1/4) for EM
