@@ -23,10 +23,9 @@ def content_topic(text: Column) -> Column:
     ``table`` (cells between bars), ``data`` (many digits or symbols) or
     ``prose``.  Null and empty texts are ``prose``."""
     n = F.greatest(F.length(text), F.lit(1))
-    marks = F.length(text) - F.length(F.translate(
-        text, "0123456789#*$%&=<>{}", ""))
-    bars = F.length(text) - F.length(F.translate(text, "|", ""))
-    return (F.when(F.contains(F.lower(text), F.lit("licensed under")), "legal")
+    marks = F.regexp_count(text, F.lit(r"[0-9#*$%&=<>{}]"))
+    bars = F.regexp_count(text, F.lit(r"[|]"))
+    return (F.when(text.rlike("(?i)licensed under"), "legal")
             .when(50 * bars > n, "table").when(20 * marks > n, "data")
             .otherwise("prose"))
 
