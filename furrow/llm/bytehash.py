@@ -8,7 +8,7 @@ byte and an odd K; prefix sums give it for any range in constant time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -89,24 +89,27 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def encoded(texts: Sequence[str | None]) -> list[bytes]:
-    """UTF-8 bytes of each text; null is empty."""
-    return [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b""
-            for t in texts]
-
-
-def pieces(texts: list[bytes], most: int = 1 << 20) \
-        -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that together hold about ``most`` bytes,
-    so that working memory doesn't depend on how many texts a batch has."""
-    start, held = 0, 0
-    for i, t in enumerate(texts):
-        if held and held + len(t) > most:
-            yield start, i
-            start, held = i, 0
-        held += len(t) + 1
-    if start < len(texts):
-        yield start, len(texts)
+def encoded(text: str | None) -> bytes:
+    """UTF-8 bytes of a text; null is empty."""
+    return text.encode("utf-8", "surrogatepass") \
+        if isinstance(text, str) else b""
+
+
+def pieces(texts: Iterable[str | bytes | None], most: int = 1 << 18) \
+        -> Iterator[list[bytes]]:
+    """The texts as UTF-8, a few at a time that together hold about ``most``
+    bytes, so that working memory doesn't depend on how many texts a batch
+    has."""
+    held, size = [], 0
+    for text in texts:
+        raw = text if isinstance(text, bytes) else encoded(text)
+        if held and size + len(raw) > most:
+            yield held
+            held, size = [], 0
+        held.append(raw)
+        size += len(raw) + 1
+    if held:
+        yield held
 
 
 class Words:

@@ -55,7 +55,7 @@ def _pack(docs: DataFrame) -> DataFrame:
         for part in parts:
             for doc_id, train, tuning, text in zip(
                     part["doc_id"], part["train"], part["tuning"],
-                    encoded(part["text"].tolist())):
+                    map(encoded, part["text"])):
                 rows[tuning].append((doc_id, bool(train), text))
                 held[tuning] += len(text)
                 if held[tuning] >= _BLOCK_BYTES:
@@ -77,10 +77,9 @@ def _tokens(sizes: np.ndarray, texts: bytes) \
     token, and the number of tokens of each text."""
     whole = zlib.decompress(texts)
     at = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    raw = [whole[a:b] for a, b in zip(at[:-1], at[1:])]
     found, counts = [], []
-    for lo, hi in pieces(raw):
-        batch = Words(raw[lo:hi], lower=True)
+    for raw in pieces(whole[a:b] for a, b in zip(at[:-1], at[1:])):
+        batch = Words(raw, lower=True)
         found.append(np.insert(batch.words, batch.first[1:], _END))
         counts.append(np.diff(batch.first) + 1)
     return np.concatenate(found), np.concatenate(counts)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .bytehash import Words, encoded, mix, pieces, shingles
+from .bytehash import Words, mix, pieces, shingles
 from .common import likely_in, stored, text_key
 
 SHINGLE = 5
@@ -57,10 +57,10 @@ def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """``text_key``, the key of the n-gram set and its band hashes."""
     @F.pandas_udf("node string, n long, bands array<long>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        raw, out = encoded(texts.tolist()), []
-        for lo, hi in pieces(raw):
-            batch = Words(raw[lo:hi], lower=True)
-            for i in range(hi - lo):
+        out = []
+        for raw in pieces(texts):
+            batch = Words(raw, lower=True)
+            for i in range(len(raw)):
                 runs = np.unique(shingles(batch.of(i), SHINGLE))
                 low = min_hashes(runs, bands * rows).astype(np.uint64)
                 band = np.zeros(bands, np.uint64)
@@ -116,11 +116,10 @@ def _compare_blocks(threshold: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node").drop_duplicates("node")
         sets = []
-        raw = encoded(group["text"].tolist())
-        for lo, hi in pieces(raw):
-            batch = Words(raw[lo:hi], lower=True)
+        for raw in pieces(group["text"]):
+            batch = Words(raw, lower=True)
             sets += [np.unique(shingles(batch.of(i), SHINGLE))
-                     for i in range(hi - lo)]
+                     for i in range(len(raw))]
         block = group["block"].to_numpy()
         one, two = np.flatnonzero(block == block.min()), np.flatnonzero(
             block == block.max())

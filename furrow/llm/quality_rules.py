@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bytehash import Words, encoded, mix, pieces
+from .bytehash import Words, mix, pieces
 from .common import stored
 
 _SYMBOLS = np.zeros(256, np.int64)
@@ -42,21 +42,21 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _counts(texts: pd.Series) -> pd.DataFrame:
-    raw, rows = encoded(texts.tolist()), []
-    for lo, hi in pieces(raw):
-        batch = Words(raw[lo:hi])
+    rows = []
+    for raw in pieces(texts):
+        batch = Words(raw)
         # Characters are the bytes that don't continue one.
         chars = np.concatenate(
             [[0], np.cumsum((batch.data & 0xC0) != 0x80)])
         symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[batch.data])])
         in_words = np.concatenate(
             [[0], np.cumsum(chars[batch.end] - chars[batch.start])])
-        for i in range(hi - lo):
+        for i in range(len(raw)):
             a, b = batch.first[i], batch.first[i + 1]
             rows.append((
                 b - a, in_words[b] - in_words[a],
                 symbols[batch.offset[i + 1] - 1] - symbols[batch.offset[i]],
-                _repeated_lines(raw[lo + i]), _repeated_words(batch.of(i))))
+                _repeated_lines(raw[i]), _repeated_words(batch.of(i))))
     return pd.DataFrame(rows, columns=_COUNTS, dtype="int64")
 
 

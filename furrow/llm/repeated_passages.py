@@ -64,8 +64,8 @@ def _block_rows(docs: DataFrame, length: int) -> DataFrame:
         for part in parts:
             out: list[tuple] = []
             held = 0
-            for key, text in zip(part["text_key"], encoded(
-                    part["text"].tolist())):
+            for key, text in zip(part["text_key"],
+                                 map(encoded, part["text"])):
                 for start, size, piece, block in _blocks(
                         np.frombuffer(text, np.uint8), length):
                     out.append((np.full(start.size, key), start, size,
@@ -90,7 +90,7 @@ def _suffix_rows(texts: DataFrame, length: int) -> DataFrame:
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for key, text, blocks in zip(
-                    part["text_key"], encoded(part["text"].tolist()),
+                    part["text_key"], map(encoded, part["text"]),
                     part["blocks"]):
                 data = np.frombuffer(text, np.uint8)
                 sums = prefix_sums(data)
@@ -172,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         out = []
-        for raw, starts in zip(encoded(texts.tolist()), repeats):
+        for raw, starts in zip(map(encoded, texts), repeats):
             if starts is None or not len(starts):
                 out.append((0, 0, raw))
                 continue

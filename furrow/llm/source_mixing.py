@@ -40,7 +40,7 @@ def _share_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
-         tolerance: float = 0.005, most_rounds: int = 50) -> DataFrame:
+         tolerance: float = 0.005, most_rounds: int = 20) -> DataFrame:
     """Add ``weight`` to (margins, tokens) cells so that the weighted tokens
     have the target shares.
 

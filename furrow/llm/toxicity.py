@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .bytehash import Words, encoded, pieces
+from .bytehash import Words, pieces
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -117,11 +117,11 @@ def fit_toxicity(labelled: DataFrame, most_docs: int = 6000) -> ToxicityModel:
 
     @F.pandas_udf("words binary, sentence binary")
     def bags(texts: pd.Series) -> pd.DataFrame:
-        out, raw = [], encoded(texts.tolist())
-        for lo, hi in pieces(raw):
-            batch = Words(raw[lo:hi], lower=True, letters_only=True)
+        out = []
+        for raw in pieces(texts):
+            batch = Words(raw, lower=True, letters_only=True)
             number, heads = _sentences(batch), batch.prefixes(4)
-            for i in range(hi - lo):
+            for i in range(len(raw)):
                 a, b = batch.first[i], batch.first[i + 1]
                 s, w = _dedupe(np.tile(number[a:b], 2), np.concatenate(
                     [batch.words[a:b], heads[a:b]]))
@@ -146,10 +146,10 @@ def fit_toxicity(labelled: DataFrame, most_docs: int = 6000) -> ToxicityModel:
                         np.concatenate(words), toxic, weight)
 
 
-def _score(raw: list[bytes], model: ToxicityModel) -> list[tuple]:
+def _score(texts: pd.Series, model: ToxicityModel) -> list[tuple]:
     rows = []
-    for lo, hi in pieces(raw):
-        batch = Words(raw[lo:hi], lower=True, letters_only=True)
+    for raw in pieces(texts):
+        batch = Words(raw, lower=True, letters_only=True)
         number = _sentences(batch)
         new = np.ones(number.size, bool)
         new[1:] = number[1:] != number[:-1]
@@ -166,7 +166,7 @@ def _score(raw: list[bytes], model: ToxicityModel) -> list[tuple]:
             np.add.at(total, s, model.weights[w])
         p = _sigmoid(total)
         bounds = np.searchsorted(begins, batch.first)
-        for i in range(hi - lo):
+        for i in range(len(raw)):
             own = p[bounds[i]:bounds[i + 1]]
             if not own.size:
                 rows.append((0.0, 0, None))
@@ -175,7 +175,7 @@ def _score(raw: list[bytes], model: ToxicityModel) -> list[tuple]:
             offset = batch.offset[i]
             stop = np.searchsorted(number, number[worst], "right") - 1
             stop = min(stop, batch.first[i + 1] - 1)
-            span = raw[lo + i][batch.start[worst] - offset:
+            span = raw[i][batch.start[worst] - offset:
                                batch.end[stop] - offset]
             rows.append((
                 float(-np.expm1(np.log1p(-np.minimum(own, 1 - 1e-9)).sum())),
@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("score double, n_offending long, worst_sentence string")
     def judge(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(
-            _score(encoded(texts.tolist()), shared.value),
+            _score(texts, shared.value),
             columns=["score", "n_offending", "worst_sentence"])
     names = ("score", "predicted", "n_offending", "worst_sentence")
     return (docs.drop(*names).withColumn("_t", judge("text"))
