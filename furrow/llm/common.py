@@ -23,6 +23,19 @@ def text_key(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
+def whole_texts(docs: DataFrame) -> DataFrame:
+    """``docs``, for functions that take whole texts in Python.
+
+    Spark hands rows to Python 10,000 at a time, which is too much memory for
+    long texts; this lowers the session's number to 1,000 if it is higher.
+    """
+    conf, name = docs.sparkSession.conf, \
+        "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= 1000:
+        conf.set(name, "1000")
+    return docs
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back, so that
     later steps neither repeat its work nor depend on the executors that did

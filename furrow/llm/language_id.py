@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import whole_texts
+
 UNKNOWN = "und"
 PLACES = 4096
 _FULL_LENGTH = 400  # distinct trigrams of a text that is judged in full
@@ -147,6 +149,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pd.DataFrame([predict(t, shared.value) for t in texts],
                             columns=["lang_pred", "score", "rejected"])
     names = ("lang_pred", "score", "rejected")
-    return (docs.drop(*names).withColumn("_guess", guess("text"))
+    return (whole_texts(docs).drop(*names).withColumn("_guess", guess("text"))
             .select(*(c for c in docs.columns if c not in names),
                     *(f"_guess.{n}" for n in names)))

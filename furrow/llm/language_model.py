@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .bytehash import Words, encoded, mix, pieces
-from .common import stored
+from .common import stored, whole_texts
 
 _BLOCK_BYTES = 12 << 20
 _RANGE_BYTES = 16 << 20   # text per range of fingerprints
@@ -255,7 +255,7 @@ def score_documents(docs: DataFrame, train: Column, tuning: Column) \
     """
     kind = docs.schema["doc_id"].dataType
     train = F.coalesce(train, F.lit(False))
-    rows = docs.select(
+    rows = whole_texts(docs).select(
         F.col("doc_id").cast("string").alias("doc_id"), train.alias("train"),
         (train & F.coalesce(tuning, F.lit(False))).alias("tuning"), "text")
     blocks = stored(_pack(rows), "text-blocks")

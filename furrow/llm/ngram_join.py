@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
 from .bytehash import Words, mix, pieces, shingles
-from .common import likely_in, stored, text_key
+from .common import likely_in, stored, text_key, whole_texts
 
 SHINGLE = 5
 _BLOCK = 512           # documents of a block
@@ -70,8 +70,9 @@ def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 out.append((whole if runs.size else None, runs.size,
                             band.view(np.int64) if runs.size else []))
         return pd.DataFrame(out, columns=["node", "n", "bands"])
-    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
-                       sketch("text").alias("s")).select(
+    return whole_texts(docs).select(
+        "doc_id", text_key(F.col("text")).alias("text_key"),
+        sketch("text").alias("s")).select(
         "doc_id", "text_key", "s.node", "s.n", "s.bands")
 
 

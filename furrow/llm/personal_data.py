@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import whole_texts
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -288,7 +290,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                          hashlib.sha256(written(base).encode()).hexdigest(),
                          written(spans)))
         return pd.DataFrame(rows, columns=names)
-    return docs.select("doc_id", find("text").alias("found")).select(
+    return whole_texts(docs).select("doc_id", find("text").alias("found")).select(
         "doc_id", *(f"found.{n}" for n in names))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bytehash import Words, mix, pieces
-from .common import stored
+from .common import stored, whole_texts
 
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[list(b"#*$%&|<>")] = 1
@@ -63,7 +63,7 @@ def _counts(texts: pd.Series) -> pd.DataFrame:
 def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
     """``doc_id, host`` and the counts that the rules need, per document."""
     count = F.pandas_udf(_counts, ", ".join(f"{c} long" for c in _COUNTS))
-    return docs.select("doc_id", F.col(host).cast("string").alias("host"),
+    return whole_texts(docs).select("doc_id", F.col(host).cast("string").alias("host"),
                        count("text").alias("counts")).select(
         "doc_id", "host", *(f"counts.{c}" for c in _COUNTS))
 

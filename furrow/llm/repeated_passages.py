@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bytehash import encoded, mix, prefix_sums, range_hash
-from .common import likely_in, mark_likely, stored
+from .common import likely_in, mark_likely, stored, whole_texts
 
 _PART = 1 << 19  # suffixes handled at a time; a position fits in 20 bits
 
@@ -120,7 +120,7 @@ def find_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """``text_key`` (xxhash64 of the text) and ``repeats``, the (start, size)
     ranges of suffixes whose first ``length`` bytes also start anywhere else,
     for texts that have any."""
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    texts = whole_texts(docs).select(F.xxhash64("text").alias("text_key"), "text")
     rows = stored(_block_rows(texts, length), "suffix-blocks")
     shared = rows.groupBy("piece").count().where("count > 1").select("piece")
     # Copies of a text are one text from here on, with their number.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bytehash import Words, pieces
+from .common import whole_texts
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -197,7 +198,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             _score(texts, shared.value),
             columns=["score", "n_offending", "worst_sentence"])
     names = ("score", "predicted", "n_offending", "worst_sentence")
-    return (docs.drop(*names).withColumn("_t", judge("text"))
+    return (whole_texts(docs).drop(*names).withColumn("_t", judge("text"))
             .select(*(c for c in docs.columns if c not in names),
                     F.col("_t.score").alias("score"),
                     (F.col("_t.score") >= 0.5).cast("int").alias("predicted"),
