@@ -34,7 +34,7 @@ def parse_day(date_part: ColumnLike) -> Column:
     """A date from text that is exactly ``yyyy-MM-dd``, optionally followed by
     a space and anything; impossible dates give NULL."""
     col = _col(date_part)
-    day_text = F.regexp_extract(col, r"(?s)^(\d{4}-\d{2}-\d{2})(?: .*)?$", 1)
+    day_text = F.regexp_extract(col, r"(?s)^(\d{4}-\d{2}-\d{2})(?: .*)?\z", 1)
     return F.when(day_text != F.lit(""), day_text.try_cast("date"))
 
 

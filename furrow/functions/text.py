@@ -57,7 +57,7 @@ def script_class(c: ColumnLike) -> Column:
     ASCII, else 'other'."""
     col = _col(c)
     return (F.when(col.rlike(r"[\x{0C00}-\x{0C7F}]"), F.lit("telugu"))
-            .when(col.rlike(r"^[\x00-\x7F]*$"), F.lit("latin"))
+            .when(col.rlike(r"^[\x00-\x7F]*\z"), F.lit("latin"))
             .otherwise(F.lit("other")))
 
 

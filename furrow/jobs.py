@@ -14,6 +14,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .functions.text import clean
 from .operators import blocks as blk
@@ -32,7 +33,7 @@ from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
 from .session import run_folder
 from .sources import api
 from .sources import files
-from .sources.tables import read_table
+from .sources.tables import is_folder, read_table
 from .sources.workbook import read_workbooks, write_workbooks
 from .streaming import landing
 
@@ -147,8 +148,9 @@ def quarantine_bad_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     # One pass over the staged rows writes both tables.
     (tagged.withColumn("table", table).write.partitionBy("table")
      .mode("overwrite").parquet(path))
-    return spark.read.schema(tagged.schema).parquet(
-        f"{path}/table=quarantined")
+    written = T.StructType(tagged.schema.fields).add("table", "string")
+    return (spark.read.schema(written).parquet(path)
+            .where(F.col("table") == "quarantined").drop("table"))
 
 
 # ------------------------------------------------------------------- mart
@@ -649,8 +651,12 @@ def _run_streams(spark: SparkSession, data_dir: str,
                  health: bool = False) -> str:
     inp = Inputs(spark, data_dir)
     root = _stream_root(spark, data_dir)
-    source = landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
-                                       glob="api_bodies.parquet")
+    # The table is a folder of files that keep arriving, or one file.
+    table = f"{data_dir.rstrip('/')}/api_bodies.parquet"
+    source = (landing.read_fetch_stream(spark, table, inp.bodies.schema)
+              if is_folder(spark, table) else
+              landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
+                                        glob="api_bodies.parquet"))
     if health:
         landing.run_fetch_health(spark, source, root)
         return root

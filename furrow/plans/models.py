@@ -7,8 +7,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import (HashingTF, IndexToString, StringIndexer,
+                                StringIndexerModel)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,18 +40,15 @@ def _text(df: DataFrame) -> DataFrame:
         .drop("_words")
 
 
-def query_type_pipeline(max_iter: int = 10) -> Pipeline:
-    """Hashed, IDF-weighted words and word pairs into a multinomial
-    logistic regression over the query-type labels.  Training is
-    distributed (one aggregation pass per iteration)."""
+def query_type_pipeline(labels: StringIndexerModel) -> Pipeline:
+    """Hashed words and word pairs into multinomial naive Bayes over the
+    query-type labels; training is one aggregation over the rows."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="QueryType", outputCol="_label",
-                      handleInvalid="error"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 15),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=1),
-        LogisticRegression(featuresCol="_features", labelCol="_label",
-                           predictionCol="_pred", family="multinomial",
-                           maxIter=max_iter, regParam=1e-3),
+        labels,
+        HashingTF(inputCol="_terms", outputCol="_features",
+                  numFeatures=1 << 18),
+        NaiveBayes(featuresCol="_features", labelCol="_label",
+                   predictionCol="_pred", smoothing=0.1),
     ])
 
 
@@ -75,20 +73,22 @@ def training_rows(staged: DataFrame) -> DataFrame:
 
 def train_query_type(staged: DataFrame, model_path: str, seed: int = 42,
                      ) -> QueryTypeModel:
-    """Fit on a random 80% of the training rows, measure accuracy on the
-    held-out 20%, and save that model with its labels and the measured
-    accuracy under ``model_path``.  The measured model is the one used for
-    predictions, so the reported accuracy is the accuracy of the fills."""
+    """Measure accuracy on a random 20% of the training rows with a model of
+    the others, then fit on all of them, and save that model with its labels
+    and the measured accuracy under ``model_path``."""
     train = _text(training_rows(staged)).select("_terms", "QueryType")
+    indexer = StringIndexer(inputCol="QueryType", outputCol="_label",
+                            handleInvalid="error").fit(train)
     fit_part, held = train.randomSplit([0.8, 0.2], seed)
-    model = query_type_pipeline().fit(fit_part)
+    tried = query_type_pipeline(indexer).fit(fit_part)
     # Accuracy in one aggregation (the multiclass evaluator would build a
     # full confusion matrix through several jobs).
     hit = (F.col("_pred") == F.col("_label")).cast("double")
-    accuracy = float(model.transform(held).agg(F.avg(hit)).collect()[0][0]
+    accuracy = float(tried.transform(held).agg(F.avg(hit)).collect()[0][0]
                      or 0.0)
     log.warning("query type model held-out accuracy: %.4f", accuracy)
-    labels = list(model.stages[0].labels)
+    model = query_type_pipeline(indexer).fit(train)
+    labels = list(indexer.labels)
     model.write().overwrite().save(f"{model_path}/model")
     spark = staged.sparkSession
     spark.createDataFrame(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import hour_of, parse_day, split_created
 from ..functions.text import before_parenthesis, clean, first_line
 from ..operators.lookup import attach_translation, broadcast_if_small
-from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS
+from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
 
 
 def clean_tickets(raw: DataFrame, keep: list[str] | None = None,
@@ -60,7 +60,9 @@ def write_staging(staged: DataFrame, path: str) -> None:
 
 
 def read_staging(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STAGED_COLUMNS)
+    """The staging table; types are given, not inferred, so a table without
+    rows or without a single dated ticket reads like any other."""
+    return spark.read.schema(STAGED_SCHEMA).parquet(path)
 
 
 def replace_slices(old: DataFrame, new: DataFrame,

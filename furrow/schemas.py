@@ -27,6 +27,11 @@ STAGED_COLUMNS = [
     "convertedDate", "createdMonth", "createdDay", "createdHour", "kccEng",
 ]
 
+_STAGED_TYPES = {"convertedDate": "date", "createdMonth": "int",
+                 "createdDay": "int", "createdHour": "int"}
+STAGED_SCHEMA = ", ".join(
+    f"{c} {_STAGED_TYPES.get(c, 'string')}" for c in STAGED_COLUMNS)
+
 MART_COLUMNS = [
     "Sector", "Category", "Crops", "QueryType", "QueryText", "StateName",
     "DistrictName", "blocks", "latitude", "longitude", "convertedDate", "day",

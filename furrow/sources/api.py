@@ -25,9 +25,11 @@ def workbook_name(district: Column, year: Column, month: Column) -> Column:
 
 
 def is_envelope(body: Column) -> Column:
-    """True when the body is a JSON object with a top-level Response key."""
-    return F.coalesce(F.array_contains(F.json_object_keys(body), "Response"),
-                      F.lit(False))
+    """True when the body is a JSON object with a top-level Response key and
+    nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.coalesce(F.array_contains(F.json_object_keys(body), "Response")
+                      & alone, F.lit(False))
 
 
 def audit_fetches(bodies: DataFrame) -> DataFrame:

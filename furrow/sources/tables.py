@@ -8,3 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any storage that Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place).isDirectory()
