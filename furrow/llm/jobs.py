@@ -42,9 +42,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "text",
                 (fold(F.col("doc_id")) == 0).alias("held_out"))
     labels = read_table(spark, data_dir, "labels") \
-        .where(F.col("toxic").isNotNull() & (fold(F.col("doc_id")) != 0)) \
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+        .where(fold(F.col("doc_id")) != 0)
+    model = fit_toxicity(docs, labels)
     return score_toxicity(docs, model).drop("text")
 
 

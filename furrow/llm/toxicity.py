@@ -101,20 +101,27 @@ def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, words: np.ndarray,
     return ToxicityModel(vocabulary[chosen], x, float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, most_docs: int = 6000) -> ToxicityModel:
-    """Fit to (text, toxic) rows; rows without a label are not used.
-
-    At most about ``most_docs`` rows are used, half of each label where there
-    are enough, chosen by a hash of the text; the rarer label's share is
-    restored by weights.
+def fit_toxicity(docs: DataFrame, labels: DataFrame,
+                 most_docs: int = 4000) -> ToxicityModel:
+    """Fit to the texts of ``docs`` that (doc_id, toxic) ``labels`` mark.
+
+    About ``most_docs`` labels at most are used, half of them toxic where there
+    are enough, chosen by a hash of the doc_id; the rarer label's share is
+    restored by weights.  Rows without a label are not used, and a doc_id with
+    several labels is toxic if one says so.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")) \
-        .where(F.col("toxic").isin(0, 1))
-    found = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(
+    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    found = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     part = {t: min(1.0, most_docs / 2 / n) for t, n in found.items()}
     limit = F.when(F.col("toxic") == 1, int(part.get(1, 0) * (1 << 30))) \
         .otherwise(int(part.get(0, 0) * (1 << 30)))
+    # At most about `most_docs` rows, so the texts need not move to them.
+    chosen = F.broadcast(marks.where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limit))
+    rows = whole_texts(docs).select("doc_id", "text").join(chosen, "doc_id") \
+        .select("text", "toxic")
 
     @F.pandas_udf("words binary, sentence binary")
     def bags(texts: pd.Series) -> pd.DataFrame:
@@ -129,8 +136,7 @@ def fit_toxicity(labelled: DataFrame, most_docs: int = 6000) -> ToxicityModel:
                 s = s - s[0] if s.size else s
                 out.append((w.tobytes(), s.astype("<i4").tobytes()))
         return pd.DataFrame(out, columns=["words", "sentence"])
-    got = (rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit)
-           .dropDuplicates().select("toxic", bags("text").alias("b"))
+    got = (rows.dropDuplicates().select("toxic", bags("text").alias("b"))
            .select("toxic", "b.words", "b.sentence").toPandas()
            .sort_values(["toxic", "words"]))
     words = [np.frombuffer(x, np.uint64) for x in got["words"]]

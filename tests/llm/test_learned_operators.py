@@ -75,7 +75,7 @@ def test_toxicity_finds_the_sentence(spark):
                 + sentences[at]
         rows.append((i, ". ".join(sentences), int(i % 3 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(docs.where("doc_id < 200"))
+    model = fit_toxicity(docs, docs.where("doc_id < 200"))
     got = score_toxicity(docs.where("doc_id >= 200"), model)
     assert got.where("predicted = toxic").count() >= 95
     hit = got.where("predicted = 1")
@@ -83,7 +83,7 @@ def test_toxicity_finds_the_sentence(spark):
         >= 0.9 * hit.count()
     odd = score_toxicity(documents(spark, ["fine"]), model)
     assert odd.where("score between 0 and 1").count() == odd.count() == 6
-    assert fit_toxicity(docs.limit(0)).bias < 0
+    assert fit_toxicity(docs, docs.limit(0)).bias < 0
 
 
 def test_mixing_reaches_targets(spark):
