@@ -62,7 +62,8 @@ def write_staging(staged: DataFrame, path: str) -> None:
 def read_staging(spark, path: str) -> DataFrame:
     """The staging table; types are given, not inferred, so a table without
     rows or without a single dated ticket reads like any other."""
-    return spark.read.schema(STAGED_SCHEMA).parquet(path)
+    return (spark.read.schema(STAGED_SCHEMA).parquet(path)
+            .select(*STAGED_COLUMNS))
 
 
 def replace_slices(old: DataFrame, new: DataFrame,
