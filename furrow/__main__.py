@@ -4,7 +4,8 @@
     python -m furrow --list
 
 Without ``--out`` the first rows are shown; with it the result is written
-as Parquet to PATH (replacing it).
+as Parquet to PATH (replacing it).  Jobs that publish tables publish them at
+PATH themselves, and fail if the null gate keeps them from doing so.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import inspect
 import sys
 
 from . import jobs
+from .operators.quality import GateFailed
 from .session import build_session
 
 
@@ -42,7 +44,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.data_dir:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    job = getattr(jobs, args.job)
+    options = inspect.signature(job).parameters
+    if args.out and "place" in options:
+        strict = {"strict": True} if "strict" in options else {}
+        try:
+            job(spark, args.data_dir, place=args.out, **strict)
+        except GateFailed as failed:
+            print(failed, file=sys.stderr)
+            return 1
+        return 0
+    result = job(spark, args.data_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -25,12 +25,12 @@ from .operators.lookup import broadcast_if_small
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
-from .plans import extract, geo, models, reports
+from .plans import advice, extract, geo, models, reports
 from .plans import mart as mart_plan
 from .plans import staging as staging_plan
 from .plans import translate as translation
 from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
-from .session import run_folder
+from .session import checkpoint_root, run_folder
 from .sources import api
 from .sources import files
 from .sources.tables import is_folder, read_table
@@ -87,11 +87,20 @@ class Inputs:
     def calendar(self) -> DataFrame:
         return build_calendar_df(self.spark, DEFAULT_START, DEFAULT_END, "D")
 
-    def mart(self, staged: DataFrame | None = None) -> DataFrame:
-        """Mart rows (computed whether or not the gate would pass)."""
+    def mart(self, staged: DataFrame | None = None,
+             keep: tuple[str, ...] = ()) -> DataFrame:
+        """Mart rows (computed whether or not the gate would pass), with the
+        staged columns named in ``keep``."""
         return mart_plan.join_dimensions(
             self.staged() if staged is None else staged, self.blocks(),
-            self.calendar(), days_between(DEFAULT_START, DEFAULT_END))
+            self.calendar(), days_between(DEFAULT_START, DEFAULT_END), keep)
+
+
+def _fixed_place(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job publishes the tables of ``data_dir`` unless told
+    otherwise: the same folder in every run."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/furrow-published/{key}/{name}"
 
 
 # ------------------------------------------------------------ dimensions
@@ -123,11 +132,13 @@ def calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- staging
 
-def stage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean all extract rows, attach translations and write the staging
-    table (partitioned by createdMonth); returns the written table."""
+def stage_tickets(spark: SparkSession, data_dir: str,
+                  place: str | None = None) -> DataFrame:
+    """Clean all extract rows, attach translations and replace the staging
+    table at ``place`` (partitioned by createdMonth); returns the written
+    table."""
     inp = Inputs(spark, data_dir)
-    path = run_folder(spark, "staging")
+    path = place or _fixed_place(spark, data_dir, "staging")
     staging_plan.write_staging(inp.staged(), path)
     return staging_plan.read_staging(spark, path)
 
@@ -155,21 +166,75 @@ def quarantine_bad_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- mart
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage, gate, join both dimensions and publish the mart.
+def build_mart(spark: SparkSession, data_dir: str, place: str | None = None,
+               strict: bool = False) -> DataFrame:
+    """Stage, gate, join both dimensions and publish the mart at ``place``.
 
     The mart is written only when the null gate passes; otherwise the
-    previous mart is kept and the rows the mart would hold are returned.
+    previous mart is kept and the rows the mart would hold are returned, or
+    with ``strict`` the job fails.
     """
     inp = Inputs(spark, data_dir)
-    root = run_folder(spark, "mart")
+    return _gated_mart(inp, inp.staged(), run_folder(spark, "mart"), place,
+                       strict)
+
+
+def _gated_mart(inp: Inputs, staged: DataFrame, root: str,
+                place: str | None, strict: bool) -> DataFrame:
+    staging_plan.write_staging(staged, f"{root}/staging")
+    staged = staging_plan.read_staging(inp.spark, f"{root}/staging")
+    target = place or _fixed_place(inp.spark, inp.data_dir, "mart")
+    rows = inp.mart(staged, ("workbook",))
+    if mart_plan.publish_mart(staged, inp.points, rows, target, strict):
+        return mart_plan.read_mart(inp.spark, target)
+    return rows.select(*MART_COLUMNS)
+
+
+def publish_mart(spark: SparkSession, data_dir: str,
+                 place: str | None = None) -> DataFrame:
+    """Publish all tickets that pass the null gate; the others are set aside
+    with their reasons instead of stopping the run.
+
+    Below ``place`` lie the tables ``staging``, ``set_aside`` and ``mart``,
+    each replaced as a whole; returns the published mart.
+    """
+    inp = Inputs(spark, data_dir)
+    root = place or _fixed_place(spark, data_dir, "gated")
     staging_plan.write_staging(inp.staged(), f"{root}/staging")
-    staged = staging_plan.read_staging(spark, f"{root}/staging")
-    rows = inp.mart(staged)
-    if mart_plan.publish_mart(staged, inp.points, rows, f"{root}/mart",
-                              strict=False):
-        return mart_plan.read_mart(spark, f"{root}/mart")
-    return rows
+    _publish_passing(inp, staging_plan.read_staging(spark, f"{root}/staging"),
+                     root)
+    return mart_plan.read_mart(spark, f"{root}/mart")
+
+
+def _publish_passing(inp: Inputs, staged: DataFrame, root: str) -> None:
+    passing, failing = mart_plan.split_by_gate(staged)
+    mart_plan.set_aside_table(inp.spark, f"{root}/set_aside").replace(failing)
+    mart_plan.publish_mart(passing, inp.points,
+                           inp.mart(passing, ("workbook",)), f"{root}/mart")
+
+
+def build_from_workbooks(spark: SparkSession, data_dir: str,
+                         folder: str | None = None) -> DataFrame:
+    """Set up everything from a folder of workbooks: block file, calendar,
+    staging table and mart.  Returns the rows the mart would hold.
+
+    Without ``folder`` the extracts of ``data_dir`` are first written as
+    workbooks.  Tickets and block names then come from the workbooks alone.
+    """
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "from-workbooks")
+    if folder is None:
+        folder = f"{root}/workbooks"
+        write_workbooks(inp.raw, folder, TICKET_FIELDS).write.parquet(
+            f"{root}/manifest")
+    names = blk.extract_block_names(read_workbooks(spark, folder, ["J"]), "J")
+    files.write_blocks_csv(blk.geocode_names(names, inp.places),
+                           f"{root}/blocks_csv")
+    files.write_calendar_avro(inp.calendar(), f"{root}/calendar")
+    staging_plan.stage_folder(spark, folder, inp.lookup(), f"{root}/staging")
+    return mart_plan.build_mart_from_files(
+        spark, f"{root}/staging", f"{root}/blocks_csv", f"{root}/calendar",
+        f"{root}/mart", strict=False)
 
 
 # ---------------------------------------------------------------- reports
@@ -394,6 +459,30 @@ def workbook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(spark, data_dir).manifest
 
 
+def land_from_api(spark: SparkSession, data_dir: str,
+                  url_template: str | None = None, folder: str | None = None,
+                  requests: int = 3, timeout: float = 30, start_month: int = 6,
+                  end_month: int = 12, year: int = 2024) -> DataFrame:
+    """Request every district's months from the API, repeat failed requests,
+    land the first good reply of each slice as a workbook in ``folder`` and
+    report every slice.
+
+    ``url_template`` is the API's address, see
+    :mod:`furrow.sources.api_source`.  Without it the stored fetches answer
+    in the order in which they came.
+    """
+    inp = Inputs(spark, data_dir)
+    root = run_folder(spark, "land")
+    slices = extract.backfill_slices(inp.districts, start_month, end_month,
+                                     year)
+    replies = inp.bodies if url_template is None else extract.request_slices(
+        slices.join(inp.districts.select("DistrictCd", "StateCD").distinct(),
+                    "DistrictCd"),
+        url_template, f"{root}/requests", timeout, requests)
+    return extract.land_replies(spark, replies, slices,
+                                folder or f"{root}/workbooks", root, requests)
+
+
 def backfill_resume(spark: SparkSession, data_dir: str, start_month: int = 6,
                     end_month: int = 12, year: int = 2024,
                     folder: str | None = None) -> DataFrame:
@@ -482,20 +571,19 @@ def _new_extracts(inp: Inputs, start_month=6, end_month=12, year=2024):
 
 def staging_slice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge re-landed API slices into staging: every staged row of those
-    slices is replaced; other rows stay.  Only the createdMonth partitions
-    holding old or new rows of the affected slices are rewritten."""
+    slices is replaced; other rows stay.  Only the new rows are written."""
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "upsert")
     path = f"{root}/staging"
     staging_plan.write_staging(inp.staged(), path)
     records, names = _new_extracts(inp)
-    staging_plan.upsert_slices(spark, path, inp.staged(records), names,
-                               f"{root}/work")
+    staging_plan.upsert_slices(spark, path, inp.staged(records), names)
     return staging_plan.read_staging(spark, path)
 
 
 def refresh_mart(spark: SparkSession, data_dir: str,
-                 folder: str | None = None) -> DataFrame:
+                 folder: str | None = None, place: str | None = None,
+                 strict: bool = False) -> DataFrame:
     """Land the default backfill, restage all extracts (re-landed slices
     replace their old workbooks), reuse the archived block file and rebuild
     the mart.  Returns the mart rows under the gate rule of build_mart.
@@ -519,13 +607,7 @@ def refresh_mart(spark: SparkSession, data_dir: str,
         landed_names.select(F.col("workbook").alias("_wb")))
     kept = inp.raw.join(names, F.col("workbook") == F.col("_wb"), "left_anti")
     extracts = kept.unionByName(rows)
-    staging_plan.write_staging(inp.staged(extracts), f"{root}/staging")
-    staged = staging_plan.read_staging(spark, f"{root}/staging")
-    rows = inp.mart(staged)
-    if mart_plan.publish_mart(staged, inp.points, rows, f"{root}/mart",
-                              strict=False):
-        return mart_plan.read_mart(spark, f"{root}/mart")
-    return rows
+    return _gated_mart(inp, inp.staged(extracts), root, place, strict)
 
 
 def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -641,27 +723,34 @@ def _stream_root(spark, data_dir: str) -> str:
     The stream jobs share it: each call resumes the checkpointed stream,
     which lands only fetches not seen before, and then reads its view.
     """
-    from .session import checkpoint_root
     app = spark.sparkContext.applicationId
     key = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/furrow-streams/{key}"
 
 
+def _fetch_stream(inp: Inputs) -> DataFrame:
+    # The table is a folder of files that keep arriving, or one file.
+    table = f"{inp.data_dir.rstrip('/')}/api_bodies.parquet"
+    if is_folder(inp.spark, table):
+        return landing.read_fetch_stream(inp.spark, table, inp.bodies.schema)
+    return landing.read_fetch_stream(inp.spark, inp.data_dir,
+                                     inp.bodies.schema,
+                                     glob="api_bodies.parquet")
+
+
+def _known_blocks(inp: Inputs) -> DataFrame:
+    return inp.raw.select(clean("BlockName").alias("BlockName")).distinct()
+
+
 def _run_streams(spark: SparkSession, data_dir: str,
                  health: bool = False) -> str:
     inp = Inputs(spark, data_dir)
     root = _stream_root(spark, data_dir)
-    # The table is a folder of files that keep arriving, or one file.
-    table = f"{data_dir.rstrip('/')}/api_bodies.parquet"
-    source = (landing.read_fetch_stream(spark, table, inp.bodies.schema)
-              if is_folder(spark, table) else
-              landing.read_fetch_stream(spark, data_dir, inp.bodies.schema,
-                                        glob="api_bodies.parquet"))
     if health:
-        landing.run_fetch_health(spark, source, root)
-        return root
-    known = inp.raw.select(clean("BlockName").alias("BlockName")).distinct()
-    landing.run_landing(spark, source, root, inp.lookup(), known)
+        landing.run_fetch_health(spark, _fetch_stream(inp), root)
+    else:
+        landing.run_landing(spark, _fetch_stream(inp), root, inp.lookup(),
+                            _known_blocks(inp))
     return root
 
 
@@ -699,6 +788,30 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     health=True))
 
 
+def stream_publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a published mart current from the API stream.
+
+    The mart starts with the extracts; each newer good fetch then replaces
+    its slice in the mart and among the tickets set aside.  Returns the mart
+    once the stream is drained.
+    """
+    inp = Inputs(spark, data_dir)
+    root = f"{_stream_root(spark, data_dir)}/published"
+    mart = mart_plan.mart_table(spark, f"{root}/mart")
+    aside = mart_plan.set_aside_table(spark, f"{root}/set_aside")
+    if not mart.exists():
+        _publish_passing(inp, inp.staged(), root)
+
+    def publish(staged: DataFrame, slices: DataFrame) -> None:
+        passing, failing = mart_plan.split_by_gate(staged)
+        aside.upsert(failing, slices)
+        mart.upsert(inp.mart(passing, ("workbook",)), slices)
+
+    landing.run_landing(spark, _fetch_stream(inp), root, inp.lookup(),
+                        _known_blocks(inp), publish=publish)
+    return mart_plan.read_mart(spark, f"{root}/mart")
+
+
 # ------------------------------------------------- models and geography
 
 def query_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -793,6 +906,23 @@ def build_calendar(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------- further reports
 
+def crop_advice_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crop and question, how many different answers were given."""
+    return advice.advice_consistency(Inputs(spark, data_dir).staged())
+
+
+def crop_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a district asked unusually much about one crop, as in
+    an outbreak of a pest or disease."""
+    return advice.crop_surges(Inputs(spark, data_dir).staged())
+
+
+def suggest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer for every open question, taken from the most similar
+    answered question on the same crop."""
+    return advice.suggest_answers(Inputs(spark, data_dir).staged())
+
+
 def season_crop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per season, crop and year."""
     inp = Inputs(spark, data_dir)

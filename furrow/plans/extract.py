@@ -12,13 +12,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.lookup import broadcast_if_small
 from ..schemas import RAW_COLUMNS, TICKET_FIELDS
 from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetches,
                            requested_slices, workbook_name)
+from ..sources.api_source import fetch_to_table
 from ..sources.workbook import read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
@@ -149,17 +150,56 @@ def _regex_quote(text: str) -> str:
     return re.escape(text)
 
 
-def land_from_api(spark: SparkSession, slices: list[tuple], url_template: str,
-                  fetch_path: str, folder: str, report_path: str,
-                  timeout: float = 30, retries: int = 2) -> Landing:
-    """Fetch slices from the API on the executors, store every attempt in
-    the fetch table at ``fetch_path``, then land the good fetches as
-    workbooks in ``folder``.  ``slices`` are (StateCD, DistrictCd, Year,
-    Month) tuples of text."""
-    from ..sources.api_source import fetch_to_table
-    fetched = fetch_to_table(spark, slices, url_template, fetch_path, timeout,
-                             retries)
-    wanted = spark.createDataFrame(
-        [(d, y, m) for _, d, y, m in slices],
-        "DistrictCd string, Year string, Month string")
-    return land(spark, fetched, wanted, folder, report_path)
+def request_slices(slices: DataFrame, url_template: str, path: str,
+                   timeout: float = 30, requests: int = 3) -> DataFrame:
+    """Ask the API for the slices (StateCD, DistrictCd, Year, Month) on the
+    executors and store every reply at ``path``.  There is one slice per
+    district and month, so their list is small."""
+    wanted = slices.select("StateCD", *SLICE).collect()
+    return fetch_to_table(slices.sparkSession, [tuple(r) for r in wanted],
+                          url_template, path, timeout, requests - 1)
+
+
+def land_replies(spark: SparkSession, replies: DataFrame, slices: DataFrame,
+                 folder: str, report_path: str, requests: int = 3) -> DataFrame:
+    """Land the first good reply of each slice as a workbook.
+
+    The n-th request for a slice got its n-th reply by time; there are at
+    most ``requests`` of them and none after a good one, and a request
+    without a reply timed out.  The replies used are stored once, failed ones
+    included.  Returns a row per slice: requests made, the outcome of the
+    last one and what was landed.
+    """
+    asked = slices.select(*SLICE).distinct()
+    order = Window.partitionBy(*SLICE).orderBy("fetched_at", "fetch_id")
+    numbers = (replies.select("fetch_id", "fetched_at", *SLICE)
+               .join(asked, SLICE, "left_semi")
+               .withColumn("request", F.row_number().over(order))
+               .where(F.col("request") <= requests)
+               .select("fetch_id", "request"))
+    audited = audit_fetches(replies.join(numbers, "fetch_id"))
+    audited.drop("envelope").write.parquet(f"{report_path}/replies")
+    tried = spark.read.parquet(f"{report_path}/replies")
+
+    good = tried.where(F.col("outcome") == "ok").groupBy(*SLICE).agg(
+        F.min_by(F.struct("request", "fetch_id", "records"), "request")
+        .alias("good"))
+    last = tried.where(F.col("request") == requests).select(
+        *SLICE, F.col("outcome").alias("last_outcome"))
+    (asked.join(good, SLICE, "left").join(last, SLICE, "left").select(
+        *SLICE, F.coalesce("good.request", F.lit(requests)).alias("requests"),
+        F.when(F.col("good").isNotNull(), "ok")
+        .otherwise(F.coalesce("last_outcome", F.lit("timeout")))
+        .alias("outcome"), "good.fetch_id", "good.records")
+     .write.parquet(f"{report_path}/slices"))
+    report = spark.read.parquet(f"{report_path}/slices")
+
+    landed = report.where("fetch_id is not null")
+    bodies = tried.select(*replies.columns).join(landed.select("fetch_id"),
+                                                 "fetch_id", "left_semi")
+    names = landed.select(workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("workbook"))
+    write_workbooks(fetch_records(audit_fetches(bodies)), folder,
+                    TICKET_FIELDS, names=names).write.parquet(
+        f"{report_path}/manifest")
+    return report

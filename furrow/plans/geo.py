@@ -107,8 +107,7 @@ def leave_one_out_median(df: DataFrame, group: str, key: str, value: str,
     return joined.select(key, med.alias(f"{value}_centre"))
 
 
-def resolve_candidates(staged: DataFrame, places: DataFrame,
-                       max_rounds: int = 10) -> DataFrame:
+def resolve_candidates(staged: DataFrame, places: DataFrame) -> DataFrame:
     """For every block with candidates, the candidate nearest the median
     point of the other blocks' chosen places in its district, repeated until
     no choice changes.
@@ -118,9 +117,14 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
     choices and lets the block pick its nearest candidate (ties to the
     better rank); a block alone in its district keeps its best rank.  A
     wrong namesake far from the district is thus replaced by the candidate
-    that agrees with the other blocks.  Rounds are joins, windows over a
-    district's blocks and grouped aggregations, checkpointed to cut
-    lineage.
+    that agrees with the other blocks.
+
+    Blocks that keep changing places with each other would never settle.  So
+    only one block of a district may return to an earlier choice in a round,
+    the one that then lies nearest, and it stays there.  Every round thus uses
+    up a candidate or settles a block, and the rounds end.  They are joins,
+    windows over a district's blocks and grouped aggregations, checkpointed
+    to cut lineage.
     """
     checkpoint_root(staged.sparkSession)
     home = block_districts(staged)
@@ -130,10 +134,13 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
                            "display_name", "latitude", "longitude").checkpoint()
     choice = pick_first(blocks.select("BlockName", "candidate_rank"),
                         ["BlockName"], [F.col("candidate_rank")])
-    choice = choice.checkpoint()
+    choice = choice.select("BlockName", "candidate_rank",
+                           F.array("candidate_rank").alias("tried"),
+                           F.lit(False).alias("settled")).checkpoint()
 
     def centres(current: DataFrame) -> DataFrame:
-        chosen = blocks.join(current, ["BlockName", "candidate_rank"])
+        chosen = blocks.join(current.select("BlockName", "candidate_rank"),
+                             ["BlockName", "candidate_rank"])
         lat = leave_one_out_median(chosen, "DistrictName", "BlockName",
                                    "latitude")
         lon = leave_one_out_median(chosen, "DistrictName", "BlockName",
@@ -150,22 +157,36 @@ def resolve_candidates(staged: DataFrame, places: DataFrame,
             F.col("_clon")))
 
     rounds = 0
-    for rounds in range(1, max_rounds + 1):
-        s = scored(choice)
+    while True:
+        rounds += 1
         # A block without other blocks has no centre: keep the best rank.
-        nxt = pick_first(s.select("BlockName", "candidate_rank",
-                                  F.coalesce("_km", F.lit(0.0)).alias("_km")),
-                         ["BlockName"], [F.col("_km"),
-                                         F.col("candidate_rank")])
-        nxt = nxt.select("BlockName", "candidate_rank").checkpoint()
-        changed = (nxt.join(choice.withColumnRenamed("candidate_rank", "_old"),
-                            "BlockName")
-                   .where(F.col("candidate_rank") != F.col("_old"))
-                   .limit(1).count())
-        choice = nxt
-        if not changed:
+        km = F.coalesce("_km", F.lit(0.0)).alias("km")
+        nearest = scored(choice).groupBy("DistrictName", "BlockName").agg(
+            F.min(F.struct(km, F.col("candidate_rank").alias("rank")))
+            .alias("best"))
+        wishes = (nearest.join(choice, "BlockName")
+                  .where(~F.col("settled")
+                         & (F.col("best.rank") != F.col("candidate_rank")))
+                  .withColumn("returns", F.array_contains("tried",
+                                                          F.col("best.rank"))))
+        first = Window.partitionBy("DistrictName", "returns").orderBy(
+            "best.km", "BlockName")
+        moves = (wishes.withColumn("place", F.row_number().over(first))
+                 .where(~F.col("returns") | (F.col("place") == 1))
+                 .select("BlockName", F.col("best.rank").alias("rank"),
+                         "returns").checkpoint())
+        if moves.isEmpty():
             break
-    final = scored(choice).join(choice, ["BlockName", "candidate_rank"])
+        moved = F.col("rank").isNotNull()
+        choice = choice.join(moves, "BlockName", "left").select(
+            "BlockName",
+            F.coalesce("rank", "candidate_rank").alias("candidate_rank"),
+            F.when(moved, F.array_union("tried", F.array("rank")))
+            .otherwise(F.col("tried")).alias("tried"),
+            (F.col("settled") | F.coalesce("returns", F.lit(False)))
+            .alias("settled")).checkpoint()
+    final = scored(choice).join(choice.select("BlockName", "candidate_rank"),
+                                ["BlockName", "candidate_rank"])
     # The place's own district, the second part of "Name, District, State".
     place_district = F.lower(F.trim(F.get(F.split("display_name", ","), 1)))
     return final.select(

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ..operators.blocks import dimension_audit, warn_on_audit
 from ..operators.calendar import calendar_days
 from ..operators.lookup import broadcast_if_small
-from ..operators.quality import GateFailed, enforce_gate, null_gate
-from ..schemas import MART_COLUMNS
+from ..operators.columns import any_null
+from ..operators.quality import (GATE_COLUMNS, GateFailed, enforce_gate,
+                                 null_gate, with_reasons)
+from ..schemas import MART_COLUMNS, MART_SCHEMA, STAGED_SCHEMA
+from ..sources.slice_table import SliceTable
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +54,35 @@ def join_dimensions(staged: DataFrame, blocks: DataFrame, calendar: DataFrame,
     return joined.select(*MART_COLUMNS, *extras)
 
 
-def write_mart(mart: DataFrame, path: str) -> None:
-    """Replace the mart, partitioned by year and month name.
+def mart_table(spark, path: str) -> SliceTable:
+    """The mart at ``path``, partitioned by year and month name; rows keep
+    the workbook they came from, so that slices can be replaced."""
+    return SliceTable(spark, path, f"workbook string, {MART_SCHEMA}",
+                      ["year", "MonthName"])
 
-    The rebalance hint sends each (year, month) to few tasks, so the write
-    does not open a file per task per partition; AQE splits hot months.
-    """
-    (mart.hint("rebalance", "year", "MonthName")
-     .write.partitionBy("year", "MonthName").mode("overwrite")
-     .option("partitionOverwriteMode", "static").parquet(path))
+
+def write_mart(mart: DataFrame, path: str) -> None:
+    """Replace the mart; a stopped run leaves the old one whole."""
+    if "workbook" not in mart.columns:
+        mart = mart.withColumn("workbook", F.lit(None).cast("string"))
+    mart_table(mart.sparkSession, path).replace(mart)
 
 
 def read_mart(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*MART_COLUMNS)
+    return mart_table(spark, path).read().select(*MART_COLUMNS)
+
+
+def set_aside_table(spark, path: str) -> SliceTable:
+    """Staged tickets kept out of the mart, each with its ``reasons``."""
+    return SliceTable(spark, path, f"{STAGED_SCHEMA}, reasons array<string>",
+                      ["createdMonth"])
+
+
+def split_by_gate(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tickets that pass the null gate, the others with their reasons)."""
+    failing = any_null(list(GATE_COLUMNS))
+    return (staged.where(~failing),
+            with_reasons(staged).where(failing))
 
 
 def publish_mart(staged: DataFrame, points: DataFrame, mart: DataFrame,
@@ -95,12 +114,10 @@ def build_mart_from_files(spark, staging_path: str, blocks_csv_path: str,
     cleaned by the block dimension) and the calendar Avro file.  Gated and
     written as :func:`publish_mart`; returns the mart rows."""
     from ..operators.blocks import block_dimension
-    from ..sources.files import read_blocks_csv, read_calendar_avro
+    from ..sources.files import read_blocks_text, read_calendar_avro
     from .staging import read_staging
     staged = read_staging(spark, staging_path)
-    points = read_blocks_csv(
-        spark, blocks_csv_path,
-        schema="BlockName string, latitude string, longitude string")
+    points = read_blocks_text(spark, blocks_csv_path)
     calendar = read_calendar_avro(spark, calendar_path)
     rows = join_dimensions(staged, block_dimension(points), calendar)
     if publish_mart(staged, points, rows, mart_path, strict=strict):

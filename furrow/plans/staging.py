@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import hour_of, parse_day, split_created
 from ..functions.text import before_parenthesis, clean, first_line
-from ..operators.lookup import attach_translation, broadcast_if_small
+from ..operators.lookup import attach_translation
 from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
+from ..sources.slice_table import SliceTable
 
 
 def clean_tickets(raw: DataFrame, keep: list[str] | None = None,
@@ -48,77 +49,30 @@ def stage(raw: DataFrame, lookup: DataFrame, keep: list[str] | None = None,
                                                       *(keep or []))
 
 
-def write_staging(staged: DataFrame, path: str) -> None:
-    """Replace the staging table, partitioned by ``createdMonth``.
+def staging_table(spark, path: str) -> SliceTable:
+    """The staging table at ``path``, partitioned by ``createdMonth``."""
+    return SliceTable(spark, path, STAGED_SCHEMA, ["createdMonth"])
 
-    The rebalance hint lets AQE split a large month into several files
-    while keeping each file within one month folder.
-    """
-    (staged.hint("rebalance", "createdMonth")
-     .write.partitionBy("createdMonth").mode("overwrite")
-     .option("partitionOverwriteMode", "static").parquet(path))
+
+def write_staging(staged: DataFrame, path: str) -> None:
+    """Replace the staging table; a stopped run leaves the old one."""
+    staging_table(staged.sparkSession, path).replace(staged)
 
 
 def read_staging(spark, path: str) -> DataFrame:
     """The staging table; types are given, not inferred, so a table without
     rows or without a single dated ticket reads like any other."""
-    return (spark.read.schema(STAGED_SCHEMA).parquet(path)
-            .select(*STAGED_COLUMNS))
-
-
-def replace_slices(old: DataFrame, new: DataFrame,
-                   new_workbooks: DataFrame) -> DataFrame:
-    """Old staged rows of workbooks not in ``new_workbooks`` plus the new
-    rows: each re-landed slice is replaced as a whole (even by fewer rows
-    or none), every other slice is kept unchanged."""
-    names = broadcast_if_small(
-        new_workbooks.select(F.col("workbook").alias("_wb")).distinct())
-    kept = old.join(names, old["workbook"] == names["_wb"], "left_anti")
-    return kept.unionByName(new.select(*old.columns))
+    return staging_table(spark, path).read().select(*STAGED_COLUMNS)
 
 
 def upsert_slices(spark, path: str, new_staged: DataFrame,
-                  new_workbooks: DataFrame, work_path: str) -> None:
+                  new_workbooks: DataFrame) -> None:
     """Replace, in the staging table at ``path``, every row of the slices
-    named in ``new_workbooks`` by ``new_staged``.
-
-    Only the createdMonth partitions that hold old or new rows of those
-    slices are rewritten (dynamic partition overwrite); the merged rows
-    are first saved under ``work_path`` so the table is never read while
-    it is overwritten.  Re-applying the same slices gives the same table.
-    If a month would lose all its rows, the whole table is rewritten from
-    the saved copy, since a partition cannot be emptied by a dynamic
-    overwrite.
-    """
-    old = read_staging(spark, path)
-    names = broadcast_if_small(
-        new_workbooks.select(F.col("workbook").alias("_wb")).distinct())
-    hit = old.join(names, old["workbook"] == names["_wb"], "left_semi")
-    months = (hit.select("createdMonth")
-              .unionByName(new_staged.select("createdMonth"))
-              .distinct().withColumnRenamed("createdMonth", "_m"))
-    in_months = old.join(F.broadcast(months),
-                         old["createdMonth"].eqNullSafe(months["_m"]),
-                         "left_semi")
-    kept = in_months.join(names, in_months["workbook"] == names["_wb"],
-                          "left_anti")
-    merged = kept.unionByName(new_staged.select(*STAGED_COLUMNS))
-    merged.write.mode("overwrite").parquet(f"{work_path}/merged")
-    months.write.mode("overwrite").parquet(f"{work_path}/months")
-    saved = spark.read.parquet(f"{work_path}/merged").select(*STAGED_COLUMNS)
-    touched = spark.read.parquet(f"{work_path}/months")
-    emptied = touched.join(saved, touched["_m"].eqNullSafe(
-        saved["createdMonth"]), "left_anti").limit(1).count()
-    if emptied:
-        full = (old.join(touched, old["createdMonth"].eqNullSafe(
-            touched["_m"]), "left_anti").unionByName(saved))
-        full.write.mode("overwrite").parquet(f"{work_path}/full")
-        write_staging(spark.read.parquet(f"{work_path}/full")
-                      .select(*STAGED_COLUMNS), path)
-        return
-    (saved.hint("rebalance", "createdMonth")
-     .write.partitionBy("createdMonth").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    named in ``new_workbooks`` by ``new_staged`` (also by fewer rows or
+    none).  Only the new rows are written, and re-applying the same slices
+    gives the same table."""
+    staging_table(spark, path).upsert(new_staged.select(*STAGED_COLUMNS),
+                                      new_workbooks)
 
 
 def stage_folder(spark, workbook_folder: str, lookup: DataFrame,

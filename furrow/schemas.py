@@ -38,6 +38,12 @@ MART_COLUMNS = [
     "month", "MonthName", "quarter", "weekName", "weekDay", "year", "kccEng",
 ]
 
+_MART_TYPES = {"latitude": "double", "longitude": "double",
+               "convertedDate": "date", "day": "int", "month": "int",
+               "quarter": "int", "weekDay": "int", "year": "int"}
+MART_SCHEMA = ", ".join(
+    f"{c} {_MART_TYPES.get(c, 'string')}" for c in MART_COLUMNS)
+
 CALENDAR_COLUMNS = [
     "date", "day", "weekday", "month", "year", "quarter", "weekName",
     "MonthName",

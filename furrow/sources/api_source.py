@@ -4,9 +4,9 @@
 district, year, month) from the executors, one input partition per slice,
 and returns one row per request attempt in the same shape as the stored
 fetch table: fetch_id, StateCD, DistrictCd, Month, Year, url, status,
-fetched_at, body.  A timed-out attempt has NULL status and body; an HTTP
-error keeps its status and body.  Timeouts and 5xx answers are retried a
-bounded number of times; every attempt is a row, so the audit sees them.
+fetched_at, body.  An attempt without an answer has NULL status and body; an
+HTTP error keeps its status and body.  Failed attempts are repeated a bounded
+number of times; every attempt is a row, so the audit sees them.
 
 Options:
 
@@ -23,8 +23,9 @@ are used, so that later actions do not repeat the requests.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import json
 import os
-import socket
 import time
 import urllib.error
 import urllib.request
@@ -65,14 +66,21 @@ def _attempt(url: str, timeout: float, agent: str):
             return (200 if status is None else int(status)), body
     except urllib.error.HTTPError as err:
         return int(err.code), err.read().decode("utf-8", errors="replace")
-    except (socket.timeout, TimeoutError):
-        return None, None
     except urllib.error.URLError as err:
-        if isinstance(err.reason, (socket.timeout, TimeoutError)):
-            return None, None
-        if isinstance(err.reason, FileNotFoundError):
-            return 404, None
-        raise
+        return (404 if isinstance(err.reason, FileNotFoundError) else None,
+                None)
+    except (OSError, http.client.HTTPException):
+        # No answer, or one that broke off.
+        return None, None
+
+
+def _usable(status: int | None, body: str | None) -> bool:
+    """Whether a reply is the API's envelope, so that it need not be asked
+    for again."""
+    try:
+        return status == 200 and "Response" in dict(json.loads(body))
+    except (TypeError, ValueError):
+        return False
 
 
 class HelplineApiReader(DataSourceReader):
@@ -99,7 +107,7 @@ class HelplineApiReader(DataSourceReader):
             yield (fetch_id, partition.state, partition.district,
                    partition.month, partition.year, url, status, fetched_at,
                    body)
-            if status is not None and status < 500:
+            if attempt == self.retries or _usable(status, body):
                 return
             time.sleep(min(2 ** attempt, 30) * 0.1)
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..schemas import CALENDAR_AVRO_SCHEMA
+from .tables import matching_paths
 
-BLOCKS_CSV_SCHEMA = "BlockName string, latitude double, longitude double"
 MISSING_TEXT = "N.A"
 # Spark's built-in Avro data source, addressed by class name.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_CSV_OPTIONS = {"header": "true", "nullValue": MISSING_TEXT,
+# Quoted as in RFC 4180, so names keep line breaks, quotes and backslashes.
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
+                "multiLine": "true", "quoteAll": "true",
                 "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
 
@@ -21,30 +24,40 @@ def write_blocks_csv(blocks: DataFrame, path: str,
     """Write the block dimension as CSV with a header, missing coordinates
     as ``N.A``.  Create-only: when ``path`` exists nothing is written (and
     nothing is geocoded) and the job is skipped, or with
-    ``if_exists="error"`` it fails.
+    ``if_exists="error"`` it fails.  What a stopped writer left there does
+    not count and is replaced.
 
     Returns the number of names written (0 when skipped).
     """
-    from . import storage
     if if_exists not in ("skip", "error"):
         raise ValueError("if_exists must be 'skip' or 'error'")
-    if storage.exists(path):
+    spark = blocks.sparkSession
+    stopped = (matching_paths(spark, f"{path}/_temporary")
+               and not matching_paths(spark, f"{path}/_SUCCESS"))
+    if matching_paths(spark, path) and not stopped:
         if if_exists == "error":
             raise FileExistsError(f"block file already exists: {path}")
         return 0
-    (blocks.select("BlockName", "latitude", "longitude").write
-     .mode("errorifexists").options(**_CSV_OPTIONS).csv(path))
-    return read_blocks_csv(blocks.sparkSession, path).count()
-
-
-def read_blocks_csv(spark: SparkSession, path: str,
-                    schema: str | None = BLOCKS_CSV_SCHEMA) -> DataFrame:
-    """Read a block CSV; ``N.A`` reads as NULL.  Without a schema, types
-    are inferred."""
-    reader = spark.read.options(**_CSV_OPTIONS)
-    if schema:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    coordinates = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT))
+                   .alias(c) for c in ("latitude", "longitude")]
+    (blocks.select("BlockName", *coordinates).write
+     .mode("overwrite" if stopped else "errorifexists")
+     .options(**_CSV_OPTIONS).csv(path))
+    return read_blocks_text(spark, path).count()
+
+
+def read_blocks_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a block CSV as text, ``N.A`` included."""
+    return (spark.read.options(**_CSV_OPTIONS)
+            .schema("BlockName string, latitude string, longitude string")
+            .csv(path))
+
+
+def read_blocks_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a block CSV; coordinates that are no numbers (``N.A``) are NULL."""
+    return read_blocks_text(spark, path).select(
+        "BlockName", F.col("latitude").try_cast("double").alias("latitude"),
+        F.col("longitude").try_cast("double").alias("longitude"))
 
 
 def write_calendar_avro(calendar: DataFrame, path: str) -> None:

@@ -1,0 +1,105 @@
+"""A published table whose rows belong to slices (workbooks) that can be
+replaced one by one.
+
+    <path>/version=V/rows/batch=B/...      the rows, as Parquet
+    <path>/version=V/slices/batch=B/...    names of the slices B replaces
+
+``replace`` writes a new version beside the old one; ``upsert`` adds a batch
+to the current version.  Either counts only once its list of slices is
+finished, which is written last: a stopped run leaves the table as it was,
+and readers see a batch whole or not at all.  Files are never changed, so
+the cost of an upsert is that of its new rows.  One writer at a time; old
+versions may be deleted once nobody reads them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from .tables import matching_paths
+
+KEY = "workbook"
+
+
+class SliceTable:
+    """The table at ``path``.  ``schema`` (DDL) includes the column
+    ``workbook``, the slice of a row; ``partitions`` are partition columns."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 partitions: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partitions = list(partitions)
+
+    def exists(self) -> bool:
+        """Whether anything has been published yet."""
+        return bool(self._finished())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` in place of all that the table holds."""
+        names = self.spark.createDataFrame([], f"{KEY} string")
+        self._write(rows, names, self._next("version=*", "version="), 0)
+
+    def upsert(self, rows: DataFrame, slices: DataFrame) -> None:
+        """Publish ``rows`` in place of those of the named ``slices`` (a
+        column ``workbook``); a slice without new rows is emptied."""
+        version = self._current()[0]
+        batch = self._next(f"version={version}/rows/batch=*", "batch=")
+        self._write(rows, slices.select(KEY).distinct(), version, batch)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version, batches = self._current()
+        top = f"{self.path}/version={version}"
+        rows = self._batches(f"{top}/rows", batches, self.schema)
+        if len(batches) == 1:
+            return rows.drop("batch")
+        # One row per replaced slice, so Spark can broadcast them.
+        latest = (self._batches(f"{top}/slices", batches, f"{KEY} string")
+                  .groupBy(F.col(KEY).alias("_slice"))
+                  .agg(F.max("batch").alias("_latest")))
+        return (rows.join(latest, rows[KEY] == latest["_slice"], "left")
+                .where(F.col("batch") == F.coalesce("_latest", F.lit(0)))
+                .drop("batch", "_slice", "_latest"))
+
+    def _batches(self, folder: str, batches: list[int],
+                 schema: str) -> DataFrame:
+        return (self.spark.read.schema(f"{schema}, batch int")
+                .option("basePath", folder)
+                .parquet(*[f"{folder}/batch={b}" for b in batches]))
+
+    def _write(self, rows: DataFrame, slices: DataFrame, version: int,
+               batch: int) -> None:
+        top = f"{self.path}/version={version}"
+        # The hint lets Spark split a large partition into several files
+        # without opening a file per task and partition.
+        (rows.hint("rebalance", *self.partitions).write
+         .partitionBy(*self.partitions).parquet(f"{top}/rows/batch={batch}"))
+        slices.coalesce(1).write.parquet(f"{top}/slices/batch={batch}")
+
+    def _next(self, pattern: str, prefix: str) -> int:
+        """A number that no run has used, stopped ones included."""
+        used = [int(p.rsplit(prefix, 1)[1]) for p in
+                matching_paths(self.spark, f"{self.path}/{pattern}")]
+        return max(used, default=-1) + 1
+
+    def _finished(self) -> dict[int, list[int]]:
+        found: dict[int, list[int]] = {}
+        for done in matching_paths(
+                self.spark,
+                f"{self.path}/version=*/slices/batch=*/_SUCCESS"):
+            version, _, batch = done.split("/")[-4:-1]
+            found.setdefault(int(version.split("=")[1]), []).append(
+                int(batch.split("=")[1]))
+        return found
+
+    def _current(self) -> tuple[int, list[int]]:
+        found = self._finished()
+        if not found:
+            raise FileNotFoundError(f"nothing is published at {self.path}")
+        version = max(found)
+        return version, sorted(found[version])

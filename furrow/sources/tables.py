@@ -15,3 +15,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = place.getFileSystem(spark._jsc.hadoopConfiguration())
     return store.getFileStatus(place).isDirectory()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob, in any storage that Spark can read; none if
+    a parent folder is missing."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in store.globStatus(place) or []]

@@ -22,6 +22,7 @@ together with the stream checkpoint this makes landing exactly-once.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from pyspark.sql import types as T
 from ..functions.text import clean
 from ..operators.lookup import broadcast_if_small
 from ..plans.staging import stage
-from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS,
+from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA,
                        TICKET_FIELDS)
 from ..sources.api import (SLICE, audit_fetches, fetch_records,
                            good_fetch_ids, workbook_name)
@@ -49,12 +50,8 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-STAGED_SCHEMA = (
-    "workbook string, Sector string, Category string, QueryType string, "
-    "QueryText string, StateName string, DistrictName string, "
-    "BlockName string, kcc string, Crops string, createdTime string, "
-    "convertedDate date, createdMonth int, createdDay int, createdHour int, "
-    "kccEng string")
+#: Takes the staged rows and the workbook names of newly landed slices.
+Publish = Callable[[DataFrame, DataFrame], None]
 
 
 def read_fetch_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -86,22 +83,23 @@ def _latest_version(path: str, before: int | None = None) -> int | None:
 
 
 def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    if not _exists(path):
+    """Rows that batches before ``before`` wrote; None if there are none."""
+    if _latest_version(path, before) is None:
         return None
-    try:
-        table = spark.read.parquet(path)
-    except Exception:
-        return None
-    return table.where(F.col("batch") < before)
+    return spark.read.parquet(path).where(F.col("batch") < before)
 
 
 class SliceLander:
     """foreachBatch handler keeping landed slices, staged rows and partial
     counts current.  ``known_blocks`` holds cleaned block names that are
-    not new (for alerts); ``lookup`` is the translation lookup."""
+    not new (for alerts); ``lookup`` is the translation lookup.  ``publish``
+    is called with the staged rows and the workbook names of newly landed
+    slices; after a failure it may see the same slices again."""
 
-    def __init__(self, root: str, lookup: DataFrame, known_blocks: DataFrame):
+    def __init__(self, root: str, lookup: DataFrame, known_blocks: DataFrame,
+                 publish: Publish | None = None):
         self.root = root.rstrip("/")
+        self.publish = publish
         self.lookup = lookup
         self.known = known_blocks
 
@@ -179,6 +177,9 @@ class SliceLander:
                     (counts.write.partitionBy("fetch_id").mode("overwrite")
                      .option("partitionOverwriteMode", "dynamic")
                      .parquet(f"{self.root}/{name}"))
+                if self.publish:
+                    self.publish(staged.select(*STAGED_COLUMNS),
+                                 winners.select("workbook"))
             finally:
                 staged.unpersist()
             new_state = (old.join(winners.select(*SLICE), SLICE, "left_anti")
@@ -221,9 +222,9 @@ class SliceLander:
 
 def run_landing(spark: SparkSession, source: DataFrame, root: str,
                 lookup: DataFrame, known_blocks: DataFrame,
-                available_now: bool = True):
+                available_now: bool = True, publish: Publish | None = None):
     """Start (and, with ``available_now``, finish) the landing stream."""
-    lander = SliceLander(root, lookup, known_blocks)
+    lander = SliceLander(root, lookup, known_blocks, publish)
     writer = (source.writeStream.foreachBatch(lander)
               .option("checkpointLocation", f"{root}/_checkpoints/landing"))
     if available_now:

@@ -7,9 +7,12 @@ import os
 from pyspark.sql import functions as F
 
 from furrow import jobs
+from furrow.plans import extract
+from furrow.schemas import RAW_COLUMNS, TICKET_FIELDS
 from furrow.session import run_folder
 from furrow.sources import api
 from furrow.sources.api_source import fetch_to_table
+from furrow.sources.workbook import read_workbooks
 
 
 def test_fetch_slices_from_files(spark, sf001):
@@ -43,26 +46,35 @@ def test_fetch_slices_from_files(spark, sf001):
     assert fetched.where(F.col("fetch_id").isNull()).count() == 0
 
 
-def test_land_from_api_end_to_end(spark, sf001):
-    from furrow.plans.extract import land_from_api
+def test_land_from_api_end_to_end(spark, sf001, tmp_path):
+    """Requests by address: slices without a file fail three times, all
+    others are landed with the records of their reply."""
     inp = jobs.Inputs(spark, sf001)
-    good = api.good_fetches(api.audit_fetches(inp.bodies)).select(
-        "StateCD", "DistrictCd", "Year", "Month", "body").collect()
-    root = run_folder(spark, "api-land")
-    folder = os.path.join(root.replace("file:", ""), "envelopes")
-    os.makedirs(folder)
+    good = api.good_fetches(api.audit_fetches(inp.bodies)).where(
+        "Year = '2024' and Month in ('7', '8')").select(
+        "DistrictCd", "Year", "Month", "body").collect()
     for r in good:
         name = f"{r.DistrictCd}_{r.Year}_{r.Month}.json"
-        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
-            fh.write(r.body)
-    slices = [(r.StateCD, r.DistrictCd, r.Year, r.Month) for r in good]
-    template = "file://" + folder + "/{DistrictCd}_{Year}_{Month}.json"
-    landing = land_from_api(spark, slices, template, f"{root}/fetches",
-                            f"{root}/workbooks", f"{root}/reports",
-                            retries=0)
-    want = api.fetch_records(api.good_fetches(
-        api.audit_fetches(inp.bodies))).select(*landing.rows.columns)
-    assert landing.rows.exceptAll(want).count() == 0
-    assert want.exceptAll(landing.rows).count() == 0
-    assert landing.manifest.count() == len(good)
-    assert landing.missing.count() == 0
+        (tmp_path / name).write_text(r.body, encoding="utf-8")
+    template = f"file://{tmp_path}/{{DistrictCd}}_{{Year}}_{{Month}}.json"
+    folder = str(tmp_path / "workbooks")
+    districts = spark.createDataFrame(
+        [("01", r.DistrictCd) for r in good] + [("09", "0999")],
+        "StateCD string, DistrictCd string").distinct()
+    slices = districts.selectExpr(
+        "*", "'2024' as Year", "explode(array('7', '8')) as Month")
+    replies = extract.request_slices(slices, template,
+                                     str(tmp_path / "requests"))
+    report = extract.land_replies(spark, replies, slices, folder,
+                                  str(tmp_path / "reports")).collect()
+    landed = {(r.DistrictCd, r.Year, r.Month) for r in good}
+    assert len(report) == slices.count()
+    for r in report:
+        here = (r.DistrictCd, r.Year, r.Month) in landed
+        assert (r.requests, r.outcome) == ((1, "ok") if here
+                                           else (3, "http_error"))
+    want = api.fetch_records(api.good_fetches(api.audit_fetches(
+        inp.bodies.where("Year = '2024' and Month in ('7', '8')"))))
+    rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
+    want = want.select(*RAW_COLUMNS)
+    assert rows.exceptAll(want).count() == want.exceptAll(rows).count() == 0

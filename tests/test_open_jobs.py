@@ -54,6 +54,23 @@ def test_candidate_resolution_replaces_far_namesake(spark):
                    "delta": "Delta, D"}
 
 
+def test_candidate_resolution_settles_blocks_that_swap(spark):
+    staged = spark.createDataFrame([("alpha", "d"), ("beta", "d")],
+                                   "BlockName string, DistrictName string")
+    t = dt.datetime(2024, 1, 1)
+    # Made-up answers: both names fit the same two far places, in either order.
+    places = spark.createDataFrame([
+        ("ALPHA", 1, "North", 17.0, 81.0, "village", t),
+        ("ALPHA", 2, "South", 12.0, 77.0, "village", t),
+        ("BETA", 1, "South", 12.0, 77.0, "village", t),
+        ("BETA", 2, "North", 17.0, 81.0, "village", t),
+    ], geo.PLACE_SCHEMA)
+    got = geo.resolve_candidates(staged, places).collect()
+    assert len(got) == 2
+    assert len({r.display_name for r in got}) == 1
+    assert all(r.km_to_centre == 0 for r in got)
+
+
 def test_translate_live_appends_each_miss_once(spark, sf001):
     added = jobs.translate_answers_live(spark, sf001)
     misses = jobs.translation_misses(spark, sf001)
