@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import blank_to_null, strip_whitespace
 from ..operators.dedupe import pick_first
+from ..session import checkpoint_root
 
 #: Weeks that a week's tickets are compared with.
 USUAL_WEEKS = 8
@@ -79,12 +80,14 @@ def suggest_answers(staged: DataFrame) -> DataFrame:
     an answered twin, found by an equal-key join, and only the others are
     matched word by word.
     """
+    checkpoint_root(staged.sparkSession)
     answer = blank_to_null(strip_whitespace("kcc"))
     per_answer = (staged.where((F.col("Crops") != "")
                                & (F.col("QueryText") != ""))
                   .groupBy("Crops", "QueryText", answer.alias("answer"))
                   .agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("words", question_words(F.col("QueryText"))))
+                  .withColumn("words", question_words(F.col("QueryText")))
+                  .checkpoint())
     open_rows = per_answer.where("answer is null").select(
         "Crops", "QueryText", F.col("n").alias("tickets"), "words")
     by_text = (per_answer.where("answer is not null and size(words) > 0")
@@ -92,40 +95,48 @@ def suggest_answers(staged: DataFrame) -> DataFrame:
                .agg(F.sum("n").alias("given"),
                     F.min_by("answer", F.struct(-F.col("n"), "answer"))
                     .alias("suggestion")))
-    rank = [-F.col("given"), F.col("QueryText")]
-    known = pick_first(by_text, ["Crops", "words"], rank).select(
-        "Crops", F.col("words").alias("known_words"), "given",
-        F.col("QueryText").alias("match_text"), "suggestion")
+    # Numbered in the order of their texts, so that numbers settle ties.
+    known = pick_first(by_text, ["Crops", "words"],
+                       [-F.col("given"), F.col("QueryText")]).orderBy(
+        "QueryText").select(
+        F.monotonically_increasing_id().alias("known_id"), "Crops",
+        F.col("words").alias("known_words"), "given",
+        F.col("QueryText").alias("match_text"), "suggestion").checkpoint()
 
     asked = open_rows.select("Crops", "words").distinct()
     same = [asked["Crops"] == known["Crops"],
             asked["words"] == known["known_words"]]
-    twins = asked.join(known, same).select(
-        asked["Crops"], "words", "match_text", F.lit(1.0).alias("similarity"),
-        "suggestion")
-    alone = asked.join(known, same, "left_anti")
-    matches = twins.unionByName(_closest(alone, known))
-    return (open_rows.join(matches, ["Crops", "words"], "left")
+    found = (asked.join(known, same, "left")
+             .select(F.monotonically_increasing_id().alias("asked_id"),
+                     asked["Crops"], "words", "known_id").checkpoint())
+    twins = found.where("known_id is not null").select(
+        "asked_id", "known_id", F.lit(1.0).alias("similarity"))
+    matches = twins.unionByName(
+        _closest(found.where("known_id is null"), known))
+    answers = (found.drop("known_id").join(matches, "asked_id")
+               .join(known.select("known_id", "match_text", "suggestion"),
+                     "known_id"))
+    return (open_rows.join(answers, ["Crops", "words"], "left")
             .select("Crops", "QueryText", "tickets", "match_text",
                     F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
                     "suggestion"))
 
 
 def _closest(asked: DataFrame, known: DataFrame) -> DataFrame:
-    """The best of the known questions that share a word with each asked
-    one; common words are counted by joining on crop and word."""
-    left = asked.select("Crops", "words", F.explode("words").alias("word"))
-    right = known.select(
-        "Crops", F.size("known_words").alias("size"), "given", "match_text",
-        F.explode("known_words").alias("word"))
-    common = (left.join(right, ["Crops", "word"])
-              .groupBy("Crops", "words", "match_text", "size", "given")
-              .agg(F.count(F.lit(1)).alias("both")))
-    scored = common.withColumn("similarity", F.col("both") / (
-        F.size("words") + F.col("size") - F.col("both")))
-    best = pick_first(scored, ["Crops", "words"],
-                      [-F.col("similarity"), -F.col("given"),
-                       F.col("match_text")])
-    return best.join(known.select("Crops", "match_text", "suggestion"),
-                     ["Crops", "match_text"]).select(
-        "Crops", "words", "match_text", "similarity", "suggestion")
+    """(asked_id, known_id, similarity) of the best known question that
+    shares a word with each asked one.  Only numbers are shuffled."""
+    left = asked.select("asked_id", "Crops", F.size("words").alias("asked_size"),
+                        F.explode("words").alias("word"))
+    right = known.select("known_id", "Crops", "given",
+                         F.size("known_words").alias("known_size"),
+                         F.explode("known_words").alias("word"))
+    both = F.count(F.lit(1))
+    scored = (left.join(right, ["Crops", "word"])
+              .groupBy("asked_id", "asked_size", "known_id", "known_size",
+                       "given")
+              .agg((both / (F.col("asked_size") + F.col("known_size") - both))
+                   .alias("similarity")))
+    return pick_first(
+        scored.select("asked_id", "known_id", "similarity", "given"),
+        ["asked_id"], [-F.col("similarity"), -F.col("given"),
+                       F.col("known_id")]).drop("given")

@@ -110,22 +110,28 @@ def fill_query_type(staged: DataFrame, model: QueryTypeModel) -> DataFrame:
 def forecast_volume(staged: DataFrame, horizon: int = 3) -> DataFrame:
     """Next months' tickets per district: a least-squares trend over the
     district's monthly counts (missing months count 0) plus the average
-    residual of the calendar month, floored at zero.
+    residual of the calendar month, floored at zero.  Every forecast starts
+    after the last month of the data, and months in which a district fell
+    silent count as 0.  Tickets without a district are forecast as one more.
 
     All fitting is grouped aggregation, so districts are fitted in
     parallel and each district's history is reduced to a few sums.
     """
     d = F.col("convertedDate")
-    counts = (staged.where(d.isNotNull())
-              .groupBy("DistrictName",
-                       month_index(F.year(d), F.month(d)).alias("t"))
+    dated = staged.where(d.isNotNull()).select(
+        "DistrictName", month_index(F.year(d), F.month(d)).alias("t"))
+    counts = (dated.groupBy("DistrictName", "t")
               .agg(F.count(F.lit(1)).alias("c")))
-    span = counts.groupBy("DistrictName").agg(F.min("t").alias("t0"),
-                                              F.max("t").alias("t1"))
-    months = span.select("DistrictName", "t1",
-                         F.explode(F.sequence("t0", "t1")).alias("t"))
-    series = (months.join(counts, ["DistrictName", "t"], "left")
-              .withColumn("c", F.coalesce("c", F.lit(0)).cast("double")))
+    last = dated.agg(F.max("t")).scalar()
+    # A row with no tickets for every month keeps silent months in the series
+    # and, unlike a join, districts without a name.
+    months = (counts.groupBy("DistrictName").agg(F.min("t").alias("t0"))
+              .select("DistrictName",
+                      F.explode(F.sequence(F.col("t0"), last)).alias("t"),
+                      F.lit(0).cast("long").alias("c")))
+    series = (counts.unionByName(months).groupBy("DistrictName", "t")
+              .agg(F.sum("c").cast("double").alias("c"))
+              .withColumn("t1", last))
     fit = (series.groupBy("DistrictName")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"),
                 F.sum("c").alias("sc"), F.sum(F.col("t") * F.col("c"))
@@ -136,18 +142,21 @@ def forecast_volume(staged: DataFrame, horizon: int = 3) -> DataFrame:
                               - F.col("st") * F.col("sc")) / den).otherwise(0.0)
     fit = fit.withColumn("b", slope).withColumn(
         "a", (F.col("sc") - F.col("b") * F.col("st")) / F.col("n"))
-    resid = (series.join(fit.select("DistrictName", "a", "b"),
-                         "DistrictName")
+    line = fit.select(F.col("DistrictName").alias("_name"), "a", "b")
+    resid = (series.join(line, F.col("DistrictName").eqNullSafe(
+                 F.col("_name")))
              .withColumn("moy", F.col("t") % 12)
              .groupBy("DistrictName", "moy")
              .agg(F.avg(F.col("c") - F.col("a") - F.col("b") * F.col("t"))
-                  .alias("season")))
+                  .alias("season"))
+             .withColumnsRenamed({"DistrictName": "_name", "moy": "_moy"}))
     ahead = fit.select("DistrictName", "a", "b", "n",
                        F.explode(F.sequence(F.col("t1") + 1,
                                             F.col("t1") + horizon))
                        .alias("t"))
     out = (ahead.withColumn("moy", F.col("t") % 12)
-           .join(resid, ["DistrictName", "moy"], "left"))
+           .join(resid, F.col("DistrictName").eqNullSafe(F.col("_name"))
+                 & (F.col("moy") == F.col("_moy")), "left"))
     value = (F.col("a") + F.col("b") * F.col("t")
              + F.coalesce("season", F.lit(0.0)))
     return out.select(
@@ -166,8 +175,7 @@ def backtest_volume(staged: DataFrame, horizon: int = 3) -> DataFrame:
     d = F.col("convertedDate")
     dated = staged.where(d.isNotNull()).withColumn(
         "_t", month_index(F.year(d), F.month(d)))
-    last = dated.groupBy("DistrictName").agg(F.max("_t").alias("_last"))
-    keyed = dated.join(last, "DistrictName", "left")
+    keyed = dated.withColumn("_last", dated.agg(F.max("_t")).scalar())
     history = keyed.where(F.col("_t") <= F.col("_last") - horizon)
     forecast = forecast_volume(history.drop("_t", "_last"), horizon).select(
         "DistrictName", (F.col("year") * 12 + F.col("month") - 1).alias("_t"),

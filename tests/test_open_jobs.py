@@ -34,6 +34,18 @@ def test_forecast_matches_numpy_fit(spark):
         assert abs(got[(tt // 12, tt % 12 + 1)] - want) < 1e-6
 
 
+def test_forecast_covers_silent_and_unnamed_districts(spark):
+    days = [(2024, m) for m in range(1, 7)]
+    rows = [(None, dt.date(y, m, 1)) for y, m in days for _ in range(5)]
+    rows += [("silent", dt.date(2024, 1, 1)), ("silent", dt.date(2024, 2, 1))]
+    staged = spark.createDataFrame(rows, "DistrictName string, convertedDate date")
+    got = {(r.DistrictName, r.month): r.forecast_tickets
+           for r in models.forecast_volume(staged, 2).collect()}
+    assert set(got) == {(None, 7), (None, 8), ("silent", 7), ("silent", 8)}
+    assert abs(got[None, 7] - 5) < 1e-6 and abs(got[None, 8] - 5) < 1e-6
+    assert 0 <= got["silent", 7] < 0.5
+
+
 def test_candidate_resolution_replaces_far_namesake(spark):
     staged = spark.createDataFrame(
         [("alpha", "d"), ("beta", "d"), ("gamma", "d"), ("delta", "d")],
