@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ..operators.lookup import broadcast_if_small
 from ..schemas import RAW_COLUMNS, TICKET_FIELDS
-from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetches,
-                           requested_slices, workbook_name)
+from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetch_ids,
+                           good_fetches, requested_slices, workbook_name)
 from ..sources.api_source import fetch_to_table
 from ..sources.workbook import read_workbooks, write_workbooks
 
@@ -63,14 +63,24 @@ def land(spark: SparkSession, bodies: DataFrame, slices: DataFrame,
          folder: str, report_path: str) -> Landing:
     """Write one workbook per requested slice with a good fetch.
 
-    The manifest and the missing-slice report are saved under
+    One pass over the bodies chooses each slice's fetch, and a second parses
+    the chosen ones.  The manifest and the missing-slice report are saved under
     ``report_path`` (the manifest's computation performs the writes, so it
     runs exactly once).  Returns the landed rows read back from the
     workbooks.
     """
-    records, good, missing = slice_extracts(bodies, slices)
-    manifest = write_workbooks(records, folder, TICKET_FIELDS,
-                               names=good.select("workbook"))
+    asked = slices.select(*SLICE).distinct()
+    wanted = bodies.join(broadcast_if_small(asked), SLICE, "left_semi")
+    good_fetch_ids(audit_fetches(wanted)).write.mode("overwrite").parquet(
+        f"{report_path}/fetches")
+    chosen = spark.read.parquet(f"{report_path}/fetches")
+    used = bodies.join(broadcast_if_small(chosen.select("fetch_id")),
+                       "fetch_id", "left_semi")
+    names = chosen.select(workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("workbook"))
+    manifest = write_workbooks(fetch_records(audit_fetches(used)), folder,
+                               TICKET_FIELDS, names=names)
+    missing = asked.join(chosen.select(*SLICE), SLICE, "left_anti")
     manifest.write.mode("overwrite").parquet(f"{report_path}/manifest")
     missing.write.mode("overwrite").parquet(f"{report_path}/missing")
     written = spark.read.parquet(f"{report_path}/manifest")
@@ -90,10 +100,8 @@ def landed_rows(spark: SparkSession, folder: str,
     from ..sources import storage
     if not storage.exists(folder):
         return spark.createDataFrame([], RAW_SCHEMA)
-    names = broadcast_if_small(
-        workbooks.select(F.col("workbook").alias("_wb")).distinct())
-    rows = read_workbooks(spark, folder, TICKET_FIELDS).select(*RAW_COLUMNS)
-    return rows.join(names, rows["workbook"] == names["_wb"], "left_semi")
+    return read_workbooks(spark, folder, TICKET_FIELDS,
+                          only=workbooks).select(*RAW_COLUMNS)
 
 
 def month_slice(spark: SparkSession, district: str, year: str, month: str,

@@ -1,5 +1,5 @@
 """File access from Python tasks for any storage pyarrow supports (local
-or mounted paths, ``s3://``, ``gs://``, ``hdfs://``).
+or mounted paths, ``s3://`` and ``s3a://``, ``gs://``, ``hdfs://``).
 
 Spark's readers and writers handle their own storage; this is only for the
 few places where Python code in a task writes or lists files itself.
@@ -7,6 +7,8 @@ few places where Python code in a task writes or lists files itself.
 
 from __future__ import annotations
 
+import re
+
 from pyarrow import fs as pafs
 
 
@@ -19,7 +21,12 @@ def resolve(path: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), path[len("file:"):]
     if "://" not in path:
         return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+    return pafs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(uri: str) -> str:
+    """Spark names S3 by its connector (``s3a``, ``s3n``), pyarrow by ``s3``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
 
 
 def join(base: str, *parts: str) -> str:

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.lookup import broadcast_if_small
 from ..schemas import TICKET_FIELDS
 from ..session import local_path
 from . import storage
@@ -466,8 +467,10 @@ def _reader_task(root: str, columns: Sequence[str]):
 
 
 def read_workbooks(spark: SparkSession, folder: str,
-                   columns: Sequence[str] = TICKET_FIELDS) -> DataFrame:
-    """All workbooks below ``folder`` as one table of text columns.
+                   columns: Sequence[str] = TICKET_FIELDS,
+                   only: DataFrame | None = None) -> DataFrame:
+    """All workbooks below ``folder`` as one table of text columns, or those
+    that the ``workbook`` column of ``only`` names; others are not decoded.
 
     Row 1 of each sheet is the header; ``columns`` are header names or
     column letters (for example ``["J"]``).  ``workbook`` is the file's
@@ -482,4 +485,9 @@ def read_workbooks(spark: SparkSession, folder: str,
     root = local_path(folder).rstrip("/")
     if "://" not in root:
         root = os.path.abspath(root)
+    if only is not None:
+        names = broadcast_if_small(only.select(
+            F.concat(F.lit(f"{root}/"), "workbook").alias("_file")).distinct())
+        file = F.regexp_replace("path", "^file:(//)?(?=/)", "")
+        files = files.join(names, file == names["_file"], "left_semi")
     return files.mapInArrow(_reader_task(root, list(columns)), schema)

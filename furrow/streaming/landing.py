@@ -6,15 +6,15 @@ Fetches arrive as files of api_bodies rows.  Each micro-batch:
 * finds, per slice, the batch's latest usable fetch and keeps it only if it
   is newer (by fetched_at, then fetch_id) than the slice's landed fetch;
 * for those winners writes the slice workbook (header only when empty),
-  the raw records, the staged rows and the per-slice partial counts, each
-  stored under the winning ``fetch_id`` (dynamic partition overwrite);
+  the staged rows and the per-slice partial counts, each row with its
+  ``fetch_id`` (``staged/batch=N``);
 * writes the new slice state, a small table of (slice, landed fetch),
   as version ``state/v=N``;
 * records block names never seen before (``alerts/batch=N``).
 
 Readers see a slice's rows only through the current state, so a newer
 fetch replaces all earlier rows of its slice, also when it has no
-records.  Every write of batch N is keyed by N or by fetch_id and
+records.  Every write of batch N goes to a folder of its own and
 overwrites, so replaying a batch after a failure gives the same tables:
 together with the stream checkpoint this makes landing exactly-once.
 """
@@ -92,7 +92,8 @@ def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
 class SliceLander:
     """foreachBatch handler keeping landed slices, staged rows and partial
     counts current.  ``known_blocks`` holds cleaned block names that are
-    not new (for alerts); ``lookup`` is the translation lookup.  ``publish``
+    not new (for alerts); the first batch stores them, later ones, also after
+    a restart, read what it stored; ``lookup`` is the translation lookup.  ``publish``
     is called with the staged rows and the workbook names of newly landed
     slices; after a failure it may see the same slices again."""
 
@@ -160,23 +161,15 @@ class SliceLander:
                                        names=winners.select("workbook"))
             (manifest.write.mode("overwrite")
              .parquet(f"{self.root}/manifests/batch={batch_id}"))
-            (records.write.partitionBy("fetch_id").mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .parquet(f"{self.root}/records"))
-            # Stage the winners from this batch (already in memory) rather
-            # than re-reading the growing records table.
             staged = stage(records, self.lookup, keep=["fetch_id"]).persist()
             try:
-                (staged.write.partitionBy("fetch_id").mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .parquet(f"{self.root}/staged"))
-                for name, counts in (
+                for name, rows in (
+                        ("staged", staged),
                         ("hourly", hourly_block_counts(staged, ["fetch_id"])),
                         ("daily", daily_query_type_counts(staged,
                                                           ["fetch_id"]))):
-                    (counts.write.partitionBy("fetch_id").mode("overwrite")
-                     .option("partitionOverwriteMode", "dynamic")
-                     .parquet(f"{self.root}/{name}"))
+                    (rows.write.mode("overwrite")
+                     .parquet(f"{self.root}/{name}/batch={batch_id}"))
                 if self.publish:
                     self.publish(staged.select(*STAGED_COLUMNS),
                                  winners.select("workbook"))
@@ -190,6 +183,13 @@ class SliceLander:
         finally:
             winners.unpersist()
 
+    def _known(self, spark: SparkSession) -> DataFrame:
+        path = f"{self.root}/known"
+        if not storage.exists(f"{path}/_SUCCESS"):
+            (self.known.select("BlockName").distinct()
+             .write.mode("overwrite").parquet(path))
+        return spark.read.schema("BlockName string").parquet(path)
+
     def _alerts(self, spark: SparkSession, audited: DataFrame,
                 batch_id: int) -> None:
         ok = audited.where(F.col("outcome") == "ok")
@@ -200,7 +200,7 @@ class SliceLander:
         times = ok.select(F.col("fetch_id").alias("_fid"), "fetched_at")
         names = names.join(times, names["fetch_id"] == times["_fid"]).drop(
             "_fid")
-        known = self.known.select(F.col("BlockName").alias("_k"))
+        known = self._known(spark).select(F.col("BlockName").alias("_k"))
         fresh = names.join(known, names["BlockName"] == known["_k"],
                            "left_anti")
         earlier = _versions(spark, f"{self.root}/alerts", batch_id)

@@ -6,8 +6,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 from furrow.operators.components import connected_components
+from furrow.operators import similarity
 from furrow.operators.similarity import jaccard_clusters, name_clusters
 from furrow.operators.sketches import frequent_items
 
@@ -81,6 +83,28 @@ def test_jaccard_clusters_match_brute_force(spark):
     assert got == want
 
 
+def test_common_words_do_not_pair_all_their_texts(spark):
+    # Two words are in every text, and no word is rare.
+    rng = random.Random(5)
+    vocab = [f"w{i}" for i in range(24)]
+    texts = {" ".join(["spray", "crop", *rng.sample(vocab, rng.randint(3, 8))])
+             for _ in range(300)}
+    texts |= {f"{t} more" for t in sorted(texts)[:40]} | {"a a a", "a a a a"}
+    texts = sorted(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.cluster_id
+           for r in jaccard_clusters(df, group_limit=5).collect()}
+    comp = _components(texts, lambda a, b: 5 * len(set(a.split()) & set(
+        b.split())) >= 4 * len(set(a.split()) | set(b.split())))
+    sizes = Counter(comp.values())
+    assert got == {t: c for t, c in comp.items() if sizes[c] >= 2}
+
+    _, sets = similarity._word_sets(df, Fraction(4, 5), 3, 4)
+    split = similarity._candidates(sets, Fraction(4, 5), 4, 5).count()
+    whole = similarity._candidates(sets, Fraction(4, 5), 1, 5).count()
+    assert split < whole / 4 and split < len(texts) ** 2 / 40
+
+
 def test_connected_components_chain(spark):
     edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)]
     edges += [("m1", "m2")]

@@ -32,6 +32,9 @@ def test_stream_in_two_parts_equals_batch(spark, sf001):
     late.write.parquet(f"{src}/part2")
     stream = landing.read_fetch_stream(spark, f"{src}/*", bodies.schema,
                                        glob="*.parquet")
+    # Later batches use the stored names and never read the extracts again.
+    known = known.select(F.raise_error(F.lit("read again")).cast("string")
+                         .alias("BlockName"))
     landing.run_landing(spark, stream, out, inp.lookup(), known)
     # A restart with nothing new changes nothing.
     landing.run_landing(spark, stream, out, inp.lookup(), known)

@@ -6,6 +6,7 @@ import os
 import zipfile
 
 from furrow.session import run_folder
+from furrow.sources import storage
 from furrow.sources.workbook import (column_index, column_letter,
                                      read_workbooks, write_workbooks)
 
@@ -103,3 +104,22 @@ def test_rollover_and_limit(spark):
     with pytest.raises(Exception, match="more rows than a sheet holds"):
         write_workbooks(df, f"{folder}/strict", ["Season"],
                         max_rows=4).collect()
+
+
+def test_only_named_workbooks_are_decoded(spark):
+    folder = run_folder(spark, "wb-only")
+    rows = spark.createDataFrame(
+        [("0101/a.xlsx", "kharif"), ("0102/a.xlsx", "rabi")],
+        "workbook string, Season string")
+    write_workbooks(rows, f"{folder}/out", ["Season"]).collect()
+    # Made-up damage: no workbook at all.
+    with open(f"{folder}/out/0102/a.xlsx", "wb") as broken:
+        broken.write(b"not a workbook")
+    back = read_workbooks(spark, f"{folder}/out", ["Season"],
+                          only=rows.where("Season = 'kharif'"))
+    assert [tuple(r) for r in back.collect()] == [("0101/a.xlsx", "kharif")]
+
+
+def test_s3_connector_names():
+    assert storage.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b"
+    assert storage.arrow_uri("gs://bucket/s3a://") == "gs://bucket/s3a://"
