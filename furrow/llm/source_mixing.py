@@ -3,7 +3,9 @@
 Iterative proportional fitting (raking): the tokens of every combination of
 source, language and topic get a weight, and the weights are scaled to the
 target shares of one property after the other until all hold.  Documents are
-then sampled with probabilities in proportion to their weight.
+then sampled with probabilities in proportion to their weight.  Combinations
+too rare for that are kept whole, and the others are weighted again to make up
+for what is missing, so rare documents don't decide how many others stay.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def _share_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
          tolerance: float = 0.005, most_rounds: int = 20) -> DataFrame:
     """Add ``weight`` to (margins, tokens) cells so that the weighted tokens
-    have the target shares.
+    have the target shares.  A ``weight`` that is there is where it starts.
 
     ``targets`` holds (margin, target) rows per margin, in shares of 1; cells
     whose value has no target get weight 0.  Stops when every share is within
@@ -50,7 +52,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
     the targets can't hold together, the last margin's hold).
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    cells = cells.withColumn("weight", F.lit(1.0))
+    if "weight" not in cells.columns:
+        cells = cells.withColumn("weight", F.lit(1.0))
     for _ in range(most_rounds):
         worst = F.lit(0.0)
         for margin, target in targets.items():
@@ -73,9 +76,62 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
     return cells
 
 
+def most_tokens(weights: DataFrame, lacking: float) -> float:
+    """The most tokens that a sample of raked cells can have if its rare cells
+    may lack the share ``lacking`` of them."""
+    total = weights.agg(F.sum("tokens")).first()[0] or 0
+    whole = 0.0  # cells with a larger weight are kept whole
+    while True:
+        # Newton's method; what is lacking is convex in `whole`.
+        have, wanted = weights.where(F.col("weight") > whole).agg(
+            F.sum("tokens"), F.sum(F.col("tokens") * F.col("weight"))).first()
+        larger = (wanted - lacking * total) / have if have else whole
+        if larger <= whole * (1 + 1e-6):
+            return total / whole if whole else total
+        whole = larger
+
+
+def keep_probabilities(weights: DataFrame, tokens: float,
+                       tolerance: float = 0.005) -> DataFrame:
+    """Add ``keep_probability`` to raked cells, for a sample of ``tokens``.
+
+    Cells that have fewer tokens than wanted of them are kept whole, and the
+    others are raked to what is then left of the targets.
+    """
+    chance = F.col("keep_probability")
+    total = weights.agg(F.sum("tokens")).first()[0] or 1
+    cells = weights.withColumn("keep_probability",
+                               F.col("weight") * (tokens / total))
+    counts = (F.col("tokens") > 0) & (F.col("weight") > 0)
+    settled, rest = cells.where(~counts), cells.where(counts)
+    while not rest.where(chance > 1 + tolerance).isEmpty():
+        full = chance >= 1
+        whole, part = rest.where(full), rest.where(~full)
+        tokens -= whole.agg(F.sum("tokens")).first()[0]
+        left = {}
+        for m in MARGINS:
+            own = stored(rest.groupBy(m).agg(
+                F.sum(F.col("tokens") * (chance - full.cast("int")))
+                .alias("target"), F.min(full).alias("none_left"))
+                .where("not none_left"), "mixing-left")
+            sum_left = own.agg(F.sum("target")).first()[0] or 1.0
+            left[m] = own.select(m, (F.col("target") / sum_left)
+                                 .alias("target"))
+        total = part.agg(F.sum("tokens")).first()[0] or 1
+        settled = settled.union(whole)
+        rest = rake(part.withColumnsRenamed(
+            {"weight": "_weight", "keep_probability": "weight"}), left) \
+            .withColumn("keep_probability", F.col("weight") * (tokens / total)) \
+            .drop("weight").withColumnRenamed("_weight", "weight") \
+            .select(*cells.columns)
+    return settled.union(rest).withColumn("keep_probability",
+                                          F.least(chance, F.lit(1.0)))
+
+
 def mix_sources(docs: DataFrame,
                 targets: Mapping[str, Mapping[str, float]] | None = None,
-                power: float = 0.8, seed: int = 0) -> DataFrame:
+                power: float = 0.8, seed: int = 0, tokens: int | None = None,
+                lacking: float = 0.01) -> DataFrame:
     """Sample ``docs`` so that its tokens have target shares.
 
     ``targets`` gives shares per value for any of source, lang and topic; a
@@ -84,8 +140,11 @@ def mix_sources(docs: DataFrame,
     ``n_tokens``, ``weight`` and ``keep_probability`` (those of the same names
     are replaced, but a ``topic`` column is used).
 
-    The documents with the largest weight are all kept; the others with a
-    probability in proportion.  The choice depends only on ``seed``, the
+    The sample has about ``tokens`` tokens.  Without that number it is as large
+    as it can be if at most the share ``lacking`` of its tokens has to come from
+    other documents than the targets ask for, because there are too few.  Rare
+    documents are all kept; the others with a probability in proportion to
+    their weight.  The choice depends only on ``seed``, the
     doc_id and the text, so a repeated row is kept or dropped as one.  Null
     values are a value of their own, named ''.
     """
@@ -113,10 +172,11 @@ def mix_sources(docs: DataFrame,
             wanted[m] = stored(_share_targets(cells, m, power),
                                "mixing-targets")
     weights = rake(cells, wanted)
-    most = weights.where("tokens > 0").agg(F.max("weight")).first()[0] or 1.0
-    chance = weights.select(
-        *(F.col(m).alias(f"_at_{m}") for m in MARGINS), "weight",
-        F.least(F.col("weight") / most, F.lit(1.0)).alias("keep_probability"))
+    if tokens is None:
+        tokens = most_tokens(weights, lacking)
+    chance = stored(keep_probabilities(weights, tokens), "mixing-chances") \
+        .select(*(F.col(m).alias(f"_at_{m}") for m in MARGINS), "weight",
+                "keep_probability")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), text),
                   F.lit(1 << 40)) / float(1 << 40)
     return (rows.join(chance, [f"_at_{m}" for m in MARGINS])

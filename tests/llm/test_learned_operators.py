@@ -104,6 +104,22 @@ def test_mixing_reaches_targets(spark):
     assert again.select("doc_id").exceptAll(mixed.select("doc_id")).isEmpty()
 
 
+def test_rare_documents_do_not_thin_out_the_others(spark):
+    rows = [(i, prose(i, 40), "xx" if i == 7 else ["en", "fr"][i % 4 == 0],
+             "s", "t") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, "
+                                 "source string, topic string")
+    mixed = mix_sources(docs)
+    assert mixed.count() > 0.75 * len(rows)
+    assert mixed.where("lang = 'xx' and keep_probability = 1").count() == 1
+    # More French is wanted than there is: all of it stays, English fills up.
+    wanted = 100_000
+    mixed = mix_sources(docs, {"lang": {"en": 1, "fr": 1}}, tokens=wanted)
+    assert mixed.where("lang = 'fr'").count() == 1000
+    assert mixed.agg(F.sum("n_tokens")).first()[0] \
+        == pytest.approx(wanted, rel=0.04)
+
+
 def test_mixing_odd_and_empty_tables(spark):
     odd = mix_sources(documents(spark, [prose(1), prose(2)]))
     assert odd.count() <= 7
