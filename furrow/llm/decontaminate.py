@@ -80,9 +80,10 @@ def find_contamination(docs: DataFrame, items: DataFrame,
         last = F.greatest(F.size("shingles") - step - 1, F.lit(0))
         return F.transform(
             F.sequence(F.lit(0), last, F.lit(step)),
+            # Distinct, or copies of one small hash could take all places.
             lambda s: F.struct(F.lit(c).alias("class"), F.slice(F.sort_array(
-                F.slice("shingles", s + 1, 2 * step)), 1, of_window)
-                .alias("smallest")))
+                F.array_distinct(F.slice("shingles", s + 1, 2 * step))),
+                1, of_window).alias("smallest")))
     keyed = docs.select("doc_id", "text", text_key(F.col("text"))
                         .alias("text_key"))
     cut = F.concat(*map(windows, classes)) if classes else F.lit(None).cast(

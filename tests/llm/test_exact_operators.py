@@ -101,6 +101,17 @@ def test_contamination_matches_brute_force(spark, docs, texts):
     assert len(found) == len(expected) and expected
 
 
+def test_items_are_found_among_repeated_text(spark):
+    items = [(i, prose(i, 21)) for i in range(100)]
+    docs = [(i, " ".join([f"row{i}"] * 80 + [text] + [f"row{i}"] * 80))
+            for i, text in items]
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) \
+        == [(i, i) for i in range(100)]
+
+
 def test_language_model_counts_and_probabilities(docs):
     got = score_documents(docs, F.col("doc_id") % 4 != 1,
                           F.col("doc_id") % 4 == 2).collect()
