@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import whole_texts
+from .common import stored, whole_texts
 
 UNKNOWN = "und"
 PLACES = 4096
@@ -73,31 +73,30 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
 
 
 def fit_languages(labelled: DataFrame, per_language: int = 400,
-                  most_languages: int = 200, k: int = 3,
-                  slack: float = 0.3) -> LanguageModel:
+                  k: int = 3, slack: float = 0.3) -> LanguageModel:
     """Fit centroids to (text, lang) rows.
 
-    About ``per_language`` texts of each language are used, fewer if there are
-    more than ``most_languages``/10 languages, chosen by a hash of the text;
-    so the sample has a fixed size at any input size.  Rows without a language
-    or a letter are not used.  A text is accepted down to ``slack`` times the
-    cosine that 99% of the sample reach.
+    Every language is learned.  About ``per_language`` texts of each are used,
+    fewer if there are more than 20 languages, chosen by a hash of the text; so
+    the sample doesn't grow with the input.  Rows without a language or a letter
+    are not used.  A text is accepted down to ``slack`` times the cosine that
+    99% of the sample reach.
     """
     rows = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = {r["lang"]: r["n"] for r in
-             rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-             .orderBy(F.desc("n")).limit(most_languages).collect()}
+    counts = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")),
+                    "language-counts")
+    found = counts.count()
     if not found:
         return LanguageModel(np.ones(PLACES, np.float32),
                              np.zeros((0, PLACES), np.float32), [],
                              np.zeros(0))
-    share = min(per_language, 20 * per_language // len(found))
-    limit = F.lit(0)
-    for lang, n in found.items():
-        limit = F.when(F.col("lang") == lang,
-                       int(min(1.0, share / n) * (1 << 30))).otherwise(limit)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < limit)
+    share = max(1, min(per_language, 20 * per_language // found))
+    limits = counts.select("lang", (F.least(F.lit(1.0), share / F.col("n"))
+                                    * (1 << 30)).alias("limit"))
+    sample = rows.join(F.broadcast(limits), "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("limit")) \
+        .select("text", "lang")
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

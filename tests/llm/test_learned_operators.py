@@ -64,6 +64,12 @@ def test_languages_held_out(spark, sf001):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_every_language_is_learned(spark):
+    rows = [(prose(i, 20), f"l{i % 230}") for i in range(460)]
+    model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.languages) == {lang for _, lang in rows}
+
+
 def test_toxicity_finds_the_sentence(spark):
     rng = random.Random(5)
     rows = []
