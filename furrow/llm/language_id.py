@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored, whole_texts
@@ -76,26 +76,28 @@ def fit_languages(labelled: DataFrame, per_language: int = 400,
                   k: int = 3, slack: float = 0.3) -> LanguageModel:
     """Fit centroids to (text, lang) rows.
 
-    Every language is learned.  About ``per_language`` texts of each are used,
-    fewer if there are more than 20 languages, chosen by a hash of the text; so
-    the sample doesn't grow with the input.  Rows without a language or a letter
-    are not used.  A text is accepted down to ``slack`` times the cosine that
-    99% of the sample reach.
+    Every language is learned.  Up to ``per_language`` different texts of each
+    are used, fewer if there are more than 20 languages but at least one, those
+    with the smallest hashes; so the sample doesn't grow with the input.  Rows
+    without a language or a letter are not used.  A text is accepted down to
+    ``slack`` times the cosine that 99% of the sample reach.
     """
     rows = labelled.select("text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")),
-                    "language-counts")
-    found = counts.count()
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")) \
+        .withColumn("hash", F.xxhash64("text"))
+    smallest = stored(
+        rows.select("lang", "hash").distinct().withColumn(
+            "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+        .where(F.col("n") <= per_language), "language-texts")
+    found = smallest.where("n = 1").count()
     if not found:
         return LanguageModel(np.ones(PLACES, np.float32),
                              np.zeros((0, PLACES), np.float32), [],
                              np.zeros(0))
     share = max(1, min(per_language, 20 * per_language // found))
-    limits = counts.select("lang", (F.least(F.lit(1.0), share / F.col("n"))
-                                    * (1 << 30)).alias("limit"))
-    sample = rows.join(F.broadcast(limits), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("limit")) \
+    limits = smallest.where(F.col("n") <= share).groupBy("lang").agg(
+        F.max("hash").alias("limit"))
+    sample = rows.join(F.broadcast(limits), "lang").where("hash <= limit") \
         .select("text", "lang")
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

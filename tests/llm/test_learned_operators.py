@@ -70,6 +70,13 @@ def test_every_language_is_learned(spark):
     assert set(model.languages) == {lang for _, lang in rows}
 
 
+def test_languages_of_copied_texts_are_learned(spark):
+    copies = spark.range(50_000).select(
+        F.format_string("one text %s", F.char(F.col("id") % 10 + 97)).alias("text"),
+        F.format_string("l%d", F.col("id") % 10).alias("lang"))
+    assert set(fit_languages(copies).languages) == {f"l{i}" for i in range(10)}
+
+
 def test_toxicity_finds_the_sentence(spark):
     rng = random.Random(5)
     rows = []
