@@ -45,6 +45,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _symmetric(to_min.unionByName(self_edge))
 
 
+def _summary(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal sets of
+    edges, and for others only by a chance of about 1 in 2**90."""
+    place = F.struct("u", "v")
+    return tuple(edges.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64(place).cast("decimal(20,0)")),
+        F.sum(F.hash(F.col("v"), F.col("u")).cast("long"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = 64) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -54,14 +64,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     """
     checkpoint_root(nodes.sparkSession)
     current = _symmetric(edges).checkpoint()
-    count = current.count()
+    seen = _summary(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        n = nxt.count()
-        if n == count and nxt.exceptAll(current).limit(1).count() == 0:
-            current = nxt
+        current = _small_star(_large_star(current)).checkpoint()
+        before, seen = seen, _summary(current)
+        if seen == before:
             break
-        current, count = nxt, n
     else:
         raise RuntimeError("connected components did not converge")
     labels = _min_neighbour(current)
