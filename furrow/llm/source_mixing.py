@@ -10,15 +10,24 @@ for what is missing, so rare documents don't decide how many others stay.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import WORD, stored
 
+log = logging.getLogger(__name__)
+
 MARGINS = ("source", "lang", "topic")
 
+#: Up to so many combinations of source, lang and topic are weighted in the
+#: driver (some 20 MB); more are weighted by Spark, with the same result.
+CELLS_IN_DRIVER = 200_000
+
 
 def content_topic(text: Column) -> Column:
     """A coarse topic from the form of a text: ``legal`` (names a licence),
@@ -73,9 +82,76 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
         cells = cells.drop("_worst", *(f"_{m}" for m in targets))
         if off <= tolerance:
             break
+    else:
+        log.warning("shares are off their targets by up to %.1f %%", 100 * off)
     return cells
 
 
+def rake_in_driver(cells: pd.DataFrame, targets: Mapping[str, pd.Series],
+                   start: np.ndarray, tolerance: float = 0.005,
+                   most_rounds: int = 1000) -> np.ndarray:
+    """Weights as :func:`rake` gives them, for cells that fit the driver.
+    ``targets`` holds a share per value of each margin."""
+    tokens = cells["tokens"].to_numpy(float)
+    total, weight = tokens.sum() or 1.0, start.astype(float)
+    margins = []
+    for name, target in targets.items():
+        code, values = pd.factorize(cells[name])
+        margins.append((code, target.reindex(values).fillna(0.0).to_numpy()))
+    off = 0.0
+    for _ in range(most_rounds):
+        off = 0.0
+        for code, target in margins:
+            share = np.bincount(code, tokens * weight, len(target)) / total
+            factor = np.divide(target, share, np.zeros_like(share),
+                               where=share > 0)
+            weight *= factor[code]
+            off = max(off, np.abs(factor - 1)[(share > 0) & (target > 0)]
+                      .max(initial=0.0))
+        if off <= tolerance:
+            return weight
+    log.warning("shares are off their targets by up to %.1f %%", 100 * off)
+    return weight
+
+
+def chances_in_driver(cells: pd.DataFrame, targets: Mapping[str, pd.Series],
+                      tokens: int | None, lacking: float,
+                      tolerance: float = 0.005) -> pd.DataFrame:
+    """``cells`` with ``weight`` and ``keep_probability``, as :func:`rake`,
+    :func:`most_tokens` and :func:`keep_probabilities` give them."""
+    size = cells["tokens"].to_numpy(float)
+    total = size.sum() or 1.0
+    weight = rake_in_driver(cells, targets, np.ones(len(cells)), tolerance)
+    if tokens is None:
+        whole = 0.0
+        while True:
+            over = weight > whole
+            have = size[over].sum()
+            larger = ((size * weight)[over].sum() - lacking * total) / have \
+                if have else whole
+            if larger <= whole * (1 + 1e-6):
+                break
+            whole = larger
+        tokens = total / whole if whole else total
+    chance = weight * (tokens / total)
+    rest = np.flatnonzero((size > 0) & (weight > 0))
+    while (chance[rest] > 1 + tolerance).any():
+        full = chance[rest] >= 1
+        part = rest[~full]
+        tokens -= size[rest[full]].sum()
+        left = {}
+        for m in MARGINS:
+            wanted = pd.Series(size[rest] * (chance[rest] - full)).groupby(
+                cells[m].to_numpy()[rest]).sum()
+            wanted = wanted[wanted.index.isin(cells[m].to_numpy()[part])]
+            left[m] = wanted / (wanted.sum() or 1.0)
+        chance[part] = rake_in_driver(cells.iloc[part], left, chance[part],
+                                      tolerance) \
+            * (tokens / (size[part].sum() or 1.0))
+        rest = part
+    return cells.assign(weight=weight, keep_probability=chance.clip(max=1.0))
+
+
 def most_tokens(weights: DataFrame, lacking: float) -> float:
     """The most tokens that a sample of raked cells can have if its rare cells
     may lack the share ``lacking`` of them."""
@@ -128,6 +204,26 @@ def keep_probabilities(weights: DataFrame, tokens: float,
                                           F.least(chance, F.lit(1.0)))
 
 
+def _chances(cells: DataFrame,
+             targets: Mapping[str, Mapping[str, float]] | None, power: float,
+             tokens: int | None, lacking: float) -> DataFrame:
+    """``cells`` with ``weight`` and ``keep_probability``, by Spark."""
+    wanted = {}
+    for m in MARGINS:
+        if targets and m in targets:
+            whole = sum(targets[m].values())
+            wanted[m] = cells.sparkSession.createDataFrame(
+                [(k, v / whole) for k, v in targets[m].items()],
+                f"{m} string, target double")
+        else:
+            wanted[m] = stored(_share_targets(cells, m, power),
+                               "mixing-targets")
+    weights = rake(cells, wanted)
+    if tokens is None:
+        tokens = most_tokens(weights, lacking)
+    return stored(keep_probabilities(weights, tokens), "mixing-chances")
+
+
 def mix_sources(docs: DataFrame,
                 targets: Mapping[str, Mapping[str, float]] | None = None,
                 power: float = 0.8, seed: int = 0, tokens: int | None = None,
@@ -161,22 +257,23 @@ def mix_sources(docs: DataFrame,
           for m in MARGINS[:2])).withColumn("_at_topic", F.col("topic"))
     cells = stored(rows.groupBy(*(F.col(f"_at_{m}").alias(m) for m in MARGINS))
                    .agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
-    wanted = {}
-    for m in MARGINS:
-        if targets and m in targets:
-            whole = sum(targets[m].values())
-            wanted[m] = spark.createDataFrame(
-                [(k, v / whole) for k, v in targets[m].items()],
-                f"{m} string, target double")
-        else:
-            wanted[m] = stored(_share_targets(cells, m, power),
-                               "mixing-targets")
-    weights = rake(cells, wanted)
-    if tokens is None:
-        tokens = most_tokens(weights, lacking)
-    chance = stored(keep_probabilities(weights, tokens), "mixing-chances") \
-        .select(*(F.col(m).alias(f"_at_{m}") for m in MARGINS), "weight",
-                "keep_probability")
+    few = cells.limit(CELLS_IN_DRIVER + 1).toPandas()
+    if len(few) <= CELLS_IN_DRIVER:
+        own_shares = {m: few.groupby(m)["tokens"].sum() ** power
+                      for m in MARGINS}
+        shares = {m: pd.Series(targets[m], dtype=float)
+                  if targets and m in targets else own_shares[m]
+                  for m in MARGINS}
+        few = chances_in_driver(
+            few, {m: s / (s.sum() or 1.0) for m, s in shares.items()},
+            tokens, lacking)
+        chance = spark.createDataFrame(
+            few, f"{', '.join(f'{m} string' for m in MARGINS)}, tokens long, "
+            "weight double, keep_probability double")
+    else:
+        chance = _chances(cells, targets, power, tokens, lacking)
+    chance = chance.select(*(F.col(m).alias(f"_at_{m}") for m in MARGINS),
+                           "weight", "keep_probability")
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), text),
                   F.lit(1 << 40)) / float(1 << 40)
     return (rows.join(chance, [f"_at_{m}" for m in MARGINS])

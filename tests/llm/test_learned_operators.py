@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.llm import source_mixing
 from furrow.llm.language_id import fit_languages, identify_languages
 from furrow.llm.personal_data import (KINDS, all_spans, find_personal_data,
                                       mask_personal_data, train_spans)
@@ -133,6 +134,19 @@ def test_rare_documents_do_not_thin_out_the_others(spark):
         == pytest.approx(wanted, rel=0.04)
 
 
+def test_many_cells_are_weighted_alike(spark, monkeypatch):
+    rows = [(i, prose(i, 10 + i % 9), ["en", "fr", "xx"][i % 7 // 3],
+             f"s{i % 11 // 4}", f"t{i % 5 // 3}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, "
+                                 "source string, topic string")
+    few = {r.doc_id: r.keep_probability for r in mix_sources(docs).collect()}
+    monkeypatch.setattr(source_mixing, "CELLS_IN_DRIVER", 1)
+    many = {r.doc_id: r.keep_probability for r in mix_sources(docs).collect()}
+    assert len(few.keys() ^ many.keys()) <= 8
+    assert all(few[i] == pytest.approx(many[i], rel=0.02)
+               for i in few.keys() & many.keys())
+
+
 def test_mixing_odd_and_empty_tables(spark):
     odd = mix_sources(documents(spark, [prose(1), prose(2)]))
     assert odd.count() <= 7
