@@ -1,5 +1,5 @@
 """Training-data jobs over a folder of tables (documents, labels, benchmark,
-conversations), each a function of (spark, data_dir)."""
+embeddings, conversations), each a function of (spark, data_dir)."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from .common import fold
 from .decontaminate import find_contamination
 from .language_id import fit_languages, identify_languages
 from .language_model import score_documents
+from .lexical_search import search_documents
+from .neighbour_graph import link_vectors
 from .ngram_join import find_near_duplicates
 from .personal_data import find_personal_data
 from .quality_rules import apply_quality_rules
@@ -82,3 +84,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(
         read_table(spark, data_dir, "documents"), part != 1, part == 2) \
         .withColumn("held_out", part == 1)
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every vector, by cosine within its label."""
+    return link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, data_dir, "documents"),
+                            read_table(spark, data_dir, "benchmark"))
