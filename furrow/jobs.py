@@ -33,7 +33,7 @@ from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
 from .session import checkpoint_root, run_folder
 from .sources import api
 from .sources import files
-from .sources.tables import is_folder, read_table
+from .sources.tables import is_folder, matching_paths, read_table
 from .sources.workbook import read_workbooks, write_workbooks
 from .streaming import landing
 
@@ -208,7 +208,7 @@ def publish_mart(spark: SparkSession, data_dir: str,
 
 def _publish_passing(inp: Inputs, staged: DataFrame, root: str) -> None:
     passing, failing = mart_plan.split_by_gate(staged)
-    mart_plan.set_aside_table(inp.spark, f"{root}/set_aside").replace(failing)
+    mart_plan.write_set_aside(failing, f"{root}/set_aside")
     mart_plan.publish_mart(passing, inp.points,
                            inp.mart(passing, ("workbook",)), f"{root}/mart")
 
@@ -577,7 +577,7 @@ def staging_slice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/staging"
     staging_plan.write_staging(inp.staged(), path)
     records, names = _new_extracts(inp)
-    staging_plan.upsert_slices(spark, path, inp.staged(records), names)
+    staging_plan.upsert_slices(path, inp.staged(records), names)
     return staging_plan.read_staging(spark, path)
 
 
@@ -797,15 +797,14 @@ def stream_publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     root = f"{_stream_root(spark, data_dir)}/published"
-    mart = mart_plan.mart_table(spark, f"{root}/mart")
-    aside = mart_plan.set_aside_table(spark, f"{root}/set_aside")
-    if not mart.exists():
+    if not matching_paths(spark, f"{root}/_checkpoints/landing/offsets/*"):
         _publish_passing(inp, inp.staged(), root)
 
     def publish(staged: DataFrame, slices: DataFrame) -> None:
         passing, failing = mart_plan.split_by_gate(staged)
-        aside.upsert(failing, slices)
-        mart.upsert(inp.mart(passing, ("workbook",)), slices)
+        mart_plan.write_set_aside(failing, f"{root}/set_aside", slices)
+        mart_plan.write_mart(inp.mart(passing, ("workbook",)), f"{root}/mart",
+                             slices)
 
     landing.run_landing(spark, _fetch_stream(inp), root, inp.lookup(),
                         _known_blocks(inp), publish=publish)

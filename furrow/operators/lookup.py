@@ -38,24 +38,16 @@ def translation_lookup(memory: DataFrame) -> DataFrame:
                       [desc_time("stored_at"), F.col("target_text")])
 
 
-# Largest translation lookup, in rows, that is broadcast.
-TRANSLATION_BROADCAST_ROWS = 1_000_000
-
-
 def attach_translation(tickets: DataFrame, lookup: DataFrame,
                        text_col: str = "kcc", out_col: str = "kccEng",
-                       max_broadcast_rows: int = TRANSLATION_BROADCAST_ROWS,
                        ) -> DataFrame:
     """Left-join the translation of ``text_col`` as ``out_col``.
 
-    The lookup grows with the variety of answers, not with tickets, so once
-    its row count is checked it is broadcast and the ticket table is never
-    shuffled by answer text (a very common answer would skew that shuffle).
-    A lookup over the bound is joined by shuffle, where AQE splits skewed
-    answers.
+    The lookup grows with the variety of answers, not with tickets.  Spark
+    broadcasts it up to its size limit, and then never shuffles the tickets;
+    beyond that it splits the partitions of very common answers.
     """
     lk = lookup.select(F.col("source_key").alias("_tkey"),
                        F.col("target_text").alias(out_col))
-    lk = broadcast_if_small(lk, max_broadcast_rows)
     return (tickets.join(lk, tickets[text_col] == lk["_tkey"], "left")
             .drop("_tkey"))

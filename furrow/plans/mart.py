@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from ..operators.blocks import dimension_audit, warn_on_audit
 from ..operators.calendar import calendar_days
-from ..operators.lookup import broadcast_if_small
 from ..operators.columns import any_null
 from ..operators.quality import (GATE_COLUMNS, GateFailed, enforce_gate,
                                  null_gate, with_reasons)
 from ..schemas import MART_COLUMNS, MART_SCHEMA, STAGED_SCHEMA
-from ..sources.slice_table import SliceTable
+from ..sources.published import publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -32,20 +31,16 @@ def join_dimensions(staged: DataFrame, blocks: DataFrame, calendar: DataFrame,
     the staged BlockName; calendar attributes from the calendar day equal
     to ``convertedDate``.  Misses give NULLs.  ``extra_columns`` names
     staged columns to carry after the mart columns (for example the
-    ticket's own BlockName or createdTime).  Both dimensions are small and
-    bounded (blocks by the number of districts, the calendar by its date
-    range), so both are broadcast after a size check and the fact table is
-    never shuffled.
+    ticket's own BlockName or createdTime).  Both dimensions are small
+    (blocks by the number of districts, the calendar by its date range), so
+    Spark broadcasts them and never shuffles the tickets.
     """
     dim = blocks.select("block_key", "blocks", "latitude", "longitude")
-    dim = broadcast_if_small(dim)
     days = calendar_days(calendar).select(
         "day_date", "day", "month", "MonthName", "quarter", "weekName",
         F.col("weekday").alias("weekDay"), "year")
     if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_DAYS:
         days = F.broadcast(days)
-    else:
-        days = broadcast_if_small(days, CALENDAR_BROADCAST_DAYS)
     joined = (staged
               .join(dim, staged["BlockName"] == dim["block_key"], "left")
               .join(days, staged["convertedDate"] == days["day_date"], "left"))
@@ -54,28 +49,30 @@ def join_dimensions(staged: DataFrame, blocks: DataFrame, calendar: DataFrame,
     return joined.select(*MART_COLUMNS, *extras)
 
 
-def mart_table(spark, path: str) -> SliceTable:
-    """The mart at ``path``, partitioned by year and month name; rows keep
-    the workbook they came from, so that slices can be replaced."""
-    return SliceTable(spark, path, f"workbook string, {MART_SCHEMA}",
-                      ["year", "MonthName"])
+def write_mart(mart: DataFrame, path: str,
+               workbooks: DataFrame | None = None) -> None:
+    """Replace the mart, or the rows of the named ``workbooks`` in it: Parquet,
+    partitioned by the workbook a row came from (a column of ``mart``), year
+    and month name."""
+    publish(mart, path, ["year", "MonthName"], workbooks)
 
 
-def write_mart(mart: DataFrame, path: str) -> None:
-    """Replace the mart; a stopped run leaves the old one whole."""
-    if "workbook" not in mart.columns:
-        mart = mart.withColumn("workbook", F.lit(None).cast("string"))
-    mart_table(mart.sparkSession, path).replace(mart)
+def read_mart(spark, path: str) -> DataFrame:
+    """The mart with its columns in order."""
+    return read_published(spark, path, f"workbook string, {MART_SCHEMA}") \
+        .select(*MART_COLUMNS)
 
 
-def read_mart(spark, path: str) -> DataFrame:
-    return mart_table(spark, path).read().select(*MART_COLUMNS)
+def write_set_aside(failing: DataFrame, path: str,
+                    workbooks: DataFrame | None = None) -> None:
+    """Replace the staged tickets kept out of the mart, each with its
+    ``reasons``, or those of the named ``workbooks``."""
+    publish(failing, path, ["createdMonth"], workbooks)
 
 
-def set_aside_table(spark, path: str) -> SliceTable:
-    """Staged tickets kept out of the mart, each with its ``reasons``."""
-    return SliceTable(spark, path, f"{STAGED_SCHEMA}, reasons array<string>",
-                      ["createdMonth"])
+def read_set_aside(spark, path: str) -> DataFrame:
+    return read_published(spark, path,
+                          f"{STAGED_SCHEMA}, reasons array<string>")
 
 
 def split_by_gate(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +84,7 @@ def split_by_gate(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def publish_mart(staged: DataFrame, points: DataFrame, mart: DataFrame,
                  path: str, strict: bool = True) -> bool:
-    """Gate, audit and write the mart.
+    """Gate, audit and write the mart, whose rows name their ``workbook``.
 
     The null gate is its own action before anything is written, so a
     failing gate leaves the previous mart untouched.  With ``strict`` a
@@ -119,7 +116,8 @@ def build_mart_from_files(spark, staging_path: str, blocks_csv_path: str,
     staged = read_staging(spark, staging_path)
     points = read_blocks_text(spark, blocks_csv_path)
     calendar = read_calendar_avro(spark, calendar_path)
-    rows = join_dimensions(staged, block_dimension(points), calendar)
+    rows = join_dimensions(staged, block_dimension(points), calendar,
+                           extra_columns=("workbook",))
     if publish_mart(staged, points, rows, mart_path, strict=strict):
         return read_mart(spark, mart_path)
-    return rows
+    return rows.select(*MART_COLUMNS)

@@ -9,7 +9,7 @@ from ..functions.dates import hour_of, parse_day, split_created
 from ..functions.text import before_parenthesis, clean, first_line
 from ..operators.lookup import attach_translation
 from ..schemas import CLEANED_TEXT_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
-from ..sources.slice_table import SliceTable
+from ..sources.published import publish, read_published
 
 
 def clean_tickets(raw: DataFrame, keep: list[str] | None = None,
@@ -49,30 +49,25 @@ def stage(raw: DataFrame, lookup: DataFrame, keep: list[str] | None = None,
                                                       *(keep or []))
 
 
-def staging_table(spark, path: str) -> SliceTable:
-    """The staging table at ``path``, partitioned by ``createdMonth``."""
-    return SliceTable(spark, path, STAGED_SCHEMA, ["createdMonth"])
-
-
 def write_staging(staged: DataFrame, path: str) -> None:
-    """Replace the staging table; a stopped run leaves the old one."""
-    staging_table(staged.sparkSession, path).replace(staged)
+    """Replace the staging table: Parquet, partitioned by workbook and
+    ``createdMonth``."""
+    publish(staged, path, ["createdMonth"])
 
 
 def read_staging(spark, path: str) -> DataFrame:
-    """The staging table; types are given, not inferred, so a table without
-    rows or without a single dated ticket reads like any other."""
-    return staging_table(spark, path).read().select(*STAGED_COLUMNS)
+    """The staging table with its columns in order."""
+    return read_published(spark, path, STAGED_SCHEMA).select(*STAGED_COLUMNS)
 
 
-def upsert_slices(spark, path: str, new_staged: DataFrame,
+def upsert_slices(path: str, new_staged: DataFrame,
                   new_workbooks: DataFrame) -> None:
     """Replace, in the staging table at ``path``, every row of the slices
     named in ``new_workbooks`` by ``new_staged`` (also by fewer rows or
     none).  Only the new rows are written, and re-applying the same slices
     gives the same table."""
-    staging_table(spark, path).upsert(new_staged.select(*STAGED_COLUMNS),
-                                      new_workbooks)
+    publish(new_staged.select(*STAGED_COLUMNS), path, ["createdMonth"],
+            new_workbooks)
 
 
 def stage_folder(spark, workbook_folder: str, lookup: DataFrame,

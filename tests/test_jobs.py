@@ -157,7 +157,8 @@ def test_mart_publish_round_trip_and_gate(spark, sf001, tmp_path):
                               & F.col("Crops").isNotNull())
     rows = inp.mart(clean_rows)
     path = str(tmp_path / "mart")
-    assert mart_plan.publish_mart(clean_rows, inp.points, rows, path)
+    assert mart_plan.publish_mart(
+        clean_rows, inp.points, inp.mart(clean_rows, ("workbook",)), path)
     back = mart_plan.read_mart(spark, path)
     assert bag(map(tuple, back.collect())) == bag(map(tuple, rows.collect()))
     assert back.where(F.col("year").isNull()).count() == \

@@ -2,79 +2,73 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
+from pyspark.sql import functions as F
 
 from furrow import jobs
 from furrow.__main__ import main
 from furrow.plans import mart, staging
 from furrow.sources import files
-from furrow.sources.slice_table import SliceTable
+from furrow.sources.published import publish, read_published
 
 from .compare import bag
 
 
-def table(spark, path):
-    return SliceTable(spark, str(path), "workbook string, month int, n int",
-                      ["month"])
-
-
-def rows(spark, *values):
-    return spark.createDataFrame(list(values),
-                                 "workbook string, month int, n int")
+SCHEMA = "workbook string, month int, n int"
 
 
-def names(spark, *values):
-    return spark.createDataFrame([(v,) for v in values], "workbook string")
+def put(spark, path, values, replaced=None):
+    names = replaced and spark.createDataFrame([(w,) for w in replaced],
+                                               "workbook string")
+    publish(spark.createDataFrame(values, SCHEMA), str(path), ["month"], names)
 
 
-def contents(t):
-    return sorted(tuple(r) for r in t.read().select("workbook", "month", "n")
-                  .collect())
+def contents(spark, path):
+    """The rows as any Parquet reader finds them."""
+    plain = spark.read.parquet(str(path)).select("workbook", "month", "n")
+    given = read_published(spark, str(path), SCHEMA)
+    assert bag(map(tuple, plain.collect())) == bag(
+        map(tuple, given.select("workbook", "month", "n").collect()))
+    return sorted(map(tuple, plain.collect()), key=str)
 
 
-def stored_files(path):
-    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
-            for d, _, found in os.walk(path) for f in found}
-
-
-def test_slices_are_replaced_whole(spark, tmp_path):
-    t = table(spark, tmp_path)
-    assert not t.exists()
-    t.replace(rows(spark, ("a", 1, 1), ("a", 2, 2), ("b", 1, 3), ("c", None, 4)))
-    before = stored_files(tmp_path)
-    for _ in range(2):
-        t.upsert(rows(spark, ("a", 1, 9), ("a", 1, 9)), names(spark, "a", "b"))
-        assert contents(t) == [("a", 1, 9), ("a", 1, 9), ("c", None, 4)]
-    after = stored_files(tmp_path)
-    assert {f: after[f] for f in before} == before
-    t.replace(rows(spark, ("d", 1, 1)))
-    assert contents(t) == [("d", 1, 1)]
-    t.replace(rows(spark))
-    assert contents(t) == []
+def test_workbooks_are_replaced_whole(spark, tmp_path):
+    path = tmp_path / "table"
+    put(spark, path, [("01/a b", 1, 1), ("01/a b", 2, 2), ("02/b%", 1, 3),
+                      ("c", None, 4)])
+    kept = {f: f.stat().st_mtime_ns for f in path.glob("workbook=c/**/*")}
+    for _ in range(2):    # one month of a goes, b is emptied, a row repeats
+        put(spark, path, [("01/a b", 1, 9), ("01/a b", 1, 9)],
+            ["01/a b", "02/b%"])
+        assert contents(spark, path) == [("01/a b", 1, 9), ("01/a b", 1, 9),
+                                         ("c", None, 4)]
+    assert {f: f.stat().st_mtime_ns
+            for f in path.glob("workbook=c/**/*")} == kept
+    put(spark, path, [("01/a b", 3, 5)], ["01/a b"])     # to another month
+    assert contents(spark, path) == [("01/a b", 3, 5), ("c", None, 4)]
+    put(spark, path, [("d", 1, 1)])
+    assert contents(spark, path) == [("d", 1, 1)]
+    put(spark, path, [])
+    assert contents(spark, path) == []
 
 
 def test_a_stopped_run_changes_nothing(spark, tmp_path):
-    t = table(spark, tmp_path)
-    t.replace(rows(spark, ("a", 1, 1)))
-    # As if a run had stopped after its rows but before its list of slices.
-    rows(spark, ("a", 1, 7)).write.partitionBy("month").parquet(
-        f"{tmp_path}/version=0/rows/batch=1")
-    rows(spark, ("a", 1, 8)).write.partitionBy("month").parquet(
-        f"{tmp_path}/version=1/rows/batch=0")
-    assert contents(t) == [("a", 1, 1)]
-    t.upsert(rows(spark, ("a", 1, 2)), names(spark, "a"))
-    assert contents(t) == [("a", 1, 2)]
-    t.replace(rows(spark, ("b", 1, 3)))
-    assert contents(t) == [("b", 1, 3)]
+    put(spark, tmp_path, [("a", 1, 1), ("b", 1, 2)])
+    rows = spark.createDataFrame([("a", 1, 7), ("b", 2, 0)], SCHEMA)
+    failing = rows.withColumn("n", F.expr(
+        "if(n = 0, raise_error('stopped'), n)").cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(failing, str(tmp_path), ["month"])
+    assert contents(spark, tmp_path) == [("a", 1, 1), ("b", 1, 2)]
+    publish(rows, str(tmp_path), ["month"])
+    assert contents(spark, tmp_path) == [("a", 1, 7), ("b", 2, 0)]
 
 
 def test_published_and_set_aside_tickets_add_up(spark, sf0001, tmp_path):
     place = str(tmp_path)
     for _ in range(2):
         published = jobs.publish_mart(spark, sf0001, place).count()
-        aside = mart.set_aside_table(spark, f"{place}/set_aside").read()
+        aside = mart.read_set_aside(spark, f"{place}/set_aside")
         staged = staging.read_staging(spark, f"{place}/staging").count()
         assert published + aside.count() == staged
         assert aside.where("size(reasons) = 0").isEmpty()
@@ -84,7 +78,8 @@ def test_published_and_set_aside_tickets_add_up(spark, sf0001, tmp_path):
 def test_command_line_keeps_the_mart_when_the_gate_fails(spark, sf0001,
                                                          tmp_path):
     place = str(tmp_path / "mart")
-    good = jobs.Inputs(spark, sf0001).mart().limit(3)
+    good = jobs.Inputs(spark, sf0001).mart(
+        keep=("workbook",)).limit(3)
     mart.write_mart(good, place)
     before = bag(map(tuple, mart.read_mart(spark, place).collect()))
     assert main(["build_mart", sf0001, "--out", place]) == 1
