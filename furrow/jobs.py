@@ -23,19 +23,20 @@ from .operators.calendar import DEFAULT_END, DEFAULT_START, days_between
 from .operators.calendar import build_calendar as build_calendar_df
 from .operators.lookup import broadcast_if_small
 from .operators.lookup import translation_lookup as _translation_lookup
-from .operators.quality import bag_difference, with_reasons
+from .operators.quality import any_null, bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
 from .plans import advice, extract, geo, models, reports
 from .plans import mart as mart_plan
 from .plans import staging as staging_plan
 from .plans import translate as translation
-from .schemas import MART_COLUMNS, RAW_COLUMNS, TICKET_FIELDS
+from .schemas import MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, TICKET_FIELDS
 from .session import checkpoint_root, run_folder
 from .sources import api
 from .sources import files
-from .sources.tables import is_folder, matching_paths, read_table
+from .sources.tables import (file_version, is_folder, matching_paths,
+                             read_kept, read_table)
 from .sources.workbook import read_workbooks, write_workbooks
-from .streaming import landing
+from .streaming import landing, overdue
 
 log = logging.getLogger(__name__)
 
@@ -88,11 +89,14 @@ class Inputs:
         return build_calendar_df(self.spark, DEFAULT_START, DEFAULT_END, "D")
 
     def mart(self, staged: DataFrame | None = None,
-             keep: tuple[str, ...] = ()) -> DataFrame:
+             keep: tuple[str, ...] = (),
+             points: DataFrame | None = None) -> DataFrame:
         """Mart rows (computed whether or not the gate would pass), with the
-        staged columns named in ``keep``."""
+        staged columns named in ``keep``.  ``points`` are the lines of another
+        block file than the archived one."""
         return mart_plan.join_dimensions(
-            self.staged() if staged is None else staged, self.blocks(),
+            self.staged() if staged is None else staged,
+            self.blocks() if points is None else blk.block_dimension(points),
             self.calendar(), days_between(DEFAULT_START, DEFAULT_END), keep)
 
 
@@ -206,11 +210,89 @@ def publish_mart(spark: SparkSession, data_dir: str,
     return mart_plan.read_mart(spark, f"{root}/mart")
 
 
-def _publish_passing(inp: Inputs, staged: DataFrame, root: str) -> None:
+def _publish_passing(inp: Inputs, staged: DataFrame, root: str,
+                     points: DataFrame | None = None) -> None:
+    points = inp.points if points is None else points
     passing, failing = mart_plan.split_by_gate(staged)
     mart_plan.write_set_aside(failing, f"{root}/set_aside")
-    mart_plan.publish_mart(passing, inp.points,
-                           inp.mart(passing, ("workbook",)), f"{root}/mart")
+    mart_plan.publish_mart(passing, points,
+                           inp.mart(passing, ("workbook",), points),
+                           f"{root}/mart")
+
+
+def monthly_run(spark: SparkSession, data_dir: str, place: str | None = None,
+                kept_before: str = "2024-01-01T00:00:00Z", translator=None,
+                geocoder=None) -> DataFrame:
+    """The whole monthly run: land new months as workbooks, translate new
+    answers, geocode new blocks and publish the mart.
+
+    Below ``place`` lie ``workbooks``, ``staging``, ``set_aside``, ``mart``,
+    and the replies kept for later runs, failures included: ``translations``
+    and ``block_points`` (lines added to the archived block file).  A second
+    run with the same ``place`` asks for nothing again.  A failed step stops
+    the run.
+
+    ``translator`` and ``geocoder`` are functions as in
+    :mod:`furrow.plans.translate` and :mod:`furrow.plans.geo`.  Without them,
+    stored answers reply: the whole translation memory, of which only rows
+    stored before ``kept_before`` count as kept, and the place lookup.
+    """
+    inp = Inputs(spark, data_dir)
+    root = place or run_folder(spark, "monthly-run")
+    extracts = _refreshed_extracts(inp, f"{root}/workbooks")
+
+    memory = inp.memory
+    if translator is None:
+        memory = memory.where(F.col("stored_at")
+                              < F.lit(kept_before).cast("timestamp"))
+
+    def translate(texts: DataFrame) -> DataFrame:
+        return translation.from_memory(texts, inp.lookup()) \
+            if translator is None else translation.call_translator(
+                texts, translator)
+
+    def find_places(names: DataFrame) -> DataFrame:
+        return inp.places if geocoder is None else geo.call_geocoder(
+            names, geocoder)
+
+    memory = translation.translate_new(
+        staging_plan.clean_tickets(extracts), memory, f"{root}/translations",
+        translate)
+    points = geo.geocode_new(blk.extract_block_names(extracts), inp.points,
+                             f"{root}/block_points", find_places)
+    staging_plan.write_staging(
+        staging_plan.stage(extracts, _translation_lookup(memory)),
+        f"{root}/staging")
+    _publish_passing(inp, staging_plan.read_staging(spark, f"{root}/staging"),
+                     root, points)
+    return mart_plan.read_mart(spark, f"{root}/mart")
+
+
+def mart_as_of(spark: SparkSession, data_dir: str,
+               moment: str = "2024-08-15T00:00:00Z") -> DataFrame:
+    """The published mart as it would have stood at ``moment``, from the
+    fetches, translations and places known by then.  Nothing is published.
+
+    Extracts bear no times and all count, but a slice fetched by then replaces
+    its workbook.  Blocks are geocoded anew from the places known by then.
+    """
+    inp = Inputs(spark, data_dir)
+
+    def known(rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(F.col(time) <= F.lit(moment).cast("timestamp"))
+
+    good = api.good_fetches(api.audit_fetches(known(inp.bodies, "fetched_at")))
+    fetched = broadcast_if_small(good.select(api.workbook_name(
+        F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("_wb")))
+    extracts = inp.raw.join(fetched, F.col("workbook") == F.col("_wb"),
+                            "left_anti").unionByName(
+        api.fetch_records(good).select(*RAW_COLUMNS))
+    staged = staging_plan.stage(extracts, _translation_lookup(
+        known(inp.memory, "stored_at")))
+    points = files.block_lines(blk.geocode_names(
+        blk.extract_block_names(extracts),
+        known(inp.places, "looked_up_at")))
+    return inp.mart(staged.where(~any_null()), points=points)
 
 
 def build_from_workbooks(spark: SparkSession, data_dir: str,
@@ -593,21 +675,30 @@ def refresh_mart(spark: SparkSession, data_dir: str,
     the workbooks already there."""
     inp = Inputs(spark, data_dir)
     root = run_folder(spark, "refresh")
-    target = folder or f"{root}/workbooks"
+    extracts = _refreshed_extracts(inp, folder or f"{root}/workbooks")
+    return _gated_mart(inp, inp.staged(extracts), root, place, strict)
+
+
+def _refreshed_extracts(inp: Inputs, target: str) -> DataFrame:
+    """All extracts after landing the default backfill in the folder
+    ``target``, where landed slices replace their old workbooks."""
+    spark, root = inp.spark, run_folder(inp.spark, "landed")
     slices = extract.backfill_slices(inp.districts, 6, 12, 2024)
     present = extract.landed_in_folder(spark, target)
     todo = extract.unlanded(slices, present)
-    landing = extract.land(spark, inp.bodies, todo, target, f"{root}/reports")
+    landed = extract.land(spark, inp.bodies, todo, target, f"{root}/reports")
     requested = slices.select(api.workbook_name(
         F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("workbook"))
     landed_names = (present.join(requested, "workbook", "left_semi")
-                    .unionByName(landing.manifest.select("workbook")))
-    rows = extract.landed_rows(spark, target, landed_names)
+                    .unionByName(landed.manifest.select("workbook")))
+    # Decoded once, however often the extracts are read.
+    extract.landed_rows(spark, target, landed_names).write.parquet(
+        f"{root}/rows")
+    rows = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/rows")
     names = broadcast_if_small(
         landed_names.select(F.col("workbook").alias("_wb")))
     kept = inp.raw.join(names, F.col("workbook") == F.col("_wb"), "left_anti")
-    extracts = kept.unionByName(rows)
-    return _gated_mart(inp, inp.staged(extracts), root, place, strict)
+    return kept.unionByName(rows)
 
 
 def mart_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -721,10 +812,12 @@ def _stream_root(spark, data_dir: str) -> str:
     """The landing area of one data folder for this Spark application.
 
     The stream jobs share it: each call resumes the checkpointed stream,
-    which lands only fetches not seen before, and then reads its view.
+    which lands only fetches not seen before, and then reads its view.  A
+    table that is one file gets a new area when the file is replaced.
     """
     app = spark.sparkContext.applicationId
-    key = hashlib.sha1(f"{app}|{data_dir}".encode()).hexdigest()[:16]
+    version = file_version(spark, f"{data_dir.rstrip('/')}/api_bodies.parquet")
+    key = hashlib.sha1(f"{app}|{data_dir}|{version}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark).rstrip('/')}/furrow-streams/{key}"
 
 
@@ -788,6 +881,16 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
                                                     health=True))
 
 
+def stream_overdue_slices(spark: SparkSession, data_dir: str,
+                          grace_days: int = 5) -> DataFrame:
+    """Months of a district that were not fetched completely ``grace_days``
+    after their end, requested or not, as of the latest fetch in the stream."""
+    inp = Inputs(spark, data_dir)
+    root = f"{_stream_root(spark, data_dir)}/overdue-{grace_days}"
+    overdue.watch_slices(spark, _fetch_stream(inp), root, grace_days)
+    return overdue.overdue_slices(spark, root, grace_days)
+
+
 def stream_publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a published mart current from the API stream.
 
@@ -851,45 +954,41 @@ def geocode_candidate_resolution(spark: SparkSession,
 
 
 def translate_answers_live(spark: SparkSession, data_dir: str,
-                           translator=None) -> DataFrame:
-    """Send answers without a stored translation to a translator (each
-    distinct text once) and append the results to a copy of the memory.
-    Without a translator, ASCII text maps to itself and the rest is
-    recorded as not translated.  Returns the appended rows."""
-    inp = Inputs(spark, data_dir)
-    root = run_folder(spark, "translate")
-    memory_path = f"{root}/translation_memory"
-    inp.memory.write.mode("overwrite").parquet(memory_path)
-    misses = reports.translation_misses(inp.raw, inp.lookup())
-    new_rows = translation.call_translator(
-        misses, translator or translation.latin_passthrough)
-    new_rows.write.mode("overwrite").parquet(f"{root}/added")
-    added = spark.read.parquet(f"{root}/added")
-    translation.append_to_memory(added, memory_path)
-    return added
-
-
-def geocode_blocks_live(spark: SparkSession, data_dir: str,
-                        geocoder=None) -> DataFrame:
-    """Send block names without coordinates to a geocoder and append the
-    returned places to a copy of the place lookup.  Without a geocoder
-    the archived block file serves as the gazetteer.  Returns the
-    appended places."""
-    inp = Inputs(spark, data_dir)
-    root = run_folder(spark, "geocode")
-    places_path = f"{root}/place_lookup"
-    inp.places.write.mode("overwrite").parquet(places_path)
+                           translator=None,
+                           place: str | None = None) -> DataFrame:
+    """Send answers without a stored translation to a translator and add the
+    replies, failures included, to the table at ``place``; what it holds is
+    never sent again.  Without a translator, ASCII text maps to itself and the
+    rest is recorded as not translated.  Returns all rows at ``place``."""
+    inp = Inputs(spark, data_dir)
+    place = place or f"{run_folder(spark, 'translate')}/translations"
+    translation.translate_new(
+        reports.translation_misses(inp.raw, inp.lookup()),
+        inp.memory.limit(0), place,
+        lambda texts: translation.call_translator(
+            texts, translator or translation.latin_passthrough))
+    return read_kept(spark, place, translation.MEMORY_SCHEMA)
+
+
+def geocode_blocks_live(spark: SparkSession, data_dir: str, geocoder=None,
+                        place: str | None = None) -> DataFrame:
+    """Send block names without coordinates to a geocoder and add the places
+    it returns to the table at ``place``, with a row without coordinates for
+    each name it doesn't know; names in that table are never sent again.
+    Without a geocoder the archived block file serves as the gazetteer.
+    Returns the located places at ``place``."""
+    inp = Inputs(spark, data_dir)
+    place = place or f"{run_folder(spark, 'geocode')}/places"
+    asked = read_kept(spark, place, geo.PLACE_SCHEMA).select("query_name")
     names = reports.geocode_misses(inp.raw, inp.places).select("BlockName")
-    if geocoder is None:
-        found = geo.gazetteer_places(
-            names, inp.blocks().select(F.col("blocks").alias("BlockName"),
-                                       "latitude", "longitude"))
-    else:
-        found = geo.call_geocoder(names, geocoder)
-    found.write.mode("overwrite").parquet(f"{root}/added")
-    added = spark.read.parquet(f"{root}/added")
-    added.write.mode("append").parquet(places_path)
-    return added
+    names = names.join(asked, names["BlockName"] == asked["query_name"],
+                       "left_anti")
+    found = geo.call_geocoder(names, geocoder) if geocoder else \
+        geo.gazetteer_places(names, inp.blocks().select(
+            F.col("blocks").alias("BlockName"), "latitude", "longitude"))
+    geo.answered(names, found).write.mode("append").parquet(place)
+    return read_kept(spark, place, geo.PLACE_SCHEMA).where(
+        "latitude is not null and longitude is not null")
 
 
 def build_calendar(spark: SparkSession, data_dir: str,
@@ -916,6 +1015,12 @@ def crop_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.crop_surges(Inputs(spark, data_dir).staged())
 
 
+def crop_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each surge of questions on a crop in a district began and ended,
+    how large it grew and what was asked most."""
+    return advice.outbreaks(Inputs(spark, data_dir).staged())
+
+
 def suggest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer for every open question, taken from the most similar
     answered question on the same crop."""
@@ -924,8 +1029,7 @@ def suggest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_crop_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per season, crop and year."""
-    inp = Inputs(spark, data_dir)
-    return reports.season_crop_profile(inp.raw, inp.staged())
+    return reports.season_crop_profile(Inputs(spark, data_dir).raw)
 
 
 def district_block_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -977,10 +1081,7 @@ def api_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_any_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged tickets that lack a time, block or crop (the rows the null
     gate counts)."""
-    from .operators.columns import any_null
-    from .operators.quality import GATE_COLUMNS
-    staged = Inputs(spark, data_dir).staged()
-    return staged.where(any_null(list(GATE_COLUMNS)))
+    return Inputs(spark, data_dir).staged().where(any_null())
 
 
 def distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

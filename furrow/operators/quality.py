@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GATE_COLUMNS = ("createdTime", "BlockName", "Crops")
@@ -19,6 +20,11 @@ class GateFailed(RuntimeError):
         super().__init__(f"null gate failed: {detail}")
 
 
+def any_null(names: Sequence[str] = GATE_COLUMNS) -> Column:
+    """True where any of the named columns is NULL."""
+    return reduce(lambda a, b: a | b, [F.col(n).isNull() for n in names])
+
+
 def null_gate(staged: DataFrame, columns: Sequence[str] = GATE_COLUMNS,
               ) -> DataFrame:
     """One row per checked column plus 'any': NULL counts and pass flags.
@@ -26,11 +32,8 @@ def null_gate(staged: DataFrame, columns: Sequence[str] = GATE_COLUMNS,
     All counts come from one aggregation over a pruned scan.  Empty strings
     are not NULL.
     """
-    any_null = F.lit(False)
-    for c in columns:
-        any_null = any_null | F.col(c).isNull()
     aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-    aggs.append(F.count_if(any_null).alias("_any"))
+    aggs.append(F.count_if(any_null(columns)).alias("_any"))
     counts = staged.agg(*aggs)
     entries = [F.struct(F.lit(c).alias("column"), F.col(c).alias("nulls"))
                for c in columns]

@@ -30,38 +30,123 @@ def advice_consistency(staged: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("answers")))
 
 
-def crop_surges(staged: DataFrame, min_tickets: int = 5) -> DataFrame:
-    """Weeks (from Monday) in which a district asked unusually much about a
-    crop: at least ``min_tickets``, and more than the mean of the eight weeks
-    before plus three standard deviations.
+def _week() -> Column:
+    """Number of a ticket's week; day 0 (1970-01-01) was a Thursday."""
+    return F.floor((F.unix_date("convertedDate") + 3) / 7).cast("int")
 
-    Weeks without tickets count as 0.  Nothing is reported for the first
-    eight weeks of the data, which have no full history.  The comparison is
-    made in whole numbers, so an exact tie never counts as a surge.
-    """
-    # Day 0 (1970-01-01) was a Thursday.
-    day = F.unix_date("convertedDate")
-    weekly = (staged.where(F.col("convertedDate").isNotNull()
-                           & (F.col("Crops") != ""))
-              .groupBy("DistrictName", "Crops",
-                       F.floor((day + 3) / 7).cast("int").alias("week"))
+
+def _monday(week: Column) -> Column:
+    return F.date_from_unix_date(week * 7 - 3)
+
+
+def _about_crops(staged: DataFrame) -> DataFrame:
+    return staged.where(F.col("convertedDate").isNotNull()
+                        & (F.col("Crops") != ""))
+
+
+def _above_limit(tickets: Column, week: Column | None = None) -> Column:
+    """Whether ``tickets`` exceed the mean of the eight weeks before ``week``
+    (a struct; by default the row's own) plus three standard deviations, in
+    whole numbers, so that an exact tie is not above."""
+    total, squares = (F.col(c) if week is None else week[c]
+                      for c in ("total", "squares"))
+    above = USUAL_WEEKS * tickets - total
+    return (above > 0) & (above * above > 9 * (
+        USUAL_WEEKS * squares - total * total))
+
+
+def _weekly(staged: DataFrame, min_tickets: int) -> DataFrame:
+    """Tickets per district, crop and week; sums over the eight weeks before
+    (weeks without tickets count as 0); and whether the week is a surge."""
+    weekly = (_about_crops(staged)
+              .groupBy("DistrictName", "Crops", _week().alias("week"))
               .agg(F.count(F.lit(1)).alias("tickets")))
     before = (Window.partitionBy("DistrictName", "Crops").orderBy("week")
               .rangeBetween(-USUAL_WEEKS, -1))
     total = F.coalesce(F.sum("tickets").over(before), F.lit(0))
     squares = F.coalesce(
         F.sum(F.col("tickets") * F.col("tickets")).over(before), F.lit(0))
-    above = USUAL_WEEKS * F.col("tickets") - F.col("total")
-    spread = USUAL_WEEKS * F.col("squares") - F.col("total") * F.col("total")
     first_week = weekly.agg(F.min("week")).scalar()
     return (weekly.withColumns({"total": total, "squares": squares})
-            .where((F.col("tickets") >= min_tickets) & (above > 0)
-                   & (above * above > 9 * spread)
-                   & (F.col("week") >= first_week + USUAL_WEEKS))
+            .withColumn("surge", (F.col("tickets") >= min_tickets)
+                        & _above_limit(F.col("tickets"))
+                        & (F.col("week") >= first_week + USUAL_WEEKS)))
+
+
+def crop_surges(staged: DataFrame, min_tickets: int = 5) -> DataFrame:
+    """Weeks (from Monday) in which a district asked unusually much about a
+    crop: at least ``min_tickets``, and more than the mean of the eight weeks
+    before plus three standard deviations.
+
+    Weeks without tickets count as 0.  Nothing is reported for the first
+    eight weeks of the data, which have no full history.
+    """
+    return (_weekly(staged, min_tickets).where("surge")
             .select("DistrictName", "Crops",
-                    F.date_from_unix_date(F.col("week") * 7 - 3)
-                    .alias("week_start"),
-                    "tickets", (F.col("total") / USUAL_WEEKS).alias("usual")))
+                    _monday(F.col("week")).alias("week_start"), "tickets",
+                    (F.col("total") / USUAL_WEEKS).alias("usual")))
+
+
+def outbreaks(staged: DataFrame, min_tickets: int = 5) -> DataFrame:
+    """Surges of questions on a crop in a district, from first to last week.
+
+    An outbreak starts with a surge (:func:`crop_surges`) and goes on while
+    each following week has more tickets than the surge had to exceed.  Surges
+    within it start no other.  ``top_question`` is asked most often, the first
+    in binary order of equal ones.
+    """
+    keys = ["DistrictName", "Crops"]
+    kind = ("first int, last int, total bigint, squares bigint, "
+            "tickets bigint, peak bigint")
+
+    def follow(found: Column, w: Column) -> Column:
+        """``found`` with week ``w`` added to its last outbreak, or as a new
+        one if it is a surge."""
+        now = F.get(found, F.size(found) - 1)
+        goes_on = F.coalesce((w["week"] == now["last"] + 1)
+                             & _above_limit(w["tickets"], now), F.lit(False))
+        longer = F.struct(
+            now["first"], w["week"], now["total"], now["squares"],
+            now["tickets"] + w["tickets"],
+            F.greatest(now["peak"], w["tickets"])).cast(f"struct<{kind}>")
+        new = F.struct(w["week"], w["week"], w["total"], w["squares"],
+                       w["tickets"], w["tickets"]).cast(f"struct<{kind}>")
+        return F.when(goes_on, F.concat(
+            F.slice(found, 1, F.size(found) - 1), F.array(longer))).when(
+            w["surge"], F.concat(found, F.array(new))).otherwise(found)
+
+    # A district and crop have one row per week, 52 a year.
+    found = (_weekly(staged, min_tickets).groupBy(*keys)
+             .agg(F.array_sort(F.collect_list(F.struct(
+                 "week", "tickets", "total", "squares", "surge")))
+                 .alias("weeks"))
+             .where(F.exists("weeks", lambda w: w["surge"]))
+             .select(*keys, F.inline(F.aggregate(
+                 "weeks", F.array().cast(f"array<struct<{kind}>>"), follow))))
+
+    week = F.explode(F.sequence("first", "last")).alias("week")
+    weeks = found.select(*[F.col(k).alias(f"_{k}") for k in keys], "first",
+                         week)
+    asked = (_about_crops(staged).where("QueryText != ''")
+             .groupBy(*keys, _week().alias("week"), "QueryText")
+             .agg(F.count(F.lit(1)).alias("n")))
+    per_question = (asked.join(
+        weeks, asked["DistrictName"].eqNullSafe(weeks["_DistrictName"])
+        & (asked["Crops"] == weeks["_Crops"])
+        & (asked["week"] == weeks["week"]))
+        .groupBy(*keys, "first", "QueryText").agg(F.sum("n").alias("n")))
+    top = pick_first(per_question, [*keys, "first"],
+                     [-F.col("n"), F.col("QueryText")])
+    return (found.alias("o").join(
+        top.alias("t"), F.col("o.DistrictName").eqNullSafe(
+            F.col("t.DistrictName")) & (F.col("o.Crops") == F.col("t.Crops"))
+        & (F.col("o.first") == F.col("t.first")), "left")
+        .select("o.DistrictName", "o.Crops",
+                _monday(F.col("o.first")).alias("first_week"),
+                _monday(F.col("o.last")).alias("last_week"),
+                (F.col("o.last") - F.col("o.first") + 1).alias("weeks"),
+                "o.tickets", "o.peak",
+                F.col("t.QueryText").alias("top_question")))
 
 
 def question_words(text: Column) -> Column:

@@ -3,8 +3,9 @@
 Each requested slice (DistrictCd, Year, Month) is landed from its good
 fetch as one workbook ``DDDD/YYYY_Mextracts.xlsx``: a header row plus one
 row per record, header only for a month without records.  Slices without
-a good fetch are reported instead of landed.  All slices are parsed and
-written in parallel; nothing but small reports reaches the Spark driver.
+a good fetch, and those with more records than a sheet holds, are reported
+instead of landed.  All slices are parsed and written in parallel; nothing but
+small reports reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from ..schemas import RAW_COLUMNS, TICKET_FIELDS
 from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetch_ids,
                            good_fetches, requested_slices, workbook_name)
 from ..sources.api_source import fetch_to_table
-from ..sources.workbook import read_workbooks, write_workbooks
+from ..sources.workbook import MAX_RECORDS, read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +33,13 @@ class NoGoodFetch(RuntimeError):
 @dataclass
 class Landing:
     """What a landing run produced: the rows written (read back from the
-    workbooks), the manifest and the slices left without a good fetch."""
+    workbooks), the manifest, the slices left without a good fetch, and those
+    whose records don't fit a workbook."""
 
     rows: DataFrame
     manifest: DataFrame
     missing: DataFrame
+    oversized: DataFrame
 
 
 def slice_extracts(bodies: DataFrame, slices: DataFrame,
@@ -60,11 +63,12 @@ def slice_extracts(bodies: DataFrame, slices: DataFrame,
 
 
 def land(spark: SparkSession, bodies: DataFrame, slices: DataFrame,
-         folder: str, report_path: str) -> Landing:
-    """Write one workbook per requested slice with a good fetch.
+         folder: str, report_path: str, most: int = MAX_RECORDS) -> Landing:
+    """Write one workbook per requested slice with a good fetch of at most
+    ``most`` records.
 
     One pass over the bodies chooses each slice's fetch, and a second parses
-    the chosen ones.  The manifest and the missing-slice report are saved under
+    the chosen ones.  The manifest and the reports on other slices are saved under
     ``report_path`` (the manifest's computation performs the writes, so it
     runs exactly once).  Returns the landed rows read back from the
     workbooks.
@@ -73,14 +77,16 @@ def land(spark: SparkSession, bodies: DataFrame, slices: DataFrame,
     wanted = bodies.join(broadcast_if_small(asked), SLICE, "left_semi")
     good_fetch_ids(audit_fetches(wanted)).write.mode("overwrite").parquet(
         f"{report_path}/fetches")
-    chosen = spark.read.parquet(f"{report_path}/fetches")
+    good = spark.read.parquet(f"{report_path}/fetches")
+    chosen = good.where(F.col("records") <= most)
+    oversized = warn_if_oversized(good, most)
     used = bodies.join(broadcast_if_small(chosen.select("fetch_id")),
                        "fetch_id", "left_semi")
     names = chosen.select(workbook_name(
         F.col("DistrictCd"), F.col("Year"), F.col("Month")).alias("workbook"))
     manifest = write_workbooks(fetch_records(audit_fetches(used)), folder,
                                TICKET_FIELDS, names=names)
-    missing = asked.join(chosen.select(*SLICE), SLICE, "left_anti")
+    missing = asked.join(good.select(*SLICE), SLICE, "left_anti")
     manifest.write.mode("overwrite").parquet(f"{report_path}/manifest")
     missing.write.mode("overwrite").parquet(f"{report_path}/missing")
     written = spark.read.parquet(f"{report_path}/manifest")
@@ -89,7 +95,16 @@ def land(spark: SparkSession, bodies: DataFrame, slices: DataFrame,
     if n_missing:
         log.warning("%d requested slices have no good fetch", n_missing)
     rows = landed_rows(spark, folder, written)
-    return Landing(rows, written, missed)
+    return Landing(rows, written, missed, oversized)
+
+
+def warn_if_oversized(slices: DataFrame, most: int = MAX_RECORDS) -> DataFrame:
+    """The slices with more than ``most`` records, each named in a warning."""
+    over = slices.where(F.col("records") > most).select(*SLICE, "records")
+    for row in over.collect():
+        log.warning("not landed, as a workbook holds %d records: %s", most,
+                    row.asDict())
+    return over
 
 
 def landed_rows(spark: SparkSession, folder: str,
@@ -169,8 +184,10 @@ def request_slices(slices: DataFrame, url_template: str, path: str,
 
 
 def land_replies(spark: SparkSession, replies: DataFrame, slices: DataFrame,
-                 folder: str, report_path: str, requests: int = 3) -> DataFrame:
-    """Land the first good reply of each slice as a workbook.
+                 folder: str, report_path: str, requests: int = 3,
+                 most: int = MAX_RECORDS) -> DataFrame:
+    """Land the first good reply of each slice as a workbook, if it has at most
+    ``most`` records; a warning names the others.
 
     The n-th request for a slice got its n-th reply by time; there are at
     most ``requests`` of them and none after a good one, and a request
@@ -202,7 +219,8 @@ def land_replies(spark: SparkSession, replies: DataFrame, slices: DataFrame,
      .write.parquet(f"{report_path}/slices"))
     report = spark.read.parquet(f"{report_path}/slices")
 
-    landed = report.where("fetch_id is not null")
+    warn_if_oversized(report, most)
+    landed = report.where(F.col("records") <= most)
     bodies = tried.select(*replies.columns).join(landed.select("fetch_id"),
                                                  "fetch_id", "left_semi")
     names = landed.select(workbook_name(

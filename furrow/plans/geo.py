@@ -10,8 +10,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.blocks import block_dimension, geocode_names
 from ..operators.dedupe import desc_long, desc_time, pick_first
 from ..session import checkpoint_root
+from ..sources.files import BLOCK_LINES, block_lines
+from ..sources.tables import read_kept
 
 log = logging.getLogger(__name__)
 
@@ -232,6 +235,36 @@ def call_geocoder(names: DataFrame, geocoder: Geocoder,
     return names.select("BlockName").distinct().mapInPandas(run, PLACE_SCHEMA)
 
 
+def geocode_new(names: DataFrame, points: DataFrame, path: str,
+                find_places: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Look up each of ``names`` once that, ignoring case, is in neither the
+    block file ``points`` nor its lines kept at ``path``, and add a line for it
+    there, ``N.A`` for a miss.  Returns the block file with all lines.
+
+    ``find_places`` takes new names and returns places like the stored lookup.
+    """
+    spark = names.sparkSession
+    known = block_dimension(
+        points.unionByName(read_kept(spark, path, BLOCK_LINES)))
+    new = names.join(known, F.lower(names["BlockName"]) == known["block_key"],
+                     "left_anti")
+    block_lines(geocode_names(new, find_places(new))) \
+        .write.mode("append").parquet(path)
+    return points.unionByName(read_kept(spark, path, BLOCK_LINES))
+
+
+def answered(names: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` places of ``names``, with one row without coordinates for each
+    name that has none."""
+    return names.join(found, names["BlockName"] == found["query_name"],
+                      "left").select(
+        F.col("BlockName").alias("query_name"),
+        F.coalesce("candidate_rank", F.lit(1)).alias("candidate_rank"),
+        "display_name", "latitude", "longitude", "place_class",
+        F.coalesce("looked_up_at", F.current_timestamp())
+        .alias("looked_up_at"))
+
+
 def gazetteer_places(names: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Answers from a stored gazetteer table (BlockName, latitude,
     longitude), matched ignoring case: a join, no Python."""

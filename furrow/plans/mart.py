@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators.blocks import dimension_audit, warn_on_audit
 from ..operators.calendar import calendar_days
-from ..operators.columns import any_null
-from ..operators.quality import (GATE_COLUMNS, GateFailed, enforce_gate,
+from ..operators.quality import (GateFailed, any_null, enforce_gate,
                                  null_gate, with_reasons)
 from ..schemas import MART_COLUMNS, MART_SCHEMA, STAGED_SCHEMA
 from ..sources.published import publish, read_published
@@ -77,9 +76,8 @@ def read_set_aside(spark, path: str) -> DataFrame:
 
 def split_by_gate(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(tickets that pass the null gate, the others with their reasons)."""
-    failing = any_null(list(GATE_COLUMNS))
-    return (staged.where(~failing),
-            with_reasons(staged).where(failing))
+    return (staged.where(~any_null()),
+            with_reasons(staged).where(any_null()))
 
 
 def publish_mart(staged: DataFrame, points: DataFrame, mart: DataFrame,

@@ -398,7 +398,7 @@ def geocode_misses(raw: DataFrame, places: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- further reports
 
-def season_crop_profile(raw: DataFrame, staged: DataFrame) -> DataFrame:
+def season_crop_profile(raw: DataFrame) -> DataFrame:
     """Tickets per cleaned season, crop and ticket year (NULLs grouped).
 
     Season is not kept in staging, so it is cleaned here from the raw rows

@@ -50,12 +50,12 @@ backfill_names AS (
   FROM backfill_good
 ),
 raw_all AS (
-  SELECT 'wb' AS src, workbook, Season, Sector, Category, Crop, QueryType, QueryText,
+  SELECT 'wb' AS src, NULL AS fetch_id, workbook, Season, Sector, Category, Crop, QueryType, QueryText,
          KccAns, StateName, DistrictName, BlockName, CreatedOn FROM ticket_rows
   UNION ALL
-  SELECT 'api', f.workbook, f.Season, f.Sector, f.Category, f.Crop, f.QueryType,
-         f.QueryText, f.KccAns, f.StateName, f.DistrictName, f.BlockName, f.CreatedOn
-  FROM fields f JOIN good g ON f.fetch_id = g.fetch_id
+  SELECT CASE WHEN fetch_id IN (SELECT fetch_id FROM good) THEN 'api' ELSE 'earlier' END,
+         fetch_id, workbook, Season, Sector, Category, Crop, QueryType, QueryText,
+         KccAns, StateName, DistrictName, BlockName, CreatedOn FROM fields
 ),
 lookup AS (
   SELECT source_key, target_text, stored_at FROM (
@@ -65,7 +65,7 @@ lookup AS (
     FROM translation_memory WHERE target_text IS NOT NULL) WHERE rn = 1
 ),
 cleaned0 AS (
-  SELECT src, workbook,
+  SELECT src, fetch_id, workbook,
          trim(lower(Sector), ' ') AS Sector,
          trim(lower(Category), ' ') AS Category,
          trim(lower(QueryType), ' ') AS QueryType,
@@ -93,13 +93,13 @@ cleaned AS (
     FROM cleaned0)
 ),
 staged_all AS (
-  SELECT c.src, c.workbook, c.Sector, c.Category, c.QueryType, c.QueryText, c.StateName,
+  SELECT c.src, c.fetch_id, c.workbook, c.Sector, c.Category, c.QueryType, c.QueryText, c.StateName,
          c.DistrictName, c.BlockName, c.kcc, c.Crops, c.createdTime, c.convertedDate,
          c.createdMonth, c.createdDay, c.createdHour, l.target_text AS kccEng
   FROM cleaned c LEFT JOIN lookup l ON c.kcc = l.source_key
 ),
-staged AS (SELECT * EXCLUDE (src) FROM staged_all WHERE src = 'wb'),
-api_staged AS (SELECT * EXCLUDE (src) FROM staged_all WHERE src = 'api'),
+staged AS (SELECT * EXCLUDE (src, fetch_id) FROM staged_all WHERE src = 'wb'),
+api_staged AS (SELECT * EXCLUDE (src, fetch_id) FROM staged_all WHERE src = 'api'),
 refreshed_staged AS (
   SELECT * FROM staged WHERE workbook NOT IN (SELECT workbook FROM backfill_names)
   UNION ALL

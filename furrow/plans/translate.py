@@ -1,4 +1,6 @@
-"""Calls to an external translator for answers the memory lacks."""
+"""Calls to an external translator for answers the memory lacks.
+
+Replies are kept at a path, failures included, so no text is sent twice."""
 
 from __future__ import annotations
 
@@ -6,6 +8,10 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.text import space_trim
+from ..sources.tables import read_kept
 
 MEMORY_SCHEMA = ("source_text string, target_text string, "
                  "source_lang string, target_lang string, stored_at timestamp")
@@ -40,6 +46,28 @@ def call_translator(texts: DataFrame, translator: Translator,
     return texts.select("kcc").distinct().mapInPandas(run, MEMORY_SCHEMA)
 
 
-def append_to_memory(new_rows: DataFrame, memory_path: str) -> None:
-    """Append translations to a stored memory table (computed once)."""
-    new_rows.write.mode("append").parquet(memory_path)
+def from_memory(texts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Replies taken from a translation lookup instead of a translator."""
+    known = lookup.select("source_key", "target_text")
+    return (texts.join(known, texts["kcc"] == known["source_key"], "left")
+            .select(F.col("kcc").alias("source_text"), "target_text",
+                    F.lit("te").alias("source_lang"),
+                    F.lit("en").alias("target_lang"),
+                    F.current_timestamp().alias("stored_at")))
+
+
+def translate_new(texts: DataFrame, memory: DataFrame, path: str,
+                  translate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Have each distinct ``kcc`` of ``texts`` translated once that is neither
+    empty nor a source text of ``memory`` or of the replies kept at ``path``,
+    and add the replies there.  Returns the memory with all replies.
+
+    ``translate`` takes new texts and returns translation-memory rows.
+    """
+    spark = texts.sparkSession
+    known = memory.unionByName(read_kept(spark, path, MEMORY_SCHEMA)).select(
+        space_trim("source_text").alias("_known"))
+    new = texts.where("kcc != ''").select("kcc").distinct()
+    translate(new.join(known, new["kcc"] == known["_known"], "left_anti")) \
+        .write.mode("append").parquet(path)
+    return memory.unionByName(read_kept(spark, path, MEMORY_SCHEMA))

@@ -60,9 +60,9 @@ def audit_fetches(bodies: DataFrame) -> DataFrame:
 
 
 def good_fetch_ids(audited: DataFrame) -> DataFrame:
-    """(slice, fetch_id, fetched_at) of each slice's good fetch."""
+    """(slice, fetch_id, fetched_at, records) of each slice's good fetch."""
     ok = (audited.where(F.col("outcome") == "ok")
-          .select(*SLICE, "fetch_id", "fetched_at"))
+          .select(*SLICE, "fetch_id", "fetched_at", "records"))
     return pick_first(ok, SLICE,
                       [desc_time("fetched_at"), desc_long("fetch_id")])
 

@@ -9,6 +9,7 @@ from ..schemas import CALENDAR_AVRO_SCHEMA
 from .tables import matching_paths
 
 MISSING_TEXT = "N.A"
+BLOCK_LINES = "BlockName string, latitude string, longitude string"
 # Spark's built-in Avro data source, addressed by class name.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -38,18 +39,23 @@ def write_blocks_csv(blocks: DataFrame, path: str,
         if if_exists == "error":
             raise FileExistsError(f"block file already exists: {path}")
         return 0
-    coordinates = [F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT))
-                   .alias(c) for c in ("latitude", "longitude")]
-    (blocks.select("BlockName", *coordinates).write
+    (block_lines(blocks).write
      .mode("overwrite" if stopped else "errorifexists")
      .options(**_CSV_OPTIONS).csv(path))
     return read_blocks_text(spark, path).count()
 
 
+def block_lines(blocks: DataFrame) -> DataFrame:
+    """Blocks as the text of a block file's lines, with ``N.A`` for missing
+    coordinates."""
+    return blocks.select("BlockName", *[
+        F.coalesce(F.col(c).cast("string"), F.lit(MISSING_TEXT)).alias(c)
+        for c in ("latitude", "longitude")])
+
+
 def read_blocks_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a block CSV as text, ``N.A`` included."""
-    return (spark.read.options(**_CSV_OPTIONS)
-            .schema("BlockName string, latitude string, longitude string")
+    return (spark.read.options(**_CSV_OPTIONS).schema(BLOCK_LINES)
             .csv(path))
 
 

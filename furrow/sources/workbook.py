@@ -39,6 +39,8 @@ from . import storage
 
 # Rows a worksheet can hold, header included.
 MAX_SHEET_ROWS = 1_048_576
+# Records that fit one workbook.
+MAX_RECORDS = MAX_SHEET_ROWS - 1
 # Zip comment of workbooks written here: their sheet has one known layout
 # (inline-string cells only), which the reader decodes on a fast path.
 OWN_LAYOUT_MARK = b"furrow inline-string sheet 1"

@@ -30,13 +30,14 @@ from pyspark.sql import types as T
 
 from ..functions.text import clean
 from ..operators.lookup import broadcast_if_small
+from ..plans.extract import warn_if_oversized
 from ..plans.staging import stage
 from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA,
                        TICKET_FIELDS)
 from ..sources.api import (SLICE, audit_fetches, fetch_records,
                            good_fetch_ids, workbook_name)
 from ..sources import storage
-from ..sources.workbook import read_workbooks, write_workbooks
+from ..sources.workbook import MAX_RECORDS, read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -146,7 +147,8 @@ class SliceLander:
                    .select(*SLICE, workbook_name(F.col("DistrictCd"),
                                                  F.col("Year"),
                                                  F.col("Month"))
-                           .alias("workbook"), "fetch_id", "fetched_at"))
+                           .alias("workbook"), "fetch_id", "fetched_at",
+                           "records"))
         winners = winners.persist()
         try:
             if winners.limit(1).count() == 0:
@@ -156,9 +158,12 @@ class SliceLander:
                                   "left_semi")
             records = fetch_records(chosen).select(
                 "fetch_id", *RAW_COLUMNS)
-            manifest = write_workbooks(records, f"{self.root}/workbooks",
-                                       TICKET_FIELDS,
-                                       names=winners.select("workbook"))
+            # A slice too long for a workbook is staged all the same.
+            warn_if_oversized(winners)
+            fits = F.col("records") <= MAX_RECORDS
+            manifest = write_workbooks(
+                fetch_records(chosen.where(fits)), f"{self.root}/workbooks",
+                TICKET_FIELDS, names=winners.where(fits).select("workbook"))
             (manifest.write.mode("overwrite")
              .parquet(f"{self.root}/manifests/batch={batch_id}"))
             staged = stage(records, self.lookup, keep=["fetch_id"]).persist()

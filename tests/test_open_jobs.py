@@ -94,6 +94,50 @@ def test_translate_live_appends_each_miss_once(spark, sf001):
     assert translate.latin_passthrough(["abc", "వే"]) == ["abc", None]
 
 
+def test_second_live_run_sends_nothing(spark, sf001, tmp_path):
+    sent = spark.sparkContext.accumulator(0)
+
+    def translator(texts):
+        sent.add(len(texts))
+        return [None] * len(texts)
+
+    def geocoder(names):
+        sent.add(len(names))
+        return [[] for _ in names]
+    for run in (1, 2):
+        jobs.translate_answers_live(spark, sf001, translator,
+                                    str(tmp_path / "translations"))
+        jobs.geocode_blocks_live(spark, sf001, geocoder,
+                                 str(tmp_path / "places"))
+        if run == 1:
+            first = sent.value
+    assert sent.value == first == (
+        jobs.translation_misses(spark, sf001).count()
+        + jobs.geocode_misses(spark, sf001).count()) > 0
+
+
+def test_second_monthly_run_sends_nothing(spark, sf0001, tmp_path):
+    sent = spark.sparkContext.accumulator(0)
+
+    def translator(texts):
+        sent.add(len(texts))
+        return [t.upper() if t.isascii() else None for t in texts]
+
+    def geocoder(names):
+        # Made-up answers standing in for a geocoding service.
+        sent.add(len(names))
+        return [[(f"{n}, X", 1.0, 2.0, "village")] if n[0] < "M" else []
+                for n in names]
+    found = []
+    for _ in range(2):
+        mart = jobs.monthly_run(spark, sf0001, str(tmp_path),
+                                translator=translator, geocoder=geocoder)
+        found.append((sent.value, sorted(map(str, mart.collect()))))
+    assert found[0] == found[1] and found[0][0] > 0
+    plain = spark.read.parquet(f"{tmp_path}/mart")
+    assert plain.count() == len(found[0][1])
+
+
 def test_geocode_live_places_resolve_misses(spark, sf001):
     added = jobs.geocode_blocks_live(spark, sf001)
     misses = {r.BlockName for r in jobs.geocode_misses(spark, sf001).collect()}
@@ -180,3 +224,35 @@ def test_forecast_backtest(spark, sf001):
         assert r.mae >= 0 and r.mean_actual >= 0
     big = max(rows, key=lambda r: r.mean_actual)
     assert big.mae < big.mean_actual
+
+
+def test_outbreaks_run_until_the_limit_is_reached(spark):
+    """Weekly tickets of made-up districts, written out from week 0."""
+    import datetime as dt
+
+    from furrow.plans.advice import outbreaks
+    weeks = {
+        # Limit of week 8 is 1; 9 goes on, 10 only equals the limit.
+        "a": [1] * 8 + [6, 2, 1, 0, 9],
+        # A surge within an outbreak starts none; the last one runs on.
+        "b": [0] * 8 + [5, 30, 2, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 0, 7],
+        None: [2] * 8 + [2, 5],
+        "quiet": [9] * 20,
+    }
+    rows = [(name, "rice", dt.date(2023, 1, 2) + dt.timedelta(7 * w + i % 7),
+             ["why", "how", None, ""][i % 4])
+            for name, counts in weeks.items()
+            for w, n in enumerate(counts) for i in range(n)]
+    staged = spark.createDataFrame(
+        rows, "DistrictName string, Crops string, convertedDate date, "
+              "QueryText string")
+
+    def monday(w):
+        return dt.date(2023, 1, 2) + dt.timedelta(7 * w)
+    got = {tuple(r) for r in outbreaks(staged).collect()}
+    assert got == {
+        ("a", "rice", monday(8), monday(9), 2, 8, 6, "how"),
+        ("a", "rice", monday(12), monday(12), 1, 9, 9, "why"),
+        ("b", "rice", monday(8), monday(10), 3, 37, 30, "why"),
+        ("b", "rice", monday(22), monday(22), 1, 7, 7, "how"),
+        (None, "rice", monday(9), monday(9), 1, 5, 5, "why")}

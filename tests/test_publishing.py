@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow import jobs
 from furrow.__main__ import main
-from furrow.plans import mart, staging
+from furrow.plans import extract, mart, staging
 from furrow.sources import files
 from furrow.sources.published import publish, read_published
 
@@ -75,6 +75,27 @@ def test_published_and_set_aside_tickets_add_up(spark, sf0001, tmp_path):
         assert not aside.isEmpty()
 
 
+def test_oversized_slice_is_reported_and_others_land(spark, sf0001, tmp_path,
+                                                     caplog):
+    inp = jobs.Inputs(spark, sf0001)
+    slices = extract.backfill_slices(inp.districts, 6, 12, 2024)
+    sizes = {r.workbook: r.rows for r in jobs.workbook_manifest(
+        spark, sf0001).collect()}
+    most = sorted(sizes.values())[-2]
+    landed = extract.land(spark, inp.bodies, slices, f"{tmp_path}/workbooks",
+                          f"{tmp_path}/reports", most)
+    fits = {w: n for w, n in sizes.items() if n <= most}
+    assert {r.workbook: r.rows for r in landed.manifest.collect()} == fits
+    assert landed.oversized.count() == len(sizes) - len(fits) == 1
+    assert "not landed" in caplog.text
+    report = extract.land_replies(spark, inp.bodies, slices,
+                                  f"{tmp_path}/again", f"{tmp_path}/replies",
+                                  most=most)
+    assert report.where("fetch_id is not null").count() == len(sizes)
+    assert extract.landed_in_folder(spark, f"{tmp_path}/again").count() == \
+        len(fits)
+
+
 def test_command_line_keeps_the_mart_when_the_gate_fails(spark, sf0001,
                                                          tmp_path):
     place = str(tmp_path / "mart")

@@ -59,6 +59,57 @@ def test_stream_views_match_batch_rules(spark, sf001):
     assert daily.agg(F.sum("tickets")).collect()[0][0] == staged.count()
 
 
+def test_overdue_months_alarm_once_across_restarts(spark, tmp_path):
+    import datetime as dt
+
+    from furrow.streaming import overdue
+    good = '{"Response": "ok", "data": []}'
+
+    def fetch(i, month, day, status=200, year="2024"):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+        return i, "01", year, month, status, at, good
+    schema = ("fetch_id long, DistrictCd string, Year string, Month string, "
+              "status int, fetched_at timestamp, body string")
+    parts = [
+        # March came late, June at once; nobody asked for April and May.
+        [fetch(1, "3", 80), fetch(2, "03", 91, 503), fetch(3, "3", 97)],
+        [fetch(4, "6", 182), fetch(5, "13", 400), fetch(6, "x", 400)],
+        [fetch(7, "4", 183)],
+    ]
+    seen = []
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+            f"{tmp_path}/in/part{i}")
+        stream = landing.read_fetch_stream(spark, f"{tmp_path}/in/*",
+                                           spark.createDataFrame([], schema)
+                                           .schema)
+        overdue.watch_slices(spark, stream, f"{tmp_path}/out", 5)
+        seen.append(sorted((r.month, r.due_at) for r in overdue.alarms(
+            spark, f"{tmp_path}/out").collect()))
+    march, april, may = ((m, dt.datetime(2024, m + 1, 6)) for m in (3, 4, 5))
+    assert seen == [[march], [march, april, may], [march, april, may]]
+    got = {r.month: tuple(r)[4:] for r in overdue.overdue_slices(
+        spark, f"{tmp_path}/out", 5).collect()}
+    assert got == {3: (2, "http_error", parts[0][2][5]),
+                   4: (0, None, parts[2][0][5]), 5: (0, None, None)}
+
+
+def test_replaced_table_is_read_again(spark, sf0001, tmp_path):
+    import shutil
+    bodies = spark.read.parquet(f"{sf0001}/api_bodies.parquet")
+    bodies.where("fetch_id % 2 = 0").coalesce(1).write.parquet(
+        f"{tmp_path}/half")
+    (half,) = (tmp_path / "half").glob("*.parquet")
+    data = tmp_path / "data"
+    data.mkdir()
+    for source in (half, f"{sf0001}/api_bodies.parquet"):
+        shutil.copy(source, data / "api_bodies.parquet")
+        (data / ".api_bodies.parquet.crc").unlink(missing_ok=True)
+        health = jobs.stream_fetch_health(spark, str(data))
+        assert health.agg(F.sum("fetches")).first()[0] == \
+            spark.read.parquet(str(source)).count()
+
+
 class _Crash(RuntimeError):
     pass
 
