@@ -26,8 +26,14 @@ def found(text):
 @pytest.mark.parametrize("text, expected", [
     ("call +1 (826) 555-4081 190.137.223.204 now",
      [("ip", "190.137.223.204"), ("phone", "+1 (826) 555-4081")]),
-    ("2353820953013749 4550997810720808",
-     [("card", "2353820953013749"), ("card", "4550997810720808")]),
+    ("2353820953013745 4550997810720808",
+     [("card", "2353820953013745"), ("card", "4550997810720808")]),
+    ("4550 9978 1072 0808 12 27, +1 (826) 555-4081 10.1.2.3",
+     [("ip", "10.1.2.3"), ("card", "4550 9978 1072 0808"),
+      ("phone", "+1 (826) 555-4081")]),
+    ("to anna@müller.de, пётр@почта.рф.",
+     [("email", "anna@müller.de"), ("email", "пётр@почта.рф")]),
+    ("größe@höher or @zoë at 5@é", []),
     ("in 2023-05-01 at 10 20 30 40 50, version 2.0.1", []),
     ("", []), ("no numbers", []), ("1" * 5000, []),
 ])
@@ -35,6 +41,24 @@ def test_model_separates_numbers(text, expected):
     assert found(text) == expected
 
 
+def test_ordinary_numbers_are_no_cards():
+    """Made-up orders, times, book numbers, table cells and years."""
+    rng = random.Random(1)
+
+    def digits(n):
+        return str(rng.randrange(10 ** (n - 1), 10 ** n))
+    formats = [lambda: digits(16), lambda: f"17{digits(11)}",
+               lambda: f"978-{digits(1)}-{digits(5)}-{digits(3)}-{digits(1)}",
+               lambda: " ".join(digits(4) for _ in range(4)),
+               lambda: " ".join(f"20{digits(2)}" for _ in range(9)),
+               lambda: " ".join(digits(16) for _ in range(6))]
+    for write in formats:
+        for _ in range(100):
+            text = f"no {write()} done"
+            base, spans = all_spans(text, train_spans())
+            assert spans == base, text
+
+
 def test_masking_and_counts(spark):
     docs = documents(spark, ["mail a@b.org or +1 (017) 555-7713.", "clean"])
     masked = {r.doc_id: r.m for r in docs.select(
