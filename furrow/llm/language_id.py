@@ -9,7 +9,6 @@ which the centroids were made of.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,8 @@ from .common import stored, whole_texts
 UNKNOWN = "und"
 PLACES = 4096
 _FULL_LENGTH = 400  # distinct trigrams of a text that is judged in full
-_LETTER = re.compile(r"[^\W\d_]")
+#: Languages whose few numbers are sent to every task.
+_MOST_SENT = 100_000
 _SPACED = np.arange(256, dtype=np.uint32)
 _SPACED[[b for b in range(128) if not chr(b).isalpha()]] = 32
 
@@ -85,8 +85,21 @@ def fit_languages(labelled: DataFrame, per_language: int = 400,
     rows = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")) \
         .withColumn("hash", F.xxhash64("text"))
+
+    def per_language_join(frame: DataFrame, numbers: DataFrame, n: int):
+        return frame.join(F.broadcast(numbers) if n <= _MOST_SENT else numbers,
+                          "lang")
+
+    # A hash limit leaves about twice the texts needed, so ranking them is
+    # little work however many a language has.
+    many = stored(rows.groupBy("lang").agg(
+        F.approx_count_distinct("hash").alias("n")).select("lang", (
+            F.least(F.lit(1.0), (2 * per_language + 100) / F.col("n"))
+            * 2.0 ** 64 - 2.0 ** 63).alias("highest")), "language-sizes")
     smallest = stored(
-        rows.select("lang", "hash").distinct().withColumn(
+        per_language_join(rows, many, many.count())
+        .where(F.col("hash").cast("double") <= F.col("highest"))
+        .select("lang", "hash").distinct().withColumn(
             "n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("n") <= per_language), "language-texts")
     found = smallest.where("n = 1").count()
@@ -97,19 +110,19 @@ def fit_languages(labelled: DataFrame, per_language: int = 400,
     share = max(1, min(per_language, 20 * per_language // found))
     limits = smallest.where(F.col("n") <= share).groupBy("lang").agg(
         F.max("hash").alias("limit"))
-    sample = rows.join(F.broadcast(limits), "lang").where("hash <= limit") \
+    sample = per_language_join(rows, limits, found).where("hash <= limit") \
         .select("text", "lang")
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield pd.DataFrame({"lang": part["lang"], "counts": [
-                np.minimum(trigram_counts(t), 65535).astype("<u2").tobytes()
+                trigram_counts(t).astype("<u4").tobytes()
                 for t in part["text"]]})
     # Copies of one text are one example.
     got = sample.dropDuplicates().mapInPandas(
         count, "lang string, counts binary").toPandas() \
         .sort_values(["lang", "counts"])
-    counts = np.stack([np.frombuffer(c, "<u2") for c in got["counts"]])
+    counts = np.stack([np.frombuffer(c, "<u4") for c in got["counts"]])
     seen = (counts > 0).sum(0)
     idf = (np.log((1 + len(counts)) / (1 + seen)) + 0.1).astype(np.float32)
     vectors = _vectors(counts, idf)
@@ -127,7 +140,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400,
 
 def predict(text: str | None, model: LanguageModel) -> tuple[str, float, bool]:
     """Language, cosine and whether the text is too far from every language."""
-    if not text or not model.languages or not _LETTER.search(text):
+    if not text or not model.languages or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, True
     counts = trigram_counts(text)
     near = model.centroids @ _vectors(counts, model.idf)

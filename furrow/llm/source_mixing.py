@@ -15,10 +15,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import WORD, stored
+from .common import WORD, stored, whole_texts
+from .topics import fit_topics, topic_of
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +30,6 @@ MARGINS = ("source", "lang", "topic")
 CELLS_IN_DRIVER = 200_000
 
 
-def content_topic(text: Column) -> Column:
-    """A coarse topic from the form of a text: ``legal`` (names a licence),
-    ``table`` (cells between bars), ``data`` (many digits or symbols) or
-    ``prose``.  Null and empty texts are ``prose``."""
-    n = F.greatest(F.length(text), F.lit(1))
-    marks = F.regexp_count(text, F.lit(r"[0-9#*$%&=<>{}]"))
-    bars = F.regexp_count(text, F.lit(r"[|]"))
-    return (F.when(text.rlike("(?i)licensed under"), "legal")
-            .when(50 * bars > n, "table").when(20 * marks > n, "data")
-            .otherwise("prose"))
-
-
 def _share_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Present shares raised to ``power``: below 1 large values give way to
     small ones."""
@@ -51,15 +40,17 @@ def _share_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
 
 
 def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
-         tolerance: float = 0.005, most_rounds: int = 20) -> DataFrame:
+         tolerance: float = 0.005, most_rounds: int = 200) -> DataFrame:
     """Add ``weight`` to (margins, tokens) cells so that the weighted tokens
     have the target shares.  A ``weight`` that is there is where it starts.
 
     ``targets`` holds (margin, target) rows per margin, in shares of 1; cells
     whose value has no target get weight 0.  Stops when every share is within
-    ``tolerance`` of its target, relative to it, or after ``most_rounds`` (if
-    the targets can't hold together, the last margin's hold).
+    ``tolerance`` of its target, relative to it.  Targets that can't hold
+    together stop getting closer; then the last margin's hold, and a warning
+    names those that don't.
     """
+    before = float("inf")
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     if "weight" not in cells.columns:
         cells = cells.withColumn("weight", F.lit(1.0))
@@ -81,12 +72,25 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame],
         off = cells.agg(F.max("_worst")).first()[0] or 0.0
         cells = cells.drop("_worst", *(f"_{m}" for m in targets))
         if off <= tolerance:
+            return cells
+        if off > 0.999 * before:
             break
-    else:
-        log.warning("shares are off their targets by up to %.1f %%", 100 * off)
+        before = off
+    for margin, target in targets.items():
+        share = cells.groupBy(margin).agg(
+            (F.sum(F.col("tokens") * F.col("weight")) / total).alias("share"))
+        _warn_off_target(margin, share.join(target, margin).where(
+            F.abs(F.col("share") - F.col("target"))
+            > tolerance * F.col("target")).limit(20).collect())
     return cells
 
 
+def _warn_off_target(margin: str, rows: list) -> None:
+    for value, share, target in rows:
+        log.warning("%s %r has a share of %.4f instead of %.4f", margin, value,
+                    share, target)
+
+
 def rake_in_driver(cells: pd.DataFrame, targets: Mapping[str, pd.Series],
                    start: np.ndarray, tolerance: float = 0.005,
                    most_rounds: int = 1000) -> np.ndarray:
@@ -94,14 +98,14 @@ def rake_in_driver(cells: pd.DataFrame, targets: Mapping[str, pd.Series],
     ``targets`` holds a share per value of each margin."""
     tokens = cells["tokens"].to_numpy(float)
     total, weight = tokens.sum() or 1.0, start.astype(float)
-    margins = []
+    margins, before = [], np.inf
     for name, target in targets.items():
         code, values = pd.factorize(cells[name])
-        margins.append((code, target.reindex(values).fillna(0.0).to_numpy()))
-    off = 0.0
+        margins.append((code, target.reindex(values).fillna(0.0).to_numpy(),
+                        name, values))
     for _ in range(most_rounds):
         off = 0.0
-        for code, target in margins:
+        for code, target, *_ in margins:
             share = np.bincount(code, tokens * weight, len(target)) / total
             factor = np.divide(target, share, np.zeros_like(share),
                                where=share > 0)
@@ -110,7 +114,14 @@ def rake_in_driver(cells: pd.DataFrame, targets: Mapping[str, pd.Series],
                       .max(initial=0.0))
         if off <= tolerance:
             return weight
-    log.warning("shares are off their targets by up to %.1f %%", 100 * off)
+        if off > 0.999 * before:
+            break
+        before = off
+    for code, target, name, values in margins:
+        share = np.bincount(code, tokens * weight, len(target)) / total
+        _warn_off_target(name, [
+            (values[i], share[i], target[i]) for i in np.flatnonzero(
+                np.abs(share - target) > tolerance * target)[:20]])
     return weight
 
 
@@ -234,7 +245,8 @@ def mix_sources(docs: DataFrame,
     margin without any is raked to its present shares raised to ``power`` and
     scaled to 1.  Returns the sampled rows with their columns and ``topic``,
     ``n_tokens``, ``weight`` and ``keep_probability`` (those of the same names
-    are replaced, but a ``topic`` column is used).
+    are replaced, but a ``topic`` column is used; without one, topics are
+    learned from the words).
 
     The sample has about ``tokens`` tokens.  Without that number it is as large
     as it can be if at most the share ``lacking`` of its tokens has to come from
@@ -248,13 +260,15 @@ def mix_sources(docs: DataFrame,
     own = [c for c in docs.columns
            if c not in ("topic", "n_tokens", "weight", "keep_probability")]
     text = F.coalesce("text", F.lit(""))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(""))
     topic = F.coalesce(F.col("topic").cast("string"), F.lit("")) \
-        if "topic" in docs.columns else content_topic(text)
-    rows = docs.select(
+        if "topic" in docs.columns else topic_of(text, lang, fit_topics(docs))
+    rows = stored(whole_texts(docs).select(
         *own, topic.alias("topic"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_tokens"),
         *(F.coalesce(F.col(m).cast("string"), F.lit("")).alias(f"_at_{m}")
-          for m in MARGINS[:2])).withColumn("_at_topic", F.col("topic"))
+          for m in MARGINS[:2])).withColumn("_at_topic", F.col("topic")),
+        "mixing-documents")
     cells = stored(rows.groupBy(*(F.col(f"_at_{m}").alias(m) for m in MARGINS))
                    .agg(F.sum("n_tokens").alias("tokens")), "mixing-cells")
     few = cells.limit(CELLS_IN_DRIVER + 1).toPandas()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from furrow.llm.personal_data import (KINDS, all_spans, find_personal_data,
                                       mask_personal_data, train_spans)
 from furrow.llm.quality_rules import fit_beta_prior
 from furrow.llm.source_mixing import mix_sources
+from furrow.llm.topics import fit_topics, topic_of
 from furrow.llm.toxicity import fit_toxicity, score_toxicity
 
 from .rows import documents, empty, prose
@@ -79,8 +82,8 @@ def test_languages_held_out(spark, sf001):
     assert held_out.where("rejected").count() <= 0.01 * held_out.count()
     foreign = "".join(map(chr, range(0x4E00, 0x5200)))
     odd = {r.doc_id: r for r in identify_languages(
-        documents(spark, ["123 !?", foreign]), model).collect()}
-    for i in (0, 900, 901, 902):
+        documents(spark, ["123 !?", foreign, "½ ③ ² Ⅷ"]), model).collect()}
+    for i in (0, 2, 900, 901, 902):
         assert (odd[i].lang_pred, odd[i].score, odd[i].rejected) == (
             "und", 0.0, True)
     assert odd[1].rejected and odd[1].lang_pred != "und"
@@ -142,6 +145,54 @@ def test_mixing_reaches_targets(spark):
     assert again.select("doc_id").exceptAll(mixed.select("doc_id")).isEmpty()
 
 
+def test_raking_matches_brute_force_and_names_what_fails(caplog):
+    """Against plain scaling, cell by cell."""
+    rng = random.Random(2)
+    cells = pd.DataFrame([(s, lang, t, rng.randint(1, 999)) for s in "ab"
+                          for lang in "xyz" for t in "pq"],
+                         columns=["source", "lang", "topic", "tokens"])
+    targets = {"source": {"a": .7, "b": .3}, "lang": {"x": .2, "y": .2, "z": .6},
+               "topic": {"p": .5, "q": .5}}
+    series = {m: pd.Series(t) for m, t in targets.items()}
+    got = source_mixing.rake_in_driver(cells, series, np.ones(len(cells)), 1e-9)
+    weight, total = [1.0] * len(cells), cells["tokens"].sum()
+    for _ in range(500):
+        for m, wanted in targets.items():
+            for value, share in wanted.items():
+                own = [i for i in range(len(cells)) if cells[m][i] == value]
+                has = sum(weight[i] * cells["tokens"][i] for i in own) / total
+                for i in own:
+                    weight[i] *= share / has
+    assert got == pytest.approx(weight)
+    assert not caplog.records
+    # Only b speaks z, so both shares can't hold.
+    source_mixing.rake_in_driver(
+        cells[(cells.lang != "z") | (cells.source == "b")], series,
+        np.ones(len(cells) - 2))
+    assert "source 'b'" in caplog.text
+
+
+def test_topics_follow_the_words(spark):
+    subjects = {"farm": "cow field plough seed barn", "sea": "ship wave sail",
+                "law": "judge court appeal verdict"}
+    rng = random.Random(3)
+    rows = []
+    for i in range(600):
+        subject = rng.choice(list(subjects))
+        words = [rng.choice(subjects[subject].split()) if rng.random() < 0.4
+                 else rng.choice("the of and to in it is was on as".split())
+                 for _ in range(60)]
+        rows.append((" ".join(words), subject, ["en", None][i % 2]))
+    docs = spark.createDataFrame(rows, "text string, subject string, lang string")
+    model = fit_topics(docs, topics=3)
+    named = docs.select("subject", "lang", topic_of(F.col("text"), F.col("lang"),
+                                                    model).alias("topic"))
+    pure = named.groupBy("lang", "topic", "subject").count() \
+        .groupBy("lang", "topic").agg(F.max("count").alias("n"))
+    assert pure.count() == 6
+    assert pure.agg(F.sum("n")).first()[0] >= 0.9 * len(rows)
+
+
 def test_rare_documents_do_not_thin_out_the_others(spark):
     rows = [(i, prose(i, 40), "xx" if i == 7 else ["en", "fr"][i % 4 == 0],
              "s", "t") for i in range(4000)]
