@@ -281,9 +281,9 @@ def mix_sources(docs: DataFrame,
         few = chances_in_driver(
             few, {m: s / (s.sum() or 1.0) for m, s in shares.items()},
             tokens, lacking)
-        chance = spark.createDataFrame(
+        chance = F.broadcast(spark.createDataFrame(
             few, f"{', '.join(f'{m} string' for m in MARGINS)}, tokens long, "
-            "weight double, keep_probability double")
+            "weight double, keep_probability double"))
     else:
         chance = _chances(cells, targets, power, tokens, lacking)
     chance = chance.select(*(F.col(m).alias(f"_at_{m}") for m in MARGINS),
