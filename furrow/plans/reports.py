@@ -16,7 +16,6 @@ from ..functions.text import clean, first_line, script_class, strip_whitespace
 from ..operators.blocks import best_places
 from ..operators.calendar import calendar_days
 from ..operators.dedupe import desc_long, pick_first
-from ..operators.lookup import broadcast_if_small
 from ..operators.ranking import top_k_per_group
 from ..schemas import RAW_COLUMNS
 
@@ -195,8 +194,7 @@ def unmatched_blocks_report(staged: DataFrame, blocks: DataFrame) -> DataFrame:
     """Staged block names that get no coordinates, with the reason."""
     counts = (staged.groupBy("BlockName")
               .agg(F.count(F.lit(1)).alias("tickets")))
-    dim = broadcast_if_small(blocks.select("block_key", "latitude",
-                                           "longitude"))
+    dim = blocks.select("block_key", "latitude", "longitude")
     joined = counts.join(dim, counts["BlockName"] == dim["block_key"], "left")
     reason = (F.when(F.col("block_key").isNull(), F.lit("no_dimension_row"))
               .when(F.col("latitude").isNull() | F.col("longitude").isNull(),
@@ -355,10 +353,10 @@ def district_name_check(raw: DataFrame, districts: DataFrame) -> DataFrame:
                           clean("StateName").alias("StateName"),
                           clean("DistrictName").alias("DistrictName"))
               .agg(F.count(F.lit(1)).alias("tickets")))
-    master = broadcast_if_small(districts.select(
+    master = districts.select(
         F.col("DistrictCd").alias("_cd"),
         F.lower("StateName").alias("_state"),
-        F.lower("DistrictName").alias("_district")))
+        F.lower("DistrictName").alias("_district"))
     joined = counts.join(master, counts["DistrictCd"] == master["_cd"], "left")
     ok = (F.col("StateName").eqNullSafe(F.col("_state"))
           & F.col("DistrictName").eqNullSafe(F.col("_district"))
@@ -417,9 +415,9 @@ def district_block_coverage(staged: DataFrame, blocks: DataFrame) -> DataFrame:
     """Per district: tickets, distinct named blocks (not NULL, empty or
     '0'), how many of those have coordinates, and the share of tickets that
     can be placed on the map."""
-    dim = broadcast_if_small(blocks.select(
+    dim = blocks.select(
         "block_key", (F.col("latitude").isNotNull()
-                      & F.col("longitude").isNotNull()).alias("_has")))
+                      & F.col("longitude").isNotNull()).alias("_has"))
     named = F.col("BlockName").isNotNull() & ~F.col("BlockName").isin("", "0")
     joined = staged.join(dim, staged["BlockName"] == dim["block_key"], "left")
     placed = F.coalesce(F.col("_has"), F.lit(False))
