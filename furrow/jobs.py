@@ -25,7 +25,7 @@ from .operators.lookup import broadcast_if_small
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import any_null, bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
-from .plans import advice, extract, geo, models, reports
+from .plans import advice, extract, geo, models, reports, shifts
 from .plans import mart as mart_plan
 from .plans import staging as staging_plan
 from .plans import translate as translation
@@ -1046,6 +1046,18 @@ def translation_memory_conflicts(spark: SparkSession,
     return reports.translation_memory_conflicts(inp.memory, inp.lookup())
 
 
+def changed_translations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers whose tickets were reported with another translation than
+    today's, or with none."""
+    inp = Inputs(spark, data_dir)
+    return translation.changed_translations(inp.staged(), inp.memory)
+
+
+def district_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks from which a district lastingly had more or fewer tickets."""
+    return shifts.volume_shifts(Inputs(spark, data_dir).staged())
+
+
 # ----------------------------------------------- single-operation jobs
 
 def api_month_scan(spark: SparkSession, data_dir: str, district: str = "0101",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import space_trim
@@ -38,6 +38,22 @@ def translation_lookup(memory: DataFrame) -> DataFrame:
                       [desc_time("stored_at"), F.col("target_text")])
 
 
+def translation_history(memory: DataFrame) -> DataFrame:
+    """When each translation was in use: ``source_key``, ``target_text``,
+    ``known_from`` and ``known_until`` (null for the present one).
+
+    The rules are those of :func:`translation_lookup`, applied to what was
+    stored up to a moment.
+    """
+    rows = (memory.where(F.col("target_text").isNotNull())
+            .groupBy(space_trim("source_text").alias("source_key"),
+                     F.col("stored_at").alias("known_from"))
+            .agg(F.min("target_text").alias("target_text")))
+    by_time = Window.partitionBy("source_key").orderBy("known_from")
+    return rows.select("source_key", "target_text", "known_from",
+                       F.lead("known_from").over(by_time).alias("known_until"))
+
+
 def attach_translation(tickets: DataFrame, lookup: DataFrame,
                        text_col: str = "kcc", out_col: str = "kccEng",
                        ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import space_trim
+from ..operators.lookup import translation_history
 from ..sources.tables import read_kept
 
 MEMORY_SCHEMA = ("source_text string, target_text string, "
@@ -46,6 +47,34 @@ def call_translator(texts: DataFrame, translator: Translator,
     return texts.select("kcc").distinct().mapInPandas(run, MEMORY_SCHEMA)
 
 
+def changed_translations(staged: DataFrame, memory: DataFrame) -> DataFrame:
+    """Answers that were reported with another translation than today's, or
+    with none: per answer and translation ``shown``, the number of tickets and
+    the days of the first and last.
+
+    What was shown is the translation known at the end (UTC) of a ticket's day.
+    Tickets without a day or an answer are left out.
+    """
+    # One row per answer and day, however common the answer is.
+    days = (staged.where(F.col("convertedDate").isNotNull()
+                         & (F.col("kcc") != ""))
+            .groupBy("kcc", "convertedDate", F.col("kccEng").alias("current"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("day_end", F.timestamp_seconds(
+                (F.unix_date("convertedDate") + 1).cast("long") * 86400)))
+    known = translation_history(memory)
+    shown = days.join(
+        known, (days["kcc"] == known["source_key"])
+        & (known["known_from"] < days["day_end"])
+        & (known["known_until"].isNull()
+           | (known["known_until"] >= days["day_end"])), "left")
+    return (shown.where(~F.col("target_text").eqNullSafe(F.col("current")))
+            .groupBy("kcc", F.col("target_text").alias("shown"), "current")
+            .agg(F.sum("n").alias("tickets"),
+                 F.min("convertedDate").alias("first_day"),
+                 F.max("convertedDate").alias("last_day")))
+
+
 def from_memory(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Replies taken from a translation lookup instead of a translator."""
     known = lookup.select("source_key", "target_text")

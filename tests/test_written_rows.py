@@ -140,3 +140,42 @@ def test_surges_exceed_the_usual_weeks(spark):
         "DistrictName string, Crops string, convertedDate date")
     assert [tuple(r) for r in crop_surges(staged).collect()] == [
         ("a", "rice", first + dt.timedelta(56), 5, 1.0)]
+
+
+def test_shifts_match_a_search_over_all_cuts(spark):
+    import random
+
+    from furrow.plans.shifts import volume_shifts
+    rng = random.Random(4)
+    first = dt.date(2022, 1, 3)
+    levels = {"steady": [(60, 20)], "once": [(30, 20), (30, 45)],
+              "twice": [(25, 30), (15, 60), (20, 12)], None: [(50, 2), (10, 30)]}
+    series = {name: [max(0, round(rng.gauss(mean, 3))) for weeks, mean in parts
+                     for _ in range(weeks)] for name, parts in levels.items()}
+
+    def error(part):
+        return sum((x - sum(part) / len(part)) ** 2 for x in part)
+
+    def cuts(values, start=0):
+        found = [(error(values[:k]) + error(values[k:]), k)
+                 for k in range(8, len(values) - 7)]
+        if not found:
+            return []
+        left, k = min(found)
+        if (error(values) - left) * (len(values) - 2) <= 25 * left:
+            return []
+        return [*cuts(values[:k], start), start + k,
+                *cuts(values[k:], start + k)]
+    expected = set()
+    for name, values in series.items():
+        edges = [0, *cuts(values), len(values)]
+        means = [sum(values[a:b]) / (b - a) for a, b in zip(edges, edges[1:])]
+        expected |= {(name, first + dt.timedelta(7 * at), round(a, 6), round(b, 6))
+                     for at, a, b in zip(edges[1:-1], means, means[1:])}
+    assert len(expected) == 4
+    staged = spark.createDataFrame(
+        [(name, first + dt.timedelta(7 * w + i % 7)) for name, values
+         in series.items() for w, n in enumerate(values) for i in range(n)],
+        "DistrictName string, convertedDate date")
+    assert {(r[0], r[1], round(r[2], 6), round(r[3], 6))
+            for r in volume_shifts(staged).collect()} == expected
