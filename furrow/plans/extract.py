@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.lookup import broadcast_if_small
-from ..schemas import RAW_COLUMNS, TICKET_FIELDS
+from ..schemas import RAW_COLUMNS, RAW_SCHEMA, TICKET_FIELDS
+from ..session import local_path, qualified
 from ..sources.api import (SLICE, audit_fetches, fetch_records, good_fetch_ids,
                            good_fetches, requested_slices, workbook_name)
 from ..sources.api_source import fetch_to_table
+from ..sources.tables import matching_paths
 from ..sources.workbook import MAX_RECORDS, read_workbooks, write_workbooks
 
 log = logging.getLogger(__name__)
@@ -111,9 +113,7 @@ def landed_rows(spark: SparkSession, folder: str,
                 workbooks: DataFrame) -> DataFrame:
     """Rows of the named workbooks of a landing folder (other workbooks
     already in the folder are left out)."""
-    from ..schemas import RAW_SCHEMA
-    from ..sources import storage
-    if not storage.exists(folder):
+    if not matching_paths(spark, folder):
         return spark.createDataFrame([], RAW_SCHEMA)
     return read_workbooks(spark, folder, TICKET_FIELDS,
                           only=workbooks).select(*RAW_COLUMNS)
@@ -154,10 +154,9 @@ def unlanded(slices: DataFrame, landed_workbooks: DataFrame) -> DataFrame:
 def landed_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook names already present in a landing folder (file listing
     only; contents are not read)."""
-    from ..session import local_path
-    from ..sources import storage
+    folder = qualified(spark, folder)
     root = local_path(folder).rstrip("/")
-    if not storage.exists(folder):
+    if not matching_paths(spark, folder):
         return spark.createDataFrame([], "workbook string")
     listing = (spark.read.format("binaryFile")
                .option("pathGlobFilter", "*.xlsx")

@@ -56,6 +56,17 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Python file access in tasks needs it: Spark takes a path
+    without a scheme to lie in the cluster's default storage, so that is named
+    unless it is the local disk."""
+    default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(
+        spark._jsc.hadoopConfiguration())
+    if default.getScheme() == "file" or not path.startswith("/"):
+        return path
+    return f"{default.getScheme()}://{default.getAuthority() or ''}{path}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -75,7 +86,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return qualified(spark, root)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from ..operators.lookup import broadcast_if_small
 from ..schemas import TICKET_FIELDS
-from ..session import local_path
+from ..session import local_path, qualified
 from . import storage
 
 # Rows a worksheet can hold, header included.
@@ -263,6 +263,7 @@ def write_workbooks(rows: DataFrame, folder: str,
             "workbook", *[F.lit(None).cast("string").alias(c) for c in columns],
             F.lit(False).alias("_has_row"))
         data = data.unionByName(empty)
+    folder = qualified(rows.sparkSession, folder)
     grouped = (data.repartition("workbook")
                .sortWithinPartitions("workbook", F.col("_has_row")))
     return grouped.mapInArrow(
@@ -478,6 +479,7 @@ def read_workbooks(spark: SparkSession, folder: str,
     column letters (for example ``["J"]``).  ``workbook`` is the file's
     path relative to ``folder``.  Missing cells are NULL.
     """
+    folder = qualified(spark, folder)
     files = (spark.read.format("binaryFile")
              .option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true")

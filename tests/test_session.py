@@ -40,3 +40,16 @@ print("rows", jobs.workbook_roundtrip(spark, {sf0001!r}).count())
     done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env,
                           capture_output=True, text=True, timeout=600)
     assert "rows " in done.stdout, done.stderr[-2000:]
+
+
+def test_paths_lie_in_the_default_storage(spark):
+    from furrow.session import qualified
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    assert qualified(spark, "/work/a") == "/work/a"
+    try:
+        conf.set("fs.defaultFS", "hdfs://names:8020")
+        assert qualified(spark, "/work/a") == "hdfs://names:8020/work/a"
+        assert qualified(spark, "s3a://b/a") == "s3a://b/a"
+    finally:
+        conf.set("fs.defaultFS", before)
