@@ -4,10 +4,12 @@ MinHash signatures are cut into bands; documents that agree on a band are
 candidates, and connected candidates are compared on their full n-gram sets.
 Documents with the same n-gram set are one node, so copies cost nothing.
 
-A large group of candidates is split into blocks, and every pair of blocks is
-compared in a task of its own.  A task returns a row per document: how many
-documents of the other block it is linked to, and the smallest one that its
-links lead to.  Pairs are never written out.
+A large group of candidates is split into blocks.  A document is compared with
+its own block and, in other blocks, with documents that have a candidate in its
+block.  So the work follows the number of candidates, and a long chain of texts,
+each near the next only, costs no comparison of its far ends.  A task returns a
+row per document: how many documents of the other block it is linked to, and the
+smallest one that its links lead to.  Pairs are never written out.
 """
 
 from __future__ import annotations
@@ -141,6 +143,34 @@ def _compare_blocks(threshold: float):
     return run
 
 
+def _placed(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The comparisons that each node of the candidate ``groups`` takes part in:
+    a row for its own block, and one per block that shares a band hash with it.
+
+    ``nodes`` has the band hashes (``node, bands``).
+    """
+    sizes = groups.groupBy("component").agg(F.greatest(
+        F.ceil(F.count(F.lit(1)) / _BLOCK),
+        F.ceil(F.sum("n") / _BLOCK_WORDS)).cast("int").alias("blocks"))
+    blocked = groups.join(sizes, "component").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    agreed = nodes.select("node", "bands").join(
+        blocked.where("blocks > 1").select("node", "block"), "node").select(
+        "node", "block", F.posexplode("bands").alias("band", "hash"))
+    # A set of block numbers per hash stands for all of its pairs of nodes.
+    met = agreed.groupBy("band", "hash").agg(
+        F.collect_set("block").alias("met")).where(F.size("met") > 1)
+    others = agreed.join(met, ["band", "hash"]).groupBy("node").agg(
+        F.array_distinct(F.flatten(F.collect_set("met"))).alias("others"))
+    own = F.array("block")
+    return (blocked.join(others, "node", "left")
+            .withColumn("_other", F.explode(F.array_union(
+                own, F.coalesce("others", own))))
+            .select("component", "node", "copies", "text_key", "block",
+                    F.least("block", "_other").alias("first"),
+                    F.greatest("block", "_other").alias("second")))
+
+
 def find_near_duplicates(docs: DataFrame, threshold: float = 0.8,
                          recall: float = 0.999) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, class_id, n_links``, and
@@ -178,16 +208,7 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8,
     groups = stored(connected_components(tied, ties).join(
         nodes.select("node", "copies", "n", "text_key"), "node"),
         "candidate-groups")
-    sizes = groups.groupBy("component").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / _BLOCK),
-        F.ceil(F.sum("n") / _BLOCK_WORDS)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = (groups.join(sizes, "component").withColumn("block", block)
-              .select("*", other.alias("_other"))
-              .select("component", "node", "copies", "text_key", "block",
-                      F.least("block", "_other").alias("first"),
-                      F.greatest("block", "_other").alias("second")))
+    placed = _placed(nodes, groups)
     texts = likely_in(
         docs.select(text_key(F.col("text")).alias("text_key"), "text"),
         groups, "text_key").join(groups.select("text_key"), "text_key",

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.llm import ngram_join
 from furrow.llm.chat_windows import (conversation_digests, format_windows,
                                      read_windows)
 from furrow.llm.decontaminate import find_contamination
@@ -86,6 +87,35 @@ def test_near_duplicates_match_brute_force(docs):
     assert got == expected
 
 
+def test_chain_of_near_copies_is_compared_locally(spark, monkeypatch):
+    """Each text is near the next five only, but all are one class."""
+    monkeypatch.setattr(ngram_join, "_BLOCK", 8)
+    words = prose(7, 1000).split()
+    texts = [" ".join(words[2 * i:2 * i + 100]) for i in range(400)]
+    sets = [runs(t) for t in texts]
+    near = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1
+            for a in sets]
+    got = find_near_duplicates(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.class_id for r in got} == {0}
+    assert sum(r.n_links for r in got) >= 0.998 * sum(near)
+    assert all(r.n_links <= near[r.doc_id] for r in got)
+
+    # Nodes that meet one neighbour per band.
+    rows = [(f"{i:04}", [i // 2, (i + 1) // 2], "a", 1, 10, "t")
+            for i in range(800)]
+    nodes = spark.createDataFrame(
+        rows, "node string, bands array<long>, component string, copies long, "
+        "n long, text_key string")
+    placed = ngram_join._placed(nodes, nodes.drop("bands")).cache()
+    assert placed.count() <= 3 * 800
+    meet = placed.select("node", "first", "second")
+    pairs = meet.alias("a").join(meet.alias("b"), ["first", "second"]).where(
+        "a.node < b.node").select("a.node", F.col("b.node").alias("other"))
+    assert pairs.where("int(other) = int(node) + 1").distinct().count() == 799
+    assert pairs.count() < 0.05 * 800 * 799 / 2
+
+
 def test_contamination_matches_brute_force(spark, docs, texts):
     words = texts[7].split()
     items = [(1, " ".join(words[20:60])), (2, prose(77, 30)),
