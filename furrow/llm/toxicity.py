@@ -51,13 +51,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, words: np.ndarray,
                  toxic: np.ndarray, weight: np.ndarray,
-                 most_words: int = 3000, rounds: int = 400) -> ToxicityModel:
+                 rounds: int = 400) -> ToxicityModel:
     """Maximum likelihood of the document labels with an L1 penalty.
 
     ``doc``, ``sentence`` and ``words`` have a row per distinct word of a
     sentence; ``toxic`` and ``weight`` have one per document.  Words must be
-    in three documents or more, and the ``most_words`` that differ most
-    between the two labels are used.
+    in three documents or more; all are used whose share differs between the two
+    labels by more than two standard errors.
     """
     n = len(toxic)
     rate = float(np.average(toxic, weights=weight)) if n else 0.0
@@ -72,8 +72,7 @@ def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, words: np.ndarray,
     surprise = (hits - inside * share) / np.sqrt(
         inside * share * (1 - share) + 1)
     surprise[inside < 3] = 0
-    chosen = np.sort(np.argsort(-np.abs(surprise), kind="stable")[:most_words])
-    chosen = chosen[np.abs(surprise[chosen]) > 2]
+    chosen = np.flatnonzero(np.abs(surprise) > 2)
     place = np.full(vocabulary.size, -1)
     place[chosen] = np.arange(chosen.size)
     sentences, bag = np.unique(sentence, return_inverse=True)
