@@ -25,7 +25,7 @@ from .operators.lookup import broadcast_if_small
 from .operators.lookup import translation_lookup as _translation_lookup
 from .operators.quality import any_null, bag_difference, with_reasons
 from .operators.quality import null_gate as _null_gate
-from .plans import advice, extract, geo, models, reports, shifts
+from .plans import advice, extract, geo, models, periods, reports, shifts
 from .plans import mart as mart_plan
 from .plans import staging as staging_plan
 from .plans import translate as translation
@@ -781,6 +781,17 @@ def approx_distinct_questions(spark: SparkSession, data_dir: str) -> DataFrame:
                  .alias("distinct_questions")))
 
 
+def distinct_questions_by_period(spark: SparkSession, data_dir: str,
+                                 place: str | None = None) -> DataFrame:
+    """Estimated distinct questions per district in every month, quarter and
+    year, merged from daily sketches, which stay at ``place`` for other
+    periods."""
+    path = place or _fixed_place(spark, data_dir, "question-sketches")
+    periods.publish_question_sketches(Inputs(spark, data_dir).staged(), path)
+    return periods.questions_by_period(
+        periods.read_question_sketches(spark, path))
+
+
 def approx_distinct_answers_per_month(spark: SparkSession,
                                       data_dir: str) -> DataFrame:
     """Estimated distinct answer first-lines per month."""

@@ -3,15 +3,20 @@ counts."""
 
 from __future__ import annotations
 
+import datetime
 import random
 import re
 from collections import Counter
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
+from furrow import jobs
 from furrow.operators.components import connected_components
 from furrow.operators import similarity
 from furrow.operators.similarity import jaccard_clusters, name_clusters
 from furrow.operators.sketches import frequent_items
+from furrow.plans import periods
 
 
 def _lev1(a: str, b: str) -> bool:
@@ -146,3 +151,53 @@ def test_frequent_items_do_not_depend_on_partitioning(spark):
                frequent_items(df.repartition(parts), "kcc").collect()}
         assert {k for k, c in true.items() if c >= 0.005 * n} <= got
         assert all(true[k] >= 0.004 * n for k in got)
+
+
+def test_question_sketches_merge_to_any_period(spark, sf001, tmp_path):
+    place = str(tmp_path / "sketches")
+    got = {(r.DistrictName, r.period, r.begins): r for r in
+           jobs.distinct_questions_by_period(spark, sf001, place).collect()}
+    staged = jobs.Inputs(spark, sf001).staged().cache()
+    dated = staged.where("convertedDate is not null")
+    counted = [F.count(F.lit(1)).alias("tickets"),
+               F.count_distinct("QueryText").alias("n")]
+    found = 0
+    for period in ("month", "quarter", "year"):
+        begins = F.trunc("convertedDate", period).alias("begins")
+        for r in dated.groupBy("DistrictName", begins).agg(*counted).collect():
+            mine = got[r.DistrictName, period, r.begins]
+            assert mine.tickets == r.tickets
+            assert abs(mine.distinct_questions - r.n) <= 0.04 * r.n + 0.5
+            found += 1
+    assert found == len(got)
+
+    first, last = datetime.date(2024, 2, 10), datetime.date(2024, 5, 3)
+    stored = periods.read_question_sketches(spark, place)
+    exact = dated.where(F.col("convertedDate").between(first, last)) \
+        .agg(*counted).first()
+    span = periods.questions_between(stored, first, last).first()
+    assert span.tickets == exact.tickets
+    assert abs(span.distinct_questions - exact.n) <= 0.04 * exact.n
+
+
+def test_question_sketches_of_a_workbook_are_replaced(spark, tmp_path):
+    day = datetime.date(2024, 3, 1)
+    schema = ("DistrictName string, convertedDate date, QueryText string, "
+              "workbook string")
+    place = str(tmp_path / "sketches")
+
+    def stored():
+        return {(r.DistrictName, r.begins): (r.tickets, r.distinct_questions)
+                for r in periods.questions_by_period(
+                    periods.read_question_sketches(spark, place))
+                .where("period = 'month'").collect()}
+    periods.publish_question_sketches(spark.createDataFrame(
+        [("a", day, "q1", "w1"), ("a", day, "q1", "w2"), ("a", day, "q2", "w2"),
+         ("a", None, "q3", "w2"), (None, day, None, "w3")], schema), place)
+    assert stored() == {("a", day): (3, 2), (None, day): (1, 0)}
+    again = spark.createDataFrame([("a", day, "q4", "w2")], schema)
+    periods.publish_question_sketches(again, place, spark.createDataFrame(
+        [("w2",), ("w3",)], "workbook string"))
+    assert stored() == {("a", day): (2, 2)}
+    periods.publish_question_sketches(again.limit(0), place)
+    assert stored() == {}
