@@ -2,6 +2,8 @@
 
 Fetches arrive as files of api_bodies rows.  Each micro-batch:
 
+* parses the fetches and writes them record by record (``fetched/batch=N``),
+  so that no later step holds whole responses;
 * reports failed fetches (``failures/batch=N``);
 * finds, per slice, the batch's latest usable fetch and keeps it only if it
   is newer (by fetched_at, then fetch_id) than the slice's landed fetch;
@@ -34,8 +36,8 @@ from ..plans.extract import warn_if_oversized
 from ..plans.staging import stage
 from ..schemas import (RAW_COLUMNS, RAW_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA,
                        TICKET_FIELDS)
-from ..sources.api import (SLICE, audit_fetches, fetch_records,
-                           good_fetch_ids, workbook_name)
+from ..sources.api import (SLICE, audit_fetches, good_fetch_ids,
+                           workbook_name)
 from ..sources import storage
 from ..sources.workbook import MAX_RECORDS, read_workbooks, write_workbooks
 
@@ -90,6 +92,12 @@ def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     return spark.read.parquet(path).where(F.col("batch") < before)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path`` and read them back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class SliceLander:
     """foreachBatch handler keeping landed slices, staged rows and partial
     counts current.  ``known_blocks`` holds cleaned block names that are
@@ -118,24 +126,36 @@ class SliceLander:
     # -- batch -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        audited = audit_fetches(batch).persist()
-        try:
-            self._failures(audited, batch_id)
-            self._land(spark, audited, batch_id)
-            self._alerts(spark, audited, batch_id)
-        finally:
-            audited.unpersist()
-
-    def _failures(self, audited: DataFrame, batch_id: int) -> None:
-        failed = audited.where(F.col("outcome") != "ok").select(
+        fetches, records = self._parse(batch, batch_id)
+        self._failures(fetches, batch_id)
+        self._land(spark, fetches, records, batch_id)
+        self._alerts(spark, records, batch_id)
+
+    def _parse(self, batch: DataFrame, batch_id: int,
+               ) -> tuple[DataFrame, DataFrame]:
+        """A row per fetch without its body, and a row per record."""
+        rows = _stored(audit_fetches(batch).select(
+            "fetch_id", *SLICE, "status", "outcome", "fetched_at", "records",
+            F.posexplode_outer("envelope.data").alias("position", "record")),
+            f"{self.root}/fetched/batch={batch_id}")
+        first = F.coalesce("position", F.lit(0)) == 0
+        records = rows.where(F.col("position").isNotNull()).select(
+            "fetch_id", "DistrictCd", "fetched_at", "records",
+            workbook_name(F.col("DistrictCd"), F.col("Year"), F.col("Month"))
+            .alias("workbook"),
+            *[F.col(f"record.{c}").alias(c) for c in TICKET_FIELDS])
+        return rows.where(first).drop("position", "record"), records
+
+    def _failures(self, fetches: DataFrame, batch_id: int) -> None:
+        failed = fetches.where(F.col("outcome") != "ok").select(
             "fetch_id", *SLICE, "status", "outcome", "fetched_at")
         (failed.write.mode("overwrite")
          .parquet(f"{self.root}/failures/batch={batch_id}"))
 
-    def _land(self, spark: SparkSession, audited: DataFrame,
-              batch_id: int) -> None:
+    def _land(self, spark: SparkSession, fetches: DataFrame,
+              records: DataFrame, batch_id: int) -> None:
         old = self.state(spark, batch_id)
-        best = good_fetch_ids(audited)
+        best = good_fetch_ids(fetches)
         cur = old.select(*SLICE, F.col("fetch_id").alias("_oid"),
                          F.col("fetched_at").alias("_oat"))
         joined = best.join(cur, SLICE, "left")
@@ -154,32 +174,28 @@ class SliceLander:
             if winners.limit(1).count() == 0:
                 return
             ids = winners.select(F.col("fetch_id").alias("_wid"))
-            chosen = audited.join(ids, audited["fetch_id"] == ids["_wid"],
+            chosen = records.join(ids, records["fetch_id"] == ids["_wid"],
                                   "left_semi")
-            records = fetch_records(chosen).select(
-                "fetch_id", *RAW_COLUMNS)
             # A slice too long for a workbook is staged all the same.
             warn_if_oversized(winners)
             fits = F.col("records") <= MAX_RECORDS
             manifest = write_workbooks(
-                fetch_records(chosen.where(fits)), f"{self.root}/workbooks",
+                chosen.where(fits), f"{self.root}/workbooks",
                 TICKET_FIELDS, names=winners.where(fits).select("workbook"))
             (manifest.write.mode("overwrite")
              .parquet(f"{self.root}/manifests/batch={batch_id}"))
-            staged = stage(records, self.lookup, keep=["fetch_id"]).persist()
-            try:
-                for name, rows in (
-                        ("staged", staged),
-                        ("hourly", hourly_block_counts(staged, ["fetch_id"])),
-                        ("daily", daily_query_type_counts(staged,
-                                                          ["fetch_id"]))):
-                    (rows.write.mode("overwrite")
-                     .parquet(f"{self.root}/{name}/batch={batch_id}"))
-                if self.publish:
-                    self.publish(staged.select(*STAGED_COLUMNS),
-                                 winners.select("workbook"))
-            finally:
-                staged.unpersist()
+            staged = _stored(
+                stage(chosen.select("fetch_id", *RAW_COLUMNS), self.lookup,
+                      keep=["fetch_id"]),
+                f"{self.root}/staged/batch={batch_id}")
+            for name, rows in (
+                    ("hourly", hourly_block_counts(staged, ["fetch_id"])),
+                    ("daily", daily_query_type_counts(staged, ["fetch_id"]))):
+                (rows.write.mode("overwrite")
+                 .parquet(f"{self.root}/{name}/batch={batch_id}"))
+            if self.publish:
+                self.publish(staged.select(*STAGED_COLUMNS),
+                             winners.select("workbook"))
             new_state = (old.join(winners.select(*SLICE), SLICE, "left_anti")
                          .unionByName(winners.select(
                              *STATE_SCHEMA.fieldNames())))
@@ -195,16 +211,12 @@ class SliceLander:
              .write.mode("overwrite").parquet(path))
         return spark.read.schema("BlockName string").parquet(path)
 
-    def _alerts(self, spark: SparkSession, audited: DataFrame,
+    def _alerts(self, spark: SparkSession, records: DataFrame,
                 batch_id: int) -> None:
-        ok = audited.where(F.col("outcome") == "ok")
-        names = fetch_records(ok).select(
-            "fetch_id", "DistrictCd", clean("BlockName").alias("BlockName"))
+        names = records.select("fetch_id", "fetched_at", "DistrictCd",
+                               clean("BlockName").alias("BlockName"))
         names = names.where(F.col("BlockName").isNotNull()
                             & ~F.col("BlockName").isin("", "0"))
-        times = ok.select(F.col("fetch_id").alias("_fid"), "fetched_at")
-        names = names.join(times, names["fetch_id"] == times["_fid"]).drop(
-            "_fid")
         known = self._known(spark).select(F.col("BlockName").alias("_k"))
         fresh = names.join(known, names["BlockName"] == known["_k"],
                            "left_anti")

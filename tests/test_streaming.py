@@ -110,6 +110,42 @@ def test_replaced_table_is_read_again(spark, sf0001, tmp_path):
             spark.read.parquet(str(source)).count()
 
 
+def test_landing_holds_no_whole_responses(spark, tmp_path):
+    """Responses made up for the test, one of them long, some without records."""
+    import datetime as dt
+    import json
+
+    record = {"BlockName": "x", "CreatedOn": "2024-01-02T03:04:05",
+              "KccAns": "".join(map(chr, range(0x0C05, 0x0C39))) * 20}
+    data = {1: [record] * 500, 2: [], 3: None, 4: [None, record]}
+    rows = [(i, "01", "2024", str(i), 200, dt.datetime(2024, 9, i),
+             json.dumps({"Response": "ok", "data": d})) for i, d in data.items()]
+    rows.append((5, "01", "2024", "5", 200, dt.datetime(2024, 9, 5), "{"))
+    bodies = spark.createDataFrame(
+        rows, "fetch_id long, DistrictCd string, Year string, Month string, "
+        "status int, fetched_at timestamp, body string")
+    bodies.write.parquet(f"{tmp_path}/in")
+    lookup = spark.createDataFrame([], "source_key string, target_text string")
+    held = []
+
+    def publish(staged, slices):
+        held.append(sum(r.memSize() + r.diskSize() for r in
+                        spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        assert slices.count() == 4
+    out = f"{tmp_path}/out"
+    landing.run_landing(
+        spark, landing.read_fetch_stream(spark, f"{tmp_path}/in", bodies.schema),
+        out, lookup, spark.createDataFrame([], "BlockName string"),
+        publish=publish)
+    assert max(held) < len(rows[0][-1]) / 10
+    assert landing.staged_rows(spark, out).count() == 502
+    assert [tuple(r)[0::2] for r in landing.current_hourly_counts(
+        spark, out).collect()] == [("x", 501)]
+    assert [r.fetch_id for r in spark.read.parquet(f"{out}/failures").collect()] \
+        == [5]
+    assert len(list((tmp_path / "out/workbooks").rglob("*.xlsx"))) == 4
+
+
 class _Crash(RuntimeError):
     pass
 
