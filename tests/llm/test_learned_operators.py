@@ -15,7 +15,7 @@ from furrow.llm.personal_data import (KINDS, all_spans, find_personal_data,
                                       mask_personal_data, train_spans)
 from furrow.llm.quality_rules import fit_beta_prior
 from furrow.llm.source_mixing import mix_sources
-from furrow.llm.topics import fit_topics, topic_of
+from furrow.llm.topics import _word_vectors, fit_topics, topic_of
 from furrow.llm.toxicity import fit_toxicity, score_toxicity
 
 from .rows import documents, empty, prose
@@ -193,6 +193,20 @@ def test_topics_follow_the_words(spark):
     assert pure.agg(F.sum("n")).first()[0] >= 0.9 * len(rows)
 
 
+def test_topics_are_learned_from_all_texts(spark):
+    """Words of 6,000 texts are counted, and a rare language has topics."""
+    rows = [(f"{prose(i, 12)} {'common' if i % 3 else 'zebra'}", "en")
+            for i in range(6000)]
+    rows += [(f"{'ship wave sail' if i % 2 else 'cow field plough'} {prose(i, 2)}",
+              "fr") for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:500], "text string, lang string")
+    model = fit_topics(docs)
+    vectors = np.unique(_word_vectors(pd.Series([t for t, _ in rows])), axis=0)
+    assert model.rarity == pytest.approx(
+        np.log((1 + len(vectors)) / (1 + (vectors > 0).sum(0))), rel=1e-5)
+    assert {k: len(c) for k, c in model.centres.items()} == {"en": 6, "fr": 3}
+
+
 def test_rare_documents_do_not_thin_out_the_others(spark):
     rows = [(i, prose(i, 40), "xx" if i == 7 else ["en", "fr"][i % 4 == 0],
              "s", "t") for i in range(4000)]
