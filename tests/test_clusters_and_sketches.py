@@ -178,6 +178,7 @@ def test_question_sketches_merge_to_any_period(spark, sf001, tmp_path):
     span = periods.questions_between(stored, first, last).first()
     assert span.tickets == exact.tickets
     assert abs(span.distinct_questions - exact.n) <= 0.04 * exact.n
+    staged.unpersist()
 
 
 def test_question_sketches_of_a_workbook_are_replaced(spark, tmp_path):
