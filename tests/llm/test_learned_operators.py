@@ -15,7 +15,8 @@ from furrow.llm.personal_data import (KINDS, all_spans, find_personal_data,
                                       mask_personal_data, train_spans)
 from furrow.llm.quality_rules import fit_beta_prior
 from furrow.llm.source_mixing import mix_sources
-from furrow.llm.topics import _word_vectors, fit_topics, topic_of
+from furrow.llm.topics import (_distinct_words, _word_vectors, fit_topics,
+                               topic_of)
 from furrow.llm.toxicity import fit_toxicity, score_toxicity
 
 from .rows import documents, empty, prose
@@ -92,6 +93,15 @@ def test_languages_held_out(spark, sf001):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_texts_go_through_python_once(spark):
+    """Also if rows are chosen by what the function returns."""
+    docs = documents(spark, [prose(i) for i in range(3)])
+    for rows in (identify_languages(docs, fit_languages(docs))
+                 .where("not rejected"), _distinct_words(docs)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+
+
 def test_every_language_is_learned(spark):
     rows = [(prose(i, 20), f"l{i % 230}") for i in range(460)]
     model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
