Only texts that share a word run with a benchmark item are cut into windows

Symptom: op4_decontamination spent most of its CPU time on documents that hold no benchmark item; the pipeline's decontamination stage runs the same code.
Evidence: Over 0.51 GB one stage took 331 of its JVM CPU seconds. It split every text into words twice, because the filter on missing word runs was evaluated apart, and sorted the hashes of every window of every text.
Fix: Word runs are first looked up among the items' signature hashes, one row per run in generated code. Only texts with a match are stored, cut into windows and verified; the matches are the same.
Effect: at 0.6 GB of input CPU 713 -> 369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.25 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 5136 -> 1547 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.57 GB, longest task 117 -> 28 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 320 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -4,8 +4,10 @@ MinHash containment search, partitioned by size.  An item's signature is the
 few smallest hashes of its word runs.  Comparing it with a long document's own
 signature would hardly ever match, so documents are cut into overlapping
 windows twice as long as the items of a size class, and the items of a class
-are compared with the windows of that class only.  Candidates are then verified
-with the exact share of the item's word runs that the whole document holds.
+are compared with the windows of that class only.  Only documents that hold a
+hash of some signature are cut, as no window of the others can match.
+Candidates are then verified with the exact share of the item's word runs that
+the whole document holds.
 
 Everything is built-in column functions.
 """
@@ -17,26 +19,48 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import likely_in, stored, text_key
+from .common import WORD, likely_in, stored, text_key
 
 SHINGLE = 5
 
 
-def _runs(words: Column, size: int) -> Column:
-    last = F.greatest(F.size(words) - size, F.lit(0))
-    return F.when(F.size(words) > 0, F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.xxhash64(F.slice(words, i + 1, size))))
+def _with_words(df: DataFrame) -> DataFrame:
+    words = F.filter(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+"),
+                     lambda w: w != "")
+    return df.withColumn("_words", words)
+
+
+def _starts(size: int) -> Column:
+    """Where the runs of a text with words start, from 1."""
+    return F.sequence(F.lit(1), F.greatest(F.size("_words") - size + 1,
+                                           F.lit(1)))
+
+
+def _run(start: Column, size: int) -> Column:
+    return F.xxhash64(F.slice("_words", start, size))
 
 
 def with_shingles(df: DataFrame, size: int = SHINGLE) -> DataFrame:
     """``df`` with ``shingles``: hashes of its runs of ``size`` lower-case
     words, in order.  A shorter text has one run, all its words; a text
     without words has null."""
-    words = F.filter(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+"),
-                     lambda w: w != "")
-    return df.withColumn("_words", words).withColumn(
-        "shingles", _runs(F.col("_words"), size)).drop("_words")
+    return _with_words(df).withColumn(
+        "shingles", F.when(F.size("_words") > 0, F.transform(
+            _starts(size), lambda i: _run(i, size)))).drop("_words")
+
+
+def _holding(docs: DataFrame, hashes: DataFrame, size: int = SHINGLE) \
+        -> DataFrame:
+    """Distinct ``text_key`` of the texts with a run whose hash is in
+    ``hashes``.  Every text must have words.
+
+    One row per run is hashed and looked up in generated code, without an array
+    of all hashes of a text.
+    """
+    runs = _with_words(docs).select("text_key", "_words",
+                                    F.explode(_starts(size)).alias("start"))
+    return (runs.select("text_key", _run(F.col("start"), size).alias("hash"))
+            .join(hashes, "hash", "left_semi").select("text_key").distinct())
 
 
 def signature_sizes(threshold: float, recall: float) -> tuple[int, int]:
@@ -84,11 +108,14 @@ def find_contamination(docs: DataFrame, items: DataFrame,
             lambda s: F.struct(F.lit(c).alias("class"), F.slice(F.sort_array(
                 F.array_distinct(F.slice("shingles", s + 1, 2 * step))),
                 1, of_window).alias("smallest")))
-    keyed = docs.select("doc_id", "text", text_key(F.col("text"))
-                        .alias("text_key"))
+    keyed = docs.where(F.col("text").rlike(WORD)).select(
+        "doc_id", "text", text_key(F.col("text")).alias("text_key"))
+    holding = stored(_holding(keyed, signatures.select("hash").distinct()),
+                     "item-hash-holders")
+    keyed = stored(likely_in(keyed, holding, "text_key"), "item-texts")
     cut = F.concat(*map(windows, classes)) if classes else F.lit(None).cast(
         "array<struct<class:int,smallest:array<bigint>>>")
-    found = (with_shingles(keyed).where(F.col("shingles").isNotNull())
+    found = (with_shingles(keyed)
              .select("text_key", F.explode(cut).alias("w"))
              .select("text_key", "w.class",
                      F.explode("w.smallest").alias("hash"))

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.llm import ngram_join
+from furrow.llm import decontaminate, ngram_join
 from furrow.llm.chat_windows import (conversation_digests, format_windows,
                                      read_windows)
 from furrow.llm.decontaminate import find_contamination
@@ -142,6 +142,26 @@ def test_items_are_found_among_repeated_text(spark):
         == [(i, i) for i in range(100)]
 
 
+def test_only_texts_with_a_hash_of_an_item_are_cut(spark, monkeypatch):
+    items = [(i, prose(i, 21)) for i in range(3)]
+    docs = [(i, f"{prose(50 + i, 30)} {text}") for i, text in items]
+    other = [(10 + i, prose(100 + i, 60)) for i in range(50)]
+    # Repeated rows, a repeated id, a null id and texts without words.
+    odd = [docs[0], (1, prose(99, 9)), (None, docs[2][1]), (20, None),
+           (21, ""), (22, " \t\n"), (23, "word")]
+    kept = {}
+    write = decontaminate.stored
+    monkeypatch.setattr(decontaminate, "stored", lambda df, name:
+                        kept.setdefault(name, write(df, name)))
+    found = find_contamination(
+        spark.createDataFrame(docs + other + odd, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert Counter((r.doc_id, r.item_id, r.containment) for r in found) \
+        == Counter([(0, 0, 1), (1, 1, 1), (2, 2, 1), (None, 2, 1)])
+    assert {r.text for r in kept["item-texts"].collect()} \
+        == {text for _, text in docs}
+
+
 def test_language_model_counts_and_probabilities(docs):
     got = score_documents(docs, F.col("doc_id") % 4 != 1,
                           F.col("doc_id") % 4 == 2).collect()
