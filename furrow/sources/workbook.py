Workbooks are decoded by wanted column, and rows are cut without a pattern

Symptom: build_from_workbooks decodes its folder of workbooks twice, once for the block names in column J and once for the tickets.
Evidence: Over 0.08 GB the pass for column J took 29 task seconds, nearly as much as the one for all columns (33), as every cell was decoded for one column too.
Fix: If columns are asked for by letter, only their cells are decoded after the header; rows are split at their end tag. Nothing more is stored or shuffled.
Effect: at 1 GB of input CPU 2745 -> 2305 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 13681 -> 10388 s, shuffle 22.15 -> 22.15 GB, spill 0.00 -> 0.00 GB, read 24.42 -> 24.42 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 2757 -> 2293 s, shuffle 3.70 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -376,15 +376,22 @@ def _row_values(el, shared: list[str]) -> dict[int, str | None]:
     return row
 
 
-_OWN_ROW = re.compile(r'<row r="\d+">(.*?)</row>', re.S)
-_OWN_CELL = re.compile(r'<c r="([A-Z]+)\d+" t="inlineStr"><is>'
-                       r'<t xml:space="preserve">(.*?)</t></is></c>', re.S)
+def _own_cells(letters: str) -> re.Pattern:
+    return re.compile(rf'<c r="({letters})\d+" t="inlineStr"><is>'
+                      r'<t xml:space="preserve">([^<]*)</t></is></c>')
+
+
+_OWN_CELL = _own_cells("[A-Z]+")
 CHUNK_BYTES = 1 << 22
 
 
-def _own_rows(stream) -> Iterator[dict[int, str | None]]:
+def _own_rows(stream, only: Sequence[int] | None = None) \
+        -> Iterator[dict[int, str | None]]:
     """Rows of a sheet written by :func:`write_workbooks`, read a few MB at
     a time and cut at row ends (cell text never holds a raw ``<``)."""
+    cells = _OWN_CELL
+    later = cells if only is None else _own_cells(
+        "|".join(map(column_letter, only)))
     decoder = codecs.getincrementaldecoder("utf-8")()
     buf = ""
     while True:
@@ -392,10 +399,10 @@ def _own_rows(stream) -> Iterator[dict[int, str | None]]:
         buf += decoder.decode(block, final=not block)
         cut = buf.rfind("</row>")
         if cut >= 0:
-            part, buf = buf[:cut + 6], buf[cut + 6:]
-            for row in _OWN_ROW.finditer(part):
+            part, buf = buf[:cut], buf[cut + 6:]
+            for row in part.split("</row>"):
                 values = {}
-                for cell in _OWN_CELL.finditer(row.group(1)):
+                for cell in cells.finditer(row):
                     text = cell.group(2)
                     if "&" in text:
                         text = unescape(text)
@@ -403,18 +410,23 @@ def _own_rows(stream) -> Iterator[dict[int, str | None]]:
                         text = decode_text(text)
                     values[column_index(cell.group(1))] = text
                 yield values
+                cells = later
         if not block:
             return
 
 
-def iter_sheet_rows(data: bytes) -> Iterator[dict[int, str | None]]:
+def iter_sheet_rows(data: bytes, only: Sequence[int] | None = None) \
+        -> Iterator[dict[int, str | None]]:
     """Rows of the first sheet as {column index: text}, in order; the sheet
     is streamed, so memory stays flat however long it is.  Workbooks
-    written here take a fast path; any other workbook is parsed as XML."""
+    written here take a fast path; any other workbook is parsed as XML.
+
+    With ``only``, rows after the first may lack the cells of other columns,
+    which the fast path does not decode."""
     zf = zipfile.ZipFile(io.BytesIO(data))
     if zf.comment == OWN_LAYOUT_MARK:
         with zf.open("xl/worksheets/sheet1.xml") as stream:
-            yield from _own_rows(stream)
+            yield from _own_rows(stream, only)
         return
     shared = _shared_strings(zf)
     with zf.open(_first_sheet(zf)) as stream:
@@ -437,6 +449,9 @@ def _reader_task(root: str, columns: Sequence[str]):
                            + [(c, pa.string()) for c in columns])
     wanted_letters = {c: column_index(c) for c in columns
                       if re.fullmatch(r"[A-Z]{1,3}", c)}
+    # Names are looked up in the header, letters are known before.
+    only = sorted(set(wanted_letters.values())) \
+        if columns and len(wanted_letters) == len(set(columns)) else None
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -444,7 +459,7 @@ def _reader_task(root: str, columns: Sequence[str]):
             contents = batch.column("content").to_pylist()
             for path, content in zip(paths, contents):
                 rel = _relative(path, root)
-                rows = iter_sheet_rows(content)
+                rows = iter_sheet_rows(content, only)
                 header = next(rows, None)
                 if header is None:
                     continue

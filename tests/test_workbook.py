@@ -7,7 +7,8 @@ import zipfile
 
 from furrow.session import run_folder
 from furrow.sources import storage
-from furrow.sources.workbook import (column_index, column_letter,
+from furrow.sources.workbook import (_SheetWriter, column_index,
+                                     column_letter, iter_sheet_rows,
                                      read_workbooks, write_workbooks)
 
 # Made-up cell values chosen to stress escaping, not real tickets.
@@ -43,6 +44,22 @@ def test_round_trip_exact(spark):
         sorted(rows, key=repr)
 
 
+def test_only_wanted_cells_are_decoded(tmp_path):
+    """Rows without the wanted cell, or without any, still count."""
+    rows = [["a", text, None if i % 3 else text]
+            for i, text in enumerate(ODD_TEXTS)] + [[None] * 3]
+    sheet = _SheetWriter(f"{tmp_path}/a.xlsx", ["x", "y", "z"])
+    for row in rows:
+        sheet.add(row)
+    sheet.close()
+    data = (tmp_path / "a.xlsx").read_bytes()
+    header, *got = iter_sheet_rows(data, [2])
+    assert header == {0: "x", 1: "y", 2: "z"}
+    assert got == [{} if z is None else {2: z} for _, _, z in rows]
+    assert list(iter_sheet_rows(data))[1:] == [
+        {i: v for i, v in enumerate(row) if v is not None} for row in rows]
+
+
 def test_header_only_workbook(spark):
     folder = run_folder(spark, "wb-empty")
     empty = spark.createDataFrame([], "workbook string, Season string")
